@@ -108,7 +108,8 @@ def f_probability(statistic: float, between: float, within: float) -> float:
         - _stirling_error(a)
         - _stirling_error(b)
     )
-    if 1 / (1 + odds) < (a + 1) / (a + b + 2):
+    # With very many rows 1 / (1 + odds) is too close to 1 to be precise, so only a remote tail is taken directly.
+    if 1 / (1 + odds) < (a + 1) / (a + b + 2) and (odds > 1e-5 or front < 1e-6):
         return front / a / _continued_fraction(1.0, _beta_terms(a, b, 1 / (1 + odds)))
     return max(0.0, 1 - front / b / _continued_fraction(1.0, _beta_terms(b, a, odds / (1 + odds))))
 
