@@ -3,24 +3,32 @@
 from pyspark.sql import DataFrame
 
 from keelwatch.operators.alert_lifecycle import alert_states, stray_events
-from keelwatch.operators.staging import stage
+from keelwatch.operators.staging import lacking_key, sharing_key, stage
+from keelwatch.session import concurrently
 from keelwatch.sources.store import Store
 
+_ALERT = ["alert_id"]
+
 
 class AlertBook:
-    """All ``events`` received, and the ``states`` of the alerts that follow from them."""
+    """All ``events`` received, the ``states`` of their alerts, and the ``strays``: actions on unknown alerts."""
 
     def __init__(self, store: Store):
         self.events = store.table("received_alert_events")
         self.states = store.table("alert_states")
+        self.strays = store.table("stray_alert_events")
 
     def apply(self, events: DataFrame) -> None:
         """Take a load of events, in any order and with repeats, and work out again the alerts that it concerns."""
-        events = stage(events.distinct())
-        self.events.insert_new(events, ["event_id"])
-        concerned = self.events.read().join(events.select("alert_id").distinct(), "alert_id", "left_semi")
-        self.states.upsert(stage(alert_states(stage(concerned))), ["alert_id"])
-
-    def stray_events(self) -> DataFrame:
-        """The actions on alerts that have not been raised, or not yet."""
-        return stray_events(self.events.read())
+        self.events.insert_new(events.distinct(), ["event_id"])
+        concerned = stage(sharing_key(self.events.read(), events, _ALERT))
+        concurrently(
+            events.sparkSession,
+            [lambda: self.states.upsert(stage(alert_states(concerned)), _ALERT), lambda: self._list_strays(concerned)],
+        )
+
+    def _list_strays(self, concerned: DataFrame) -> None:
+        strays = stray_events(concerned)
+        if self.strays.exists():
+            strays = strays.unionByName(lacking_key(self.strays.read(), concerned, _ALERT))
+        self.strays.replace(strays)

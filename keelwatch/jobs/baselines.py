@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.randomness import DEFAULT_SEED, fingerprint
 from keelwatch.operators import sampling
 from keelwatch.operators.payloads import PAYLOAD
-from keelwatch.operators.staging import stage
+from keelwatch.operators.staging import lacking_key, stage, union_all
 from keelwatch.sources.store import Store
 
 
@@ -31,6 +31,15 @@ def refresh_baselines(
     return refreshed
 
 
+def current_baselines(original: DataFrame, store: Store) -> DataFrame:
+    """Each model's baseline rows: those last set or refreshed in the store, or else the original ones."""
+    table = store.table("baselines")
+    if not table.exists():
+        return original
+    stored = table.read().select("model_id", F.col("position").alias("reference_row_id"), "is_active", PAYLOAD)
+    return union_all([lacking_key(original, stored, ["model_id"]), stored])
+
+
 def _store(rows: DataFrame, store: Store) -> None:
     """Replace these models' rows in ``baselines`` all at once, and describe them in ``baseline_catalog``."""
     table = store.table("baselines", "model_id")

@@ -32,9 +32,15 @@ def run_batch_scoring(
     def describe_batch() -> None:
         by = ["model_id"]
         drift = summarise(run_fitting_tests(input_samples(baselines, scored)), by)
+        verdicts = drift.select(
+            *by,
+            F.col("overall_status").alias("drift_status"),
+            (F.col("drift_count") / F.col("features_tested")).alias("drift_score"),
+            "drifted_features",
+        )
         summary = (
             scoring.confidence_summary(scoring.confidence_tallies(results, by), by)
-            .join(drift.select(*by, F.col("overall_status").alias("drift_status"), "drifted_features"), by, "left")
+            .join(verdicts, by, "left")
             .fillna({"drift_status": "not_tested"})
             .withColumn("batch", F.lit(batch))
         )

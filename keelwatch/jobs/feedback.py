@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.numeric import finite, is_finite
 from keelwatch.jobs.loads import day_of
 from keelwatch.operators.ordering import last_per_key
-from keelwatch.operators.staging import stage
+from keelwatch.operators.staging import lookup, sharing_key, stage
 from keelwatch.session import concurrently
 from keelwatch.sources.store import Store
 
@@ -56,8 +56,8 @@ class LabelledLog:
 
     def _relabel(self, matched: DataFrame, columns: list[str]) -> None:
         self.feedback.insert_new(matched.select(*columns), ["feedback_id"])
-        concerned = self.feedback.read().join(matched.select("prediction_id").distinct(), "prediction_id", "left_semi")
-        reported = _winners(concerned).select("prediction_id", F.col("actual_value").alias("reported"))
+        concerned = sharing_key(self.feedback.read(), matched, ["prediction_id"])
+        reported = lookup(_winners(concerned).select("prediction_id", F.col("actual_value").alias("reported")))
         days = self.log.partitions_of(matched)
         rows = self.log.read(days)
         relabelled = rows.join(reported, "prediction_id", "left").withColumn(

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from keelwatch.jobs.baselines import current_baselines
 from keelwatch.jobs.scope import Scope
 from keelwatch.operators import notices, performance
 from keelwatch.operators.drift.models import check_daily_drift, completed_reports
@@ -24,13 +25,13 @@ def run_drift_check(
     """Check daily inputs for drift, and return one row per active model and day with traffic.
 
     Adds to ``drift_reports``, ``drift_results`` (one row per feature and test) and ``alerts``. A model and
-    day that already has a report keeps it.
+    day that already has a report keeps it. A baseline that was set in the store replaces the data folder's.
     """
     spark = store.spark
     models = scope.read(spark, data_dir, "model_registry")
     reports, results = check_daily_drift(
         models,
-        scope.read(spark, data_dir, "reference_rows", spread=True),
+        scope.narrow(current_baselines(read_table(spark, data_dir, "reference_rows", spread=True), store)),
         scope.read(spark, data_dir, "prediction_log", spread=True),
         feature_types,
     )
@@ -65,15 +66,18 @@ def run_quality_check(data_dir: str, store: Store, scope: Scope = Scope()) -> Da
     return reports
 
 
-def run_performance_metrics(data_dir: str, store: Store, scope: Scope = Scope()) -> DataFrame:
+def run_performance_metrics(
+    data_dir: str, store: Store, scope: Scope = Scope(), log: DataFrame | None = None
+) -> DataFrame:
     """Measure daily performance, and return one row per active model and day with enough labels.
 
     Labels keep arriving, so rows of ``model_performance`` are updated when a day is computed again.
-    ``performance_skips`` says which models and days the latest run left out, and why.
+    ``performance_skips`` says which models and days the latest run left out, and why. Pass a ``log`` with
+    merged feedback to use it instead of the data folder's.
     """
     spark = store.spark
     models = scope.read(spark, data_dir, "model_registry")
-    log = scope.read(spark, data_dir, "prediction_log")
+    log = scope.narrow(read_table(spark, data_dir, "prediction_log") if log is None else log)
 
     def measure() -> DataFrame:
         metrics = stage(performance.daily_performance(models, log))

@@ -5,7 +5,7 @@ The files of expired rows are then listed by ``Table.superseded_folders`` for th
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 from types import MappingProxyType
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import moment
 from keelwatch.jobs.loads import day_of
-from keelwatch.operators.staging import literal_rows
+from keelwatch.operators.staging import literal_rows, lookup
 from keelwatch.session import concurrently
 from keelwatch.sources.store import Store, Table
 
@@ -33,6 +33,10 @@ class Policy:
     keep: timedelta
     unit: str | None = None
 
+    def keeping(self, keep: timedelta) -> "Policy":
+        """The same policy with another retention."""
+        return replace(self, keep=keep)
+
     def table(self, store: Store, name: str) -> Table:
         """The stored table that this policy applies to, which is partitioned by the day of its time."""
         return store.table(name, day_of(self.time))
@@ -79,10 +83,12 @@ def _expire(store: Store, name: str, policy: Policy, as_of: datetime, dry_run: b
     table, cutoff = policy.table(store, name), as_of - policy.keep
     stored, is_old, is_expired = table.read(), F.col(policy.time) < moment(cutoff), F.col("_expired")
 
+    if policy.unit is not None:
+        old_units = lookup(stored.where(is_old).select(policy.unit, F.lit(True).alias("_expired")).distinct())
+
     def judged(rows: DataFrame) -> DataFrame:
         if policy.unit is None:
             return rows.withColumn("_expired", is_old.eqNullSafe(True))
-        old_units = stored.where(is_old).select(policy.unit, F.lit(True).alias("_expired")).distinct()
         return rows.join(old_units, policy.unit, "left").fillna({"_expired": False})
 
     days = (

@@ -27,9 +27,12 @@ class Scope:
         """A single day."""
         return cls(model_id, day, day)
 
-    def read(self, spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows of a per-model table that are in scope, through filters that reach the file scan."""
-        rows = matching(read_table(spark, data_dir, name, spread=spread), model_id=self.model_id)
         if "prediction_time" in rows.columns:
             rows = rows.where(on_days("prediction_time", self.first_day, self.last_day))
-        return rows
+        return matching(rows, model_id=self.model_id)
+
+    def read(self, spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+        """The rows in scope of one of the data folder's tables."""
+        return self.narrow(read_table(spark, data_dir, name, spread=spread))

@@ -1,10 +1,14 @@
 """The state of alerts, from the events that raised, acknowledged and resolved them."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.functions.clock import within
 from keelwatch.functions.grading import OPEN_ALERTS_BAND, status_band
-from keelwatch.operators.staging import stage
+from keelwatch.operators.columns import matching
+from keelwatch.operators.staging import lacking_key, stage
 
 ALERT_SEVERITIES = ("low", "medium", "high", "critical")
 
@@ -42,9 +46,21 @@ def alert_states(events: DataFrame) -> DataFrame:
     )
 
 
+def find_alerts(
+    states: DataFrame,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    is_resolved: bool | None = None,
+    **wanted: object,
+) -> DataFrame:
+    """The :func:`alert_states` created in a period that match every given value, such as a severity or a model."""
+    recent = states.where(within("created_at", since, until)).withColumn("is_resolved", F.col("status") == "resolved")
+    return matching(recent, is_resolved=is_resolved, **wanted).drop("is_resolved")
+
+
 def stray_events(events: DataFrame) -> DataFrame:
     """The events of alerts that were never raised."""
-    return events.join(_actions(events, "raised").select("alert_id").distinct(), "alert_id", "left_anti")
+    return lacking_key(events, _actions(events, "raised"), ["alert_id"])
 
 
 def alert_overview(events: DataFrame) -> DataFrame:

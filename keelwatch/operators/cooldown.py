@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import interval, moment
-from keelwatch.operators.ordering import running, sliced
+from keelwatch.operators.ordering import Walk, running, sliced
 from keelwatch.operators.staging import join_on, stage
 
 _WALK_LIMIT = 100_000
@@ -62,11 +62,6 @@ def _successors(times: DataFrame, by: Sequence[str], time: str, cooldown: Column
         times.withColumns({"at": F.col(time) + cooldown, "is_expiry": F.lit(True)})
     )
     origin = moment(datetime.min)
-    backwards = running(
-        sliced(marks, *by, "at"),
-        by,
-        [F.desc("at"), "is_expiry"],
-        peaks={"earliness": F.when(~F.col("is_expiry"), origin - F.col("at"))},
-        reverse=True,
-    )
+    earliness = {"earliness": F.when(~F.col("is_expiry"), origin - F.col("at"))}
+    backwards = running(sliced(marks, *by, "at"), Walk(by, [F.desc("at"), "is_expiry"], peaks=earliness, reverse=True))
     return backwards.where("is_expiry").select(*by, time, (origin - F.col("earliness")).alias("jump"))

@@ -14,7 +14,7 @@ from keelwatch.functions.numeric import LIMIT_TOLERANCE, ratio, total
 from keelwatch.operators.drift.bins import EMPTY_SHARE, BaselineBins, stability_term
 from keelwatch.operators.drift.distances import both_sides, ks_distances
 from keelwatch.operators.drift.samples import VALUE, Samples
-from keelwatch.operators.ordering import running, sliced
+from keelwatch.operators.ordering import Walk, running, sliced
 from keelwatch.operators.staging import attach, join_on, lookup, stage
 from keelwatch.session import task_count
 
@@ -242,6 +242,16 @@ class ChiSquare(Detector):
             F.greatest(statistic, F.lit(0.0)).alias("statistic"),
         )
 
+    def table(self, samples: Samples) -> DataFrame:
+        """The cells behind the test: each category's count on both sides, and the counts expected without drift."""
+        keys, sides = samples.keys, ("reference", "current")
+        sums = [F.sum(f"{side}_count").alias(f"{side}_count") for side in sides]
+        counts = stage(samples.side_by_side().groupBy(*keys, *VALUE).agg(*sums))
+        both = F.col("reference_count") + F.col("current_count")
+        shares = counts.groupBy(*keys).agg(*((F.sum(f"{side}_count") / F.sum(both)).alias(side) for side in sides))
+        expected = ((both * F.col(side)).alias(f"{side}_expected") for side in sides)
+        return attach(counts, shares, keys).select(*counts.columns, *expected)
+
     def when_unobserved(self) -> Mapping[str, Column]:
         return {**super().when_unobserved(), "categories": F.col("distinct_values")}
 
@@ -332,15 +342,15 @@ class DistributionDetector(Detector):
             .groupBy(*keys, "number")
             .agg(*(F.sum(f"{side}_count").alias(f"{side}_count") for side in sides))
         )
-        steps = running(
-            sliced(counts, *keys, "number"),
+        walk = Walk(
             keys,
             ["number"],
             sums={f"{side}_below": F.col(f"{side}_count") for side in sides},
             totals={f"{side}_size": F.col(f"{side}_count") for side in sides},
             peaks={"previous": F.col("number")},
             exclusive=True,
-        ).withColumns(
+        )
+        steps = running(sliced(counts, *keys, "number"), walk).withColumns(
             {f"{side}_below": ratio(f"{side}_below", f"{side}_size") for side in sides}
             | {"width": F.col("number") - F.coalesce("previous", "number")}
         )

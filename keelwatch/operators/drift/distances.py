@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.operators.ordering import SLICE, running, sliced
+from keelwatch.operators.ordering import SLICE, Walk, running, sliced
 from keelwatch.operators.quantiles import with_bin
 from keelwatch.operators.staging import attach, union_all
 
@@ -23,19 +23,14 @@ def ks_distances(counts: DataFrame, series: Sequence[str], period: Sequence[str]
     keys = [*series, *period]
     n, is_current = F.col("n"), F.col("is_current")
     reference_n, current_n = F.when(is_current, 0).otherwise(n), F.when(is_current, n).otherwise(0)
-    sums, totals = {"current_upto": current_n}, {"current_size": current_n}
-    if period:
-        counts = running(counts, keys, ["number"], sums=sums, totals=totals)
-        sums, totals = {}, {}
+    order = ["number", "is_current"]
     walked = running(
         counts,
-        series,
-        ["number", "is_current"],
-        sums=sums | {"reference_upto": reference_n},
-        totals=totals | {"reference_size": reference_n},
+        Walk(series, order, sums={"reference_upto": reference_n}, totals={"reference_size": reference_n}),
+        Walk(keys, order, sums={"current_upto": current_n}, totals={"current_size": current_n}),
     )
 
-    same_number = Window.partitionBy(*series, SLICE).orderBy("number").rangeBetween(0, 0)
+    same_number = Window.partitionBy(*series, SLICE, "number")
     reference_size, current_size = F.col("reference_size"), F.col("current_size")
     reference_upto, current_upto = F.col("reference_upto"), F.col("current_upto")
     gap_below = (reference_upto - F.col("tied")) / reference_size - (current_upto - n) / current_size

@@ -1,6 +1,7 @@
 """Drift of registered models: their logged inputs against their baselines, and reports on the outcome."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -89,6 +90,19 @@ def completed_reports(reports: DataFrame) -> DataFrame:
     return reports.where(F.col("status") == "completed")
 
 
+def drift_overview(reports: DataFrame, recent_from: date) -> DataFrame:
+    """One row of headline figures over all reports."""
+    drifted = F.count_if("drift_detected")
+    return completed_reports(reports).agg(
+        F.count("*").alias("reports"),
+        drifted.alias("drifted"),
+        ratio(100 * drifted, F.count("*")).alias("drift_percent"),
+        F.avg("drift_score").alias("mean_score"),
+        F.count_if(F.col("day") >= recent_from).alias("recent_reports"),
+        F.count_distinct("model_id").alias("models"),
+    )
+
+
 def drift_trend(reports: DataFrame) -> DataFrame:
     """Per day: how many reports found drift, their mean score, and the models covered so far."""
     is_debut = F.col("day") == F.min("day").over(Window.partitionBy("model_id"))

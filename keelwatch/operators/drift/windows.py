@@ -16,10 +16,10 @@ from keelwatch.operators.drift.detectors import StabilityIndex
 from keelwatch.operators.drift.distances import both_sides, ks_distances
 from keelwatch.operators.drift.models import FEATURE
 from keelwatch.operators.drift.samples import Baseline, Samples, tally, weighted
-from keelwatch.operators.ordering import newest, numbered, running, sliced
+from keelwatch.operators.ordering import Walk, newest, numbered, running, sliced
 from keelwatch.operators.payloads import PAYLOAD, feature_values
 from keelwatch.operators.registry import with_day
-from keelwatch.operators.staging import attach, stage
+from keelwatch.operators.staging import attach, sharing_key, stage
 from keelwatch.session import concurrently
 
 
@@ -78,7 +78,7 @@ def count_window_drift(
     windows = sliced(_window_stability(baselines, log, settings), "model_id", "window_index")
     index, is_drift = F.col("window_index"), F.col("max_psi") > settings.threshold
     streaks = stage(
-        running(windows, ["model_id"], [index], peaks={"last_calm": F.when(~is_drift, index)}).select(
+        running(windows, Walk(["model_id"], [index], peaks={"last_calm": F.when(~is_drift, index)})).select(
             "model_id",
             index,
             "window_end",
@@ -106,7 +106,7 @@ def _window_stability(baselines: DataFrame, log: DataFrame, settings: CountWindo
         return BaselineBins.fit(Baseline.of(feature_values(latest, ["model_id"], strings=False), FEATURE))
 
     def number_rows() -> DataFrame:
-        watched = attach(log, active.select("model_id").distinct(), ["model_id"])
+        watched = sharing_key(log, active, ["model_id"])
         order = ["prediction_time", "prediction_id"]
         return numbered(watched.select("model_id", *order, PAYLOAD), ["model_id"], order)
 

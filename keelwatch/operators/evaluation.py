@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions import json_values as js
 from keelwatch.functions.numeric import is_finite, is_whole, ratio, total
 from keelwatch.operators.columns import stack
-from keelwatch.operators.ordering import running, sliced
+from keelwatch.operators.ordering import Walk, running, sliced
 from keelwatch.operators.payloads import PAYLOAD
 from keelwatch.operators.staging import join_on, stage
 
@@ -106,7 +106,7 @@ def ranking_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact ``roc_auc`` (ties count half) and uninterpolated ``average_precision`` from :func:`score_counts`."""
     positives, negatives = F.col("positives"), F.col("negatives")
     order = [F.desc("score")]
-    curve = running(sliced(counts, *by, *order), by, order, sums={"found": positives, "mistaken": negatives})
+    curve = running(sliced(counts, *by, *order), Walk(by, order, sums={"found": positives, "mistaken": negatives}))
     found = F.col("found")
     pairs = F.sum(positives).cast("double") * F.sum(negatives)
     precision = found / (found + F.col("mistaken"))

@@ -3,7 +3,7 @@
 Writes that share a ``write_id`` are copies. Definitions are joined as data, so a catalog of any size works.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions import json_values as js
 from keelwatch.functions.clock import interval, moment
 from keelwatch.functions.feature_rules import CHECKS, TRANSFORMATIONS, Rule, decode, unchanged
-from keelwatch.operators.ordering import last_per_key, running, sliced
+from keelwatch.operators.ordering import Walk, last_per_key, running, sliced
 from keelwatch.operators.staging import attach, union_all
 
 LATEST_LIFETIME = timedelta(days=1)
@@ -77,7 +77,9 @@ def with_transformed(writes: DataFrame, definitions: DataFrame, extra: Mapping[s
     """
     rules = _beside(TRANSFORMATIONS, extra)
     given, value = F.col("given"), F.col(_VALUE)
-    settings = (F.when(js.text(given["type"]) == name, rule.settings(given)).alias(name) for name, rule in rules.items())
+    settings = (
+        F.when(js.text(given["type"]) == name, rule.settings(given)).alias(name) for name, rule in rules.items()
+    )
     prepared = definitions.withColumn("given", js.members("transformation")).select(
         "feature_name", "transformation", F.struct(*settings).alias("_settings")
     )
@@ -116,7 +118,9 @@ def serve(requests: DataFrame, writes: DataFrame, definitions: DataFrame, as_of:
     return requests.join(served, "entity_id", "left")
 
 
-def as_of_join(examples: DataFrame, writes: DataFrame, key: str, time: str, max_age: timedelta | None = None) -> DataFrame:
+def as_of_join(
+    examples: DataFrame, writes: DataFrame, key: str, time: str, max_age: timedelta | None = None
+) -> DataFrame:
     """For each example and feature of its ``entity_id``, the write that held at the example's time.
 
     Examples and writes are merged into one timeline per entity and feature, and the latest write is carried
@@ -131,9 +135,8 @@ def as_of_join(examples: DataFrame, writes: DataFrame, key: str, time: str, max_
     answers = writes.select(*SLOT, F.col("event_time").alias("_at"), F.lit(False).alias("_asks"), held.alias("_held"))
     order = ["_at", "_asks", key, F.col("_held.write_id")]
     timeline = sliced(union_all([questions, answers]), "entity_id", "feature_name", *order)
-    found = running(timeline, ["entity_id", "feature_name"], ["_at", "_asks"], peaks={"_held": F.col("_held")}).where(
-        F.col("_asks") & F.col("_held").isNotNull()
-    )
+    carry = Walk(["entity_id", "feature_name"], ["_at", "_asks"], peaks={"_held": F.col("_held")})
+    found = running(timeline, carry).where(F.col("_asks") & F.col("_held").isNotNull())
     if max_age is not None:
         found = found.where(F.col("_at") - F.col("_held.event_time") <= interval(max_age))
     return found.select(key, "feature_name", "_held.write_id", "_held.event_time", "_held.value")

@@ -33,7 +33,12 @@ def check_daily_quality(models: DataFrame, log: DataFrame, min_rows: int = MIN_D
     numbers inside that day's fences, and validity the share of expected features that are present with only
     the expected type. The overall score is their mean.
     """
-    tallies = stage(_tallies(with_day(of_active_models(log, models))))
+    return from_tallies(input_tallies(with_day(of_active_models(log, models))), models, min_rows)
+
+
+def from_tallies(tallies: DataFrame, models: DataFrame, min_rows: int = MIN_DAILY_ROWS) -> QualityCheck:
+    """Score the days of some :func:`input_tallies`."""
+    tallies = stage(tallies.drop("content"))
     days = stage(
         tallies.where(F.col("feature").isNull())
         .groupBy(*_DAY)
@@ -41,10 +46,10 @@ def check_daily_quality(models: DataFrame, log: DataFrame, min_rows: int = MIN_D
         .where(F.col("num_samples") >= min_rows)
     )
     columns = stage(_columns(tallies.where(F.col("feature").isNotNull())))
-    return QualityCheck(stage(_reports(days, columns, models)), stage(_findings(days, columns, models)))
+    return QualityCheck(stage(_reports(days, columns, models)), _findings(days, columns, models))
 
 
-def _tallies(log: DataFrame) -> DataFrame:
+def input_tallies(log: DataFrame) -> DataFrame:
     """Counts of cells by type and number, and of whole rows (null ``feature``) by content, in one pass."""
 
     def cell(entry: Column) -> Column:
@@ -66,7 +71,6 @@ def _tallies(log: DataFrame) -> DataFrame:
         .select(*_DAY, "content", F.inline(F.concat(cells, F.array(F.lit(None)))))
         .groupBy(*_COLUMN, "kind", "number", F.when(F.col("feature").isNull(), F.col("content")).alias("content"))
         .agg(F.count("*").alias("n"))
-        .drop("content")
     )
 
 

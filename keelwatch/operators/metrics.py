@@ -11,7 +11,7 @@ from keelwatch.functions import json_values as js
 from keelwatch.functions.clock import DAY, HOUR, floor_time, interval, within
 from keelwatch.functions.numeric import finite, is_finite
 from keelwatch.operators.columns import labelled_structs
-from keelwatch.operators.ordering import newest, running, sliced
+from keelwatch.operators.ordering import Walk, newest, running, sliced
 from keelwatch.operators.staging import attach, stage
 
 # Trailing spans by name; ``None`` reaches back without end.
@@ -116,8 +116,7 @@ def trailing_moments(points: DataFrame, span: timedelta) -> DataFrame:
     powers = [n, n * offset, n * (offset * offset + F.col("variance"))]
     heads = {f"head_{power}": F.when(is_own, value).otherwise(0) for power, value in enumerate(powers)}
     tails = {f"tail_{power}": F.when(is_own, 0).otherwise(value) for power, value in enumerate(powers)}
-    marks = running(marks, block, ["at"], sums=heads)
-    marks = running(marks, block, [F.desc("at"), "is_own"], sums=tails, reverse=True)
+    marks = running(marks, Walk(block, ["at"], heads), Walk(block, [F.desc("at"), "is_own"], tails, reverse=True))
 
     size, first, second = (F.col(head) + F.col(tail) for head, tail in zip(heads, tails))
     return marks.where(is_own).select(

@@ -6,12 +6,13 @@ starts from a one-row summary of the slices before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import MINUTE, step_number
-from keelwatch.operators.staging import attach, stage
+from keelwatch.operators.staging import attach, stage, union_all
 
 SLICE = "_slice"
 Order = Sequence[Column | str]
@@ -21,64 +22,75 @@ _FRAME_BLOCK_ROWS = 65_536
 
 def sliced(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Stage the rows with a slice number that rises with the order. Equal rows share a slice."""
-    return stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    staged = stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return staged.withMetadata(SLICE, {"slices": max(staged.rdd.getNumPartitions(), 1)})
 
 
-def running(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Order,
-    *,
-    sums: Mapping[str, Column] | None = None,
-    peaks: Mapping[str, Column] | None = None,
-    totals: Mapping[str, Column] | None = None,
-    exclusive: bool = False,
-    reverse: bool = False,
-) -> DataFrame:
-    """Add running aggregates to rows that were :func:`sliced` along the order.
+@dataclass(frozen=True)
+class Walk:
+    """Running aggregates along an order, within groups.
 
-    ``sums`` and ``peaks`` name the sum and the maximum over a group's rows so far, and ``totals`` the sum
-    over the whole group. ``exclusive`` leaves a row out of its own sums and peaks. ``reverse`` says that
-    ``order`` runs against the order of slicing.
+    ``sums`` and ``peaks`` name the sum and the maximum over a group's rows so far, and ``totals`` the sum over the
+    whole group. ``exclusive`` leaves a row out of its own sums and peaks. ``reverse`` says that ``order`` runs
+    against the order of slicing.
     """
-    sums, peaks, totals = dict(sums or {}), dict(peaks or {}), dict(totals or {})
-    folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(peaks, F.max)
-    rows = rows.withColumns({**sums, **peaks, **totals, "_is_data": F.lit(True)})
-
-    slices = Window.partitionBy(*by).orderBy(F.desc(SLICE) if reverse else F.asc(SLICE))
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openings = (
-        rows.groupBy(*by, SLICE)
-        .agg(*(fold(name).alias(name) for name, fold in (folds | dict.fromkeys(totals, F.sum)).items()))
-        .withColumns(
-            {name: fold(name).over(earlier) for name, fold in folds.items()}
-            | {name: F.sum(name).over(whole) for name in totals}
-            | {"_is_data": F.lit(False)}
+
+    by: Sequence[str]
+    order: Order
+    sums: Mapping[str, Column] = field(default_factory=dict)
+    peaks: Mapping[str, Column] = field(default_factory=dict)
+    totals: Mapping[str, Column] = field(default_factory=dict)
+    exclusive: bool = False
+    reverse: bool = False
+
+    def openings(self, rows: DataFrame) -> DataFrame:
+        """One row per group and slice, holding the aggregates of the slices before it and the group's totals."""
+        slices = Window.partitionBy(*self.by).orderBy(F.desc(SLICE) if self.reverse else F.asc(SLICE))
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        folds, totals = self._folds(), {name: F.sum(name) for name in self.totals}
+        return (
+            rows.groupBy(*self.by, SLICE)
+            .agg(*(aggregate.alias(name) for name, aggregate in (folds | totals).items()))
+            .withColumns({name: fold.over(earlier) for name, fold in folds.items()})
+            .withColumns({name: total.over(whole) for name, total in totals.items()})
         )
-    )
 
-    so_far = (
-        Window.partitionBy(*by, SLICE)
-        .orderBy("_is_data", *order)
-        .rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
-    )
+    def columns(self, has_openings: bool) -> dict[str, Column]:
+        """The aggregates within a slice, whose opening row sorts before its data."""
+        ordered = Window.partitionBy(*self.by, SLICE).orderBy("_is_data", *self.order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, -1 if self.exclusive else 0)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {name: fold.over(so_far) for name, fold in self._folds().items()} | {
+            name: F.first(name, ignorenulls=True).over(so_far) if has_openings else F.sum(name).over(whole)
+            for name in self.totals
+        }
+
+    def _folds(self) -> dict[str, Column]:
+        return {name: F.sum(name) for name in self.sums} | {name: F.max(name) for name in self.peaks}
+
+
+def running(rows: DataFrame, *walks: Walk) -> DataFrame:
+    """Add the aggregates of some walks to rows that were :func:`sliced` along their order, one task per slice."""
+    for walk in walks:
+        rows = rows.withColumns({**walk.sums, **walk.peaks, **walk.totals})
+    slices = rows.schema[SLICE].metadata["slices"]
+    openings = [walk.openings(rows) for walk in walks if slices > 1]
     return (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .withColumns(
-            {name: fold(name).over(so_far) for name, fold in folds.items()}
-            | {name: F.first(name).over(so_far) for name in totals}
-        )
+        union_all([rows.withColumn("_is_data", F.lit(True)), *openings])
+        .repartitionById(slices, SLICE)
+        .withColumns({name: column for walk in walks for name, column in walk.columns(bool(openings)).items()})
         .where("_is_data")
         .drop("_is_data")
     )
 
 
-def numbered(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+def numbered(
+    rows: DataFrame, by: Sequence[str], order: Order, position: str = "position", total: str = "total"
+) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the group's ``total`` of rows."""
-    one = F.lit(1)
-    cut = sliced(rows, *by, *order)
-    return running(cut, by, order, sums={"position": one}, totals={"total": one}).drop(SLICE)
+    counting = Walk(by, order, sums={position: F.lit(1)}, totals={total: F.lit(1)})
+    return running(sliced(rows, *by, *order), counting).drop(SLICE)
 
 
 def leading(

@@ -106,12 +106,13 @@ def skipped_days(models: DataFrame, log: DataFrame, min_rows: int = MIN_DAILY_RO
     """The active models and days that :func:`daily_performance` leaves out, with the reason."""
     known = F.count_if(is_finite("actual_value") & is_finite("prediction")).alias("labelled_rows")
     found = F.col("labelled_rows")
-    reason = F.when(found.isNull(), "no_predictions").when(found == 0, "no_labels")
+    reason = F.when(F.col("metric_date").isNull(), "no_predictions").when(found == 0, "no_labels")
     return (
         active(models)
         .select("model_id")
         .join(_daily(models, log).groupBy(*_DAY).agg(known), "model_id", "left")
-        .where(found.isNull() | (found < min_rows))
+        .fillna({"labelled_rows": 0})
+        .where(found < min_rows)
         .withColumn("reason", reason.otherwise("insufficient_labels"))
     )
 

@@ -30,7 +30,7 @@ from keelwatch.operators.columns import (
     type_class,
     usable,
 )
-from keelwatch.operators.quantiles import cut_points, fences, quantiles, value_counts
+from keelwatch.operators.quantiles import fences, quantiles
 from keelwatch.operators.staging import attach, join_on, lookup, stage
 
 _SKETCH_ACCURACY = 1_000
@@ -68,12 +68,11 @@ def quality_report(rows: DataFrame) -> DataFrame:
         return report.withColumn("outlier_count", F.lit(None).cast("long"))
     value = F.col("value")
     cells = rows.select(stack(numeric, lambda name: {"value": _present(rows, name).cast("double")}))
-    counts = value_counts(cells, [COLUMN], "value")
-    quartiles = lookup(cut_points(counts.where(is_finite(value)), [COLUMN], "value", 4))
+    quartiles = lookup(quantiles(cells.where(is_finite(value)), [COLUMN], "value", 4))
     outliers = (
-        join_on(counts, quartiles, [COLUMN])
+        join_on(cells, quartiles, [COLUMN])
         .groupBy(COLUMN)
-        .agg(total(F.when(outside(value, *fences(F.col("cuts"))), F.col("n"))).alias("outlier_count"))
+        .agg(F.count_if(outside(value, *fences(F.col("cuts")))).alias("outlier_count"))
     )
     summary = _summary(cells.where(is_finite(value)), quartiles)
     return report.join(outliers, COLUMN, "left").join(summary, COLUMN, "left")

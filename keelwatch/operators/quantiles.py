@@ -9,11 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.operators.ordering import running, sliced
+from keelwatch.operators.ordering import Walk, running, sliced
+from keelwatch.operators.staging import attach
 
 # Tukey's fences lie this many interquartile ranges beyond the quartiles.
 FENCE_FACTOR = 1.5
 
+# Spark guarantees the rank of a sketched quantile to within 1 / accuracy. A bracket is several such errors wide.
+_SKETCH_ACCURACY = 5_000
+_BRACKET_ERRORS = 5
+
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """How often (``n``) each non-null value occurs in each group, sliced along the values."""
@@ -28,7 +33,7 @@ def cut_points(counts: DataFrame, by: Sequence[str], value: str, parts: int, *al
     sorted values. ``also`` are further aggregates over the counts.
     """
     n, x = F.col("n"), F.col(value)
-    ranked = running(counts, by, [value], sums={"_upto": n}, totals={"_size": n})
+    ranked = running(counts, Walk(by, [value], sums={"_upto": n}, totals={"_size": n}))
     first_rank = F.col("_upto") - n
 
     def cut(index: int) -> Column:
@@ -40,8 +45,22 @@ def cut_points(counts: DataFrame, by: Sequence[str], value: str, parts: int, *al
     return ranked.groupBy(*by).agg(F.array(*map(cut, range(1, parts))).alias("cuts"), *also)
 
 
-def quantiles(rows: DataFrame, by: Sequence[str], value: str, parts: int) -> DataFrame:
-    """:func:`cut_points` of raw values: 2 parts give the median, 4 the quartiles, 10 the deciles."""
+def quantiles(
+    rows: DataFrame, by: Sequence[str], value: str, parts: int, accuracy: int = _SKETCH_ACCURACY
+) -> DataFrame:
+    """The exact :func:`cut_points` of raw values: 2 parts give the median, 4 the quartiles, 10 the deciles.
+
+    A sketch first brackets each quantile of a large group. The values between brackets only need to be counted,
+    so they are moved onto a bracket's edge, and a fraction of a percent of the distinct values is left to sort.
+    """
+    margin = _BRACKET_ERRORS / accuracy
+    shares = [index / parts + side * margin for index in range(1, parts) for side in (-1, 1)]
+    if shares == sorted(shares):
+        sketch = F.when(F.count(value) >= accuracy, F.percentile_approx(value, shares, accuracy))
+        x, place = F.col(value), F.col("_place")
+        bracketed = attach(rows.where(x.isNotNull()), rows.groupBy(*by).agg(sketch.alias("_brackets")), by)
+        edge = F.when(place % 2 == 0, F.get("_brackets", F.greatest(place - 1, F.lit(0))))
+        rows = with_bin(bracketed, "_place", x, "_brackets", len(shares)).withColumn(value, F.coalesce(edge, x))
     return cut_points(value_counts(rows, by, value), by, value, parts)
 
 

@@ -1,15 +1,15 @@
 """Seeded splits and samples of exact size. Membership depends only on the seed and the rows' keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.randomness import DEFAULT_SEED, lot
-from keelwatch.operators.ordering import leading, numbered
+from keelwatch.operators.ordering import Walk, leading, numbered, running, sliced
 from keelwatch.operators.payloads import PAYLOAD
-from keelwatch.operators.staging import join_on, lookup, union_all
+from keelwatch.operators.staging import attach, join_on, lookup, union_all
 
 MAX_BASELINE_ROWS = 10_000
 
@@ -26,16 +26,18 @@ def with_split(
 ) -> DataFrame:
     """Mark each row train or test, with exactly ``ceil(n * test_share)`` test rows.
 
-    The rows are shuffled within their strata and lined up, and the test rows are picked at even distances.
-    So every stratum gets its share to within one row.
+    Every stratum gets its share of the test rows to within one row.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"The test share must lie strictly between 0 and 1, not {test_share}")
     share = Fraction(test_share).limit_denominator(10_000)
-    size = F.col("total")
-    wanted = F.ceil(size * share.numerator / share.denominator)
-    is_test = (F.col("position").cast("decimal(19,0)") * wanted) % size < wanted
-    return _from_line_up(rows, key, strata, seed, name, F.when(is_test, "test").otherwise("train"))
+
+    def test_rows(among: Column, everything: Column) -> list[Column]:
+        wanted = F.ceil(everything * share.numerator / share.denominator)
+        return [F.call_function("div", among.cast("decimal(19,0)") * wanted, everything)]
+
+    dealt = _deal(rows, key, name, strata, seed, test_rows)
+    return dealt.withColumn(name, F.when(F.col(name) == 0, "test").otherwise("train"))
 
 
 def with_fold(
@@ -49,22 +51,58 @@ def with_fold(
     """Deal shuffled rows into folds, from 0, whose sizes differ by at most 1 overall and in every stratum."""
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    return _from_line_up(rows, key, strata, seed, name, ((F.col("position") - 1) % folds).cast("int"))
+
+    def up_to_each_fold(among: Column, _: Column) -> list[Column]:
+        return [F.floor(among / folds) * count + F.least(among % folds, F.lit(count)) for count in range(1, folds)]
+
+    return _deal(rows, key, name, strata, seed, up_to_each_fold)
 
 
-def _from_line_up(
-    rows: DataFrame, key: str, strata: Sequence[str], seed: int, name: str, value: Column
+def _deal(
+    rows: DataFrame,
+    key: str,
+    name: str,
+    strata: Sequence[str],
+    seed: int,
+    quotas: Callable[[Column, Column], list[Column]],
 ) -> DataFrame:
-    lined_up = numbered(rows.withColumn("_lot", lot(seed, F.lit(name), key)), [], [*strata, "_lot", key])
-    return lined_up.withColumn(name, value).drop("_lot", "position", "total")
+    """Number each row's part from 0, by cutting the shuffled rows of every stratum at its quotas.
+
+    With the strata lined up, ``quotas(among, everything)`` says how many of the first ``among`` rows belong to the
+    first part, to the first two, and so on. Rows are counted per band of their lot, and only those in the few bands
+    that a cut runs through are sorted. All others get their part where they lie.
+    """
+    rows = rows.withColumn("_lot", lot(seed, F.lit(name), key)).withColumn("_band", _band())
+    band, count = [*strata, "_band"], F.col("count")
+    counted = running(
+        sliced(rows.groupBy(*band).count(), *band),
+        Walk([], band, sums={"_overall": count}, totals={"_everything": count}),
+        Walk(strata, ["_band"], sums={"_last": count}, totals={"_size": count}),
+    )
+    start, everything = F.col("_overall") - F.col("_last"), F.col("_everything")
+    cuts = [end - before for before, end in zip(quotas(start, everything), quotas(start + F.col("_size"), everything))]
+    bands = counted.select(*band, "_last", (F.col("_last") - count).alias("_ahead"), F.array(*cuts).alias("_cuts"))
+
+    def part(place: Column) -> Column:
+        return sum((place > F.col("_cuts")[index]).cast("int") for index in range(len(cuts)))
+
+    rows = attach(rows, bands, band).withColumn(name, part(F.col("_last")))
+    is_settled = F.col(name) == part(F.col("_ahead") + 1)
+    contested = numbered(rows.where(~is_settled), band, ["_lot", key], position="_position", total="_total")
+    contested = contested.withColumn(name, part(F.col("_ahead") + F.col("_position"))).drop("_position", "_total")
+    return rows.where(is_settled).unionByName(contested).drop("_lot", "_band", "_last", "_ahead", "_cuts")
+
+
+def _band() -> Column:
+    """The leading bits of a row's lot."""
+    return F.shiftright("_lot", 64 - _LOT_BAND_BITS)
 
 
 def sample_per_group(
     rows: DataFrame, by: Sequence[str], key: str, size: Column | int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw up to ``size`` rows of each group without replacement, with ``position`` and the group's ``total``."""
-    band = F.shiftright("_lot", 64 - _LOT_BAND_BITS)
-    return leading(rows.withColumn("_lot", lot(seed, key)), by, ["_lot", key], size, band).drop("_lot")
+    return leading(rows.withColumn("_lot", lot(seed, key)), by, ["_lot", key], size, _band()).drop("_lot")
 
 
 def sample_baselines(log: DataFrame, size: int = MAX_BASELINE_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -109,15 +109,14 @@ def mean_discrepancy(stored: DataFrame, current: DataFrame, dimension: int, seed
     sides = ["model_name", "is_current"]
 
     def sum_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequencies = np.random.default_rng(seed).normal(0, np.sqrt(2), (dimension, _FREQUENCIES)).astype(np.float32)
+        frequencies = np.random.default_rng(seed).normal(0, np.sqrt(2), (dimension, _FREQUENCIES))
         for batch in batches:
             summed = []
             for side, group in batch.groupby(sides):
-                vectors = unit(np.stack(group["vector"].tolist()).astype(np.float64)).astype(np.float32)
-                sums = np.zeros(2 * _FREQUENCIES)
+                vectors, sums = unit(np.array(group["vector"].tolist(), dtype=float)), np.zeros(2 * _FREQUENCIES)
                 for part in chunks(len(vectors), _FREQUENCIES):
-                    phases = vectors[part] @ frequencies
-                    sums += np.concatenate([np.cos(phases).sum(axis=0), np.sin(phases).sum(axis=0)])
+                    phases = (vectors[part] @ frequencies).astype(np.float32)
+                    sums += np.concatenate([wave(phases).sum(axis=0, dtype=float) for wave in (np.cos, np.sin)])
                 summed.append((*side, len(group), sums))
             yield pd.DataFrame(summed, columns=[*sides, "n", "sums"])
 
@@ -134,7 +133,7 @@ def mean_discrepancy(stored: DataFrame, current: DataFrame, dimension: int, seed
         .agg(side_sum(False, "n").alias("stored_size"), side_sum(True, "n").alias("current_size"), gap.alias("gap"))
         .where(F.col("gap").isNotNull())
         .groupBy("model_name", "stored_size", "current_size")
-        .agg(F.round(F.sum(F.col("gap") ** 2) / _FREQUENCIES, 6).alias("mmd_squared"))
+        .agg((F.sum(F.col("gap") ** 2) / _FREQUENCIES).alias("mmd_squared"))
     )
 
 

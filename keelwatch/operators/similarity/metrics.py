@@ -26,16 +26,16 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """All squared Euclidean distances by one matrix product, at the cost of a small rounding error."""
-    squares = left @ (-2 * right.T)
-    squares += np.square(left).sum(axis=1)[:, None]
-    squares += np.square(right).sum(axis=1)
-    return np.maximum(squares, 0, out=squares)
+    own, other = (np.square(side).sum(axis=1, keepdims=True) for side in (left, right))
+    squares = np.hstack([left, own, np.ones_like(own)]) @ np.hstack([-2 * right, np.ones_like(other), other]).T
+    return np.abs(squares, out=squares)
 
 
 class Metric(ABC):
     """A distance. Distances that agree to ``decimals`` places are ties."""
 
     decimals = 9
+    power = 1
     uses_boxes = False
 
     def prepare(self, vectors: np.ndarray) -> np.ndarray:
@@ -48,11 +48,12 @@ class Metric(ABC):
 
     @abstractmethod
     def rough(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        """The matrix of all distances, each within :meth:`rough_error` of the exact one."""
+        """The matrix of all distances raised to ``power``, each within :meth:`rough_error` of the exact one."""
 
     def rough_error(self, queries: np.ndarray, candidates: np.ndarray) -> float:
         """A bound on the rounding error of :meth:`rough`."""
-        return 1e-14 * (np.nansum(queries**2, axis=1).max() + np.nansum(candidates**2, axis=1).max())
+        extent = np.nansum(queries**2, axis=1).max() + np.nansum(candidates**2, axis=1).max()
+        return 1e-14 * queries.shape[1] * extent
 
     @abstractmethod
     def least(self, queries: np.ndarray, cells: Cells) -> np.ndarray:
@@ -82,16 +83,14 @@ class Cosine(SquaredEuclidean):
 class Euclidean(Metric):
     """The straight-line distance."""
 
+    power = 2
     uses_boxes = True
 
     def paired(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         return np.sqrt(np.square(queries - candidates).sum(axis=1))
 
     def rough(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        return np.sqrt(squared_distances(queries, candidates))
-
-    def rough_error(self, queries: np.ndarray, candidates: np.ndarray) -> float:
-        return np.sqrt(super().rough_error(queries, candidates))
+        return squared_distances(queries, candidates)
 
     def least(self, queries: np.ndarray, cells: Cells) -> np.ndarray:
         return np.maximum(_gap_to_cells(queries, cells), np.linalg.norm(_gaps_to_boxes(queries, cells), axis=2))
@@ -106,14 +105,22 @@ class Manhattan(Metric):
         return np.abs(queries - candidates).sum(axis=1)
 
     def rough(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        distances = np.zeros((len(queries), len(candidates)))
+        distances = np.zeros((len(queries), len(candidates)), np.float32)
         step = np.empty_like(distances)
-        for own, other in zip(queries.T, np.ascontiguousarray(candidates.T)):
+        for own, other in zip(queries.T.astype(np.float32), np.ascontiguousarray(candidates.T, np.float32)):
             distances += np.abs(np.subtract(own[:, None], other, out=step), out=step)
         return distances
 
+    def rough_error(self, queries: np.ndarray, candidates: np.ndarray) -> float:
+        extent = np.abs(queries).sum(axis=1).max() + np.abs(candidates).sum(axis=1).max()
+        return (queries.shape[1] + 2) * float(np.finfo(np.float32).eps) * extent
+
     def least(self, queries: np.ndarray, cells: Cells) -> np.ndarray:
-        return np.maximum(_gap_to_cells(queries, cells), _gaps_to_boxes(queries, cells).sum(axis=2))
+        # Under this distance the shortest way to a plane runs along the one axis that is steepest to it.
+        squares = squared_distances(queries, cells.centres)
+        homes, home_of = np.unique(squares.argmin(axis=1), return_inverse=True)
+        steepest = np.abs(cells.centres[homes, None] - cells.centres).max(axis=2)[home_of]
+        return np.maximum(_gap_to_planes(squares, steepest), _gaps_to_boxes(queries, cells).sum(axis=2))
 
 
 class DotProduct(Metric):
@@ -139,32 +146,33 @@ class GappyEuclidean(Euclidean):
 
     def paired(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         squares = np.square(queries - candidates)
-        return self._scaled(np.nansum(squares, axis=1), (~np.isnan(squares)).sum(axis=1), queries.shape[1])
+        return np.sqrt(self._scaled(np.nansum(squares, axis=1), (~np.isnan(squares)).sum(axis=1), queries.shape[1]))
 
     def rough(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         own, other = np.nan_to_num(queries), np.nan_to_num(candidates)
         own_present, other_present = 1.0 - np.isnan(queries), 1.0 - np.isnan(candidates)
         squares = np.hstack([own**2, own, own_present]) @ np.hstack([other_present, -2 * other, other**2]).T
-        return self._scaled(np.maximum(squares, 0), own_present @ other_present.T, queries.shape[1])
-
-    def rough_error(self, queries: np.ndarray, candidates: np.ndarray) -> float:
-        return super().rough_error(queries, candidates) * np.sqrt(queries.shape[1])
+        return self._scaled(np.abs(squares), own_present @ other_present.T, queries.shape[1])
 
     def least(self, queries: np.ndarray, cells: Cells) -> np.ndarray:
         squares = np.nansum(np.square(_gaps_to_boxes(queries, cells)), axis=2)
-        return self._scaled(squares, (~np.isnan(queries)).sum(axis=1, keepdims=True), queries.shape[1])
+        return np.sqrt(self._scaled(squares, (~np.isnan(queries)).sum(axis=1, keepdims=True), queries.shape[1]))
 
     @staticmethod
     def _scaled(squares: np.ndarray, shared: np.ndarray, dimension: int) -> np.ndarray:
-        return np.where(shared > 0, np.sqrt(dimension / np.maximum(shared, 1) * squares), np.inf)
+        return np.divide(dimension * squares, shared, out=np.full(squares.shape, np.inf), where=shared > 0)
 
 
 def _gap_to_cells(queries: np.ndarray, cells: Cells) -> np.ndarray:
     """A cell's members lie inside its ball, and beyond the plane halfway between it and the query's own cell."""
     squares = squared_distances(queries, cells.centres)
     spacing = np.sqrt(squared_distances(cells.centres[squares.argmin(axis=1)], cells.centres))
-    to_plane = (squares - squares.min(axis=1, keepdims=True)) / np.maximum(2 * spacing, 1e-6)
-    return np.maximum(to_plane, np.sqrt(squares) - cells.radius)
+    return np.maximum(_gap_to_planes(squares, spacing), np.sqrt(squares) - cells.radius)
+
+
+def _gap_to_planes(squares_to_centres: np.ndarray, spacing: np.ndarray) -> np.ndarray:
+    lead = squares_to_centres - squares_to_centres.min(axis=1, keepdims=True)
+    return lead / np.maximum(2 * spacing, 1e-6)
 
 
 def _gaps_to_boxes(queries: np.ndarray, cells: Cells) -> np.ndarray:

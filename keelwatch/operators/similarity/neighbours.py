@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from keelwatch.functions.numeric import total
 from keelwatch.operators.similarity.cells import Centres, cells_within
 from keelwatch.operators.similarity.metrics import Metric
-from keelwatch.operators.staging import stage, union_all
+from keelwatch.operators.staging import stage, stage_all, union_all
 from keelwatch.operators.tiles import Side, chunks, map_tiles, matrix
 
 _PAIR = "query_id bigint, neighbour_id bigint, distance double, rounded double"
@@ -33,9 +33,9 @@ class Effort:
     """
 
     reach: float = 1.0
-    cell_rows: int = 1_024
+    cell_rows: int = 2_048
     tile_rows: int = 4_096
-    direct_pairs: float = 2e8
+    direct_pairs: float = 5e8
 
 
 def nearest(
@@ -55,8 +55,10 @@ def nearest(
     if k < 1:
         raise ValueError("A search needs k of at least 1")
     search = _Search(k, metric, tuple(carry), effort)
-    queries = stage(queries.select(*by, "query_id", "vector", F.lit(math.inf).alias("limit")))
-    candidates = stage(candidates.select(*by, "neighbour_id", "vector", *carry))
+    queries, candidates = stage_all(
+        queries.select(*by, "query_id", "vector", F.lit(math.inf).alias("limit")),
+        candidates.select(*by, "neighbour_id", "vector", *carry),
+    )
     pairs, query_count, candidate_count = (
         union_all([queries, candidates])
         .groupBy(*by)
@@ -82,9 +84,9 @@ class _Search:
         centres = Centres.fit(candidates, size, self.metric, math.ceil(size / self.effort.cell_rows))
         # Of identical vectors only the k with the lowest ids can ever be returned. Spark applies this limit
         # before the shuffle too, so a vector with very many copies makes no hot task.
-        copies = F.row_number().over(Window.partitionBy(*by, "vector").orderBy("neighbour_id"))
-        candidates = stage(centres.place(candidates.withColumn("copy", copies).where(F.col("copy") <= self.k)))
-        queries = stage(centres.place(queries))
+        copies = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), *by, "vector").orderBy("neighbour_id"))
+        candidates = candidates.withColumn("copy", copies).where(F.col("copy") <= self.k)
+        queries, candidates = stage_all(centres.place(queries), centres.place(candidates))
         at_home = stage(self.best(self.compare(queries, candidates, [*by, "cell"])))
 
         bounds = at_home.where(F.col("rank") == self.k).select("query_id", "distance")
@@ -116,15 +118,10 @@ class _Search:
     def _best_in_tile(self, left: pa.Table, right: pa.Table) -> dict[str, object]:
         queries, candidates = (self.metric.prepare(matrix(side["vector"])) for side in (left, right))
         limits, ids = left["limit"].to_numpy(), right["neighbour_id"].to_numpy()
-        slack = 2 * (10.0**-self.metric.decimals + self.metric.rough_error(queries, candidates))
+        error = self.metric.rough_error(queries, candidates)
         found = []
         for part in chunks(len(queries), len(candidates)):
-            # Rough distances leave a shortlist, on which the exact ones decide.
-            rough = self.metric.rough(queries[part], candidates)
-            cutoff = limits[part]
-            if np.isinf(cutoff).any() and len(candidates) > self.k:
-                cutoff = np.minimum(cutoff, np.partition(rough, self.k - 1, axis=1)[:, self.k - 1])
-            own, other = np.divmod(np.flatnonzero(rough < (cutoff + slack)[:, None]), len(candidates))
+            own, other = self._shortlist(self.metric.rough(queries[part], candidates), limits[part], error)
             own += part.start
             distance = self.metric.paired(queries[own], candidates[other])
             order = np.lexsort((ids[other], distance.round(self.metric.decimals), own))
@@ -138,3 +135,15 @@ class _Search:
             "rounded": distance.round(self.metric.decimals),
             **{name: right[name].take(other) for name in self.carry},
         }
+
+    def _shortlist(self, rough: np.ndarray, limits: np.ndarray, error: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the rough distances that may turn out to be among a query's best."""
+        power, width = self.metric.power, rough.shape[1]
+        cutoff = limits**power
+        if np.isinf(cutoff).any() and width >= self.k:
+            # The k-th best of the winners of some heats bounds the k-th best overall, and is far cheaper to find.
+            heats = min(width, 16 * self.k)
+            winners = rough[:, : width - width % heats].reshape(len(rough), -1, heats).min(axis=1)
+            cutoff = np.minimum(cutoff, np.partition(winners, self.k - 1, axis=1)[:, self.k - 1] + error)
+        cutoff = (cutoff ** (1 / power) + 2 * 10.0**-self.metric.decimals) ** power + error
+        return np.divmod(np.flatnonzero(rough < cutoff[:, None]), width)

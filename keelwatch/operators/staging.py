@@ -1,7 +1,7 @@
 """Durable intermediate results, and joins to summaries of unknown size."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keelwatch.functions.numeric import all_of, as_column, total
-from keelwatch.session import shared_folder
+from keelwatch.session import concurrently, shared_folder
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -21,6 +21,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`stage` independent frames side by side."""
+    return concurrently(frames[0].sparkSession, (partial(stage, rows) for rows in frames))
+
+
 def join_strategy(table: DataFrame) -> str:
     """Measure a staged or stored table, and give the hint to broadcast it only if it is below the limit.
 
@@ -50,6 +55,16 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return join_on(rows, lookup(summary), keys, how)
 
 
+def sharing_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among the others."""
+    return attach(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def lacking_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur among the others."""
+    return attach(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

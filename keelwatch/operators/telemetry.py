@@ -14,7 +14,7 @@ from keelwatch.functions.clock import HOUR, MINUTE, floor_time, within
 from keelwatch.functions.grading import DRIFT_RATE_BAND, ERROR_RATE_BAND, RESOURCE_PERCENT_BAND, status_band
 from keelwatch.functions.numeric import any_of, finite, is_finite, names_where, positive, ratio, total
 from keelwatch.operators.columns import stack
-from keelwatch.operators.ordering import newest, running, sliced, trailing
+from keelwatch.operators.ordering import Walk, newest, running, sliced, trailing
 
 # The struct that each type of record fills.
 STRUCTS = {"prediction": "serving", "system": "resources", "performance": "scores"}
@@ -38,13 +38,18 @@ def of_type(records: DataFrame, metric_type: str, *keep: str) -> DataFrame:
     return wanted.select("record_id", "recorded_at", *keep, f"{STRUCTS[metric_type]}.*")
 
 
-def validate_records(records: DataFrame) -> DataFrame:
-    """Add ``reasons``, the sorted names of a record's offending fields, and ``accepted`` if there are none."""
+def validate_records(records: DataFrame, one_prediction_per_request: bool = False) -> DataFrame:
+    """Add ``reasons``, the sorted names of a record's offending fields, and ``accepted`` if there are none.
+
+    A request may carry many rows, so more predictions than requests offend only if that is asked for.
+    """
 
     def reasons(metric_type: str, struct: str) -> Column:
         checks = {field.name: _offends(struct, field) for field in records.schema[struct].dataType}
         if metric_type != "system":
             checks["model_name"] = F.coalesce(F.col("model_name") == "", F.lit(True))
+        if metric_type == "prediction" and one_prediction_per_request:
+            checks["prediction_count"] |= F.col("serving.prediction_count") > F.col("serving.request_count")
         listed = names_where((name, checks[name]) for name in sorted(checks))
         return F.when(F.col("metric_type") == metric_type, F.when(F.col(struct).isNull(), struct).otherwise(listed))
 
@@ -120,7 +125,7 @@ def with_traffic(samples: DataFrame) -> DataFrame:
         name: F.when(F.col(counter).isNotNull() & F.col("host").isNotNull(), F.struct(*_ORDER, counter))
         for name, counter in _COUNTERS.items()
     }
-    paired = running(sliced(samples, "host", *_ORDER), ["host"], _ORDER, peaks=readings, exclusive=True)
+    paired = running(sliced(samples, "host", *_ORDER), Walk(["host"], _ORDER, peaks=readings, exclusive=True))
 
     def increase(name: str, counter: str) -> Column:
         now, before = F.col(counter), F.col(name)[counter]
@@ -214,7 +219,8 @@ def utilization_signal(records: DataFrame) -> DataFrame:
 
 def performance_trend(records: DataFrame) -> DataFrame:
     """Each model's latest self-reported scores, and their change since the report before."""
-    reports = newest(_named(records, "performance", "model_name"), ["model_name"], "recorded_at", F.desc("record_id"), 2)
+    reports = _named(records, "performance", "model_name")
+    reports = newest(reports, ["model_name"], "recorded_at", F.desc("record_id"), 2)
     latest, previous = (F.max(F.when(F.col("position") == place, F.col("value"))) for place in (1, 2))
     return (
         reports.select("*", stack(TREND_METRICS, lambda name: {"value": finite(name)}, "metric"))

@@ -37,29 +37,26 @@ def map_tiles(left: Side, right: Side, by: Sequence[str], kernel: Kernel, schema
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
     sides = {"left": left, "right": right}
-    if not by:
-        by = ["_everything"]
-        sides = {name: side._replace(rows=side.rows.withColumn(by[0], F.lit(0))) for name, side in sides.items()}
-
     members = union_all(side.rows.select(*by, F.lit(name).alias("_side")) for name, side in sides.items())
-    grid = lookup(
-        members.groupBy(*by)
-        .agg(
-            *(
-                F.ceil(F.count_if(F.col("_side") == name) / side.block_rows).alias(f"_{name}_blocks")
-                for name, side in sides.items()
-            )
-        )
-        .where("_left_blocks > 0 AND _right_blocks > 0")
+    block_counts = (
+        F.ceil(F.count_if(F.col("_side") == name) / side.block_rows).alias(f"_{name}_blocks")
+        for name, side in sides.items()
     )
+    grid = members.groupBy(*by).agg(*block_counts)
+    if by:
+        grid = lookup(grid)
+        sized = {name: join_on(side.rows, grid, by) for name, side in sides.items()}
+    else:
+        counts = {name: F.lit(count) for name, count in grid.first().asDict().items()}
+        sized = {name: side.rows.withColumns(counts) for name, side in sides.items()}
     tile = [*by, "_left_block", "_right_block"]
 
     def blocks(name: str, other: str) -> GroupedData:
-        side = sides[name]
         placed = (
-            join_on(side.rows, grid, by)
-            .withColumn(f"_{name}_block", F.pmod(F.xxhash64(side.key), F.col(f"_{name}_blocks")))
-            .withColumn(f"_{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_blocks") - 1)))
+            sized[name]
+            .where("_left_blocks > 0 AND _right_blocks > 0")
+            .withColumn(f"_{name}_block", F.pmod(F.xxhash64(sides[name].key), F.col(f"_{name}_blocks")))
+            .withColumn(f"_{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"_{other}_blocks") - 1)))
             .drop("_left_blocks", "_right_blocks")
         )
         # Naming the columns anew lets Spark tell the sides apart when both come from one table.

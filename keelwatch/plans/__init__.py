@@ -3,3 +3,25 @@
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. A module named ``*_sql``
 states the queries of its neighbour in plain DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def available_queries() -> dict[str, Query]:
+    """All queries of this package, by name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import ratio
 from keelwatch.jobs.monitoring import run_drift_check
+from keelwatch.operators import notices
 from keelwatch.operators.drift import cohorts, detectors, distances, models, verdicts, windows
 from keelwatch.operators.drift.models import FEATURE
 from keelwatch.operators.payloads import feature_values
@@ -50,6 +51,12 @@ def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.ChiSquare().detect(samples).select(*FEATURE, *_SIZES, "categories", "statistic", *_VERDICT)
 
 
+def drift_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories moved: the observed and expected counts behind the chi-square test. Long text is hashed."""
+    samples = models.input_samples(*_baselines_and_log(spark, data_dir)).where(verdicts.is_categorical())
+    return detectors.ChiSquare().table(samples)
+
+
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Jensen-Shannon distance between the histograms of every model's numeric inputs."""
     samples = models.input_samples(*_baselines_and_log(spark, data_dir), strings=False)
@@ -63,10 +70,14 @@ def drift_custom_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return Wasserstein().detect(samples).select(*FEATURE, *_SIZES, "distance", "statistic", "is_drift")
 
 
+def drift_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistic, verdict and severity of every test that suits each of every model's features."""
+    return verdicts.run_fitting_tests(models.input_samples(*_baselines_and_log(spark, data_dir)))
+
+
 def drift_auto_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per model, from the tests that suit each of its features."""
-    results = verdicts.run_fitting_tests(models.input_samples(*_baselines_and_log(spark, data_dir)))
-    return _with_joined_names(verdicts.summarise(results, ["model_id"]))
+    return _with_joined_names(verdicts.summarise(drift_test_results(spark, data_dir), ["model_id"]))
 
 
 def drift_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +85,16 @@ def drift_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_joined_names(run_drift_check(data_dir, Store.scratch(spark)))
 
 
+def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts, with title and message, that the daily drift checks raise."""
+    return notices.drift_notices(_daily_reports(spark, data_dir), read_table(spark, data_dir, "model_registry"))
+
+
+def drift_overview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The headline figures of all daily drift checks, with the number of reports since yesterday."""
+    return models.drift_overview(_daily_reports(spark, data_dir), as_of.date() - timedelta(days=1))
+
+
 def drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how many of the daily drift checks found drift."""
     return models.drift_trend(_daily_reports(spark, data_dir))

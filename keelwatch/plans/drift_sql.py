@@ -7,14 +7,17 @@ _BASELINE_CELLS = cells("(SELECT model_id, input_data FROM reference_rows WHERE
 _LOG_CELLS = cells("(SELECT model_id, prediction_time::DATE AS day, input_data FROM prediction_log)")
 _FLOATING = ("income", "monthly_usage_gb", "roaming_charges", "network_quality_score", "survey_score")
 
-PSI_SEVERITY = "CASE WHEN psi >= 0.25 THEN 'high' WHEN psi >= 0.2 THEN 'medium' WHEN psi >= 0.1 THEN 'low' ELSE 'none' END"
+PSI_SEVERITY = """
+    CASE WHEN psi >= 0.25 THEN 'high' WHEN psi >= 0.2 THEN 'medium' WHEN psi >= 0.1 THEN 'low' ELSE 'none' END
+"""
 
 
 def stability_steps(current: str, baseline: str = _BASELINE_CELLS) -> str:
     """Common table expressions ending in ``stability``: the index per model, feature and ``period``."""
     binned = """
         SELECT v.*, coalesce(text, (CASE WHEN edges IS NULL THEN number + 0.0
-                                         ELSE len(list_filter(edges, lambda e: e <= number + 1e-8)) END)::VARCHAR) AS bin
+                                         ELSE len(list_filter(edges, lambda e: e <= number + 1e-8))
+                                                END)::VARCHAR) AS bin
         FROM {} v JOIN features USING (model_id, feature)
         WHERE CASE WHEN is_text THEN text IS NOT NULL ELSE number IS NOT NULL END
     """
@@ -67,6 +70,24 @@ SELECT model_id, feature AS signal, period AS day, reference_size, current_size,
 FROM stability JOIN features USING (model_id, feature) WHERE current_size >= 10
 """
 
+DRIFT_CATEGORY_COUNTS = f"""
+WITH features AS (
+    SELECT model_id, feature, count(number) = 0 AS is_text FROM {_BASELINE_CELLS} GROUP BY ALL
+    HAVING is_text OR count(DISTINCT number) < least(1000, count(number) / 10)
+),
+counts AS (
+    SELECT model_id, feature, number, text, count(*) AS pooled, count(day) AS current_count,
+           pooled - current_count AS reference_count
+    FROM (FROM {_BASELINE_CELLS} UNION ALL BY NAME FROM {_LOG_CELLS}) JOIN features USING (model_id, feature)
+    WHERE kind = CASE WHEN is_text THEN 'string' ELSE 'number' END GROUP BY model_id, feature, number, text
+)
+SELECT model_id, feature, number, CASE WHEN strlen(text) >= 64 THEN sha256(text) ELSE text END AS text,
+       reference_count, current_count,
+       pooled * sum(reference_count) OVER sample / sum(pooled) OVER sample AS reference_expected,
+       pooled * sum(current_count) OVER sample / sum(pooled) OVER sample AS current_expected
+FROM counts WINDOW sample AS (PARTITION BY model_id, feature) QUALIFY reference_expected * current_expected > 0
+"""
+
 _NUMBERS = f"""
     numbers AS (
         SELECT *, min(number) OVER series AS low, max(number) OVER series AS high,

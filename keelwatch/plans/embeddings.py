@@ -103,7 +103,7 @@ def embedding_cleanup(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def _searches_and_stored(
     spark: SparkSession, data_dir: str, metadata: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    log = read_table(spark, data_dir, "embedding_log")
+    log = read_table(spark, data_dir, "embedding_log", spread=True)
     return (
         embeddings.logged_vectors(log, "search", EMBEDDING_DIMENSION, metadata),
         embeddings.logged_vectors(log, "put", EMBEDDING_DIMENSION, metadata),

@@ -77,7 +77,8 @@ CONTRASTIVE_LOSS = f"""
 WITH {_VECTORS},
 pairs AS (
     SELECT batch_id, q.vector_id, exp(list_cosine_similarity(q.v, c.v) / 0.07) AS affinity,
-           q.vector_id <> c.vector_id AS is_other, q.category = c.category AS same_category, q.item = c.item AS same_item
+           q.vector_id <> c.vector_id AS is_other, q.category = c.category AS same_category,
+                  q.item = c.item AS same_item
     FROM stored q JOIN stored c USING (batch_id)
 ),
 losses AS (

@@ -99,5 +99,6 @@ FROM churn_examples LEFT JOIN served USING (entity_id)
 FEATURES_AS_OF = """
 SELECT row_id, feature_name, write_id, event_time, value
 FROM churn_examples JOIN feature_values USING (entity_id) WHERE event_time <= observed_at
-QUALIFY row_number() OVER (PARTITION BY row_id, feature_name ORDER BY event_time DESC, written_at DESC, write_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY row_id, feature_name
+       ORDER BY event_time DESC, written_at DESC, write_id DESC) = 1
 """

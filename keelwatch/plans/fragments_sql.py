@@ -60,7 +60,8 @@ def long_form(columns: tuple[str, ...], keep: str = "row_id, cohort") -> str:
 
 def band(value: str, alert: float, error: float) -> str:
     """The status band of a figure."""
-    return f"CASE WHEN {value} > {error} THEN 'error' WHEN {value} > {alert} THEN 'alert' WHEN {value} IS NOT NULL THEN 'success' END"
+    return f"""CASE WHEN {value} > {error} THEN 'error' WHEN {value} > {alert} THEN 'alert'
+                    WHEN {value} IS NOT NULL THEN 'success' END"""
 
 
 def class_scores(rows: str, by: str) -> str:

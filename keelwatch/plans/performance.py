@@ -22,6 +22,11 @@ def performance_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.run_performance_metrics(data_dir, Store.scratch(spark))
 
 
+def performance_skips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active models and days whose performance cannot be measured, with the reason."""
+    return performance.skipped_days(*_models_and_log(spark, data_dir))
+
+
 def performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every day on which a model's accuracy, precision or recall is too low."""
     return monitoring.run_performance_alerts(data_dir, Store.scratch(spark))

@@ -36,7 +36,8 @@ def metrics_per_group(labelled: str, by: str) -> str:
     ),
     sizes AS (
         SELECT {by}, count(*) AS num_predictions, avg({_LATENCY}) AS avg_response_time_ms,
-               CASE WHEN bool_and(actual_value = floor(actual_value)) THEN 'classification' ELSE 'regression' END AS task,
+               CASE WHEN bool_and(actual_value = floor(actual_value)) THEN 'classification' ELSE 'regression'
+                      END AS task,
                list_sort(list(DISTINCT actual_value)) = [0, 1] AS is_binary
         FROM labelled GROUP BY ALL HAVING count(*) >= 10
     ),
@@ -56,6 +57,14 @@ def metrics_per_group(labelled: str, by: str) -> str:
 
 PERFORMANCE_METRICS_JOB = metrics_per_group(_DAILY, "model_id, metric_date")
 
+PERFORMANCE_SKIPS = f"""
+SELECT model_id, prediction_time::DATE AS metric_date,
+       sum((isfinite(actual_value) AND isfinite(prediction)) IS TRUE)::BIGINT AS labelled_rows,
+       CASE WHEN metric_date IS NULL THEN 'no_predictions' WHEN labelled_rows = 0 THEN 'no_labels'
+            ELSE 'insufficient_labels' END AS reason
+FROM {ACTIVE_MODELS} LEFT JOIN prediction_log USING (model_id) GROUP BY model_id, metric_date HAVING labelled_rows < 10
+"""
+
 PERFORMANCE_ALERTS = f"""
 SELECT model_id, metric_date, metric, name AS model_name, current_value, threshold,
        100 * (threshold - current_value) / threshold AS degradation_percent,
@@ -79,7 +88,8 @@ figures AS (
     SELECT model_id, num_rows, accuracy, avg_latency_ms,
            CASE WHEN is_binary THEN one.precision ELSE every.precision END AS precision,
            CASE WHEN is_binary THEN one.recall ELSE every.recall END AS recall
-    FROM (SELECT model_id, avg({_LATENCY}) AS avg_latency_ms, list_sort(list(DISTINCT actual_value)) = [0, 1] AS is_binary
+    FROM (SELECT model_id, avg({_LATENCY}) AS avg_latency_ms,
+                 list_sort(list(DISTINCT actual_value)) = [0, 1] AS is_binary
           FROM labelled GROUP BY ALL)
     JOIN {weighted_scores("labelled", "model_id")} every USING (model_id)
     LEFT JOIN (FROM {class_scores("labelled", "model_id")} WHERE class_label = 1) one USING (model_id)

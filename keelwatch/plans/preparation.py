@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import finite
+from keelwatch.jobs.datasets import clean_strictly, remove_isolated
 from keelwatch.operators import derived_features, sampling
 from keelwatch.operators.columns import stack
 from keelwatch.operators.preprocessing.encoding import LabelEncoder
-from keelwatch.operators.preprocessing.isolation import IsolationForests
 from keelwatch.operators.preprocessing.neighbour_imputer import NeighbourImputer
-from keelwatch.operators.preprocessing.preprocessor import Preprocessor, RowScreen
+from keelwatch.operators.preprocessing.preprocessor import Preprocessor, Settings
 from keelwatch.operators.preprocessing.steps import Imputer, OutlierBounds, Scaler
 from keelwatch.operators.staging import literal_rows
 from keelwatch.plans.defaults import CATEGORY_COLUMNS, MEASURES, NUMERIC_COLUMNS
 from keelwatch.session import concurrently, scratch_folder
 from keelwatch.sources.catalog import read_table
+from keelwatch.sources.store import Store
 
 _IMPUTATIONS = (
     ("age", "median"),
@@ -41,6 +42,12 @@ def preprocess_fit_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reloaded.transform(examples).select("row_id", stack(reloaded.kept, lambda name: {"value": F.col(name)}))
 
 
+def preprocessing_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the default preprocessing learns: which columns it keeps, and their outlier bounds and scaling."""
+    _, training = _examples(spark, data_dir)
+    return Preprocessor(Settings(assess_quality=False)).fit(training, NUMERIC_COLUMNS).describe(spark)
+
+
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Some columns with their gaps filled by the training mean, median or most frequent value."""
     examples, training = _examples(spark, data_dir)
@@ -60,9 +67,10 @@ def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unusable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether strict cleaning keeps each row, and if not which columns are at fault."""
+    """Store the rows that strict cleaning keeps, and tell for each row its outcome and the columns at fault."""
     examples, training = _examples(spark, data_dir)
-    return RowScreen.fit(training, NUMERIC_COLUMNS).with_outcome(examples).select("row_id", "outcome", "at_fault")
+    outcomes = clean_strictly(examples, training, NUMERIC_COLUMNS, Store.scratch(spark))
+    return outcomes.select("row_id", "outcome", "at_fault")
 
 
 def flag_and_clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +89,9 @@ def flag_and_clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anomaly score of every measure under its column's isolation forest, grown on all rows."""
+    """Store the rows without an isolated measure, and give every measure's anomaly score."""
     examples = read_table(spark, data_dir, "churn_examples")
-    return IsolationForests.fit(examples, "row_id", MEASURES).score_cells(examples, ["row_id"])
+    return remove_isolated(examples, "row_id", MEASURES, Store.scratch(spark))
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,19 +27,30 @@ def _filled(name: str, statistic: str) -> str:
     return f"coalesce({finite(name)}, (SELECT {statistic}({finite(name)}) FROM {_TRAINING})) AS {name}_{statistic}"
 
 
-PREPROCESS_FIT_APPLY_JOB = f"""
-WITH filled AS (
+_DEFAULT_STAGES = f"""
+filled AS (
     SELECT row_id, cohort, column_name, coalesce(x, median) AS x
     FROM {_CELLS} JOIN {_fitted(_CELLS)} USING (column_name) WHERE NOT is_sparse
 ),
 clipped AS (
     SELECT row_id, cohort, column_name, least(greatest(x, low), high) AS x
     FROM filled JOIN {_fitted("filled")} USING (column_name)
-)
+)"""
+
+PREPROCESS_FIT_APPLY_JOB = f"""
+WITH {_DEFAULT_STAGES}
 SELECT row_id, column_name, (x - mean) / CASE WHEN smallest = largest THEN 1 ELSE std END AS value
 FROM clipped JOIN {_fitted("clipped")} USING (column_name)
 """
 
+PREPROCESSING_PARAMETERS = f"""
+WITH {_DEFAULT_STAGES}
+SELECT column_name, s.mean IS NOT NULL AS is_kept, b.low, b.high, s.mean AS center,
+       CASE WHEN s.smallest = s.largest THEN 1 ELSE s.std END AS spread
+FROM unnest({list(NUMERIC_COLUMNS)}) names(column_name)
+LEFT JOIN {_fitted("filled")} b USING (column_name) LEFT JOIN {_fitted("clipped")} s USING (column_name)
+"""
+
 IMPUTE_MISSING = f"""
 SELECT row_id, {_filled("age", "median")}, {_filled("income", "mean")}, {_filled("income", "median")},
        {_filled("monthly_usage_gb", "mean")}, {_filled("network_quality_score", "median")},
@@ -123,7 +134,8 @@ FROM churn_examples
 """
 
 _GROUP_FIGURES = ", ".join(
-    f"CASE WHEN {key} IS NOT NULL THEN {function}(usage) OVER (PARTITION BY {key}) END AS monthly_usage_gb_{name}_by_{key}"
+    f"CASE WHEN {key} IS NOT NULL THEN {function}(usage) OVER (PARTITION BY {key}) END"
+    f" AS monthly_usage_gb_{name}_by_{key}"
     for key in ("region", "entity_id")
     for name, function in (("mean", "avg"), ("std", "stddev_samp"), ("min", "min"), ("max", "max"))
 )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelwatch.jobs.datasets import run_dataset_quality
 from keelwatch.jobs.exports import export_datasets
 from keelwatch.jobs.monitoring import run_quality_check
 from keelwatch.operators import payloads, profiling
 from keelwatch.plans.defaults import CATEGORY_COLUMNS, INPUT_COLUMNS, NUMERIC_COLUMNS
 from keelwatch.session import scratch_folder
 from keelwatch.sources.catalog import read_table
-from keelwatch.sources.files import read_dataset
 from keelwatch.sources.store import Store
 
 
@@ -39,7 +39,7 @@ def input_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline columns of the subscriber dataset's quality report."""
-    report = profiling.quality_report(read_dataset(spark, f"{data_dir}/churn_examples.parquet").drop("row_id"))
+    report = run_dataset_quality(f"{data_dir}/churn_examples.parquet", Store.scratch(spark), ignore=["row_id"])
     return report.select(
         "column_name",
         "type_class",

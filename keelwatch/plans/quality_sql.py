@@ -26,7 +26,8 @@ WITH log AS (
 ),
 cells AS (SELECT * FROM {cells("log")} WHERE kind IN ('number', 'string', 'boolean')),
 contents AS (
-    SELECT prediction_id, list((feature, kind, number, text, kind = 'boolean' AND json = 'true') ORDER BY feature) AS content
+    SELECT prediction_id, list((feature, kind, number, text, kind = 'boolean' AND json = 'true')
+           ORDER BY feature) AS content
     FROM cells GROUP BY prediction_id
 ),
 days AS (
@@ -44,7 +45,8 @@ ordinary AS (
            avg((number BETWEEN q1 - 1.5 * (q3 - q1) - 1e-8 AND q3 + 1.5 * (q3 - q1) + 1e-8)::INT) AS share
     FROM cells JOIN features USING (model_id, day, feature) GROUP BY ALL
 ),
-expected AS (SELECT model_id, day, unnest(input_schema, recursive := true) FROM days JOIN model_registry USING (model_id)),
+expected AS (SELECT model_id, day, unnest(input_schema, recursive := true)
+       FROM days JOIN model_registry USING (model_id)),
 valid AS (
     SELECT model_id, day, avg(coalesce(len(kinds) = 1 AND kinds[1] = value_type, false)::INT) AS share
     FROM expected LEFT JOIN features USING (model_id, day, feature) GROUP BY ALL
@@ -65,7 +67,8 @@ WITH payloads AS (
     FROM prediction_log
 ),
 records AS (
-    SELECT prediction_id, model_id, (generate_subscripts(records, 1) - 1)::INT AS record_index, unnest(records) AS record
+    SELECT prediction_id, model_id, (generate_subscripts(records, 1) - 1)::INT AS record_index,
+           unnest(records) AS record
     FROM payloads
 )
 SELECT prediction_id, record_index, feature, model_id, kind AS value_type, number AS number_value,

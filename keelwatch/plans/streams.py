@@ -25,6 +25,13 @@ def stream_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("trailing_performance").read()
 
 
+def stream_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality scores of each active model's daily inputs, kept current from the stream of predictions."""
+    store, log = Store.scratch(spark), stream_table(spark, data_dir, "prediction_log")
+    model_health.watch_quality(log, read_table(spark, data_dir, "model_registry"), store).awaitTermination()
+    return store.table("daily_quality").read()
+
+
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the logged requests as a stream, and give counts and confidence per model and hour."""
     store, requests = Store.scratch(spark), stream_table(spark, data_dir, "prediction_log")

@@ -3,6 +3,7 @@
 from keelwatch.plans.drift_sql import PSI_SEVERITY, stability_steps
 from keelwatch.plans.fragments_sql import ACTIVE_MODELS, LABELLED, NOW, cells
 from keelwatch.plans.performance_sql import metrics_per_group
+from keelwatch.plans.quality_sql import DATA_QUALITY_JOB
 from keelwatch.plans.scoring_sql import SCORED_STEPS
 from keelwatch.plans.telemetry_sql import ALERT_RULE_CONDITIONS, RECORDS, SERVING, TOTALS
 
@@ -14,8 +15,10 @@ def _per_window(rows: str, name: str) -> str:
     )"""
 
 
+_LOG_CELLS = cells("(SELECT model_id, prediction_time, input_data FROM prediction_log)")
+
 STREAM_DRIFT = f"""
-WITH {stability_steps(_per_window(cells("(SELECT model_id, prediction_time, input_data FROM prediction_log)"), "period"))},
+WITH {stability_steps(_per_window(_LOG_CELLS, "period"))},
 sizes AS (SELECT model_id, period, count(*) AS num_samples FROM {_per_window("prediction_log", "period")} GROUP BY ALL)
 SELECT model_id, period AS window_end, feature, num_samples, current_size, psi, psi > 0.2 AS is_drift,
        {PSI_SEVERITY} AS severity
@@ -24,6 +27,8 @@ FROM stability JOIN sizes USING (model_id, period) WHERE num_samples >= 10
 
 STREAM_PERFORMANCE = metrics_per_group(_per_window(LABELLED, "window_end"), "model_id, window_end")
 
+STREAM_DATA_QUALITY = DATA_QUALITY_JOB
+
 STREAM_SCORING = f"""
 WITH {SCORED_STEPS}
 SELECT model_id, date_trunc('hour', prediction_time) AS hour_start, count(*) FILTER (status = 'scored') AS scored,
@@ -49,8 +54,8 @@ WHERE model_name IS NOT NULL GROUP BY model_name
 def _offenders(struct: str, fields: str, low: float = 0, high: float = 1e308, required: bool = True) -> str:
     """Each field's name where its value is out of range, or null although it is required."""
     return ", ".join(
-        f"CASE WHEN coalesce({struct}['{name}']::DOUBLE NOT BETWEEN {low} AND {high}, {required}) THEN '{name}' END"
-        for name in fields.split()
+        f"CASE WHEN coalesce(isnan({value}) OR {value} NOT BETWEEN {low} AND {high}, {required}) THEN '{name}' END"
+        for name, value in ((name, f"{struct}['{name}']::DOUBLE") for name in fields.split())
     )
 
 

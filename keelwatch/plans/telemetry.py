@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelwatch.functions.clock import DAY
 from keelwatch.jobs.alert_book import AlertBook
 from keelwatch.jobs.exports import export_telemetry
 from keelwatch.jobs.loads import split_at
@@ -63,7 +64,8 @@ def metrics_export_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_
         F.col("model_name").alias("subject"),
         stack(_TOTALS, lambda name: {"value": F.col(name).cast("double")}, "measure"),
     )
-    return literal_rows(spark, figures, "section string, subject string, measure string, value double").unionByName(per_model)
+    overall = literal_rows(spark, figures, "section string, subject string, measure string, value double")
+    return overall.unionByName(per_model)
 
 
 def metric_aggregate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -101,6 +103,12 @@ def alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.states.read()
 
 
+def overdue_critical_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The critical alerts that are at least a day old and still not resolved."""
+    states = alert_lifecycle.alert_states(read_table(spark, data_dir, "alert_events"))
+    return alert_lifecycle.find_alerts(states, until=as_of - DAY, is_resolved=False, severity="critical")
+
+
 def alert_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and resolved alerts per day and severity, with totals and a status band."""
     return alert_lifecycle.alert_overview(read_table(spark, data_dir, "alert_events"))

@@ -34,7 +34,8 @@ def _moving_mean(name: str, size: int) -> str:
 
 
 PREDICTION_SUMMARY = f"""
-SELECT * EXCLUDE (total_errors), CASE WHEN total_requests > 0 THEN total_errors / total_requests ELSE 0 END AS error_rate,
+SELECT * EXCLUDE (total_errors),
+       CASE WHEN total_requests > 0 THEN total_errors / total_requests ELSE 0 END AS error_rate,
        total_requests / 60 AS requests_per_minute, {band("error_rate", 0, 0.05)} AS error_band,
        {band("drift_rate", 0.1, 0.2)} AS drift_band
 FROM (
@@ -82,7 +83,8 @@ WITH reports AS (
     FROM {RECORDS} WHERE metric_type = 'performance' AND model_name IS NOT NULL GROUP BY model_name
 )
 """ + " UNION ALL ".join(
-    f"""SELECT model_name, '{name}' AS metric, data_points, latest_at, {finite(f"history[1]['{name}']")} AS latest_value,
+    f"""SELECT model_name, '{name}' AS metric, data_points, latest_at,
+           {finite(f"history[1]['{name}']")} AS latest_value,
                {finite(f"history[2]['{name}']")} AS previous_value, latest_value - previous_value AS trend
         FROM reports"""
     for name in ("accuracy", "precision", "recall", "f1_score", "mse", "mae", "r2_score")
@@ -118,7 +120,8 @@ GROUP BY metric_name, span
 """
 
 LATEST_POINTS = f"""
-SELECT metric_name, row_number() OVER (PARTITION BY metric_name ORDER BY recorded_at DESC, point_id DESC)::INT AS recency,
+SELECT metric_name, row_number() OVER (PARTITION BY metric_name
+       ORDER BY recorded_at DESC, point_id DESC)::INT AS recency,
        point_id, recorded_at, {finite("value")} AS value
 FROM metric_points QUALIFY recency <= 10000
 """
@@ -160,7 +163,8 @@ islands AS (
 )
 SELECT rule_name, tick, num_points, value, condition_met,
        CASE WHEN condition_met
-            THEN epoch(tick - min(tick) OVER (PARTITION BY rule_name, condition_met, island))::BIGINT END AS held_seconds,
+            THEN epoch(tick - min(tick) OVER (PARTITION BY rule_name, condition_met, island))::BIGINT
+                   END AS held_seconds,
        coalesce(held_seconds >= duration_seconds, false) AS firing
 FROM islands
 """
@@ -170,7 +174,8 @@ WITH events AS (
     SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY event_time, event_id) AS place
     FROM (SELECT DISTINCT * FROM alert_events)
 ),
-since_raised AS (SELECT * FROM events QUALIFY place >= min(place) FILTER (action = 'raised') OVER (PARTITION BY alert_id)),
+since_raised AS (SELECT * FROM events
+       QUALIFY place >= min(place) FILTER (action = 'raised') OVER (PARTITION BY alert_id)),
 lives AS (
     SELECT * FROM since_raised
     QUALIFY place <= coalesce(min(place) FILTER (action = 'resolved') OVER (PARTITION BY alert_id), place)
@@ -185,6 +190,11 @@ SELECT alert_id, min(event_time) AS created_at, first(model_id ORDER BY place) A
 FROM lives GROUP BY alert_id
 """
 
+OVERDUE_CRITICAL_ALERTS = f"""
+SELECT * FROM ({ALERT_STATUS})
+WHERE severity = 'critical' AND resolved_at IS NULL AND created_at <= {NOW} - INTERVAL 1 DAY
+"""
+
 ALERT_OVERVIEW = f"""
 SELECT coalesce(raised_on, 'all') AS day, coalesce(level, 'all') AS severity, count(*) AS alerts,
        count(*) FILTER (is_open) AS open_alerts, count(*) FILTER (NOT is_open) AS resolved_alerts,

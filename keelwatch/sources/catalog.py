@@ -6,21 +6,17 @@ from keelwatch.session import prepare
 from keelwatch.sources import filesystem
 from keelwatch.sources.schemas import SCHEMAS
 
-# A Parquet file below this size is usually a single row group, which only one task can read.
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read ``data_dir/name.parquet``, a file or a folder of files, with its declared schema.
 
-    Ask for ``spread`` when costly work per row follows, such as parsing payloads: a table of a few small
-    files is then dealt out to all cores. Larger tables are never shuffled for this.
+    Ask for ``spread`` when costly work per row follows, such as parsing payloads. A table with fewer row groups than
+    there are cores is then dealt out to all of them. Larger tables are never shuffled for this.
     """
     table = prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        files = table.inputFiles()
-        if len(files) < cores and all(filesystem.size(spark, file) < _ROW_GROUP_BYTES for file in files):
+        cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
+        if len(files) < cores and sum(filesystem.row_groups(spark, file) for file in files) < cores:
             return table.repartition(cores, table.columns[0])
     return table
 

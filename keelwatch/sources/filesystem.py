@@ -1,6 +1,7 @@
 """Listings and small text files on any file system that Spark can reach. Nothing here deletes."""
 
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,10 +21,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of pieces of a Parquet file that different tasks can read."""
+    _, location = _resolve(spark, unquote(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -88,6 +88,11 @@ class Table:
         others = self.read(touched).join(rows.select(*key), list(key), "left_anti")
         self.replace(rows.unionByName(others), touched)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that repeated appends have left in many small pieces."""
+        scattered = [value for value, folders in _folders(self._releases.current()).items() if len(folders) > 1]
+        self.replace(self.read(scattered), scattered)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current release no longer uses, for the owner of the storage to reclaim."""
         live = {folder for folders in _folders(self._releases.current()).values() for folder in folders}

@@ -1,4 +1,4 @@
-"""Drift and performance over the trailing day, kept current for every hour as predictions arrive.
+"""Drift and performance over the day that trails every hour, and daily input quality, as predictions arrive.
 
 Each micro-batch is reduced to hourly tallies, which are stored. Only the windows that contain one of its
 hours are then merged again from the tallies. A row counts however late it is, which a watermark could not
@@ -14,14 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.functions.clock import DAY, HOUR, floor_time, interval
 from keelwatch.jobs.loads import day_of
-from keelwatch.operators import performance
+from keelwatch.operators import input_quality, performance
 from keelwatch.operators.drift.bins import BaselineBins
 from keelwatch.operators.drift.detectors import StabilityIndex
 from keelwatch.operators.drift.models import FEATURE
 from keelwatch.operators.drift.samples import Baseline, tally, weighted
 from keelwatch.operators.payloads import feature_values
-from keelwatch.operators.registry import MIN_DAILY_ROWS, labelled, of_active_models
-from keelwatch.operators.staging import join_on, lookup, stage
+from keelwatch.operators.registry import MIN_DAILY_ROWS, labelled, of_active_models, with_day
+from keelwatch.operators.staging import join_on, lookup, sharing_key, stage
 from keelwatch.session import concurrently
 from keelwatch.sources.store import Store, Table
 from keelwatch.streaming.runner import start
@@ -88,6 +88,24 @@ def watch_performance(
     return start(log, store, "performance", update, every)
 
 
+def watch_quality(log: DataFrame, models: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
+    """Keep the quality scores of each active model's days current in the table ``daily_quality``.
+
+    Quartiles and duplicates are no sums, so the days that a micro-batch touches are scored again from their tallies.
+    """
+    by = ["model_id", "day"]
+    tallies = store.table("daily_input_tallies", "day")
+
+    def update(batch: DataFrame, load: str) -> None:
+        rows = with_day(of_active_models(batch, models))
+        tallies.append(input_quality.input_tallies(rows), load)
+        touched = sharing_key(tallies.read(tallies.partitions_of(rows)), rows, by)
+        merged = touched.groupBy(*touched.drop("n").columns).agg(F.sum("n").alias("n"))
+        store.table("daily_quality").upsert(input_quality.from_tallies(merged, models).reports, by)
+
+    return start(log, store, "quality", update, every)
+
+
 @dataclass(frozen=True)
 class _TouchedWindows:
     """The windows that some rows fall in, and the days whose tallies those windows need."""

@@ -16,7 +16,9 @@ from keelwatch.sources.store import Store
 from keelwatch.streaming.runner import start
 
 
-def score_stream(requests: DataFrame, models: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
+def score_stream(
+    requests: DataFrame, models: DataFrame, store: Store, every: timedelta | None = None
+) -> StreamingQuery:
     """Append scored requests to ``predictions`` and all others, with their status, to ``refused_requests``."""
     predictions = store.table("predictions", day_of("prediction_time"))
     refused = store.table("refused_requests", day_of("prediction_time"))

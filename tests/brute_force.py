@@ -104,7 +104,9 @@ def chi_square_test(baseline, current):
         deviations = np.maximum(np.abs(observed - expected) - (0.5 if len(categories) == 2 else 0), 0)
         statistic = float((deviations**2 / expected).sum())
         p = chi_square_probability(statistic, len(categories) - 1)
-    return {"statistic": statistic, "p_value": p, "is_drift": p < 0.05, "severity": grade(p < 0.001, p < 0.01, p < 0.05)}
+    return {
+        "statistic": statistic, "p_value": p, "is_drift": p < 0.05, "severity": grade(p < 0.001, p < 0.01, p < 0.05)
+    }
 
 
 def stability_index(baseline_bins, current_bins):
@@ -120,7 +122,9 @@ def stability_index(baseline_bins, current_bins):
 def psi_test(baseline, current):
     if not isinstance(baseline[0], str) and len(set(baseline)) > 10:
         edges = np.quantile(baseline, np.arange(1, 10) / 10)
-        baseline, current = (np.searchsorted(edges, np.add(side, 1e-8), "right").tolist() for side in (baseline, current))
+        baseline, current = (
+            np.searchsorted(edges, np.add(side, 1e-8), "right").tolist() for side in (baseline, current)
+        )
     psi = stability_index(baseline, current)
     return {"statistic": psi, "is_drift": psi > 0.2, "severity": grade(psi >= 0.25, psi >= 0.2, psi >= 0.1)}
 
@@ -128,7 +132,10 @@ def psi_test(baseline, current):
 def jensen_shannon_test(baseline, current):
     low, high, distance = min(baseline + current), max(baseline + current), 0.0
     if low < high:
-        bins = (np.minimum(50 * (np.array(side) - low) / (high - low) + 1e-9, 49).astype(int) for side in (baseline, current))
+        bins = (
+            np.minimum(50 * (np.array(side) - low) / (high - low) + 1e-9, 49).astype(int)
+            for side in (baseline, current)
+        )
         p, q = ((np.bincount(side, minlength=50) / len(side) + 1e-10) / (1 + 50e-10) for side in bins)
         distance = math.sqrt(max((p * np.log(2 * p / (p + q)) + q * np.log(2 * q / (p + q))).sum() / 2, 0))
     severity = grade(distance >= 0.2, distance >= 0.1, distance >= 0.05)

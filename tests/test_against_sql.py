@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from keelwatch import plans
+from keelwatch.operators import staging
 from tests.support import assert_same_rows, data_folder, run_sql
 
 
@@ -27,6 +28,7 @@ def test_on_dirty_tables(spark, dirty, query, sql):
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_on_tables_with_tiny_groups(spark, query, sql):
+def test_on_tables_with_tiny_groups_and_without_broadcasts(spark, query, sql, monkeypatch):
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", -1)
     tiny = data_folder("sf0.001")
     assert_same_rows(query(spark, tiny), run_sql(tiny, sql))

@@ -85,8 +85,12 @@ def daily_reports(dirty, baselines, logs):
     reports = []
     for model in (row["model_id"] for row in table_records(dirty, "model_registry") if row["status"] == "active"):
         for day, rows in by_day(logs.get(model, [])).items():
-            status = "no_reference_data" if model not in baselines else "insufficient_data" if len(rows) < 10 else "completed"
-            found = dict.fromkeys(["features_tested", "drifted_features", "drift_score", "drift_detected", "alert_severity"])
+            status = "no_reference_data" if model not in baselines else "insufficient_data" if len(
+                rows
+            ) < 10 else "completed"
+            found = dict.fromkeys(
+                ["features_tested", "drifted_features", "drift_score", "drift_detected", "alert_severity"]
+            )
             if status == "completed":
                 results = brute_force.fitting_tests(baselines[model], rows)
                 drifted = brute_force.drifted_features(results)
@@ -142,7 +146,9 @@ def test_a_custom_detector_runs_beside_the_built_in_ones(made_up):
 def test_declared_kinds_choose_the_tests_and_one_bad_feature_hides_no_other(spark):
     spread, steps = list(range(200)), [0, 1] * 100
     overflowing = [*spread, math.inf, -math.inf]
-    samples = samples_of(spark, {"spread": (spread, spread), "steps": (steps, [1] * 50), "bad": (overflowing, overflowing)})
+    samples = samples_of(
+        spark, {"spread": (spread, spread), "steps": (steps, [1] * 50), "bad": (overflowing, overflowing)}
+    )
     results = verdicts.run_fitting_tests(samples, {"spread": "categorical", "steps": "continuous"})
     tests = dict(results.groupBy("feature").agg(F.sort_array(F.collect_list("test"))).collect())
     assert tests["spread"] == ["chi_square", "psi"] and tests["steps"] == ["jensen_shannon", "ks", "psi"]
@@ -190,7 +196,9 @@ def test_automatic_summary(spark, dirty, baselines, logs):
     for model, rows in baselines.items():
         results = brute_force.fitting_tests(rows, logs.get(model, []))
         drifted = brute_force.drifted_features(results)
-        worst = Counter(max((t["severity"] for t in tests.values()), key=SEVERITIES.index) for tests in results.values())
+        worst = Counter(
+            max((t["severity"] for t in tests.values()), key=SEVERITIES.index) for tests in results.values()
+        )
         votes = Counter(name for tests in results.values() for name, test in tests.items() if test["is_drift"])
         if results:
             expected.append(
@@ -235,8 +243,39 @@ def test_trend(spark, dirty, daily_reports):
     assert_same_rows(drift.drift_trend(spark, dirty), expected)
 
 
+def test_results_of_the_fitting_tests(spark, dirty, baselines, logs):
+    expected = [
+        {"model_id": model, "feature": feature, "test": test, **{k: v for k, v in result.items() if k != "p_value"}}
+        for model, rows in baselines.items()
+        for feature, tests in brute_force.fitting_tests(rows, logs.get(model, [])).items()
+        for test, result in tests.items()
+    ]
+    assert_same_rows(drift.drift_test_results(spark, dirty).select(*expected[0]), expected)
+
+
+def test_overview_and_alerts(spark, dirty, daily_reports):
+    completed = [report for report in daily_reports if report["status"] == "completed"]
+    drifted = {(r["model_id"], r["day"]): r["alert_severity"] for r in completed if r["drift_detected"]}
+    overview = {
+        "reports": len(completed),
+        "drifted": len(drifted),
+        "drift_percent": 100 * len(drifted) / len(completed),
+        "mean_score": float(np.mean([report["drift_score"] for report in completed])),
+        "recent_reports": sum(str(report["day"]) >= "2025-04-04" for report in completed),
+        "models": len({report["model_id"] for report in completed}),
+    }
+    assert_same_rows(drift.drift_overview(spark, dirty), [overview])
+    alerts = keyed(drift.drift_alerts(spark, dirty), "model_id", "day")
+    assert {key: alert["severity"] for key, alert in alerts.items()} == drifted
+
+
 def test_top_features(spark, dirty, daily_reports):
-    drifts = [{**r, "feature": name} for r in daily_reports if r["drift_detected"] for name in r["drifted_features"].split(",")]
+    drifts = [
+        {**r, "feature": name}
+        for r in daily_reports
+        if r["drift_detected"]
+        for name in r["drifted_features"].split(",")
+    ]
     ranked = sorted(grouped(drifts, "feature").items(), key=lambda item: (-len(item[1]), item[0]))
     expected = [
         {
@@ -313,7 +352,10 @@ def test_cohort_suite(spark, dirty):
             old, new = ([x for x in side if brute_force.is_number(x)] for side in binned)
             if isinstance(old[0], float):
                 low, high = min(old), max(old)
-                binned = [[min(int(10 * (x - low) / (high - low) + 1e-9), 9) for x in side if low <= x <= high] for side in (old, new)]
+                binned = [
+                    [min(int(10 * (x - low) / (high - low) + 1e-9), 9) for x in side if low <= x <= high]
+                    for side in (old, new)
+                ]
             psi, ks = brute_force.stability_index(*binned), brute_force.ks_test(old, new)
             psi_severity = brute_force.grade(1 - psi / 0.2 < 0.001, 1 - psi / 0.2 < 0.01, psi > 0.1)
             expected.append(

@@ -78,15 +78,21 @@ def test_transformations_at_their_edges(spark):
 
 def test_checks_at_their_edges(spark):
     definitions = [{"quality_checks": json.dumps(checks), "value_type": declared} for checks, declared, *_ in CHECKS]
-    found = keyed(features.with_failed_checks(*one_feature_each(spark, [case[2] for case in CHECKS], definitions)), "write_id")
+    found = keyed(
+        features.with_failed_checks(*one_feature_each(spark, [case[2] for case in CHECKS], definitions)), "write_id"
+    )
     assert [found[index]["failed_checks"] for index in range(len(CHECKS))] == [case[3] for case in CHECKS]
 
 
 def test_a_write_is_stale_from_one_microsecond_too_late(spark):
     delays = [timedelta(seconds=60), timedelta(seconds=60, microseconds=1)]
-    writes = [{"write_id": i, "feature_name": "f", "event_time": NOON, "written_at": NOON + d} for i, d in enumerate(delays)]
+    writes = [
+        {"write_id": i, "feature_name": "f", "event_time": NOON, "written_at": NOON + d} for i, d in enumerate(delays)
+    ]
     definition = {"feature_name": "f", "max_age_seconds": 60, "quality_checks": '{"freshness_check": {}}'}
-    found = features.violations(table(spark, "feature_values", writes), table(spark, "feature_definitions", [definition]))
+    found = features.violations(
+        table(spark, "feature_values", writes), table(spark, "feature_definitions", [definition])
+    )
     assert [row.write_id for row in found.collect()] == [1]
 
 
@@ -101,13 +107,25 @@ def test_the_as_of_join_never_reads_the_future(spark):
     writes = table(
         spark,
         "feature_values",
-        [{"write_id": i, "feature_name": "f", "entity_id": 7, "event_time": at, "written_at": NOON, "value": v} for i, at, v in history * 2],
+        [
+            {"write_id": i, "feature_name": "f", "entity_id": 7, "event_time": at, "written_at": NOON, "value": v}
+            for i, at, v in history * 2
+        ],
     )
-    asked = [(0, 7, NOON - timedelta(days=10)), (1, 7, NOON - instant), (2, 7, NOON), (3, 7, None), (4, None, NOON), (5, 8, NOON)]
+    asked = [
+        (0, 7, NOON - timedelta(days=10)),
+        (1, 7, NOON - instant),
+        (2, 7, NOON),
+        (3, 7, None),
+        (4, None, NOON),
+        (5, 8, NOON),
+    ]
     examples = literal_rows(spark, asked, "id long, entity_id long, at timestamp_ntz")
 
     def held(**limit):
-        return sorted(features.as_of_join(examples, writes, "id", "at", **limit).select("id", "write_id", "value").collect())
+        return sorted(
+            features.as_of_join(examples, writes, "id", "at", **limit).select("id", "write_id", "value").collect()
+        )
 
     assert held() == [(1, 1, "1"), (2, 3, None)]
     assert held(max_age=timedelta(days=1)) == [(2, 3, None)]

@@ -62,10 +62,28 @@ def test_the_drift_check_reports_and_alerts_once(sample, store):
     completed = keyed((report for report in reports if report["status"] == "completed"), "model_id", "day")
     assert_same_rows(stored(store, "drift_reports"), completed.values())
     results = keyed(stored(store, "drift_results"), "model_id", "day", "feature", "test")
-    assert Counter(key[:2] for key in results if key[3] == "psi") == {k: r["features_tested"] for k, r in completed.items()}
+    assert Counter(key[:2] for key in results if key[3] == "psi") == {
+        k: r["features_tested"] for k, r in completed.items()
+    }
     alerts = keyed(stored(store, "alerts"), "model_id", "day")
     assert alerts.keys() == {key for key, report in completed.items() if report["drift_detected"]}
-    assert all(alert["message"].endswith(": " + ", ".join(completed[key]["drifted_features"][:5])) for key, alert in alerts.items())
+    assert all(
+        alert["message"].endswith(": " + ", ".join(completed[key]["drifted_features"][:5]))
+        for key, alert in alerts.items()
+    )
+
+
+def test_the_drift_check_uses_a_baseline_that_was_set_in_the_store(spark, store, tmp_path):
+    def rows(value):
+        shared = {"model_id": 1, "is_active": True, "prediction_time": AS_OF, "input_data": json.dumps({"x": value})}
+        return [{"prediction_id": index, **shared} for index in range(30)]
+
+    add_file(tmp_path, "model_registry", [{"model_id": 1, "name": "demand", "status": "active"}])
+    add_file(tmp_path, "reference_rows", rows("before"))
+    add_file(tmp_path, "prediction_log", rows("after"))
+    assert monitoring.run_drift_check(str(tmp_path), store).first().drift_detected
+    baselines.set_baselines(read_table(spark, str(tmp_path), "prediction_log"), store)
+    assert monitoring.run_drift_check(str(tmp_path), store).first().drift_detected is False
 
 
 def test_the_quality_check_reports_once(sample, store):
@@ -78,14 +96,19 @@ def test_the_quality_check_reports_once(sample, store):
 def test_recomputing_a_day_updates_only_that_day(store, tmp_path):
     def predictions(model, day, hits, misses):
         outcomes = [1.0] * hits + [0.0] * misses
-        return [{"model_id": model, "prediction_time": datetime(2025, 4, day), "prediction": 1.0, "actual_value": y} for y in outcomes]
+        return [
+            {"model_id": model, "prediction_time": datetime(2025, 4, day), "prediction": 1.0, "actual_value": y}
+            for y in outcomes
+        ]
 
     add_file(tmp_path, "model_registry", [{"model_id": model, "status": "active"} for model in (1, 2, 3)])
     add_file(tmp_path, "prediction_log", predictions(1, 3, 10, 0) + predictions(1, 4, 10, 0) + predictions(2, 4, 9, 0))
     monitoring.run_performance_metrics(str(tmp_path), store)
     add_file(tmp_path, "prediction_log", predictions(1, 3, 0, 10) + predictions(1, 4, 0, 10))
     monitoring.run_performance_metrics(str(tmp_path), store, Scope.day(LAST_DAY))
-    assert sorted((row["metric_date"].day, row["accuracy"]) for row in stored(store, "model_performance")) == [(3, 1), (4, 0.5)]
+    assert sorted(
+        (row["metric_date"].day, row["accuracy"]) for row in stored(store, "model_performance")
+    ) == [(3, 1), (4, 0.5)]
     skips = {row["model_id"]: row["reason"] for row in stored(store, "performance_skips")}
     assert skips == {2: "insufficient_labels", 3: "no_predictions"}
 
@@ -148,11 +171,15 @@ def test_the_vector_store_equals_a_replay_in_order(spark, dirty, store):
             entries.pop(key, None)
         else:
             unit = (vector / np.linalg.norm(vector)).astype(np.float32).tolist()
-            entries[key] = {"vector_id": call["vector_id"], "model_name": key[0], "stored_at": call["logged_at"], "embedding": unit}
+            entries[key] = {
+                "vector_id": call["vector_id"], "model_name": key[0], "stored_at": call["logged_at"], "embedding": unit
+            }
 
     in_order = embeddings.embedding_store_job(spark, dirty)
     assert_same_rows(in_order.drop("content_id"), entries.values())
-    assert all(re.fullmatch(row["model_name"] + "_[0-9a-f]{16}", key) for key, row in keyed(in_order, "content_id").items())
+    assert all(
+        re.fullmatch(row["model_name"] + "_[0-9a-f]{16}", key) for key, row in keyed(in_order, "content_id").items()
+    )
 
     vectors = VectorStore(store, 32)
     early, late = split_at(read_table(spark, dirty, "embedding_log"), "logged_at", CUT)
@@ -178,7 +205,10 @@ def test_feedback_can_be_reordered_and_interrupted_and_touches_only_the_label(sp
     labelled.merge(early)
     assert_same_rows(labelled.labels(), run_sql(dirty, upkeep_sql.FEEDBACK_MERGE_JOB))
     assert_same_rows(labelled.log.read().drop("actual_value"), log.drop("actual_value"))
-    unknown = "SELECT DISTINCT * FROM prediction_feedback ANTI JOIN prediction_log USING (prediction_id) WHERE isfinite(actual_value)"
+    unknown = """
+        SELECT DISTINCT * FROM prediction_feedback ANTI JOIN prediction_log USING (prediction_id)
+        WHERE isfinite(actual_value)
+    """
     assert_same_rows(labelled.unmatched.read(), run_sql(dirty, unknown))
 
 
@@ -190,9 +220,11 @@ def test_alert_actions_may_arrive_before_the_alert(spark, dirty, store):
         book.apply(events.where("action = 'raised'"))
     book.apply(events.where("action = 'raised'"))
     assert_same_rows(book.states.read(), run_sql(dirty, telemetry_sql.ALERT_STATUS))
-    stray = run_sql(dirty, "SELECT DISTINCT * FROM alert_events QUALIFY NOT bool_or(action = 'raised') OVER (PARTITION BY alert_id)")
+    stray = run_sql(
+        dirty, "SELECT DISTINCT * FROM alert_events QUALIFY NOT bool_or(action = 'raised') OVER (PARTITION BY alert_id)"
+    )
     assert stray
-    assert_same_rows(book.stray_events(), stray)
+    assert_same_rows(book.strays.read(), stray)
 
 
 def test_retention_dry_run_interruption_and_second_run(spark, dirty, store):
@@ -229,7 +261,9 @@ def test_baseline_samples_are_capped_seeded_and_replace_earlier_ones(spark, samp
 
     baselines.set_baselines(log.where(F.col("model_id") == busiest), store, size=150, seed=7)
     assert len(stored(store, "baselines")) == len(drawn)
-    assert [row["model_id"] for row in stored(store, "baseline_catalog") if row != catalog[row["model_id"]]] == [busiest]
+    assert [
+        row["model_id"] for row in stored(store, "baseline_catalog") if row != catalog[row["model_id"]]
+    ] == [busiest]
 
 
 def test_refreshed_baselines(spark, dirty):
@@ -238,11 +272,16 @@ def test_refreshed_baselines(spark, dirty):
     found = grouped(records(upkeep.baseline_refresh_job(spark, dirty).orderBy("position")), "model_id")
     assert found.keys() == old.keys() | new.keys()
     for model, rows in found.items():
-        ordered = [row["reference_row_id"] for row in sorted(old[model], key=lambda row: (row["added_at"], row["reference_row_id"]))]
+        ordered = [
+            row["reference_row_id"]
+            for row in sorted(old[model], key=lambda row: (row["added_at"], row["reference_row_id"]))
+        ]
         swapped = len(ordered) // 10 if len(new[model]) >= len(ordered) // 10 else 0
         kept = len(ordered) - swapped
         assert [row["position"] for row in rows] == list(range(1, (len(ordered) or len(new[model])) + 1))
-        assert [(row["origin"], row["reference_row_id"]) for row in rows[:kept]] == [("kept", i) for i in ordered[swapped:]]
+        assert [
+            (row["origin"], row["reference_row_id"]) for row in rows[:kept]
+        ] == [("kept", i) for i in ordered[swapped:]]
         assert keyed(rows[kept:], "prediction_id").keys() <= {row["prediction_id"] for row in new[model]}
 
 
@@ -256,7 +295,9 @@ def test_a_baseline_stays_when_the_log_has_too_few_rows_or_the_job_stops(spark,
 
 
 def test_batch_scoring_logs_each_request_once(spark, sample, store):
-    log, models, rows = (read_table(spark, sample, name) for name in ("prediction_log", "model_registry", "reference_rows"))
+    log, models, rows = (
+        read_table(spark, sample, name) for name in ("prediction_log", "model_registry", "reference_rows")
+    )
     with stopped_after(1):
         run_batch_scoring(log.where("prediction_time > '2025-04-03'"), models, rows, store, "nightly")
     scored = records(run_batch_scoring(log, models, rows, store, "nightly").where("status = 'scored'").drop("status"))
@@ -271,7 +312,9 @@ def test_batch_scoring_logs_each_request_once(spark, sample, store):
 def test_the_evaluation_report_has_every_section(spark, sample, tmp_path):
     tables = (read_table(spark, sample, name) for name in ("model_registry", "reference_rows", "prediction_log"))
     scores = records(run_evaluation(*tables, str(tmp_path), EvaluationSettings(("region",), noise_levels=(0.5,))))
-    folder, best_known = Path(Releases(spark, str(tmp_path)).current_folder()), max(scores, key=lambda row: row["num_rows"])
+    folder, best_known = Path(
+        Releases(spark, str(tmp_path)).current_folder()
+    ), max(scores, key=lambda row: row["num_rows"])
     files = (folder / "reports" / f"model_id={best_known['model_id']}").glob("*.json")
     report = grouped((json.loads(line) for file in files for line in file.read_text().splitlines()), "section")
     assert set(report) == {
@@ -299,5 +342,7 @@ def test_the_telemetry_export_leaves_out_raw_records_unless_asked(spark, sample,
     summary = json.loads((folder / "summary.json").read_text())
     assert (summary["exported_at"], summary["window_hours"]) == ("2025-04-05T00:00:00", 30)
     assert summary["prediction_metrics"]["error_rate"] > 0 and summary["system_metrics"]["sent_mb"] > 0
-    assert {"avg_processing_time_ms", "drift_count", "last_seen"} < set(spark.read.json(str(folder / "model_stats")).columns)
+    assert {
+        "avg_processing_time_ms", "drift_count", "last_seen"
+    } < set(spark.read.json(str(folder / "model_stats")).columns)
     assert not (folder / "raw_data").exists()

@@ -3,9 +3,10 @@ from datetime import datetime, timedelta
 import numpy as np
 
 from keelwatch.operators import alert_rules, metrics
-from keelwatch.plans import telemetry
+from keelwatch.operators.telemetry import validate_records
+from keelwatch.plans import performance, telemetry
 from tests.brute_force import grouped, is_number
-from tests.support import NAN, assert_same_rows, records, table, table_records
+from tests.support import NAN, assert_same_rows, keyed, records, table, table_records
 
 START = datetime(2025, 3, 30, 1)
 
@@ -17,14 +18,23 @@ def anomalies(points):
         for point, time in zip(series, times):
             history = values[(times >= time - np.timedelta64(1, "h")) & (times <= time)]
             medium, high = (float(history.mean() + deviations * history.std()) for deviations in (3, 4))
-            severity = "high" if point["value"] > high + 1e-6 else "medium" if point["value"] > medium + 1e-6 else "none"
-            verdict = {"threshold": medium, "severity": severity} if len(history) > 10 else {"threshold": None, "severity": "none"}
+            severity = "high" if point[
+                "value"
+            ] > high + 1e-6 else "medium" if point["value"] > medium + 1e-6 else "none"
+            verdict = {
+                "threshold": medium, "severity": severity
+            } if len(history) > 10 else {"threshold": None, "severity": "none"}
             yield {"point_id": point["point_id"], "metric_name": name, "history_size": len(history), **verdict}
 
 
 def points_at(name, seconds_and_values, first_id=0):
     return [
-        {"point_id": first_id + i, "metric_name": name, "recorded_at": START + timedelta(seconds=seconds), "value": float(value)}
+        {
+            "point_id": first_id + i,
+            "metric_name": name,
+            "recorded_at": START + timedelta(seconds=seconds),
+            "value": float(value),
+        }
         for i, (seconds, value) in enumerate(seconds_and_values)
     ]
 
@@ -47,6 +57,29 @@ def test_anomalies_stay_precise_far_from_zero_and_after_a_huge_spike(spark):
     assert_same_rows(metrics.anomalies(table(spark, "metric_points", points)), expected)
 
 
+def test_latency_percentiles_stay_within_their_rank_error(spark, dirty):
+    found = keyed(performance.latency_percentiles(spark, dirty), "model_id", "day")
+    log = table_records(dirty, "prediction_log")
+    for key, rows in grouped(log, lambda row: (row["model_id"], row["prediction_time"].date())).items():
+        times = np.array([row["response_time_ms"] for row in rows], float)
+        times = times[np.isfinite(times) & (times > 0)]
+        if len(times):
+            row = found.pop(key)
+            assert (row["num_values"], row["max_ms"]) == (len(times), times.max())
+            assert row["requests_per_minute"] == len(rows) / 1440
+            for name, share in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
+                assert (times < row[name]).sum() - 1 <= share * len(times) <= (times <= row[name]).sum() + 1
+    assert not found
+
+
+def test_more_predictions_than_requests_offend_only_on_demand(spark):
+    serving = {"request_count": 1, "prediction_count": 2, "processing_time_ms": 1.0, "average_confidence": 1.0}
+    rows = table(
+        spark, "telemetry_records", [{"metric_type": "prediction", "model_name": "demand", "serving": serving}]
+    )
+    assert [validate_records(rows, strict).first().reasons for strict in (False, True)] == ["", "prediction_count"]
+
+
 def test_a_rule_fires_after_exactly_its_duration_and_a_silence_resets_it(spark):
     points = table(spark, "metric_points", points_at("load", [(0, 5), (360.5, 5), (2000, 1 + 1e-10)]))
     rule = {"rule_name": "busy", "metric_name": "load", "aggregation": "avg", "comparison": "gt", "threshold": 1.0}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators import ordering, staging
 from keelwatch.operators.cooldown import outside_cooldown
+from keelwatch.operators.ordering import Walk
 from keelwatch.operators.quantiles import quantiles
 from tests.support import assert_same_rows, records
 
@@ -25,7 +26,12 @@ def skewed(spark):
     """One key holds most rows, one is null, and many times are equal."""
     draw = random.Random(1)
     rows = [
-        (index, draw.choice(["hot"] * 7 + ["a", "b", None]), START + timedelta(seconds=20 * draw.randrange(600)), draw.randrange(-9, 9))
+        (
+            index,
+            draw.choice(["hot"] * 7 + ["a", "b", None]),
+            START + timedelta(seconds=20 * draw.randrange(600)),
+            draw.randrange(-9, 9),
+        )
         for index in range(600)
     ]
     return spark.createDataFrame(rows, "id long, key string, time timestamp_ntz, x long")
@@ -38,14 +44,16 @@ def test_a_hot_group_is_spread_over_slices(skewed):
 
 def test_running_aggregates_equal_a_plain_window(skewed):
     x, cut = F.col("x"), ordering.sliced(skewed, "key", "time", "id")
-    found = ordering.running(cut, ["key"], ["time", "id"], sums={"s": x}, peaks={"p": x}, totals={"t": x})
-    expected = {"s": F.sum(x).over(in_order()), "p": F.max(x).over(in_order()), "t": F.sum(x).over(Window.partitionBy("key"))}
+    found = ordering.running(cut, Walk(["key"], ["time", "id"], sums={"s": x}, peaks={"p": x}, totals={"t": x}))
+    expected = {
+        "s": F.sum(x).over(in_order()), "p": F.max(x).over(in_order()), "t": F.sum(x).over(Window.partitionBy("key"))
+    }
     assert_same_rows(found.drop(ordering.SLICE), skewed.withColumns(expected))
 
 
 def test_running_backwards_and_without_the_row_itself(skewed):
     cut, backwards = ordering.sliced(skewed, "key", "time", "id"), [F.desc("time"), F.desc("id")]
-    found = ordering.running(cut, ["key"], backwards, sums={"s": F.col("x")}, exclusive=True, reverse=True)
+    found = ordering.running(cut, Walk(["key"], backwards, sums={"s": F.col("x")}, exclusive=True, reverse=True))
     later = F.sum("x").over(in_order().rowsBetween(1, Window.unboundedFollowing))
     assert_same_rows(found.drop(ordering.SLICE), skewed.withColumn("s", later))
 
@@ -69,11 +77,38 @@ def test_trailing_frames_reach_across_blocks(skewed):
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(-5, 5) | st.floats(-1e6, 1e6), min_size=1, max_size=40), min_size=1, max_size=6))
 def test_quantiles_interpolate_like_numpy(spark, groups):
-    rows = staging.literal_rows(spark, [(key, float(x)) for key, xs in enumerate(groups) for x in xs], "key int, x double")
+    rows = staging.literal_rows(
+        spark, [(key, float(x)) for key, xs in enumerate(groups) for x in xs], "key int, x double"
+    )
     for key, cuts in quantiles(rows, ["key"], "x", 10).collect():
         assert cuts == pytest.approx(np.quantile(groups[key], np.arange(1, 10) / 10), abs=1e-7)
 
 
+@pytest.mark.parametrize("parts", [2, 4, 10])
+def test_quantiles_stay_exact_when_a_sketch_narrows_the_search(spark, parts):
+    random = np.random.default_rng(2)
+    groups = [
+        random.lognormal(size=20_000),
+        np.where(random.random(9_001) < 0.5, 0, random.normal(size=9_001)),
+        np.repeat([-1e9, 1e9], 3_000),
+        np.arange(200.0),
+        np.arange(3.0),
+    ]
+    rows = staging.literal_rows(spark, [(key, x) for key, xs in enumerate(groups) for x in xs], "key int, x double")
+    for key, cuts in quantiles(rows.repartition(7), ["key"], "x", parts, accuracy=200).collect():
+        assert cuts == pytest.approx(np.quantile(groups[key], np.arange(1, parts) / parts), rel=1e-12)
+
+
+def test_rows_that_fit_one_slice_need_no_opening_rows(spark, skewed):
+    merging = spark.newSession()
+    merging.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    cut = ordering.sliced(merging.createDataFrame(skewed.toArrow(), skewed.schema), "key", "time", "id")
+    assert cut.schema[ordering.SLICE].metadata == {"slices": 1}
+    found = ordering.running(cut, Walk(["key"], ["time", "id"], sums={"s": F.col("x")}, totals={"t": F.col("x")}))
+    expected = {"s": F.sum("x").over(in_order()), "t": F.sum("x").over(Window.partitionBy("key"))}
+    assert_same_rows(found.drop(ordering.SLICE), skewed.withColumns(expected))
+
+
 @pytest.mark.parametrize("walk_limit", [0, 1000])
 def test_cooldown_by_joins_and_by_walking(skewed, walk_limit):
     events, cooldown = skewed.select("key", "time").distinct(), timedelta(minutes=20)

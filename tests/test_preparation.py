@@ -25,7 +25,9 @@ COLUMNS = ["a.b", "visits", "sparse", "flat", "tag"]
 def rows(spark):
     """Sixty ordinary rows, then one outlier and two rows with gaps."""
     data = [(i, float(i % 20), i % 7, None, 0.1, "xyz"[i % 3], datetime(2025, 3, 1)) for i in range(60)]
-    data += [(60, 900.0, 3, 1.0, 0.1, "x", None), (61, NAN, None, None, 0.1, None, None), (62, INF, 2, None, 0.1, "y", None)]
+    data += [
+        (60, 900.0, 3, 1.0, 0.1, "x", None), (61, NAN, None, None, 0.1, None, None), (62, INF, 2, None, 0.1, "y", None)
+    ]
     schema = "id long, `a.b` double, visits long, sparse double, flat double, tag string, seen timestamp_ntz"
     return literal_rows(spark, data, schema)
 
@@ -41,7 +43,9 @@ def rows(spark):
     ],
     ids=["default", "encoded", "strict", "neighbours", "forest"],
 )
-def test_a_reloaded_preprocessor_gives_the_same_standardised_rows(spark, rows, tmp_path, settings, least_rows, most_rows):
+def test_a_reloaded_preprocessor_gives_the_same_standardised_rows(
+    spark, rows, tmp_path, settings, least_rows, most_rows
+):
     fitted = Preprocessor(settings).fit(rows, COLUMNS)
     fitted.save(spark, str(tmp_path))
     prepared = records(Preprocessor.load(spark, str(tmp_path)).transform(rows))
@@ -71,7 +75,9 @@ def test_an_unfitted_preprocessor_cannot_be_used(spark, rows, tmp_path):
         Preprocessor().save(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("settings", [{"scaling": "log"}, {"missing_strategy": "knn"}, {"outlier_method": "isolation_forest", "key": "id"}])
+@pytest.mark.parametrize(
+    "settings", [{"scaling": "log"}, {"missing_strategy": "knn"}, {"outlier_method": "isolation_forest", "key": "id"}]
+)
 def test_settings_that_cannot_work_are_refused(settings):
     with pytest.raises(ValueError):
         Settings(**settings)
@@ -107,7 +113,9 @@ def test_isolation_forests_flag_the_tails(spark, sample):
     found = grouped(records(preparation.isolation_outliers(spark, sample)), "column_name")
     for name in MEASURES:
         cells = found[name]
-        assert {(c["row_id"], c["value"]) for c in cells} == {(r["row_id"], r[name]) for r in examples if is_number(r[name])}
+        assert {(c["row_id"], c["value"]) for c in cells} == {
+            (r["row_id"], r[name]) for r in examples if is_number(r[name])
+        }
         assert len({(c["value"], c["score"]) for c in cells}) == len({c["value"] for c in cells})
         cutoff = np.quantile([cell["score"] for cell in cells], 0.9)
         assert all(0 < cell["score"] < 1 and cell["is_outlier"] == (cell["score"] > cutoff) for cell in cells)
@@ -142,7 +150,9 @@ def test_splits_have_exact_sizes(spark, dirty):
 def test_every_stratum_gets_its_share_under_any_layout(spark, size, share, wanted):
     rows = spark.range(size).withColumn("stratum", F.nullif(F.floor(F.sqrt("id")), F.lit(2)))
     found = records(sampling.with_split(rows, "id", test_share=share, strata=["stratum"]))
-    assert_same_rows(sampling.with_split(rows.repartition(3, "stratum"), "id", test_share=share, strata=["stratum"]), found)
+    assert_same_rows(
+        sampling.with_split(rows.repartition(3, "stratum"), "id", test_share=share, strata=["stratum"]), found
+    )
     assert sum(row["split"] == "test" for row in found) == wanted
     for members in grouped(found, "stratum").values():
         assert abs(sum(row["split"] == "test" for row in members) - wanted * len(members) / size) < 1
@@ -150,7 +160,9 @@ def test_every_stratum_gets_its_share_under_any_layout(spark, size, share, wante
 
 def test_folds_are_balanced_and_shuffled(spark, dirty):
     found = records(preparation.assign_folds(spark, dirty).orderBy("row_id"))
-    groups = [("fold", found), *(("stratified_fold", members) for members in [found, *grouped(found, "churn").values()])]
+    groups = [
+        ("fold", found), *(("stratified_fold", members) for members in [found, *grouped(found, "churn").values()])
+    ]
     for name, members in groups:
         folds = [row[name] for row in members]
         assert np.ptp(np.bincount(folds, minlength=5)) <= 1

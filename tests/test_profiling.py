@@ -25,10 +25,16 @@ def test_summary_of_a_known_sample_and_of_columns_with_too_few_values(spark):
 
 
 def test_duplicates_treat_missing_as_equal_but_not_as_interchangeable(spark):
-    data = [(NAN, 1.0, ["a"]), (None, 1.0, ["a"]), (1.0, None, ["a"]), (0.0, 0.0, []), (-0.0, 0.0, []), (0.0, 0.0, [None])]
-    report = keyed(profiling.quality_report(literal_rows(spark, data, "a double, b double, c array<string>")), "column_name")
+    data = [
+        (NAN, 1.0, ["a"]), (None, 1.0, ["a"]), (1.0, None, ["a"]), (0.0, 0.0, []), (-0.0, 0.0, []), (0.0, 0.0, [None])
+    ]
+    report = keyed(
+        profiling.quality_report(literal_rows(spark, data, "a double, b double, c array<string>")), "column_name"
+    )
     assert report["a"]["duplicate_rows"] == 2
-    assert (report["c"]["data_type"], report["c"]["type_class"], report["c"]["mean"]) == ("array<string>", "other", None)
+    assert (
+        report["c"]["data_type"], report["c"]["type_class"], report["c"]["mean"]
+    ) == ("array<string>", "other", None)
 
 
 def test_schema_violations(spark):
@@ -41,7 +47,9 @@ def test_f_scores(spark, dirty):
     examples, expected = table_records(dirty, "churn_examples"), []
     for name in NUMERIC_COLUMNS:
         for target in ("churn", "next_spend"):
-            x, y = np.array([(row[name], row[target]) for row in examples if is_number(row[name]) and is_number(row[target])]).T
+            x, y = np.array(
+                [(row[name], row[target]) for row in examples if is_number(row[name]) and is_number(row[target])]
+            ).T
             found = {"f_score": None, "p_value": None}
             if np.ptp(x):
                 # With two classes, the analysis of variance equals the test of the correlation.
@@ -76,7 +84,13 @@ def test_the_approximate_profile_stays_within_its_errors(spark, dirty):
 
 def test_odd_payloads_expand_to_typed_rows(spark):
     # The broken payloads are made up for the test.
-    texts = [' [7, {"k": "\\u00e9 "}, null, {"K": 1e2}]', '{"a.b": {"c": 1}, "n": null, "t": true}', '{"k": 1} x', '{"k": ', "3"]
+    texts = [
+        ' [7, {"k": "\\u00e9 "}, null, {"K": 1e2}]',
+        '{"a.b": {"c": 1}, "n": null, "t": true}',
+        '{"k": 1} x',
+        '{"k": ',
+        "3",
+    ]
     rows = literal_rows(spark, enumerate(texts), "id int, input_data string")
     assert sorted(map(tuple, payloads.expand_records(rows, ["id"]).collect())) == [
         (0, 1, "k", "string", None, "é "),

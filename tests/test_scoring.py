@@ -14,7 +14,16 @@ from tests.support import NAN, assert_same_rows, keyed, records, table, table_re
 
 
 def term(feature, weight, **changes):
-    return {"feature": feature, "fill": 0.0, "low": -9.0, "high": 9.0, "center": 0.0, "spread": 1.0, "weight": weight, **changes}
+    return {
+        "feature": feature,
+        "fill": 0.0,
+        "low": -9.0,
+        "high": 9.0,
+        "center": 0.0,
+        "spread": 1.0,
+        "weight": weight,
+        **changes,
+    }
 
 
 def model(model_id, terms, **changes):
@@ -69,7 +78,12 @@ def made_up_tables(spark, weights, count=40):
     names = [f"f{index:02d}" for index in range(len(weights))]
     rows = [
         [
-            {"prediction_id": i, "reference_row_id": i, "model_id": 1, "input_data": json.dumps(dict(zip(names, values)))}
+            {
+                "prediction_id": i,
+                "reference_row_id": i,
+                "model_id": 1,
+                "input_data": json.dumps(dict(zip(names, values))),
+            }
             | {"is_active": True, "added_at": datetime(2025, 1, 1), "actual_value": float(values @ weights > -0.25)}
             for i, values in enumerate(side)
         ]
@@ -129,7 +143,9 @@ def test_objects_without_probabilities_work_and_those_that_cannot_predict_are_re
 
 def test_huge_logits_change_nothing(spark):
     rows = [(shift, 1.0, [shift + 1.0, shift + 1.0, shift - 2.0]) for shift in (0.0, 1e6)]
-    found = evaluation.logit_scores(literal_rows(spark, rows, "shift double, actual_value double, z array<double>"), ["shift"], "z")
+    found = evaluation.logit_scores(
+        literal_rows(spark, rows, "shift double, actual_value double, z array<double>"), ["shift"], "z"
+    )
     expected = {"num_rows": 1, "cross_entropy": math.log(2 + math.exp(-3)), "accuracy": 0.0}
     assert_same_rows(found, [{"shift": shift, **expected} for shift in (0.0, 1e6)])
 
@@ -218,4 +234,6 @@ def test_surrogates_agree_with_shapley_values_on_real_models(spark, dirty):
     shares = keyed(queries.shapley_values(spark, dirty), "prediction_id", "feature")
     weights = keyed(queries.local_surrogates(spark, dirty), "prediction_id", "feature")
     assert weights.keys() == shares.keys()
-    assert np.corrcoef([(shares[key]["attribution"], weights[key]["weight"]) for key in shares], rowvar=False)[0, 1] > 0.95
+    assert np.corrcoef(
+        [(shares[key]["attribution"], weights[key]["weight"]) for key in shares], rowvar=False
+    )[0, 1] > 0.95

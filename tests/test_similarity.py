@@ -43,8 +43,14 @@ def frame(spark, key, vectors, groups=None):
 
 
 def usable_vectors(data_dir, operation):
-    rows = [row for row in table_records(data_dir, "embedding_log") if row["operation"] == operation and row["embedding"]]
-    rows = [row for row in rows if len(row["embedding"]) == 32 and all(map(is_number, row["embedding"])) and any(row["embedding"])]
+    rows = [
+        row for row in table_records(data_dir, "embedding_log") if row["operation"] == operation and row["embedding"]
+    ]
+    rows = [
+        row
+        for row in rows
+        if len(row["embedding"]) == 32 and all(map(is_number, row["embedding"])) and any(row["embedding"])
+    ]
     return [{**row, "unit": np.array(row["embedding"]) / np.linalg.norm(row["embedding"])} for row in rows]
 
 
@@ -91,7 +97,9 @@ def test_the_approximate_search_is_exact_on_a_small_collection(spark, dirty):
 def test_a_search_with_an_empty_side_finds_nothing(spark):
     some, none = clustered(5, 3, 1), []
     for asked, candidates in ((some, none), (none, some)):
-        assert nearest(frame(spark, "query_id", asked), frame(spark, "neighbour_id", candidates), 3, metrics.Cosine()).isEmpty()
+        assert nearest(
+            frame(spark, "query_id", asked), frame(spark, "neighbour_id", candidates), 3, metrics.Cosine()
+        ).isEmpty()
 
 
 def test_usable_vectors(spark):

@@ -26,7 +26,9 @@ def content(table, partitions=None):
 
 
 def test_csv_survives_a_round_trip_with_inferred_types(spark, tmp_path):
-    data = [(2**60 + i, i or None, i / 3, datetime(2025, 3, 30, 2, 30, 0, i), i > 4, note) for i, note in enumerate(NOTES)]
+    data = [
+        (2**60 + i, i or None, i / 3, datetime(2025, 3, 30, 2, 30, 0, i), i > 4, note) for i, note in enumerate(NOTES)
+    ]
     rows = literal_rows(spark, data, "id long, small long, x double, at timestamp_ntz, flag boolean, note string")
     files.write_csv(rows, str(tmp_path / "rows.csv"))
     loaded = files.read_dataset(spark, str(tmp_path / "rows.csv"))
@@ -36,7 +38,9 @@ def test_csv_survives_a_round_trip_with_inferred_types(spark, tmp_path):
 
 def test_csv_with_windows_line_ends(spark, tmp_path):
     (tmp_path / "rows.csv").write_bytes(b'id,note\r\n1,"a"\r\n2,b\r\n')
-    assert records(files.read_csv(spark, str(tmp_path / "rows.csv"))) == [{"id": 1, "note": "a"}, {"id": 2, "note": "b"}]
+    assert records(
+        files.read_csv(spark, str(tmp_path / "rows.csv"))
+    ) == [{"id": 1, "note": "a"}, {"id": 2, "note": "b"}]
 
 
 def test_json_files_hold_an_array_or_one_object(spark, tmp_path):
@@ -69,7 +73,9 @@ def test_a_database_result_does_not_depend_on_how_it_is_divided(spark, tmp_path)
     rows = literal_rows(spark, data, "ID long, SEEN timestamp_ntz, X double")
     rows.write.jdbc(url, "samples")
     for division in ({}, {"split_by": "ID", "connections": 3}):
-        assert_same_rows(database.read_query(spark, url, "SELECT * FROM samples WHERE x > 0", **division), rows.where("X > 0"))
+        assert_same_rows(
+            database.read_query(spark, url, "SELECT * FROM samples WHERE x > 0", **division), rows.where("X > 0")
+        )
     assert database.read_query(spark, url, "SELECT * FROM samples WHERE x < 0", split_by="ID").isEmpty()
     with pytest.raises(SPARK_ERRORS):
         database.read_query(spark, url, "SELECT * FROM absent")
@@ -83,7 +89,9 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, store):
     assert content(table) == [(1, "a"), (2, "new"), (3, "c"), (4, "new"), (5, "e")]
     assert table.read([MONDAY]).inputFiles() == monday_files
     assert before.count() == 4
-    assert sorted(Path(folder).name for folder in table.superseded_folders()) == [f"partition={TUESDAY}", "partition=None"]
+    assert sorted(
+        Path(folder).name for folder in table.superseded_folders()
+    ) == [f"partition={TUESDAY}", "partition=None"]
 
 
 def test_repeated_loads_and_keys_add_nothing(spark, store):
@@ -94,6 +102,14 @@ def test_repeated_loads_and_keys_add_nothing(spark, store):
     assert content(table) == [(1, "a"), (2, "b")]
 
 
+def test_compaction_merges_small_files(spark, store):
+    table = store.table("notes", "day")
+    for number in range(3):
+        table.append(days(spark, (number, MONDAY, "a")))
+    table.compact()
+    assert len(table.read().inputFiles()) == 1 and len(content(table)) == 3
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     table = store.table("notes", "day")
     table.append(days(spark, (1, MONDAY, "a"), (2, TUESDAY, "b")))

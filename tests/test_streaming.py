@@ -45,16 +45,26 @@ def run_with_trouble(spark, dirty, tmp_path):
 
 def test_drift(spark, dirty, store, run_with_trouble):
     models, baselines = (read_table(spark, dirty, name) for name in ("model_registry", "reference_rows"))
-    run_with_trouble("prediction_log", "prediction_time", lambda log: model_health.watch_drift(log, models, baselines, store), 1)
+    run_with_trouble(
+        "prediction_log", "prediction_time", lambda log: model_health.watch_drift(log, models, baselines, store), 1
+    )
     assert_same_rows(store.table("trailing_drift").read(), run_sql(dirty, streams_sql.STREAM_DRIFT))
 
 
 def test_performance(spark, dirty, store, run_with_trouble):
     models = read_table(spark, dirty, "model_registry")
-    run_with_trouble("prediction_log", "prediction_time", lambda log: model_health.watch_performance(log, models, store), 3)
+    run_with_trouble(
+        "prediction_log", "prediction_time", lambda log: model_health.watch_performance(log, models, store), 3
+    )
     assert_same_rows(store.table("trailing_performance").read(), run_sql(dirty, streams_sql.STREAM_PERFORMANCE))
 
 
+def test_quality(spark, dirty, store, run_with_trouble):
+    models = read_table(spark, dirty, "model_registry")
+    run_with_trouble("prediction_log", "prediction_time", lambda log: model_health.watch_quality(log, models, store), 1)
+    assert_same_rows(store.table("daily_quality").read(), run_sql(dirty, streams_sql.STREAM_DATA_QUALITY))
+
+
 def test_scoring(spark, dirty, store, run_with_trouble):
     models = read_table(spark, dirty, "model_registry")
     run_with_trouble("prediction_log", "prediction_time", lambda log: scoring.score_stream(log, models, store), 2)
@@ -70,18 +80,24 @@ def test_telemetry_ingest(dirty, store, run_with_trouble):
 
 @pytest.mark.parametrize("lateness", [None, timedelta(days=3)])
 def test_model_usage(dirty, store, run_with_trouble, lateness):
-    run_with_trouble("telemetry_records", "recorded_at", lambda stream: telemetry.track_model_usage(stream, store, lateness), 1)
+    run_with_trouble(
+        "telemetry_records", "recorded_at", lambda stream: telemetry.track_model_usage(stream, store, lateness), 1
+    )
     assert_same_rows(store.table("model_usage").read(), run_sql(dirty, streams_sql.STREAM_MODEL_USAGE))
 
 
 def test_rule_alerts(spark, dirty, store, run_with_trouble):
     rules = read_table(spark, dirty, "alert_rules")
-    run_with_trouble("metric_points", "recorded_at", lambda points: rule_alerts.watch_rules(points, rules, store, AS_OF), 4)
+    run_with_trouble(
+        "metric_points", "recorded_at", lambda points: rule_alerts.watch_rules(points, rules, store, AS_OF), 4
+    )
     expected = run_sql(dirty, streams_sql.ALERT_MONITORING_STREAM)
     assert_same_rows(store.table("rule_alerts").read(), expected)
     announced = store.table("rule_alert_history").read().where("action IN ('opened', 'revised')")
     assert keyed(announced, "rule_name", "triggered_at").keys() >= keyed(expected, "rule_name", "triggered_at").keys()
-    assert sorted(row["at_fault"] for row in records(store.table("unusable_rules").read())) == ["aggregation", "comparison"]
+    assert sorted(
+        row["at_fault"] for row in records(store.table("unusable_rules").read())
+    ) == ["aggregation", "comparison"]
 
 
 def test_a_timer_survives_restarts_and_a_late_point_revises_the_alert_instead_of_doubling_it(spark, store, tmp_path):
@@ -90,7 +106,11 @@ def test_a_timer_survives_restarts_and_a_late_point_revises_the_alert_instead_of
 
     def deliver(minute, value):
         """The alerts, as minutes of opening and status, once one more point has arrived."""
-        add_file(tmp_path, "metric_points", [{"metric_name": "load", "recorded_at": START + timedelta(minutes=minute), "value": value}])
+        add_file(
+            tmp_path,
+            "metric_points",
+            [{"metric_name": "load", "recorded_at": START + timedelta(minutes=minute), "value": value}],
+        )
         rule_alerts.watch_rules(stream_table(spark, str(tmp_path), "metric_points"), rules, store).awaitTermination()
         return [(row["triggered_at"].minute, row["status"]) for row in records(store.table("rule_alerts").read())]
 
@@ -98,4 +118,6 @@ def test_a_timer_survives_restarts_and_a_late_point_revises_the_alert_instead_of
     assert deliver(13, 5.0) == [(12, "active")]
     assert deliver(9, 5.0) == [(11, "active")]
     assert deliver(14, 0.0) == [(11, "resolved")]
-    assert sorted(row["action"] for row in records(store.table("rule_alert_history").read())) == ["opened", "resolved", "revised"]
+    assert sorted(
+        row["action"] for row in records(store.table("rule_alert_history").read())
+    ) == ["opened", "resolved", "revised"]
