@@ -29,9 +29,6 @@ class FeatureStore:
         """Store a load of writes. One that fails its checks is stored too, and its receipt lists them."""
         checked = stage(features.with_failed_checks(writes.distinct(), self.definitions))
         values = checked.drop("failed_checks")
-        seconds = values.where(is_unexpired(as_of, HISTORY_LIFETIME)).withColumn(
-            "second", floor_time("event_time", SECOND)
-        )
         receipts = checked.select(*SLOT, *WRITE_ORDER, "failed_checks")
         counts = checked.agg(
             F.lit(load).alias("load"),
@@ -42,9 +39,9 @@ class FeatureStore:
             writes.sparkSession,
             [
                 lambda: keep_last(self.latest, values, SLOT, WRITE_ORDER),
-                lambda: keep_last(self.history, seconds, [*SLOT, "second"], WRITE_ORDER),
+                lambda: self._extend_history(values, as_of),
                 lambda: self.receipts.insert_new(receipts, ["write_id"]),
-                lambda: self.loads.upsert(counts, ["load"]),
+                lambda: self.loads.upsert(stage(counts), ["load"]),
             ],
         )
 
@@ -69,6 +66,15 @@ class FeatureStore:
             )
         )
 
+    def _extend_history(self, values: DataFrame, as_of: datetime) -> None:
+        """Keep the last write for each second of event time, and let go of those that have expired."""
+        is_kept = is_unexpired(as_of, HISTORY_LIFETIME)
+        seconds = values.where(is_kept).withColumn("second", floor_time("event_time", SECOND))
+        keep_last(self.history, seconds, [*SLOT, "second"], WRITE_ORDER)
+        aged_days = self.history.partitions_of(self.history.read().where(~is_kept))
+        if aged_days:
+            self.history.replace(self.history.read(aged_days).where(is_kept), aged_days)
+
 
 def serve_features(
     requests: DataFrame, writes: DataFrame, definitions: DataFrame, store: Store, as_of: datetime

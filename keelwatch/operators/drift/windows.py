@@ -29,16 +29,20 @@ def rolling_baseline_drift(
     threshold: float = 0.05,
     min_reference_size: int = 1_000,
     min_current_size: int = 10,
+    first_day: date | None = None,
 ) -> DataFrame:
     """Test each day's numeric inputs against the model's preceding days by Kolmogorov-Smirnov.
 
     The threshold is divided among the features tested for a model and day (Bonferroni). Samples that are
-    too small get a statistic but no verdict.
+    too small get a statistic but no verdict. A day's counts are walked once for each tested day whose baseline they
+    are part of, so a scheduled run should name its ``first_day``.
     """
+    log = log.where(on_days("prediction_time", first_day and first_day - timedelta(days)))
     values = feature_values(with_day(log), ["model_id", "day"], strings=False)
     daily = sliced(values.groupBy(*FEATURE, "day", "number").agg(F.count("*").alias("n")), *FEATURE, "number")
+    tested = daily.where(F.col("day") >= first_day) if first_day else daily
     uses = (
-        daily.select(*FEATURE, F.col("day").alias("tested_day"))
+        tested.select(*FEATURE, F.col("day").alias("tested_day"))
         .distinct()
         .withColumn("day", F.explode(F.sequence(F.date_sub("tested_day", days), F.date_sub("tested_day", 1))))
     )
@@ -48,7 +52,7 @@ def rolling_baseline_drift(
     is_tested = (n >= min_reference_size) & (m >= min_current_size)
     tests_that_day = F.count(p_value).over(Window.partitionBy("model_id", "day"))
     return (
-        ks_distances(both_sides(earlier, daily), [*FEATURE, "day"])
+        ks_distances(both_sides(earlier, tested), [*FEATURE, "day"])
         .drop("greater", "less")
         .withColumn("p_value", F.when(is_tested, kolmogorov_tail(F.col("statistic"), n, m)))
         .withColumn("is_drift", p_value < F.try_divide(F.lit(threshold), tests_that_day))

@@ -74,15 +74,11 @@ def running(rows: DataFrame, *walks: Walk) -> DataFrame:
     """Add the aggregates of some walks to rows that were :func:`sliced` along their order, one task per slice."""
     for walk in walks:
         rows = rows.withColumns({**walk.sums, **walk.peaks, **walk.totals})
-    slices = rows.schema[SLICE].metadata["slices"]
-    openings = [walk.openings(rows) for walk in walks if slices > 1]
-    return (
-        union_all([rows.withColumn("_is_data", F.lit(True)), *openings])
-        .repartitionById(slices, SLICE)
-        .withColumns({name: column for walk in walks for name, column in walk.columns(bool(openings)).items()})
-        .where("_is_data")
-        .drop("_is_data")
-    )
+    slices, data = rows.schema[SLICE].metadata["slices"], rows.withColumn("_is_data", F.lit(True))
+    if slices > 1:
+        data = union_all([data, *(walk.openings(rows) for walk in walks)]).repartitionById(slices, SLICE)
+    columns = {name: column for walk in walks for name, column in walk.columns(has_openings=slices > 1).items()}
+    return data.withColumns(columns).where("_is_data").drop("_is_data")
 
 
 def numbered(

@@ -24,7 +24,7 @@ DRIFT_DISTANCE = 0.8
 TEMPERATURE = 0.07
 
 _FREQUENCIES = 4_096
-_LOSS_BLOCK_ROWS = 1_024
+_LOSS_BLOCK_ROWS = 8_192
 
 Embedder = Callable[[Sequence[str]], np.ndarray]
 
@@ -143,19 +143,21 @@ def contrastive_losses(vectors: DataFrame, temperature: float = TEMPERATURE) ->
     ``info_nce`` (van den Oord et al. 2018) relates vectors of one ``category`` and compares with the whole
     batch. ``paired_loss`` (Chen et al. 2020) relates views of one ``item`` and leaves the vector itself out.
     """
-    columns = ["batch_id", "vector_id", "vector", "category", "item"]
-    members = Side(stage(vectors.where(F.col("batch_id").isNotNull()).select(*columns)), "vector_id", _LOSS_BLOCK_ROWS)
+    batched = vectors.where(F.col("batch_id").isNotNull()).select("batch_id", "vector_id", "vector", "category", "item")
+    members = Side(stage(batched), "vector_id", _LOSS_BLOCK_ROWS)
 
     def affinities(anchors: pa.Table, others: pa.Table) -> dict[str, object]:
-        # Measured from the affinity of a vector to itself, so that no temperature can overflow.
-        affinity = np.exp((unit(matrix(anchors["vector"])) @ unit(matrix(others["vector"])).T - 1) / temperature)
-        affinity[_equal(anchors, others, "vector_id")] = 0
-        return {
-            "batch_id": anchors["batch_id"],
-            "vector_id": anchors["vector_id"],
-            "others": affinity.sum(axis=1),
-            **{name: (affinity * _equal(anchors, others, name)).sum(axis=1) for name in ("category", "item")},
-        }
+        own, other = (unit(matrix(side["vector"])) for side in (anchors, others))
+        same = {name: _matcher(anchors, others, name) for name in ("vector_id", "category", "item")}
+        sums = {name: np.empty(len(own)) for name in ("others", "category", "item")}
+        for part in chunks(len(own), len(other)):
+            # Measured from the affinity of a vector to itself, so that no temperature can overflow.
+            affinity = np.exp(own[part] / temperature @ other.T - 1 / temperature)
+            affinity[same["vector_id"](part)] = 0
+            sums["others"][part] = affinity.sum(axis=1)
+            for name in ("category", "item"):
+                sums[name][part] = affinity.sum(axis=1, where=same[name](part))
+        return {"batch_id": anchors["batch_id"], "vector_id": anchors["vector_id"], **sums}
 
     schema = "batch_id bigint, vector_id bigint, others double, category double, item double"
     return (
@@ -171,9 +173,8 @@ def contrastive_losses(vectors: DataFrame, temperature: float = TEMPERATURE) ->
     )
 
 
-def _equal(left: pa.Table, right: pa.Table, name: str) -> np.ndarray:
-    """Which rows of one block have the same non-null value as which rows of the other."""
+def _matcher(left: pa.Table, right: pa.Table, name: str) -> Callable[[slice], np.ndarray]:
+    """Tells which rows of the right block have the same non-null value as each of some rows of the left one."""
     codes = pa.chunked_array(left[name].chunks + right[name].chunks).combine_chunks().dictionary_encode().indices
-    codes = codes.fill_null(-1).to_numpy()
-    own, other = codes[: left.num_rows, None], codes[left.num_rows :]
-    return (own == other) & (own >= 0)
+    own, other = codes[: left.num_rows].fill_null(-1).to_numpy(), codes[left.num_rows :].fill_null(-2).to_numpy()
+    return lambda part: own[part, None] == other

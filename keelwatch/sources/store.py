@@ -74,9 +74,11 @@ class Table:
         self._commit(rows, {value: stored[value] for value in stored.keys() - replaced}, release)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not yet stored in their partition."""
+        """Add the rows whose key, which starts with an id or a name, is not yet stored in their partition."""
         if self.exists():
-            known = self.read(self.partitions_of(rows)).select(*key)
+            # Ids tend to rise over time, so their range lets the scan skip most of the stored files.
+            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+            known = self.read(self.partitions_of(rows)).where(F.col(key[0]).between(low, high)).select(*key)
             rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
         self.append(rows)
 

@@ -1,7 +1,7 @@
 import json
 import math
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators.drift import detectors, verdicts
 from keelwatch.operators.drift.samples import Samples
-from keelwatch.operators.drift.windows import count_window_drift
+from keelwatch.operators.drift.windows import count_window_drift, rolling_baseline_drift
 from keelwatch.operators.staging import literal_rows
-from keelwatch.plans import drift
+from keelwatch.plans import drift, drift_sql
 from keelwatch.plans.defaults import NUMERIC_COLUMNS
+from keelwatch.sources.catalog import read_table
 from tests import brute_force
 from tests.brute_force import SEVERITIES, grouped
-from tests.support import assert_same_rows, keyed, table, table_records
+from tests.support import assert_same_rows, keyed, run_sql, table, table_records
 
 DETECTORS = [
     detectors.KolmogorovSmirnov(),
@@ -303,6 +304,12 @@ def test_approximate_ks_stays_within_its_error(spark, dirty, baselines, logs):
     assert not found
 
 
+def test_a_rolling_baseline_can_be_limited_to_the_latest_days(spark, dirty):
+    found = rolling_baseline_drift(read_table(spark, dirty, "prediction_log"), first_day=date(2025, 4, 3))
+    expected = run_sql(dirty, f"SELECT * FROM ({drift_sql.DRIFT_ROLLING_BASELINE}) WHERE day >= '2025-04-03'")
+    assert_same_rows(found, expected)
+
+
 def count_windows(model, baseline, log):
     baseline = sorted(baseline, key=lambda row: (row["added_at"], row["reference_row_id"]))[-1000:]
     log = sorted(log, key=lambda row: (row["prediction_time"], row["prediction_id"]))

@@ -157,6 +157,18 @@ def test_feature_loads_can_be_reordered_and_interrupted(spark, dirty, store):
     assert counts["transformation_errors"] == sum(row["failed"] is True for row in served) > 0
 
 
+def test_feature_history_expires_while_the_latest_value_stays(spark, store):
+    def write(write_id, time):
+        row = {"write_id": write_id, "feature_name": "f", "entity_id": write_id, "event_time": time, "written_at": time}
+        return table(spark, "feature_values", [row])
+
+    features, later = FeatureStore(store, table(spark, "feature_definitions", [])), AS_OF + timedelta(days=30)
+    features.ingest(write(1, AS_OF), "april", AS_OF)
+    features.ingest(write(2, later), "may", later)
+    assert [row.write_id for row in features.history.read().collect()] == [2]
+    assert {row.latest_write_id: row.is_live for row in features.status(later).collect()} == {1: False, 2: True}
+
+
 def test_the_vector_store_equals_a_replay_in_order(spark, dirty, store):
     entries, rejected = {}, set()
     for call in sorted(table_records(dirty, "embedding_log"), key=lambda row: (row["logged_at"], row["vector_id"])):

@@ -45,13 +45,13 @@ def test_csv_with_windows_line_ends(spark, tmp_path):
 
 def test_json_files_hold_an_array_or_one_object(spark, tmp_path):
     (tmp_path / "many.json").write_text('[\n{"name": "a", "age": 30},\n{"name": ""}\n]')
-    (tmp_path / "one.json").write_text('{"age": 1}')
+    (tmp_path / "one.json").write_text('{"age": 1}', encoding="utf-8-sig")
     expected = [{"name": "a", "age": 30}, {"name": "", "age": None}, {"name": None, "age": 1}]
     assert_same_rows(files.read_json(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("schema", [None, "a long"])
-@pytest.mark.parametrize("text", ["42", '"text"', '{"a": ', "[1, 2]"])
+@pytest.mark.parametrize("text", ["42", '"text"', "null", '{"a": ', "[1, 2]", '{"a": 1}\n{"a": 2}', '[{"a": 1}]]'])
 def test_other_json_is_an_error(spark, tmp_path, text, schema):
     # The broken documents are made up for the test.
     (tmp_path / "bad.json").write_text(text)
