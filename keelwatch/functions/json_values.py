@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import as_column
 
-# How Spark's name for the type of a variant begins, for each JSON type.
-_TYPE_PREFIXES = {
-    "number": ("BI", "DE", "DO"),
-    "string": ("ST",),
-    "boolean": ("BO",),
-    "array": ("AR",),
-    "object": ("OB",),
+# The JSON type of a variant, by the first letters of Spark's name for its type: BIGINT, DECIMAL, DOUBLE and so on.
+_KINDS = {
+    "BI": "number",
+    "DE": "number",
+    "DO": "number",
+    "ST": "string",
+    "BO": "boolean",
+    "AR": "array",
+    "OB": "object",
 }
 
 
@@ -34,13 +36,13 @@ def members(document: Column | str) -> Column:
 
 def is_kind(value: Column, *kinds: str) -> Column:
     """Whether a variant has one of these JSON types."""
-    prefixes = [prefix for name in kinds for prefix in _TYPE_PREFIXES[name]]
-    return F.substring(F.schema_of_variant(value), 1, 2).isin(prefixes)
+    return _type_prefix(value).isin([prefix for prefix, name in _KINDS.items() if name in kinds])
 
 
 def kind(value: Column) -> Column:
     """The JSON type of a variant: number, string, boolean, array, object or null."""
-    return F.coalesce(*(F.when(is_kind(value, name), name) for name in _TYPE_PREFIXES), F.lit("null"))
+    entries = (F.lit(part) for entry in _KINDS.items() for part in entry)
+    return F.coalesce(F.try_element_at(F.create_map(*entries), _type_prefix(value)), F.lit("null"))
 
 
 def number(value: Column) -> Column:
@@ -65,3 +67,7 @@ def canonical_object(document: Column | str) -> Column:
     return F.transform(
         F.array(parse(document)), lambda value: F.when(is_kind(value, "object"), F.to_json(value))
     )[0]
+
+
+def _type_prefix(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 2)

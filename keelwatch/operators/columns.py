@@ -43,6 +43,11 @@ def matching(rows: DataFrame, **wanted: object) -> DataFrame:
     return rows.where(all_of(as_column(name) == value for name, value in wanted.items() if value is not None))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a one-row generator, which the optimizer cannot copy into later filters and expressions."""
+    return F.explode(F.array(value))
+
+
 def stack(names: Sequence[str], fields: Callable[[str], Mapping[str, Column]], label: str = COLUMN) -> Column:
     """A generator of one row per name, holding the name under ``label`` and its ``fields``."""
     return F.inline(labelled_structs(names, fields, label))

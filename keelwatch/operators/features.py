@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions import json_values as js
 from keelwatch.functions.clock import interval, moment
 from keelwatch.functions.feature_rules import CHECKS, TRANSFORMATIONS, Rule, decode, unchanged
+from keelwatch.operators.columns import computed_once
 from keelwatch.operators.ordering import Walk, last_per_key, running, sliced
 from keelwatch.operators.staging import attach, union_all
 
@@ -150,6 +151,5 @@ def _beside(built_in: Mapping[str, Rule], extra: Mapping[str, Rule] | None) -> d
 
 
 def _decoded(writes: DataFrame) -> DataFrame:
-    """Parse each value once. A generator keeps the optimizer from copying the parse into every rule."""
-    parsed = writes.withColumn(_VALUE, F.explode(F.array(js.parse("value"))))
-    return parsed.withColumn(_VALUE, F.explode(F.array(decode(F.col(_VALUE), F.col("value")))))
+    parsed = writes.withColumn(_VALUE, computed_once(js.parse("value")))
+    return parsed.withColumn(_VALUE, computed_once(decode(F.col(_VALUE), F.col("value"))))

@@ -53,17 +53,17 @@ def input_tallies(log: DataFrame) -> DataFrame:
     """Counts of cells by type and number, and of whole rows (null ``feature``) by content, in one pass."""
 
     def cell(entry: Column) -> Column:
-        value = entry["value"]
-        word = F.when(js.is_kind(value, "string", "boolean"), value.try_cast("string"))
+        value, is_number = entry["value"], entry["kind"] == "number"
         return F.struct(
             entry["key"].alias("feature"),
-            js.kind(value).alias("kind"),
-            js.number(value).alias("number"),
-            word.alias("word"),
+            entry["kind"].alias("kind"),
+            F.when(is_number, value.try_cast("double")).alias("number"),
+            F.when(~is_number, value.try_cast("string")).alias("word"),
         )
 
     entries = F.map_entries(js.members(PAYLOAD))
-    scalars = F.filter(entries, lambda entry: js.is_kind(entry["value"], "number", "string", "boolean"))
+    typed = F.transform(entries, lambda entry: entry.withField("kind", js.kind(entry["value"])))
+    scalars = F.filter(typed, lambda entry: entry["kind"].isin("number", "string", "boolean"))
     cells = F.col("cells")
     return (
         log.select(*_DAY, F.coalesce(F.transform(scalars, cell), F.array()).alias("cells"))

@@ -86,17 +86,18 @@ class OutlierBounds:
             raise ValueError(f"Unknown outlier method {method!r}")
         return cls({name: found.get(name, (None, None)) for name in columns})
 
+    def of(self, name: str) -> tuple[Column, Column]:
+        """A column's lower and upper bound."""
+        low, high = self.limits[name]
+        return double(low), double(high)
+
     def is_outlier(self, name: str) -> Column:
         """Whether a value lies beyond its bounds; a missing value does not."""
-        return outside(finite(name), *map(double, self.limits[name]))
-
-    def clipped(self, name: str) -> Column:
-        """One column clamped to its bounds; missing stays missing."""
-        return clamp(finite(name), *map(double, self.limits[name]))
+        return outside(finite(name), *self.of(name))
 
     def clip(self, rows: DataFrame) -> DataFrame:
-        """The rows with every column clamped."""
-        return rows.withColumns({name: self.clipped(name) for name in self.limits})
+        """The rows with every column clamped to its bounds; missing stays missing."""
+        return rows.withColumns({name: clamp(finite(name), *self.of(name)) for name in self.limits})
 
     def remove(self, rows: DataFrame) -> DataFrame:
         """The rows without any outlier."""

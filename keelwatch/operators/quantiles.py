@@ -20,17 +20,11 @@ _SKETCH_ACCURACY = 5_000
 _BRACKET_ERRORS = 5
 
 
-def value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """How often (``n``) each non-null value occurs in each group, sliced along the values."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
-    return sliced(counts, *by, value)
-
-
-def cut_points(counts: DataFrame, by: Sequence[str], value: str, parts: int, *also: Column) -> DataFrame:
+def cut_points(counts: DataFrame, by: Sequence[str], value: str, parts: int) -> DataFrame:
     """Per group, the array ``cuts`` of the quantiles that divide it into equal parts.
 
-    Takes sliced :func:`value_counts`. Quantile q interpolates linearly at position (n - 1) * q of the
-    sorted values. ``also`` are further aggregates over the counts.
+    ``counts`` says how often (``n``) each value occurs, and is sliced along the values. Quantile q interpolates
+    linearly at position (n - 1) * q of the sorted values.
     """
     n, x = F.col("n"), F.col(value)
     ranked = running(counts, Walk(by, [value], sums={"_upto": n}, totals={"_size": n}))
@@ -42,7 +36,7 @@ def cut_points(counts: DataFrame, by: Sequence[str], value: str, parts: int, *al
         above = F.max(F.when(first_rank <= F.ceil(place), x))
         return below + (above - below) * F.max(place - F.floor(place))
 
-    return ranked.groupBy(*by).agg(F.array(*map(cut, range(1, parts))).alias("cuts"), *also)
+    return ranked.groupBy(*by).agg(F.array(*map(cut, range(1, parts))).alias("cuts"))
 
 
 def quantiles(
@@ -53,15 +47,16 @@ def quantiles(
     A sketch first brackets each quantile of a large group. The values between brackets only need to be counted,
     so they are moved onto a bracket's edge, and a fraction of a percent of the distinct values is left to sort.
     """
-    margin = _BRACKET_ERRORS / accuracy
+    x, place, margin = F.col(value), F.col("_place"), _BRACKET_ERRORS / accuracy
+    rows = rows.where(x.isNotNull())
     shares = [index / parts + side * margin for index in range(1, parts) for side in (-1, 1)]
-    if shares == sorted(shares):
-        sketch = F.when(F.count(value) >= accuracy, F.percentile_approx(value, shares, accuracy))
-        x, place = F.col(value), F.col("_place")
-        bracketed = attach(rows.where(x.isNotNull()), rows.groupBy(*by).agg(sketch.alias("_brackets")), by)
+    if 2 * margin < 1 / parts:
+        sketch = F.when(F.count(x) >= accuracy, F.percentile_approx(x, shares, accuracy))
+        bracketed = attach(rows, rows.groupBy(*by).agg(sketch.alias("_brackets")), by)
         edge = F.when(place % 2 == 0, F.get("_brackets", F.greatest(place - 1, F.lit(0))))
         rows = with_bin(bracketed, "_place", x, "_brackets", len(shares)).withColumn(value, F.coalesce(edge, x))
-    return cut_points(value_counts(rows, by, value), by, value, parts)
+    counts = rows.groupBy(*by, value).agg(F.count("*").alias("n"))
+    return cut_points(sliced(counts, *by, value), by, value, parts)
 
 
 def fences(quartiles: Column) -> tuple[Column, Column]:
@@ -73,7 +68,8 @@ def fences(quartiles: Column) -> tuple[Column, Column]:
 def with_bin(rows: DataFrame, name: str, value: Column, edges: str, most_edges: int) -> DataFrame:
     """Add the number of ascending ``edges`` that are at most the value; 0 without edges.
 
-    The binary search is unrolled into projections, which compile, whereas array lambdas are interpreted.
+    The binary search is unrolled into projections, which compile, whereas array lambdas are interpreted. Do not
+    filter on its result before staging it: the optimizer would copy each step into the next.
     """
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(most_edges.bit_length())):

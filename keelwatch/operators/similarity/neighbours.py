@@ -20,6 +20,7 @@ from keelwatch.operators.similarity.cells import Centres, cells_within
 from keelwatch.operators.similarity.metrics import Metric
 from keelwatch.operators.staging import stage, stage_all, union_all
 from keelwatch.operators.tiles import Side, chunks, map_tiles, matrix
+from keelwatch.session import task_count
 
 _PAIR = "query_id bigint, neighbour_id bigint, distance double, rounded double"
 
@@ -34,7 +35,7 @@ class Effort:
 
     reach: float = 1.0
     cell_rows: int = 2_048
-    tile_rows: int = 4_096
+    tile_rows: int = 8_192
     direct_pairs: float = 5e8
 
 
@@ -67,7 +68,8 @@ def nearest(
         .first()
     )
     if pairs <= max(effort.direct_pairs, query_count * effort.cell_rows):
-        found = search.compare(queries, candidates, by)
+        # Smaller blocks of queries give even a small search enough tiles for all cores.
+        found = search.compare(queries, candidates, by, math.ceil(effort.tile_rows / 8))
     else:
         found = search.through_cells(queries, candidates, by, candidate_count)
     return search.best(found).select("query_id", "rank", "neighbour_id", "distance", *carry)
@@ -92,19 +94,22 @@ class _Search:
         bounds = at_home.where(F.col("rank") == self.k).select("query_id", "distance")
         reachable = cells_within(self.metric, centres.measure(candidates), F.col("limit") * self.effort.reach)
         visits = (
-            queries.join(bounds, "query_id", "left")
+            queries.repartition(task_count(queries.sparkSession), "query_id")
+            .join(bounds, "query_id", "left")
             .withColumn("limit", F.coalesce("distance", "limit"))
             .withColumn("cells", F.array_remove(reachable, F.col("cell")))
         )
         visits = stage(visits).withColumn("cell", F.explode("cells")).drop("cells")
         return at_home.drop("rank").unionByName(self.compare(visits, candidates, [*by, "cell"]))
 
-    def compare(self, queries: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame:
+    def compare(
+        self, queries: DataFrame, candidates: DataFrame, by: Sequence[str], query_rows: int | None = None
+    ) -> DataFrame:
         """Each query's best k in every tile of its group, among those no farther than its ``limit``."""
         schema = StructType([*StructType.fromDDL(_PAIR), *(candidates.schema[name] for name in self.carry)])
         rows = self.effort.tile_rows
         return map_tiles(
-            Side(queries.select(*by, "query_id", "vector", "limit"), "query_id", max(rows // 4, 1)),
+            Side(queries.select(*by, "query_id", "vector", "limit"), "query_id", query_rows or rows),
             Side(candidates.select(*by, "neighbour_id", "vector", *self.carry), "neighbour_id", rows),
             by,
             self._best_in_tile,

@@ -4,6 +4,7 @@ Records that share a ``record_id`` are copies. Operators therefore narrow the ro
 need and take the distinct ones.
 """
 
+import sys
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -12,7 +13,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from keelwatch.functions.clock import HOUR, MINUTE, floor_time, within
 from keelwatch.functions.grading import DRIFT_RATE_BAND, ERROR_RATE_BAND, RESOURCE_PERCENT_BAND, status_band
-from keelwatch.functions.numeric import any_of, finite, is_finite, names_where, positive, ratio, total
+from keelwatch.functions.numeric import finite, is_finite, names_where, positive, ratio, total
 from keelwatch.operators.columns import stack
 from keelwatch.operators.ordering import Walk, newest, running, sliced, trailing
 
@@ -58,18 +59,13 @@ def validate_records(records: DataFrame, one_prediction_per_request: bool = Fals
 
 
 def _offends(struct: str, field: StructField) -> Column:
-    value, problems = F.col(struct)[field.name], []
-    if struct != "scores" and field.name not in OPTIONAL_FIELDS:
-        problems.append(value.isNull())
-    if isinstance(field.dataType, NumericType):
-        problems.append(~is_finite(value))
-        if field.name != "r2_score":
-            problems.append(value < 0)
-    if field.name.endswith("_percent"):
-        problems.append(value > 100)
-    if field.name in SHARE_FIELDS:
-        problems.append(value > 1)
-    return any_of(problems)
+    """Whether a field is missing although required, or out of range. NaN and infinities lie outside any range."""
+    value, is_required = F.col(struct)[field.name], struct != "scores" and field.name not in OPTIONAL_FIELDS
+    if not isinstance(field.dataType, NumericType):
+        return value.isNull() & is_required
+    low = -sys.float_info.max if field.name == "r2_score" else 0
+    high = 100 if field.name.endswith("_percent") else 1 if field.name in SHARE_FIELDS else sys.float_info.max
+    return F.coalesce(~value.between(low, high), F.lit(is_required))
 
 
 def serving_totals() -> list[Column]:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.numeric import finite
+from keelwatch.functions.numeric import clamp, finite, outside
 from keelwatch.jobs.datasets import clean_strictly, remove_isolated
 from keelwatch.operators import derived_features, sampling
 from keelwatch.operators.columns import stack
@@ -79,13 +79,15 @@ def flag_and_clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     methods = ("iqr", "zscore")
     fitted = concurrently(spark, (partial(OutlierBounds.fit, training, NUMERIC_COLUMNS, how) for how in methods))
 
-    def verdicts(name: str) -> dict[str, Column]:
-        found = {"value": finite(name)}
-        for how, bounds in zip(methods, fitted):
-            found |= {f"{how}_outlier": bounds.is_outlier(name), f"{how}_clipped": bounds.clipped(name)}
-        return found
+    def value_and_limits(name: str) -> dict[str, Column]:
+        return {"value": finite(name)} | {how: F.array(*bounds.of(name)) for how, bounds in zip(methods, fitted)}
 
-    return examples.select("row_id", stack(NUMERIC_COLUMNS, verdicts))
+    verdicts = {
+        f"{how}_{verdict}": judge(F.col("value"), F.col(how)[0], F.col(how)[1])
+        for how in methods
+        for verdict, judge in (("outlier", outside), ("clipped", clamp))
+    }
+    return examples.select("row_id", stack(NUMERIC_COLUMNS, value_and_limits)).withColumns(verdicts).drop(*methods)
 
 
 def isolation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

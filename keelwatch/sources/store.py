@@ -17,7 +17,7 @@ from keelwatch.session import scratch_folder
 from keelwatch.sources import filesystem
 from keelwatch.sources.releases import Releases
 
-_PARTITION = "partition"
+_PARTITION = "table_partition"
 _WHOLE_TABLE = "all"
 
 
@@ -58,7 +58,7 @@ class Table:
         stored = _folders(release)
         wanted = stored if partitions is None else sorted({str(value) for value in partitions})
         paths = [f"{self.root}/{folder}" for value in wanted for folder in stored.get(value, [])]
-        return self.spark.read.schema(StructType.fromJson(json.loads(release["schema"]))).parquet(*paths)
+        return self.spark.read.schema(_schema(release)).parquet(*paths)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows. Repeating the latest named ``load``, as a restarted stream does, adds nothing."""
@@ -105,6 +105,8 @@ class Table:
     def _commit(
         self, rows: DataFrame, kept: dict[str, list[str]], release: dict | None, load: str | None = None
     ) -> None:
+        if kept and _types(_schema(release)).items() - _types(rows.schema).items():
+            raise ValueError(f"Rows for {self.root} may add columns, but must keep {_schema(release).simpleString()}")
         folder = self._releases.new_folder()
         if self._partition is None:
             rows.write.parquet(f"{self.root}/{folder}/{_PARTITION}={_WHOLE_TABLE}")
@@ -147,3 +149,11 @@ class Store:
 
 def _folders(release: dict | None) -> dict[str, list[str]]:
     return release["partitions"] if release else {}
+
+
+def _schema(release: dict) -> StructType:
+    return StructType.fromJson(json.loads(release["schema"]))
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}

@@ -11,7 +11,7 @@ from tests.support import keyed, table
 
 NOON = datetime(2025, 4, 4, 12)
 
-# (settings, JSON value, result, failed)
+# Made up for the test, some broken on purpose: (settings, JSON value, result, failed).
 TRANSFORMATIONS = [
     ({"type": "normalize", "min": None, "max": 4}, "1", 0.25, False),
     ({"type": "normalize", "min": 2, "max": 2}, "1", 0, False),
@@ -38,7 +38,7 @@ TRANSFORMATIONS = [
     ({}, "4", 4, True),
 ]
 
-# (checks, declared type, JSON value, failed checks)
+# Made up for the test, some broken on purpose: (checks, declared type, JSON value, failed checks).
 CHECKS = [
     ({"type_check": {}}, "integer", " -12 ", []),
     ({"type_check": {}}, "integer", "3.0", ["type_check"]),

@@ -103,6 +103,7 @@ def test_every_request_gets_the_first_status_that_applies(spark):
         model(5, [term(None, 1.0)]),
         model(6, []),
     ]
+    # The payloads, broken ones included, are made up for the test.
     cases = [
         (1, '{"a.b": 5}', "scored", 11.25),
         (1, '{"a.b": "5", "a": {"b": 5}}', "scored", 2.25),

@@ -13,6 +13,7 @@ from keelwatch.sources.releases import Releases
 from tests.support import assert_same_rows, records
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
+# Awkward text, made up for the test.
 NOTES = [" padded ", 'say "hi", twice', "back\\", '\\"', "two\nlines", "cr\rlf\r\n", "#hash", "é\U0001f600", '"', None]
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 
@@ -91,7 +92,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, store):
     assert before.count() == 4
     assert sorted(
         Path(folder).name for folder in table.superseded_folders()
-    ) == [f"partition={TUESDAY}", "partition=None"]
+    ) == [f"table_partition={TUESDAY}", "table_partition=None"]
 
 
 def test_repeated_loads_and_keys_add_nothing(spark, store):
@@ -102,6 +103,15 @@ def test_repeated_loads_and_keys_add_nothing(spark, store):
     assert content(table) == [(1, "a"), (2, "b")]
 
 
+def test_later_rows_may_add_columns_but_not_change_them(spark, store):
+    table, rows = store.table("notes"), days(spark, (1, MONDAY, "a"))
+    table.append(rows)
+    with pytest.raises(ValueError, match="must keep"):
+        table.append(rows.withColumn("note", F.lit(1)))
+    table.append(rows.withColumn("extra", F.lit(1)))
+    assert {row.extra for row in table.read().collect()} == {None, 1}
+
+
 def test_compaction_merges_small_files(spark, store):
     table = store.table("notes", "day")
     for number in range(3):
