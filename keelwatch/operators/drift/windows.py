@@ -1,64 +1,26 @@
-"""Drift over time: rolling baselines, windows of a fixed number of predictions, and model outputs."""
+"""Drift over time: windows of a fixed number of predictions, and the daily outputs of models."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import DAY, on_days
-from keelwatch.functions.distributions import kolmogorov_tail
 from keelwatch.functions.numeric import finite
 from keelwatch.operators.columns import stack
 from keelwatch.operators.cooldown import outside_cooldown
 from keelwatch.operators.drift.bins import BaselineBins
 from keelwatch.operators.drift.detectors import StabilityIndex
-from keelwatch.operators.drift.distances import both_sides, ks_distances
 from keelwatch.operators.drift.models import FEATURE
 from keelwatch.operators.drift.samples import Baseline, Samples, tally, weighted
 from keelwatch.operators.ordering import Walk, newest, numbered, running, sliced
 from keelwatch.operators.payloads import PAYLOAD, feature_values
 from keelwatch.operators.registry import with_day
-from keelwatch.operators.staging import attach, sharing_key, stage
+from keelwatch.operators.staging import sharing_key, stage
 from keelwatch.session import concurrently
 
 
-def rolling_baseline_drift(
-    log: DataFrame,
-    days: int = 30,
-    threshold: float = 0.05,
-    min_reference_size: int = 1_000,
-    min_current_size: int = 10,
-    first_day: date | None = None,
-) -> DataFrame:
-    """Test each day's numeric inputs against the model's preceding days by Kolmogorov-Smirnov.
-
-    The threshold is divided among the features tested for a model and day (Bonferroni). Samples that are
-    too small get a statistic but no verdict. A day's counts are walked once for each tested day whose baseline they
-    are part of, so a scheduled run should name its ``first_day``.
-    """
-    log = log.where(on_days("prediction_time", first_day and first_day - timedelta(days)))
-    values = feature_values(with_day(log), ["model_id", "day"], strings=False)
-    daily = sliced(values.groupBy(*FEATURE, "day", "number").agg(F.count("*").alias("n")), *FEATURE, "number")
-    tested = daily.where(F.col("day") >= first_day) if first_day else daily
-    uses = (
-        tested.select(*FEATURE, F.col("day").alias("tested_day"))
-        .distinct()
-        .withColumn("day", F.explode(F.sequence(F.date_sub("tested_day", days), F.date_sub("tested_day", 1))))
-    )
-    earlier = attach(daily, uses, [*FEATURE, "day"]).withColumn("day", F.col("tested_day")).drop("tested_day")
-
-    n, m, p_value = F.col("reference_size"), F.col("current_size"), F.col("p_value")
-    is_tested = (n >= min_reference_size) & (m >= min_current_size)
-    tests_that_day = F.count(p_value).over(Window.partitionBy("model_id", "day"))
-    return (
-        ks_distances(both_sides(earlier, tested), [*FEATURE, "day"])
-        .drop("greater", "less")
-        .withColumn("p_value", F.when(is_tested, kolmogorov_tail(F.col("statistic"), n, m)))
-        .withColumn("is_drift", p_value < F.try_divide(F.lit(threshold), tests_that_day))
-    )
-
-
 @dataclass(frozen=True)
 class CountWindows:
     """Sliding windows of ``size`` predictions, and when their drift is worth an alert."""

@@ -7,7 +7,7 @@ need and take the distinct ones.
 import sys
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
@@ -15,7 +15,7 @@ from keelwatch.functions.clock import HOUR, MINUTE, floor_time, within
 from keelwatch.functions.grading import DRIFT_RATE_BAND, ERROR_RATE_BAND, RESOURCE_PERCENT_BAND, status_band
 from keelwatch.functions.numeric import finite, is_finite, names_where, positive, ratio, total
 from keelwatch.operators.columns import stack
-from keelwatch.operators.ordering import Walk, newest, running, sliced, trailing
+from keelwatch.operators.ordering import Walk, running, sliced, trailing
 
 # The struct that each type of record fills.
 STRUCTS = {"prediction": "serving", "system": "resources", "performance": "scores"}
@@ -216,13 +216,16 @@ def utilization_signal(records: DataFrame) -> DataFrame:
 def performance_trend(records: DataFrame) -> DataFrame:
     """Each model's latest self-reported scores, and their change since the report before."""
     reports = _named(records, "performance", "model_name")
-    reports = newest(reports, ["model_name"], "recorded_at", F.desc("record_id"), 2)
+    # Spark applies so small a limit inside each task before the shuffle, so a busy model makes no hot task.
+    position = F.row_number().over(Window.partitionBy("model_name").orderBy(*map(F.desc, _ORDER)))
+    last_two = reports.withColumn("position", position).where("position <= 2")
     latest, previous = (F.max(F.when(F.col("position") == place, F.col("value"))) for place in (1, 2))
     return (
-        reports.select("*", stack(TREND_METRICS, lambda name: {"value": finite(name)}, "metric"))
+        last_two.join(reports.groupBy("model_name").count(), "model_name")
+        .select("*", stack(TREND_METRICS, lambda name: {"value": finite(name)}, "metric"))
         .groupBy("model_name", "metric")
         .agg(
-            F.max("total").alias("data_points"),
+            F.max("count").alias("data_points"),
             F.max("recorded_at").alias("latest_at"),
             latest.alias("latest_value"),
             previous.alias("previous_value"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.numeric import ratio
 from keelwatch.jobs.monitoring import run_drift_check
 from keelwatch.operators import notices
-from keelwatch.operators.drift import cohorts, detectors, distances, models, verdicts, windows
+from keelwatch.operators.drift import cohorts, detectors, distances, models, rolling, verdicts, windows
 from keelwatch.operators.drift.models import FEATURE
 from keelwatch.operators.payloads import feature_values
 from keelwatch.operators.registry import with_day
@@ -118,7 +118,7 @@ def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's numeric inputs tested against the same model's previous 30 days."""
-    return windows.rolling_baseline_drift(read_table(spark, data_dir, "prediction_log", spread=True))
+    return rolling.rolling_baseline_drift(read_table(spark, data_dir, "prediction_log", spread=True))
 
 
 def drift_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:

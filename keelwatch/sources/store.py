@@ -32,9 +32,7 @@ class Table:
         self.spark = spark
         self.root = root
         self._releases = Releases(spark, root)
-        self._partition = None
-        if partition_by is not None:
-            self._partition = F.coalesce(as_column(partition_by).cast("string"), F.lit("None"))
+        self._partition_by = partition_by
 
     def exists(self) -> bool:
         """Whether anything has been written, even zero rows."""
@@ -46,9 +44,9 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong to."""
-        if self._partition is None:
+        if self._partition_by is None:
             return [_WHOLE_TABLE]
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+        return sorted(row[0] for row in rows.select(self._partition_of_row()).distinct().collect())
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of some or all partitions as they are now; later writes do not change the result."""
@@ -77,8 +75,9 @@ class Table:
         """Add the rows whose key, which starts with an id or a name, is not yet stored in their partition."""
         if self.exists():
             # Ids tend to rise over time, so their range lets the scan skip most of the stored files.
-            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-            known = self.read(self.partitions_of(rows)).where(F.col(key[0]).between(low, high)).select(*key)
+            extent = F.collect_set(self._partition_of_row()), F.min(key[0]), F.max(key[0])
+            partitions, low, high = rows.agg(*extent).first()
+            known = self.read(partitions).where(F.col(key[0]).between(low, high)).select(*key)
             rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
         self.append(rows)
 
@@ -102,17 +101,22 @@ class Table:
         folders = [folder for name in writes for folder in self._written(f"data/{name}").values()]
         return [f"{self.root}/{folder}" for folder in folders if folder not in live]
 
+    def _partition_of_row(self) -> Column:
+        if self._partition_by is None:
+            return F.lit(_WHOLE_TABLE)
+        return F.coalesce(as_column(self._partition_by).cast("string"), F.lit(str(None)))
+
     def _commit(
         self, rows: DataFrame, kept: dict[str, list[str]], release: dict | None, load: str | None = None
     ) -> None:
         if kept and _types(_schema(release)).items() - _types(rows.schema).items():
             raise ValueError(f"Rows for {self.root} may add columns, but must keep {_schema(release).simpleString()}")
         folder = self._releases.new_folder()
-        if self._partition is None:
+        if self._partition_by is None:
             rows.write.parquet(f"{self.root}/{folder}/{_PARTITION}={_WHOLE_TABLE}")
         else:
             # Rebalancing gathers small partitions into few files and splits hot ones over many tasks.
-            balanced = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+            balanced = rows.withColumn(_PARTITION, self._partition_of_row()).hint("rebalance", _PARTITION)
             balanced.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
         added = {value: [*kept.get(value, []), path] for value, path in self._written(folder).items()}
         latest_load = load or (release and release["load"])

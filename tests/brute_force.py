@@ -67,11 +67,14 @@ def ks_gaps(baseline, current):
 
 @cache
 def ks_probability(statistic, n, m):
-    """Counts the orderings that stay below the statistic in exact integers."""
+    """Counts the orderings that stay below the statistic in exact integers; large samples take the limit."""
     limit = round(statistic * n * m)
     if not limit:
         return 1.0
     n, m = sorted((n, m))
+    if m > 10_000:
+        z = statistic * math.sqrt(n * m / (n + m))
+        return 2 * math.fsum((-1) ** (k - 1) * math.exp(-2 * (k * z) ** 2) for k in range(1, 1000))
     paths = {0: 1}
     for i in range(n + 1):
         inside = np.flatnonzero(np.abs(i * m - np.arange(m + 1) * n) < limit).tolist()

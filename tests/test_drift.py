@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.operators.drift import detectors, verdicts
+from keelwatch.operators.drift.rolling import rolling_baseline_drift
 from keelwatch.operators.drift.samples import Samples
-from keelwatch.operators.drift.windows import count_window_drift, rolling_baseline_drift
+from keelwatch.operators.drift.windows import count_window_drift
 from keelwatch.operators.staging import literal_rows
 from keelwatch.plans import drift, drift_sql
 from keelwatch.plans.defaults import NUMERIC_COLUMNS
@@ -304,8 +305,10 @@ def test_approximate_ks_stays_within_its_error(spark, dirty, baselines, logs):
     assert not found
 
 
-def test_a_rolling_baseline_can_be_limited_to_the_latest_days(spark, dirty):
-    found = rolling_baseline_drift(read_table(spark, dirty, "prediction_log"), first_day=date(2025, 4, 3))
+def test_a_rolling_baseline_over_the_latest_days_and_in_many_small_pieces(spark, dirty):
+    piecemeal = spark.newSession()
+    piecemeal.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+    found = rolling_baseline_drift(read_table(piecemeal, dirty, "prediction_log"), first_day=date(2025, 4, 3))
     expected = run_sql(dirty, f"SELECT * FROM ({drift_sql.DRIFT_ROLLING_BASELINE}) WHERE day >= '2025-04-03'")
     assert_same_rows(found, expected)
 

@@ -190,7 +190,9 @@ def test_the_vector_store_equals_a_replay_in_order(spark, dirty, store):
     in_order = embeddings.embedding_store_job(spark, dirty)
     assert_same_rows(in_order.drop("content_id"), entries.values())
     assert all(
-        re.fullmatch(row["model_name"] + "_[0-9a-f]{16}", key) for key, row in keyed(in_order, "content_id").items()
+        re.fullmatch(
+            re.escape(row["model_name"]) + "_[0-9a-f]{16}", key
+        ) for key, row in keyed(in_order, "content_id").items()
     )
 
     vectors = VectorStore(store, 32)

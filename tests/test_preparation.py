@@ -166,4 +166,4 @@ def test_folds_are_balanced_and_shuffled(spark, dirty):
     for name, members in groups:
         folds = [row[name] for row in members]
         assert np.ptp(np.bincount(folds, minlength=5)) <= 1
-        assert np.bincount(np.diff(folds) % 5).max() < 0.3 * len(folds)
+        assert np.bincount(np.diff(folds) % 5).max() < len(folds) / 5 + 4 * math.sqrt(0.16 * len(folds))

@@ -52,10 +52,12 @@ def test_f_scores(spark, dirty):
             ).T
             found = {"f_score": None, "p_value": None}
             if np.ptp(x):
-                # With two classes, the analysis of variance equals the test of the correlation.
-                r_squared = np.corrcoef(x, y)[0, 1] ** 2
-                score = float(r_squared * (len(x) - 2) / (1 - r_squared))
-                found = {"f_score": score, "p_value": f_probability(score, 1, len(x) - 2)}
+                groups = [x[y == label] for label in np.unique(y)] if target == "churn" else []
+                explained = 1 - sum(len(g) * g.var() for g in groups) / (len(x) * x.var())
+                between, explained = (len(groups) - 1, explained) if groups else (1, np.corrcoef(x, y)[0, 1] ** 2)
+                within = len(x) - between - 1
+                score = float(explained / between / ((1 - explained) / within))
+                found = {"f_score": score, "p_value": f_probability(score, between, within)}
             expected.append({"column_name": name, "target": target, "num_rows": len(x), **found})
     assert_same_rows(quality.feature_f_scores(spark, dirty), expected)
 
