@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.jobs.loads import day_of
 from keelwatch.operators import scoring
 from keelwatch.operators.drift.models import input_samples
 from keelwatch.operators.drift.verdicts import run_fitting_tests, summarise
 from keelwatch.operators.payloads import PAYLOAD
 from keelwatch.operators.staging import stage
 from keelwatch.session import concurrently
-from keelwatch.sources.store import Store
+from keelwatch.sources.store import Store, day_of
 
 REQUEST_COLUMNS = ("prediction_id", "model_id", "prediction_time", PAYLOAD)
 

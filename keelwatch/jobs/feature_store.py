@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import SECOND, floor_time, moment
 from keelwatch.functions.numeric import total
-from keelwatch.jobs.loads import bucket_of, day_of, keep_last
+from keelwatch.jobs.loads import keep_last
 from keelwatch.operators import features
 from keelwatch.operators.features import HISTORY_LIFETIME, LATEST_LIFETIME, SLOT, WRITE_ORDER, is_unexpired
 from keelwatch.operators.staging import stage
 from keelwatch.session import concurrently
-from keelwatch.sources.store import Store
+from keelwatch.sources.store import Store, bucket_of, day_of
 
 
 class FeatureStore:
@@ -72,8 +72,7 @@ class FeatureStore:
         seconds = values.where(is_kept).withColumn("second", floor_time("event_time", SECOND))
         keep_last(self.history, seconds, [*SLOT, "second"], WRITE_ORDER)
         aged_days = self.history.partitions_of(self.history.read().where(~is_kept))
-        if aged_days:
-            self.history.replace(self.history.read(aged_days).where(is_kept), aged_days)
+        self.history.rewrite(aged_days, lambda rows: rows.where(is_kept))
 
 
 def serve_features(

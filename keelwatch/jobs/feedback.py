@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import finite, is_finite
-from keelwatch.jobs.loads import day_of
 from keelwatch.operators.ordering import last_per_key
 from keelwatch.operators.staging import lookup, sharing_key, stage
 from keelwatch.session import concurrently
-from keelwatch.sources.store import Store
+from keelwatch.sources.store import Store, day_of
 
 
 class LabelledLog:
@@ -26,7 +25,7 @@ class LabelledLog:
     def merge(self, feedback: DataFrame) -> None:
         """Set ``actual_value`` to each prediction's latest usable report, rewriting only the days concerned."""
         reports = feedback.where(is_finite("actual_value")).distinct()
-        times = self.log.read().select("prediction_id", "prediction_time")
+        times = sharing_key(self.log.read().select("prediction_id", "prediction_time"), feedback, ["prediction_id"])
         located = stage(reports.join(times, "prediction_id", "left"))
         is_known = F.col("prediction_time").isNotNull()
         concurrently(
@@ -58,12 +57,12 @@ class LabelledLog:
         self.feedback.insert_new(matched.select(*columns), ["feedback_id"])
         concerned = sharing_key(self.feedback.read(), matched, ["prediction_id"])
         reported = lookup(_winners(concerned).select("prediction_id", F.col("actual_value").alias("reported")))
-        days = self.log.partitions_of(matched)
-        rows = self.log.read(days)
-        relabelled = rows.join(reported, "prediction_id", "left").withColumn(
-            "actual_value", F.coalesce("reported", "actual_value")
-        )
-        self.log.replace(relabelled.select(*rows.columns), days)
+
+        def relabelled(rows: DataFrame) -> DataFrame:
+            joined = rows.join(reported, "prediction_id", "left")
+            return joined.withColumn("actual_value", F.coalesce("reported", "actual_value")).select(*rows.columns)
+
+        self.log.rewrite(self.log.partitions_of(matched), relabelled)
 
 
 def _winners(feedback: DataFrame) -> DataFrame:

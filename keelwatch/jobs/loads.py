@@ -4,25 +4,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import moment
 from keelwatch.operators.ordering import last_per_key
 from keelwatch.sources.store import Table
 
-_NAME_BUCKETS = 16
-
-
-def day_of(time: str) -> Column:
-    """A table partition for each day of a time column."""
-    return F.col(time).cast("date")
-
-
-def bucket_of(name: str) -> Column:
-    """A table partition for each hash bucket of a name, so that a load for one name rewrites only that bucket."""
-    return F.pmod(F.xxhash64(name), F.lit(_NAME_BUCKETS))
-
 
 def split_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """All rows, as the successive loads that these ascending times divide them into."""
@@ -40,6 +28,7 @@ def keep_last(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence
 
     Loads can therefore be reordered or repeated without changing the outcome.
     """
-    touched = table.partitions_of(rows) if table.exists() else []
-    rivals = rows.unionByName(table.read(touched)) if touched else rows
-    table.replace(last_per_key(rivals, key, order), touched)
+    if table.exists():
+        table.rewrite(table.partitions_of(rows), lambda stored: last_per_key(rows.unionByName(stored), key, order))
+    else:
+        table.append(last_per_key(rows, key, order))

@@ -1,6 +1,8 @@
 """The full evaluation report of each saved classifier."""
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +63,7 @@ def run_evaluation(
     }
     if settings.protected_attributes:
         sections["fairness"] = lambda: evaluation.accuracy_by_attribute(staged, _MODEL, settings.protected_attributes)
-    computed = concurrently(spark, (lambda compute=compute: stage(compute()) for compute in sections.values()))
+    computed = concurrently(spark, (partial(_staged, compute) for compute in sections.values()))
 
     findings = union_all(
         found.select(
@@ -77,6 +79,10 @@ def run_evaluation(
     return computed[0]
 
 
+def _staged(compute: Callable[[], DataFrame]) -> DataFrame:
+    return stage(compute())
+
+
 def _headline_scores(rows: DataFrame, models: DataFrame) -> DataFrame:
     counts = evaluation.score_counts(rows, _MODEL, F.round("margin", 9), F.col("actual_value") == 1)
     ranking = evaluation.ranking_scores(counts, _MODEL).select(

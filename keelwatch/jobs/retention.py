@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import moment
-from keelwatch.jobs.loads import day_of
 from keelwatch.operators.staging import literal_rows, lookup
 from keelwatch.session import concurrently
-from keelwatch.sources.store import Store, Table
+from keelwatch.sources.store import Store, Table, day_of
 
 _REPORT = """
     table_name string, cutoff timestamp_ntz, rows_before bigint, rows_deleted bigint, rows_kept bigint,
@@ -93,7 +92,7 @@ def _expire(store: Store, name: str, policy: Policy, as_of: datetime, dry_run: b
 
     days = (
         judged(stored)
-        .groupBy(day_of(policy.time).alias("day"))
+        .groupBy(F.expr(day_of(policy.time)).alias("day"))
         .agg(
             F.count_if(is_expired).alias("expired"),
             F.count_if(~is_expired).alias("kept"),
@@ -102,9 +101,12 @@ def _expire(store: Store, name: str, policy: Policy, as_of: datetime, dry_run: b
         .collect()
     )
     deleted, kept = sum(day.expired for day in days), sum(day.kept for day in days)
-    if deleted and not dry_run:
-        mixed = table.read(day.day for day in days if day.expired and day.kept)
-        survivors = judged(mixed).where(~is_expired).select(*stored.columns)
-        table.replace(survivors, [day.day for day in days if day.expired])
+    if not dry_run:
+        # The filter on time reaches the scan, which therefore skips the days that have expired as a whole.
+        may_stay = ~is_old | F.col(policy.time).isNull()
+        table.rewrite(
+            [day.day for day in days if day.expired],
+            lambda rows: judged(rows.where(may_stay)).where(~is_expired).select(*rows.columns),
+        )
     oldest = min((day.oldest for day in days if day.oldest), default=None)
     return name, cutoff, deleted + kept, deleted, kept, oldest

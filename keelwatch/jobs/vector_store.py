@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions import json_values as js
 from keelwatch.functions.clock import moment
-from keelwatch.jobs.loads import bucket_of, keep_last
+from keelwatch.jobs.loads import keep_last
 from keelwatch.operators.similarity.embeddings import is_usable, length
 from keelwatch.operators.staging import stage
 from keelwatch.session import concurrently
-from keelwatch.sources.store import Store
+from keelwatch.sources.store import Store, bucket_of
 
 _ID_DIGITS = 16
 _CALL_ORDER = ["stored_at", "vector_id", "is_deleted"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelwatch.functions.numeric import all_of, as_column, finite, is_finite
+from keelwatch.functions.numeric import all_of, as_column, double, finite, is_finite
 from keelwatch.operators.staging import literal_rows
 
 COLUMN = "column_name"
@@ -71,6 +71,18 @@ def finite_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return cells.where(F.col("value").isNotNull())
 
 
+def typed_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), label: str = COLUMN) -> DataFrame:
+    """One row per value that is not missing: a ``number`` from numeric columns, a ``text`` from all others."""
+    numeric = columns_of_class(rows, "numeric")
+
+    def value(name: str) -> dict[str, Column]:
+        if name in numeric:
+            return {"number": finite(name), "text": F.lit(None).cast("string")}
+        return {"number": double(None), "text": as_column(name).cast("string")}
+
+    return rows.select(*keep, stack(columns, value, label)).where("number IS NOT NULL OR text IS NOT NULL")
+
+
 def column_list(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The names as a table, to give a result row also to columns without any value."""
     return literal_rows(rows.sparkSession, [(name,) for name in columns], f"{COLUMN} string")

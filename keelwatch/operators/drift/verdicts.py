@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.grading import SEVERITIES, severity_name, severity_rank
+from keelwatch.operators.columns import typed_cells
 from keelwatch.operators.drift.detectors import (
     ChiSquare,
     Detector,
@@ -56,6 +57,17 @@ def run_fitting_tests(samples: Samples, feature_types: Mapping[str, str] | None
     )
 
 
+def compare_tables(
+    baseline: DataFrame, current: DataFrame, by: Sequence[str] = (), feature_types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """:func:`run_fitting_tests` on every column that two ordinary tables share, within each group of ``by``."""
+    shared = [name for name in baseline.columns if name in current.columns and name not in by]
+    if not shared:
+        raise ValueError("The tables share no column to compare")
+    sides = (typed_cells(side, shared, by, "feature") for side in (baseline, current))
+    return run_fitting_tests(Samples.of(*sides, [*by, "feature"]), feature_types)
+
+
 def summarise(results: DataFrame, by: Sequence[str], tests: Sequence[str] = AUTOMATIC_TESTS) -> DataFrame:
     """One row per group. A feature drifts if any of its tests does, and takes their worst severity."""
     is_drift = F.col("is_drift")

@@ -14,7 +14,7 @@ from keelwatch.functions.clock import interval, moment
 from keelwatch.functions.feature_rules import CHECKS, TRANSFORMATIONS, Rule, decode, unchanged
 from keelwatch.operators.columns import computed_once
 from keelwatch.operators.ordering import Walk, last_per_key, running, sliced
-from keelwatch.operators.staging import attach, union_all
+from keelwatch.operators.staging import attach, sharing_key, union_all
 
 LATEST_LIFETIME = timedelta(days=1)
 HISTORY_LIFETIME = timedelta(days=30)
@@ -114,7 +114,8 @@ def serve(requests: DataFrame, writes: DataFrame, definitions: DataFrame, as_of:
     A request with nothing to serve keeps one row, without a feature.
     """
     recent = writes.where(is_unexpired(as_of, LATEST_LIFETIME) & (F.col("written_at") <= moment(as_of)))
-    latest = last_per_key(recent.select(*SLOT, *WRITE_ORDER, "value"), SLOT, WRITE_ORDER)
+    wanted = sharing_key(recent.select(*SLOT, *WRITE_ORDER, "value"), requests, ["entity_id"])
+    latest = last_per_key(wanted, SLOT, WRITE_ORDER)
     served = with_transformed(latest, definitions).withColumnRenamed("value", "original_value")
     return requests.join(served, "entity_id", "left")
 

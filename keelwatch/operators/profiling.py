@@ -28,6 +28,7 @@ from keelwatch.operators.columns import (
     labelled_structs,
     stack,
     type_class,
+    typed_cells,
     usable,
 )
 from keelwatch.operators.quantiles import fences, quantiles
@@ -107,16 +108,8 @@ def infer_tasks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Feature selection goes by few distinct values, training by their share, evaluation by few whole values,
     and monitoring by whole values alone.
     """
-    numeric = [name for name in columns_of_class(rows, "numeric") if name in columns]
-
-    def value(name: str) -> dict[str, Column]:
-        if name in numeric:
-            return {"number": finite(name), "text": F.lit(None).cast("string")}
-        return {"number": double(None), "text": as_column(name).cast("string")}
-
     facts = (
-        rows.select(stack(columns, value))
-        .where("number IS NOT NULL OR text IS NOT NULL")
+        typed_cells(rows, columns)
         .groupBy(COLUMN, "number", "text")
         .count()
         .groupBy(COLUMN)
@@ -128,7 +121,7 @@ def infer_tasks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     distinct, n, all_whole = F.col("distinct_values"), F.col("num_values"), F.col("all_whole")
     rules = {
-        "by_selection": ~F.col(COLUMN).isin(numeric) | (distinct < 10),
+        "by_selection": ~F.col(COLUMN).isin(columns_of_class(rows, "numeric")) | (distinct < 10),
         "by_training": 10 * distinct < n,
         "by_evaluation": all_whole & (distinct <= 20),
         "by_monitoring": all_whole,

@@ -7,6 +7,7 @@ stops halfway leaves the earlier release in force, and no earlier file is ever c
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,15 +26,18 @@ class Releases:
 
     def current(self) -> dict | None:
         """The latest record, or ``None`` before the first release."""
-        names = filesystem.list_names(self.spark, f"{self.root}/releases")
-        latest = max((name for name in names if name.endswith(".json")), default=None)
-        return latest and json.loads(filesystem.read_text(self.spark, f"{self.root}/releases/{latest}"))
+        # Numbers have no gaps, so a binary search finds the last without listing a stream's thousands of records.
+        beyond = 1
+        while not self._is_unused(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_unused) - 1
+        return json.loads(filesystem.read_text(self.spark, self._record(latest))) if latest else None
 
     def publish(self, record: dict, after: dict | None) -> None:
         """Make a record the successor of ``after``; fails if another writer has published since."""
         number = after["number"] + 1 if after else 1
         content = json.dumps({**record, "number": number}, indent=1)
-        filesystem.write_text(self.spark, f"{self.root}/releases/{number:010d}.json", content)
+        filesystem.write_text(self.spark, self._record(number), content)
 
     def new_folder(self) -> str:
         """An unused folder for data, relative to the root."""
@@ -52,3 +56,9 @@ class Releases:
         if record is None:
             raise FileNotFoundError(f"Nothing has been published in {self.root}")
         return f"{self.root}/{record['folder']}"
+
+    def _record(self, number: int) -> str:
+        return f"{self.root}/releases/{number:010d}.json"
+
+    def _is_unused(self, number: int) -> bool:
+        return not filesystem.exists(self.spark, self._record(number))

@@ -1,34 +1,44 @@
 """Result tables on plain Parquet that can be appended to and updated safely.
 
-A table's release lists the Parquet folders of each partition, so an update rewrites only the partitions it
-touches and takes effect all at once. Each table has one writer at a time.
+A table's release lists the Parquet folders of each partition, so an update rewrites only the partitions it touches and
+takes effect all at once. Each table has one writer at a time; of two that overlap, the later one fails.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelwatch.functions.numeric import as_column
 from keelwatch.session import scratch_folder
 from keelwatch.sources import filesystem
 from keelwatch.sources.releases import Releases
 
 _PARTITION = "table_partition"
 _WHOLE_TABLE = "all"
+_NAME_BUCKETS = 16
+
+
+def day_of(time: str) -> str:
+    """A partition for each day of a time column."""
+    return f"CAST({time} AS DATE)"
+
+
+def bucket_of(name: str) -> str:
+    """A partition for each hash bucket of a text column, so that a load for one name rewrites only its bucket."""
+    return f"pmod(xxhash64({name}), {_NAME_BUCKETS})"
 
 
 class Table:
-    """A stored table, optionally partitioned by a date or whole number such as a day or a model id.
+    """A stored table. ``partition_by`` is SQL for a date or a whole number, and is fixed by the first write.
 
-    Key columns hold no nulls. The methods that compare rows with the stored ones read them more than once,
-    so stage rows that are costly to compute.
+    Key columns hold no nulls. The methods that compare rows with the stored ones read them more than once, so stage
+    rows that are costly to compute.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Column | str | None = None):
+    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None):
         self.spark = spark
         self.root = root
         self._releases = Releases(spark, root)
@@ -44,83 +54,103 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong to."""
-        if self._partition_by is None:
+        release = self._releases.current()
+        if self._partitioning(release) is None:
             return [_WHOLE_TABLE]
-        return sorted(row[0] for row in rows.select(self._partition_of_row()).distinct().collect())
+        return sorted(rows.agg(F.collect_set(self._partition_of_row(release))).first()[0])
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of some or all partitions as they are now; later writes do not change the result."""
-        release = self._releases.current()
-        if release is None:
-            raise FileNotFoundError(f"No table has been written to {self.root}")
-        stored = _folders(release)
-        wanted = stored if partitions is None else sorted({str(value) for value in partitions})
-        paths = [f"{self.root}/{folder}" for value in wanted for folder in stored.get(value, [])]
-        return self.spark.read.schema(_schema(release)).parquet(*paths)
+        return self._read(self._releases.current(), partitions)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows. Repeating the latest named ``load``, as a restarted stream does, adds nothing."""
         release = self._releases.current()
         if load is None or release is None or release["load"] != load:
-            self._commit(rows, _folders(release), release, load)
+            self._commit(release, rows, load=load)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
         """Put the rows in place of the named partitions, or of the whole table."""
         release = self._releases.current()
-        stored = _folders(release)
-        replaced = set(stored) if partitions is None else {str(value) for value in partitions}
-        self._commit(rows, {value: stored[value] for value in stored.keys() - replaced}, release)
+        self._commit(release, rows, _folders(release) if partitions is None else partitions)
+
+    def rewrite(self, partitions: Sequence[object], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by a function of them."""
+        release = self._releases.current()
+        if partitions:
+            self._commit(release, change(self._read(release, partitions)), partitions)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key, which starts with an id or a name, is not yet stored in their partition."""
-        if self.exists():
+        release = self._releases.current()
+        if release:
             # Ids tend to rise over time, so their range lets the scan skip most of the stored files.
-            extent = F.collect_set(self._partition_of_row()), F.min(key[0]), F.max(key[0])
+            extent = F.collect_set(self._partition_of_row(release)), F.min(key[0]), F.max(key[0])
             partitions, low, high = rows.agg(*extent).first()
-            known = self.read(partitions).where(F.col(key[0]).between(low, high)).select(*key)
+            known = self._read(release, partitions).where(F.col(key[0]).between(low, high)).select(*key)
             rows = rows.join(known, list(key), "left_anti").select(*rows.columns)
-        self.append(rows)
+        self._commit(release, rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows, replacing those of their partitions that have the same key."""
-        if not self.exists():
-            return self.append(rows)
-        touched = self.partitions_of(rows)
-        others = self.read(touched).join(rows.select(*key), list(key), "left_anti")
-        self.replace(rows.unionByName(others), touched)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that repeated appends have left in many small pieces."""
-        scattered = [value for value, folders in _folders(self._releases.current()).items() if len(folders) > 1]
-        self.replace(self.read(scattered), scattered)
+        def merged(stored: DataFrame) -> DataFrame:
+            return rows.unionByName(stored.join(rows.select(*key), list(key), "left_anti"))
+
+        if self.exists():
+            self.rewrite(self.partitions_of(rows), merged)
+        else:
+            self._commit(None, rows)
+
+    def compact(self, most_pieces: int = 1) -> None:
+        """Merge the files of every partition that appends have left in more than so many pieces."""
+        stored = _folders(self._releases.current())
+        self.rewrite([value for value, folders in stored.items() if len(folders) > most_pieces], lambda rows: rows)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current release no longer uses, for the owner of the storage to reclaim."""
+        """Folders that the current release does not use. Their owner may remove them while no job uses the table."""
         live = {folder for folders in _folders(self._releases.current()).values() for folder in folders}
         writes = filesystem.list_names(self.spark, f"{self.root}/data")
         folders = [folder for name in writes for folder in self._written(f"data/{name}").values()]
         return [f"{self.root}/{folder}" for folder in folders if folder not in live]
 
-    def _partition_of_row(self) -> Column:
-        if self._partition_by is None:
-            return F.lit(_WHOLE_TABLE)
-        return F.coalesce(as_column(self._partition_by).cast("string"), F.lit(str(None)))
+    def _partitioning(self, release: dict | None) -> str | None:
+        return release["partition_by"] if release else self._partition_by
+
+    def _partition_of_row(self, release: dict | None) -> Column:
+        expression = self._partitioning(release)
+        return F.coalesce(F.expr(expression).cast("string"), F.lit(str(None))) if expression else F.lit(_WHOLE_TABLE)
+
+    def _read(self, release: dict | None, partitions: Iterable[object] | None) -> DataFrame:
+        if release is None:
+            raise FileNotFoundError(f"No table has been written to {self.root}")
+        stored = _folders(release)
+        wanted = stored if partitions is None else sorted(set(map(str, partitions)))
+        paths = [f"{self.root}/{folder}" for value in wanted for folder in stored.get(value, [])]
+        return self.spark.read.schema(_schema(release)).parquet(*paths)
 
     def _commit(
-        self, rows: DataFrame, kept: dict[str, list[str]], release: dict | None, load: str | None = None
+        self, release: dict | None, rows: DataFrame, replacing: Iterable[object] = (), load: str | None = None
     ) -> None:
+        """Write the rows, and publish them as the successor of the release that they were derived from."""
+        replaced = set(map(str, replacing))
+        kept = {value: folders for value, folders in _folders(release).items() if value not in replaced}
         if kept and _types(_schema(release)).items() - _types(rows.schema).items():
             raise ValueError(f"Rows for {self.root} may add columns, but must keep {_schema(release).simpleString()}")
         folder = self._releases.new_folder()
-        if self._partition_by is None:
+        if self._partitioning(release) is None:
             rows.write.parquet(f"{self.root}/{folder}/{_PARTITION}={_WHOLE_TABLE}")
         else:
             # Rebalancing gathers small partitions into few files and splits hot ones over many tasks.
-            balanced = rows.withColumn(_PARTITION, self._partition_of_row()).hint("rebalance", _PARTITION)
+            balanced = rows.withColumn(_PARTITION, self._partition_of_row(release)).hint("rebalance", _PARTITION)
             balanced.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
         added = {value: [*kept.get(value, []), path] for value, path in self._written(folder).items()}
-        latest_load = load or (release and release["load"])
-        record = {"schema": rows.schema.json(), "partitions": kept | added, "load": latest_load}
+        record = {
+            "schema": rows.schema.json(),
+            "partition_by": self._partitioning(release),
+            "partitions": kept | added,
+            "load": load or (release and release["load"]),
+        }
         self._releases.publish(record, release)
 
     def _written(self, folder: str) -> dict[str, str]:
@@ -146,8 +176,8 @@ class Store:
         """The location of something inside the store."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, partition_by: Column | str | None = None) -> Table:
-        """A table of the store. Only writers need to say how it is partitioned."""
+    def table(self, name: str, partition_by: str | None = None) -> Table:
+        """A table of the store. Only its first writer needs to say how it is partitioned."""
         return Table(self.spark, self.path(name), partition_by)
 
 

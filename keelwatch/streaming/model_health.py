@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.functions.clock import DAY, HOUR, floor_time, interval
-from keelwatch.jobs.loads import day_of
 from keelwatch.operators import input_quality, performance
 from keelwatch.operators.drift.bins import BaselineBins
 from keelwatch.operators.drift.detectors import StabilityIndex
@@ -23,8 +22,8 @@ from keelwatch.operators.payloads import feature_values
 from keelwatch.operators.registry import MIN_DAILY_ROWS, labelled, of_active_models, with_day
 from keelwatch.operators.staging import join_on, lookup, sharing_key, stage
 from keelwatch.session import concurrently
-from keelwatch.sources.store import Store, Table
-from keelwatch.streaming.runner import start
+from keelwatch.sources.store import Store, Table, day_of
+from keelwatch.streaming.runner import accumulate, start
 
 _HOURLY = ["model_id", "hour"]
 _WINDOW = ["model_id", "window_end"]
@@ -49,8 +48,8 @@ def watch_drift(
             store.spark,
             [
                 lambda: _TouchedWindows.of(rows),
-                lambda: traffic.append(rows.groupBy(*_HOURLY).count(), load),
-                lambda: bin_counts.append(bins.count(weighted(feature_values(rows, _HOURLY)), ["hour"]), load),
+                lambda: accumulate(traffic, rows.groupBy(*_HOURLY).count(), load),
+                lambda: accumulate(bin_counts, bins.count(weighted(feature_values(rows, _HOURLY)), ["hour"]), load),
             ],
         )
         sizes = touched.tallies(traffic).groupBy(*_WINDOW).agg(F.sum("count").alias("num_samples"))
@@ -78,8 +77,8 @@ def watch_performance(
             store.spark,
             [
                 lambda: _TouchedWindows.of(rows),
-                lambda: outcomes.append(performance.outcome_tallies(rows, _HOURLY), load),
-                lambda: scores.append(performance.score_tallies(rows, _HOURLY), load),
+                lambda: accumulate(outcomes, performance.outcome_tallies(rows, _HOURLY), load),
+                lambda: accumulate(scores, performance.score_tallies(rows, _HOURLY), load),
             ],
         )
         results = performance.from_tallies(touched.tallies(outcomes), touched.tallies(scores), _WINDOW, MIN_DAILY_ROWS)
@@ -98,7 +97,7 @@ def watch_quality(log: DataFrame, models: DataFrame, store: Store, every: timede
 
     def update(batch: DataFrame, load: str) -> None:
         rows = with_day(of_active_models(batch, models))
-        tallies.append(input_quality.input_tallies(rows), load)
+        accumulate(tallies, input_quality.input_tallies(rows), load)
         touched = sharing_key(tallies.read(tallies.partitions_of(rows)), rows, by)
         merged = touched.groupBy(*touched.drop("n").columns).agg(F.sum("n").alias("n"))
         store.table("daily_quality").upsert(input_quality.from_tallies(merged, models).reports, by)
@@ -116,7 +115,7 @@ class _TouchedWindows:
     @classmethod
     def of(cls, rows: DataFrame) -> "_TouchedWindows":
         windows = lookup(_per_window(rows.select(*_HOURLY).distinct()).select(*_WINDOW).distinct())
-        ends = [row[0] for row in windows.select(day_of("window_end")).distinct().collect()]
+        ends = [row[0] for row in windows.selectExpr(day_of("window_end")).distinct().collect()]
         return cls(windows, {day for end in ends for day in (end - DAY, end)})
 
     def tallies(self, hourly: Table) -> DataFrame:

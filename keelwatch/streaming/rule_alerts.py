@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.functions.clock import moment
-from keelwatch.jobs.loads import day_of
 from keelwatch.operators import alert_rules
 from keelwatch.operators.staging import stage, union_all
-from keelwatch.sources.store import Store, Table
-from keelwatch.streaming.runner import start
+from keelwatch.sources.store import Store, Table, day_of
+from keelwatch.streaming.runner import accumulate, start
 
 _ALERT = ["rule_name", "triggered_at"]
 
@@ -35,7 +34,7 @@ def watch_rules(
 
     def update(batch: DataFrame, load: str) -> None:
         fresh = stage(alert_rules.tick_summaries(batch))
-        summaries.append(fresh, load)
+        accumulate(summaries, fresh, load)
         now = until or _scalar(summaries.read(summaries.partitions()[-1:]), F.max("first_tick")) or datetime.max
         earliest = _scalar(fresh, F.min("first_tick")) or now
         runs.replace(_replay(summaries, runs, rules, earliest))

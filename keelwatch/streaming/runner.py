@@ -6,7 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from keelwatch.sources.store import Store
+from keelwatch.sources.store import Store, Table
+
+_MOST_PIECES = 32
 
 
 def start(
@@ -30,3 +32,9 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def accumulate(table: Table, tallies: DataFrame, load: str) -> None:
+    """Append a batch's tallies once. Later batches read them again, so their files are merged now and then."""
+    table.append(tallies, load)
+    table.compact(_MOST_PIECES)

@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.functions.clock import HOUR, floor_time
 from keelwatch.jobs.batch_scoring import REQUEST_COLUMNS
-from keelwatch.jobs.loads import day_of
 from keelwatch.operators import scoring
 from keelwatch.operators.staging import stage
 from keelwatch.session import concurrently
-from keelwatch.sources.store import Store
-from keelwatch.streaming.runner import start
+from keelwatch.sources.store import Store, day_of
+from keelwatch.streaming.runner import accumulate, start
 
 
 def score_stream(
@@ -22,6 +21,7 @@ def score_stream(
     """Append scored requests to ``predictions`` and all others, with their status, to ``refused_requests``."""
     predictions = store.table("predictions", day_of("prediction_time"))
     refused = store.table("refused_requests", day_of("prediction_time"))
+    tallies = store.table("confidence_tallies")
     hourly = ["model_id", floor_time("prediction_time", HOUR).alias("hour_start")]
 
     def update(batch: DataFrame, load: str) -> None:
@@ -31,7 +31,7 @@ def score_stream(
             [
                 lambda: predictions.append(results.where(is_scored).drop("status"), load),
                 lambda: refused.append(results.where(~is_scored).select(*REQUEST_COLUMNS, "status"), load),
-                lambda: store.table("confidence_tallies").append(scoring.confidence_tallies(results, hourly), load),
+                lambda: accumulate(tallies, scoring.confidence_tallies(results, hourly), load),
             ],
         )
 

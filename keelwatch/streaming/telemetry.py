@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keelwatch.jobs.loads import day_of
 from keelwatch.operators.staging import stage, union_all
 from keelwatch.operators.telemetry import STRUCTS, model_usage, of_type, validate_records
 from keelwatch.session import concurrently
-from keelwatch.sources.store import Store
+from keelwatch.sources.store import Store, day_of
 from keelwatch.streaming.runner import start
 
 

@@ -157,6 +157,35 @@ def test_declared_kinds_choose_the_tests_and_one_bad_feature_hides_no_other(spar
     assert verdicts.summarise(results, []).first().drifted_features == ["steps"]
 
 
+def test_two_ordinary_tables_are_compared_on_their_shared_columns(spark):
+    random = np.random.default_rng(42)
+
+    def rows(mean, shares):
+        columns = random.normal(mean, 1, 5000), random.normal(10, 2, 5000), random.choice(list("ABC"), 5000, p=shares)
+        values = [*zip(*(column.tolist() for column in columns)), (math.nan, None, None)]
+        return literal_rows(spark, values, "`moved.x` double, steady double, kind string")
+
+    results = verdicts.compare_tables(rows(0, [1 / 3] * 3).withColumn("gone", F.lit(1)), rows(2, [0.7, 0.2, 0.1]))
+    assert {(row.reference_size, row.current_size) for row in results.collect()} == {(5000, 5000)}
+    summary = verdicts.summarise(results, []).first()
+    assert (summary.features_tested, summary.drifted_features, summary.severity_high) == (3, ["kind", "moved.x"], 2)
+
+
+def test_known_statistics_of_event_values_in_two_halves_of_a_month(spark, sample):
+    events = spark.read.parquet(f"{sample}/events.parquet")
+    values = events.select("event_type", "ts", F.col("value").alias("number"), F.lit(None).cast("string").alias("text"))
+    samples = Samples.of(values.where("ts < '2024-01-16'"), values.where("ts >= '2024-01-16'"), ["event_type"])
+
+    def statistics(detector):
+        return [row.statistic for row in detector.detect(samples).orderBy("event_type").collect()]
+
+    # The second type has the value 4.76 on an edge that interpolates to 4.760000000000001. It counts as lying on it;
+    # without that tolerance the index would be 0.007600.
+    psi, ks = [0.009340, 0.007729, 0.014266, 0.035726, 0.016791], [0.030316, 0.031687, 0.026422, 0.034458, 0.046371]
+    assert statistics(detectors.StabilityIndex()) == pytest.approx(psi, abs=1e-6)
+    assert statistics(detectors.KolmogorovSmirnov()) == pytest.approx(ks, abs=1e-6)
+
+
 def test_ks(spark, dirty, pairs):
     expected = [
         {

@@ -116,8 +116,28 @@ def test_compaction_merges_small_files(spark, store):
     table = store.table("notes", "day")
     for number in range(3):
         table.append(days(spark, (number, MONDAY, "a")))
-    table.compact()
-    assert len(table.read().inputFiles()) == 1 and len(content(table)) == 3
+    store.table("notes").compact()
+    assert len(table.read().inputFiles()) == 1 and len(content(table, [MONDAY])) == 3
+
+
+def test_a_rewrite_fails_instead_of_losing_rows_that_arrived_meanwhile(spark, store):
+    table = store.table("notes", "day")
+    table.append(days(spark, (1, MONDAY, "a")))
+
+    def overtaken(rows):
+        table.append(days(spark, (2, MONDAY, "b")))
+        return rows
+
+    with pytest.raises(FileExistsError):
+        table.rewrite([MONDAY], overtaken)
+    assert content(table) == [(1, "a"), (2, "b")]
+
+
+def test_the_latest_of_many_releases_is_found(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path))
+    for number in range(1, 20):
+        releases.publish({}, releases.current())
+        assert releases.current() == {"number": number}
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
