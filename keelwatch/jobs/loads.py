@@ -14,13 +14,8 @@ from keelwatch.sources.store import Table
 
 def split_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """All rows, as the successive loads that these ascending times divide them into."""
-    limits = [None, *cuts, None]
-    return [
-        rows.where(F.lit(True) if start is None else F.col(time) >= moment(start)).where(
-            F.lit(True) if end is None else F.col(time) < moment(end)
-        )
-        for start, end in pairwise(limits)
-    ]
+    is_before = [F.lit(False), *(F.col(time) < moment(cut) for cut in cuts), F.lit(True)]
+    return [rows.where(~before_start & before_end) for before_start, before_end in pairwise(is_before)]
 
 
 def keep_last(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:

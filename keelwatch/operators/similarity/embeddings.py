@@ -127,6 +127,7 @@ def mean_discrepancy(stored: DataFrame, current: DataFrame, dimension: int, seed
     gap = side_sum(False, "sum") / side_sum(False, "n") - side_sum(True, "sum") / side_sum(True, "n")
     return (
         both.select(*sides, "vector")
+        .sortWithinPartitions(*sides)
         .mapInPandas(sum_features, "model_name string, is_current boolean, n bigint, sums array<double>")
         .select(*sides, "n", F.posexplode("sums").alias("feature", "sum"))
         .groupBy("model_name", "feature")

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import DAY, within
 from keelwatch.jobs import monitoring
@@ -13,8 +12,6 @@ from keelwatch.sources.catalog import read_table
 from keelwatch.sources.store import Store
 
 _MODEL = ["model_id"]
-# A logged probability of 0 is raised to this, so that it has a logarithm.
-_LEAST_PROBABILITY = 1e-15
 
 
 def performance_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +56,9 @@ def fairness_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every classifier's exact ROC AUC and average precision, each class against the rest."""
-    return evaluation.one_vs_rest_scores(_with_probabilities(spark, data_dir), _MODEL, "prediction_probability")
-
-
-def logit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every classifier's cross-entropy and top-class accuracy, from the logarithms of its logged probabilities."""
-    logits = F.transform("prediction_probability", lambda chance: F.log(F.greatest(chance, F.lit(_LEAST_PROBABILITY))))
-    return evaluation.logit_scores(_with_probabilities(spark, data_dir).withColumn("logits", logits), _MODEL, "logits")
+    models, log = _models_and_log(spark, data_dir)
+    rows = evaluation.with_class_probabilities(registry.of_classifiers(log, models))
+    return evaluation.one_vs_rest_scores(rows, _MODEL, "prediction_probability")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +98,3 @@ def _models_and_log(spark: SparkSession, data_dir: str, spread: bool = False) ->
 def _classified(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     models, log = _models_and_log(spark, data_dir, spread)
     return registry.of_classifiers(registry.labelled(log), models)
-
-
-def _with_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    models, log = _models_and_log(spark, data_dir)
-    return evaluation.with_class_probabilities(registry.of_classifiers(log, models))

@@ -18,7 +18,7 @@ from keelwatch.plans.fragments_sql import (
 _LATENCY = f"nullif({finite('response_time_ms')}, 0)"
 _DAILY = f"(SELECT *, prediction_time::DATE AS metric_date FROM {LABELLED} WHERE model_id IN {ACTIVE_MODELS})"
 _CLASSIFIED = f"(FROM {LABELLED} WHERE model_id IN (SELECT model_id FROM model_registry WHERE len(target_names) >= 2))"
-_WITH_PROBABILITIES = """(
+WITH_PROBABILITIES = """(
     SELECT model_id, actual_value, prediction_probability AS chances
     FROM prediction_log JOIN (SELECT model_id, len(target_names) AS k FROM model_registry) USING (model_id)
     WHERE k >= 2 AND list_contains(range(k)::DOUBLE[], actual_value) AND len(chances) = k
@@ -152,18 +152,12 @@ AUC_METRICS = f"""
 WITH per_class AS (
     SELECT *, actual_value = class_index AS positive
     FROM (SELECT *, (generate_subscripts(chances, 1) - 1)::INT AS class_index, unnest(chances) AS score
-          FROM {_WITH_PROBABILITIES})
+          FROM {WITH_PROBABILITIES})
 )
 SELECT *, sum(roc_auc * support) OVER model / sum(support) OVER model AS weighted_auc
 FROM {ranking_scores("per_class", "model_id, class_index")} WHERE support > 0 WINDOW model AS (PARTITION BY model_id)
 """
 
-LOGIT_METRICS = f"""
-SELECT model_id, count(*) AS num_rows, avg(-ln(floored[actual_value::INT + 1] / list_sum(floored))) AS cross_entropy,
-       avg((list_position(floored, list_max(floored)) - 1 = actual_value)::INT) AS accuracy
-FROM (SELECT *, [greatest(p, 1e-15) FOR p IN chances] AS floored FROM {_WITH_PROBABILITIES}) GROUP BY model_id
-"""
-
 REGRESSION_METRICS = f"""
 SELECT model_id, count(*) AS num_rows, avg(e * e) AS mse, sqrt(mse) AS rmse, avg(abs(e)) AS mae,
        100 * avg(abs(e) / greatest(abs(y), 1e-8)) AS mape,
