@@ -117,7 +117,7 @@ def serve(requests: DataFrame, writes: DataFrame, definitions: DataFrame, as_of:
     wanted = sharing_key(recent.select(*SLOT, *WRITE_ORDER, "value"), requests, ["entity_id"])
     latest = last_per_key(wanted, SLOT, WRITE_ORDER)
     served = with_transformed(latest, definitions).withColumnRenamed("value", "original_value")
-    return requests.join(served, "entity_id", "left")
+    return attach(requests, served, ["entity_id"], "left")
 
 
 def as_of_join(

@@ -101,6 +101,18 @@ def test_built_in_rules_cannot_be_replaced(spark):
         features.with_transformed(*one_feature_each(spark, [], []), {"clip": Rule(lambda value, _: value)})
 
 
+def test_serving_takes_the_last_unexpired_write_that_is_not_in_the_future(spark):
+    ages = [(7, timedelta(hours=1)), (7, timedelta(0)), (7, timedelta(microseconds=-1)), (8, timedelta(days=1))]
+    writes = [
+        {"write_id": index, "feature_name": "f", "entity_id": entity, "written_at": NOON - age, "value": "1"}
+        for index, (entity, age) in enumerate(ages)
+    ]
+    requests = literal_rows(spark, [(0, 7), (1, 8), (2, None)], "id long, entity_id long")
+    tables = table(spark, "feature_values", writes * 2), table(spark, "feature_definitions", [])
+    served = features.serve(requests, *tables, NOON)
+    assert sorted(served.select("id", "write_id").collect()) == [(0, 1), (1, None), (2, None)]
+
+
 def test_the_as_of_join_never_reads_the_future(spark):
     instant = timedelta(microseconds=1)
     history = [(1, NOON - timedelta(days=9), "1"), (2, NOON, "2"), (3, NOON, None), (4, NOON + instant, "4")]
