@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import MINUTE, step_number
-from keelwatch.operators.staging import attach, stage, union_all
+from keelwatch.operators.staging import attach, stage_measured, union_all
 
 SLICE = "_slice"
 Order = Sequence[Column | str]
@@ -22,8 +22,9 @@ _FRAME_BLOCK_ROWS = 65_536
 
 def sliced(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Stage the rows with a slice number that rises with the order. Equal rows share a slice."""
-    staged = stage(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-    return staged.withMetadata(SLICE, {"slices": max(staged.rdd.getNumPartitions(), 1)})
+    numbered_slices = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    staged, last = stage_measured(numbered_slices, F.max(SLICE))
+    return staged.withMetadata(SLICE, {"slices": (last or 0) + 1})
 
 
 @dataclass(frozen=True)

@@ -4,13 +4,13 @@ from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keelwatch.functions.numeric import all_of, as_column, total
-from keelwatch.session import concurrently, shared_folder
+from keelwatch.session import concurrently, scratch_folder, shared_folder
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -21,6 +21,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """:func:`stage` the rows and take an aggregate of them in the same pass."""
+    observation = Observation()
+    return stage(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]
+
+
+def stage_columns(rows: DataFrame, purpose: str = "staged") -> DataFrame:
+    """Like :func:`stage`, but as Parquet, so that each reader of wide rows pays only for the columns that it uses."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`stage` independent frames side by side."""
     return concurrently(frames[0].sparkSession, (partial(stage, rows) for rows in frames))
@@ -31,14 +45,13 @@ def join_strategy(table: DataFrame) -> str:
 
     A larger table takes part in a shuffled join, where adaptive execution splits hot keys.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(table.columns) + 1)
-    return "broadcast" if table.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES else "merge"
+    return _strategy(table.agg(_bytes(table)).first()[0])
 
 
 def lookup(table: DataFrame) -> DataFrame:
     """Stage a summary so that it can be joined to many rows, by broadcast if its size allows."""
-    staged = stage(table)
-    return staged.hint(join_strategy(staged))
+    staged, size = stage_measured(table, _bytes(table))
+    return staged.hint(_strategy(size))
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -75,3 +88,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _bytes(table: DataFrame) -> Column:
+    as_text = F.struct(*map(as_column, table.columns)).cast("string")
+    return total(F.octet_length(as_text) + 8 * (len(table.columns) + 1))
+
+
+def _strategy(size: int) -> str:
+    return "broadcast" if size <= BROADCAST_BYTES else "merge"

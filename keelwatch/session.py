@@ -1,6 +1,5 @@
 """Spark session set-up and the shared working folder."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +18,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches of long texts stay small, and with them the memory of Python workers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 DEFAULT_SETTINGS = {
@@ -51,8 +52,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every executor can reach, from ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out: on a cluster, a temporary folder of one machine would
-    be invisible to the others and lost with it.
+    Only a local session may leave the setting out. It then works in a folder of its warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -60,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
         is_local = context.master == "local" or context.master.startswith("local[")
         if not configured and not is_local:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="keelwatch-"))
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
     return configured or context.getCheckpointDir()
 
 

@@ -10,14 +10,21 @@ from keelwatch.sources.schemas import SCHEMAS
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read ``data_dir/name.parquet``, a file or a folder of files, with its declared schema.
 
-    Ask for ``spread`` when costly work per row follows, such as parsing payloads. A table with fewer row groups than
-    there are cores is then dealt out to all of them. Larger tables are never shuffled for this.
+    Ask for ``spread`` when costly work per row follows, such as parsing payloads; see :func:`spread_over_cores`.
     """
     table = prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    if spread:
-        cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
-        if len(files) < cores and sum(filesystem.row_groups(spark, file) for file in files) < cores:
-            return table.repartition(cores, table.columns[0])
+    return spread_over_cores(table) if spread else table
+
+
+def spread_over_cores(table: DataFrame) -> DataFrame:
+    """Deal a Parquet table with fewer row groups than there are cores out to all of them.
+
+    Larger tables are never shuffled for this.
+    """
+    spark = table.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
+    if len(files) < cores and sum(filesystem.row_groups(spark, file) for file in files) < cores:
+        return table.repartition(cores, table.columns[0])
     return table
 
 
