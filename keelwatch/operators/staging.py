@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,10 +21,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """:func:`stage` the rows and take an aggregate of them in the same pass."""
-    observation = Observation()
-    return stage(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]
+def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | None]:
+    """:func:`stage` the rows and take a whole-number aggregate of them in the same pass."""
+    # Not an Observation object: in Spark 4.1 one makes the session, and so MLlib's fitted models, unserialisable.
+    observed = rows.observe("staged", measure)
+    staged = stage(observed)
+    return staged, observed._jdf.queryExecution().observedMetrics().apply("staged").get(0)
 
 
 def stage_columns(rows: DataFrame, purpose: str = "staged") -> DataFrame:
