@@ -58,7 +58,8 @@ class ChatForest:
         nodes = _with_sibling_offsets(_nodes(steps))
         paths = materialize(_paths(steps, nodes), "chat-paths")
         placed = join_on(nodes, paths, ["conv_id"]).join(tokens.drop("n_tokens"), "content")
-        return cls(materialize(_laid_out(placed), "chat-nodes"), paths.select("conv_id", _intervals().alias("intervals")))
+        spelled = paths.select("conv_id", _intervals().alias("intervals"))
+        return cls(materialize(_laid_out(placed), "chat-nodes"), spelled)
 
     def turns(self, tokenizer_file: str | None = None) -> DataFrame:
         """Follow the paths and decode their tokens: conv_id, depth, role, text, ``loss_text`` and ``formatted``."""
@@ -106,11 +107,12 @@ def _tokenized(turns: DataFrame, tokenizer: Callable[[], ByteLevelTokenizer]) ->
 
 
 def _steps(turns: DataFrame) -> DataFrame:
-    """Each turn with its ``depth``, the tokens ``before`` it and ``in_all`` its conversation, its node and its parent."""
+    """Each turn with its depth, node and parent, and the tokens ``before`` it and ``in_all`` its conversation."""
     # Copies of a row are walked over together, since no order could tell them apart.
     distinct = turns.groupBy("conv_id", "turn", "role", "text", "content", "n_tokens").count()
     order, copies, size = [F.asc_nulls_last("turn"), "role", "text"], F.col("count"), F.col("n_tokens")
-    counting = Walk(["conv_id"], order, sums={"turns": copies, "tokens": copies * size}, totals={"in_all": copies * size})
+    tokens = copies * size
+    counting = Walk(["conv_id"], order, sums={"turns": copies, "tokens": tokens}, totals={"in_all": tokens})
     counted = running(sliced(distinct, "conv_id", *order), counting)
     back = F.col("back")
     places = [(F.col("turns") - back).alias("depth"), (F.col("tokens") - back * size).alias("before")]
@@ -134,7 +136,8 @@ def _nodes(steps: DataFrame) -> DataFrame:
     owner = F.min(F.struct("conv_id"))["conv_id"].alias("conv_id")
     owned = steps.groupBy("node", "n_tokens").agg(owner).groupBy("conv_id").agg(F.sum("n_tokens").alias("owned"))
     from_here = F.least(F.zeroifnull("owned"), F.col("in_all") - F.col("before"))
-    nodes = join_on(steps, owned, ["conv_id"], "left").groupBy("node", "parent", "content", "depth", "before", "n_tokens")
+    steps = join_on(steps, stage(owned), ["conv_id"], "left")
+    nodes = steps.groupBy("node", "parent", "content", "depth", "before", "n_tokens")
     return nodes.agg(owner, F.count("*").alias("n_conversations"), F.sum(from_here).alias("subtree"))
 
 

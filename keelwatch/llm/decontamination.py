@@ -47,7 +47,7 @@ def find_contamination(
     """Search ``documents`` (doc_id, text) for the windows of ``benchmark`` (item_id, text).
 
     Returns doc_id, n_words, n_hit, ``spans`` (the half-open ranges of hit words, from 0), ``items`` (the sorted ids, as
-    strings, of the items that occur) and ``contaminated``: whether some, and at least the given share of, words are hit.
+    strings, of the items that occur) and ``contaminated``: whether words are hit, and at least the given share.
     """
     texts = documents.select("doc_id", "text")
     return restored(_with_findings(texts, benchmark, window, part_bytes), texts, "found").select(
@@ -101,7 +101,7 @@ def _with_findings(documents: DataFrame, benchmark: DataFrame, window: int, part
         _united(F.flatten(F.collect_set("found.spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("found.items")))).alias("items"),
     )
-    findings = union_all(scans).groupBy("digest").agg(merged.alias("found"))
+    findings = materialize(union_all(scans).groupBy("digest").agg(merged.alias("found")), "findings")
     return documents.select(*carried(documents), digest).join(findings, "digest")
 
 

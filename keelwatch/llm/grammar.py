@@ -15,7 +15,7 @@ MIN_USES = 4
 
 
 class Grammar(NamedTuple):
-    """Symbols below ``n_terminals`` are ids. Symbol ``n_terminals + r`` stands for ``left[r]`` followed by ``right[r]``.
+    """Symbols below ``n_terminals`` are ids. Symbol ``n_terminals + r`` stands for ``left[r]`` and then ``right[r]``.
 
     ``lengths[r]`` is the number of ids that it expands to, and ``sequence`` is what remains of the shard.
     """

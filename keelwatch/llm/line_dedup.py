@@ -37,7 +37,7 @@ _MODULUS, _BASE, _HOLE = 2**61 - 1, 0x1F3D5B79A2C4E687, 1
 
 
 def dedup_lines(documents: DataFrame, *, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS) -> DataFrame:
-    """All ``documents`` (doc_id, text) with the repeated lines cut from ``text``, and those lines listed in ``removed``.
+    """All ``documents`` (doc_id, text) with the repeated lines cut from ``text`` and listed in ``removed``.
 
     Its entries are the rows of :func:`repeated_lines`. Other columns, such as a stored length, are not updated.
     """
@@ -115,7 +115,8 @@ def _lines_with_shared_piece(texts: DataFrame, max_edits: int, min_words: int) -
     """The ``place`` and the ``words`` of each line that has a piece in common with another line."""
 
     def keys_by_line(batch: list[bytes]) -> list[list[list[int]]]:
-        return [[list({*_piece_keys(line.split(), max_edits, min_words)}) for line in text.split(b"\n")] for text in batch]
+        split = ((line.split() for line in text.split(b"\n")) for text in batch)
+        return [[list(set(_piece_keys(words, max_edits, min_words))) for words in lines] for lines in split]
 
     keys = per_text(keys_by_line, "array<array<bigint>>", "text")
     stored = materialize(texts.select("doc_id", keys.alias("keys")), "line-pieces")
@@ -150,7 +151,7 @@ def _piece_keys(words: list[bytes], max_edits: int, min_words: int) -> Iterator[
 
 
 def _earliest_near_lines(distinct: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """For distinct lines that are near an earlier one: their ``first`` place, the earliest ``source`` and its distance."""
+    """For distinct lines near an earlier one: their ``first`` place, the earliest ``source`` and its distance."""
 
     def neighbourhoods(batch: list[bytes]) -> pa.Array:
         lists = ([list(variants(words.split(), max_edits))] for words in batch)

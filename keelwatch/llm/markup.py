@@ -28,7 +28,9 @@ _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td",
 _ENDED_BY["tr"] = {"tr", "td", "th"}
 
 # Tags, roles, and words of classes and ids that name the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav select svg template video".split()
+)
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment commentlist "
@@ -41,7 +43,9 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _TAG = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""",
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"  # a comment
+    r"|[!?][^>]*+>?"  # a declaration
+    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""",  # a tag
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")

@@ -63,7 +63,8 @@ class Mixture:
         0 and 1, ascends in the order of the rows, and restores that order once they have been stored.
         """
         table = poisson_cdf(self.rates(documents).where("rate > 0"), "source", F.col("rate"))
-        tables = table.groupBy("source").agg(F.min("k").alias("fewest"), F.sort_array(F.collect_list("cdf")).alias("cdf"))
+        steps = F.sort_array(F.collect_list("cdf")).alias("cdf")
+        tables = table.groupBy("source").agg(F.min("k").alias("fewest"), steps)
         rows = documents.select(*carried(documents), "source", document_key())
         draw = uniform(self.seed, "key")
         count = F.col("fewest") + F.size(F.filter("cdf", lambda reached: reached < draw))

@@ -107,7 +107,8 @@ def _finer_masks(mask: Column, parts: int) -> Column:
     free = F.filter(all_bits, lambda bit: bit.bitwiseAND(mask) == 0)
 
     def with_part(part: Column) -> Column:
-        return F.aggregate(F.filter(free, lambda _, at: at % parts == part), mask, lambda bits, bit: bits.bitwiseOR(bit))
+        added = F.filter(free, lambda _, at: at % parts == part)
+        return F.aggregate(added, mask, lambda bits, bit: bits.bitwiseOR(bit))
 
     return F.transform(F.lit(list(range(parts))), with_part)
 

@@ -1,9 +1,9 @@
 """Scoring the quality of documents with a kernel model over their statistics.
 
 1. Each whole text is reduced to a dozen statistics of its words, lines and characters, standardised over the corpus.
-2. Random Fourier features (Rahimi and Recht 2007) map them to a space whose inner product approximates a Gaussian kernel.
-3. Every partition sums the normal equations of its labelled rows. Spark adds them up, and the ridge regression that they
-   define is solved in one step. Its size depends on the number of features alone, so all labelled rows are used.
+2. Random Fourier features (Rahimi and Recht 2007) of them have inner products that approximate a Gaussian kernel.
+3. Every partition sums the normal equations of its labelled rows. Spark adds them up, and their ridge regression is
+   solved in one step. Its size depends on the number of features alone, so all labelled rows are used.
 4. Isotonic regression turns ridge scores into probabilities. It is fitted on exact leave-one-out scores, which are as
    honest as those of a holdout and cost no labels.
 
@@ -121,7 +121,8 @@ class QualityClassifier:
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             products = np.zeros((size, size))
             for batch in batches:
-                rows = np.column_stack([self.features(_matrix(batch["statistics"])), np.ones(len(batch)), batch["label"]])
+                features = self.features(_matrix(batch["statistics"]))
+                rows = np.column_stack([features, np.ones(len(batch)), batch["label"]])
                 products += rows.T @ rows
             if products.any():
                 upper = products[np.triu_indices(size)]

@@ -138,7 +138,7 @@ def _check_splittable(settings: dict) -> None:
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     looks_around = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
     if not is_plain or splitter["add_prefix_space"] or settings.get("normalizer") or looks_around:
-        raise ValueError("Only byte-level tokenizers that neither normalise texts nor add or strip spaces are supported")
+        raise ValueError("The tokenizer must be byte-level, and neither normalise texts nor add or strip spaces")
 
 
 def _translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Judging every capture of a URL by the block and allow lists as they stood when it was fetched, in SQL functions alone.
+"""Judging captures of URLs by the block and allow lists as they stood at fetch time, from SQL functions alone.
 
 A list is a log of dated entries (list_name, pattern, action, listed_at, expires_at). The action is ``block``, ``allow``
 or ``remove``. An entry holds from ``listed_at`` until just before it expires or the same list has a later entry for
@@ -37,7 +37,7 @@ _RULE = ["pattern", "list_name"]
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """When each entry holds: pattern (normalised), list_name, action, valid_from and valid_to (exclusive; null: open)."""
+    """When each entry holds: pattern (normalised), list_name, action, valid_from and any valid_to (exclusive)."""
     precedence = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
     strongest = F.max(F.struct(precedence, F.isnull("expires_at"), "expires_at", "action"))
     host, path = _host_labels(F.col("pattern")), _path_segments(F.col("pattern"))
@@ -70,7 +70,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     host, path = _last(_host_labels(F.col("url")), labels or 1), F.slice(_path_segments(F.col("url")), 1, segments or 0)
     target = F.struct(host.alias("host"), path.alias("path"), F.col("fetched_at").alias("time")).alias("target")
     targets = captures.where(F.isnotnull("fetched_at")).select(target).distinct()
-    judged = captures.select(*carried(captures), target).join(_deciding_rules(targets, intervals), "target", "left")
+    rules = stage(_deciding_rules(targets, intervals))
+    judged = captures.select(*carried(captures), target).join(rules, "target", "left")
 
     verdict = (
         F.when(F.size("target.host") == 0, "no_host")
@@ -104,7 +105,8 @@ def _covering_patterns(target: Column) -> Column:
 
     def with_paths(_: Column, dropped: Column) -> Column:
         suffix = F.slice(target.host, dropped + 1, F.size(target.host))
-        return F.transform(F.sequence(F.lit(0), F.size(target.path)), lambda n: _pattern(suffix, F.slice(target.path, 1, n)))
+        depths = F.sequence(F.lit(0), F.size(target.path))
+        return F.transform(depths, lambda depth: _pattern(suffix, F.slice(target.path, 1, depth)))
 
     return F.flatten(F.transform(target.host, with_paths))
 

@@ -14,7 +14,8 @@ from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support import assert_same_rows, keyed, records, table_records
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
-TRICKY = st.lists(st.sampled_from([*chat_template.CONTROL_STRINGS, *"\\[<\n/", "INST]", "s>"]) | st.text(max_size=2)).map("".join)
+FRAGMENTS = st.sampled_from([*chat_template.CONTROL_STRINGS, *"\\[<\n/", "INST]", "s>"])
+TRICKY = st.lists(FRAGMENTS | st.text(max_size=2)).map("".join)
 
 
 def made_up_rows():
@@ -57,7 +58,8 @@ def test_the_template_is_reversible_and_cannot_be_forged(role, text):
 
 def test_paths_spell_the_conversations_and_only_answers_are_learned(forest):
     found = keyed(forest.turns(), "conv_id", "depth")
-    expected = {(conv_id, at): turn for conv_id, turns in in_order(made_up_rows()).items() for at, turn in enumerate(turns)}
+    conversations = in_order(made_up_rows())
+    expected = {(conv_id, at): turn for conv_id, turns in conversations.items() for at, turn in enumerate(turns)}
     assert {key: (row["role"], row["text"]) for key, row in found.items()} == expected
     assert all(row["loss_text"] == (row["text"] if row["role"] == "assistant" else "") for row in found.values())
 
@@ -89,11 +91,12 @@ def test_the_manifest_equals_digests_of_the_input(spark, dirty):
     expected = []
     for conv_id, turns in in_order(tuple(row.values()) for row in table_records(dirty, "conversations")).items():
         learned = "".join(text for role, text in turns if role == "assistant")
+        spelled = "".join(f"{role}\n{text}\n" for role, text in turns)
         expected.append(
             {
                 "conv_id": conv_id,
                 "n_turns": len(turns),
-                "turns_sha256": hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest(),
+                "turns_sha256": hashlib.sha256(spelled.encode()).hexdigest(),
                 "loss_chars": len(learned),
                 "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(),
                 "formatted_chars": sum(len("".join(chat_template.render(*turn))) for turn in turns),

@@ -51,14 +51,16 @@ def by_brute_force(doc_id, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 3), min_size=13, max_size=40), st.integers(1, 13), st.integers(0, 700), st.integers(0, 99))
+@given(st.lists(st.integers(1, 3), min_size=13, max_size=40), st.integers(1, 13), st.integers(0, 700), st.integers(0))
 def test_the_search_finds_every_occurrence(source, length, text_length, seed):
     text = np.concatenate([np.random.default_rng(seed).integers(0, 4, text_length), source[seed % 13 :]])
     source, starts = np.array(source), np.arange(len(source) - length + 1)
     tables = wu_manber.build_tables(source, starts, length)
-    found = [(at, place) for at, p in zip(*wu_manber.search(tables, text)) for place in wu_manber.places_of(tables, [p])]
+    matches = zip(*wu_manber.search(tables, text))
+    found = [(at, place) for at, pattern in matches for place in wu_manber.places_of(tables, [pattern])]
     spelled = [source[place : place + length].tolist() for place in starts]
-    expected = [(at, place) for at in range(len(text)) for place in starts if text[at : at + length].tolist() == spelled[place]]
+    windows = [text[at : at + length].tolist() for at in range(len(text))]
+    expected = [(at, place) for at, window in enumerate(windows) for place in starts if window == spelled[place]]
     assert sorted(found) == expected
 
 

@@ -27,7 +27,8 @@ def repeats_by_brute_force(rows, max_edits, min_words):
         for source_doc_id, source_line, other in lines[:index] if words else []:
             allowed = max_edits if min(len(words), len(other)) >= min_words else 0
             if abs(len(words) - len(other)) <= allowed and (distance := levenshtein(words, other)) <= allowed:
-                yield dict(doc_id=doc_id, line=line, source_doc_id=source_doc_id, source_line=source_line, distance=distance)
+                source = {"source_doc_id": source_doc_id, "source_line": source_line}
+                yield {"doc_id": doc_id, "line": line, **source, "distance": distance}
                 break
 
 
@@ -36,7 +37,8 @@ def repeats_by_brute_force(rows, max_edits, min_words):
 def test_variants_meet_exactly_within_the_bound_and_pieces_lose_no_match(one, other, max_edits):
     distance = levenshtein(one, other)
     theirs = variants(other, max_edits)
-    meet = any(key == other_key and deleted <= spare for key, _, spare in variants(one, max_edits) for other_key, deleted, _ in theirs)
+    ours = variants(one, max_edits)
+    meet = any(key == their_key and deleted <= spare for key, _, spare in ours for their_key, deleted, _ in theirs)
     assert meet == (distance <= max_edits)
     assert edit_distance(one, other, max_edits) == min(distance, max_edits + 1)
     pieces = [set(line_dedup._piece_keys(words, max_edits, 3)) for words in (one, other)]
@@ -65,7 +67,8 @@ def test_texts_lose_only_their_repeated_lines(spark):
     cleaned = dedup_lines(given_rows)
     assert cleaned.columns == [*given_rows.columns, "removed"]
     found = [(row["doc_id"], row["text"], [entry["line"] for entry in row["removed"]]) for row in records(cleaned)]
-    expected = [(1, f"Hello\n\n{long}", [3])] * 2 + [(2, "\n \nHullo\r\n", [1]), (3, "", [0]), (4, None, []), (5, "", [])]
+    first = (1, f"Hello\n\n{long}", [3])
+    expected = [first, first, (2, "\n \nHullo\r\n", [1]), (3, "", [0]), (4, None, []), (5, "", [])]
     assert sorted(found, key=str) == [*expected, (None, "Hello\nHullo", [])]
     assert dedup_lines(documents(spark, [])).count() == 0
 

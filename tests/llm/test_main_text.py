@@ -22,7 +22,8 @@ LAYOUTS = {
         <section id="comments"><article><p>{NOISE * 40}</p></article></section></main><aside>{NOISE}</aside>""",
     "classes": f"""<div class="cookie-notice">{NOISE}</div><div class="page has-sidebar"><div id=content>{ARTICLE}</div>
         <div class="rightSidebar"><p>{NOISE * 9}</div></div><div class='user_comments'>{COMMENTS}</div>""",
-    "unnamed boxes": f"<div>{MENU}</div><div>Sale ends today</div><div>{ARTICLE}</div><div>{COMMENTS}</div><div>{NOISE}</div>",
+    "unnamed boxes": f"""<div>{MENU}</div><div>Sale ends today</div><div>{ARTICLE}</div><div>{COMMENTS}</div>
+        <div>{NOISE}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>{NOISE}<p>Buy<tr><td colspan=3>All rights reserved</table>",
     "flat": f"{MENU}{ARTICLE}{MENU}<p>All rights reserved</p>",
     "form around the page": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div><select><option>{NOISE}</select></form>",
@@ -31,6 +32,7 @@ LAYOUTS = {
     "hidden": f'<div hidden>{NOISE}</div><div>{ARTICLE}<p style="display: none">{NOISE}</p><button>Like</button></div>',
     "article in a named wrapper": f'<div class="post-page"><div>Sale</div><article>{ARTICLE}</article>{COMMENTS}</div>',
 }
+FRAGMENTS = [*re.findall(r"<[^>]*>", " ".join(LAYOUTS.values())), *"<>&\"' ab"]
 
 
 @pytest.mark.parametrize("page", LAYOUTS.values(), ids=LAYOUTS)
@@ -66,7 +68,7 @@ def test_a_wider_window_bridges_a_longer_gap():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", " ".join(LAYOUTS.values())) + list("<>&\"' ab")), max_size=40), st.integers(1, 4))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40), st.integers(1, 4))
 def test_any_jumble_of_markup_gives_trimmed_blocks(parts, window):
     text = main_text("".join(parts), window)
     assert all(block == " ".join(block.split()) and (block or not text) for block in text.split("\n\n"))

@@ -32,7 +32,8 @@ def test_counts_invert_the_poisson_distribution_and_meet_the_weights(corpus, ass
     assert_native(mixed)
     rates = {"web": 50_000 / 60_000, "books": 100_000 / 45_000, None: 50_000 / 5_000}
     draws = records(corpus.select("doc_id", "source", uniform(DEFAULT_SEED, document_key()).alias("draw")))
-    counts = {row["doc_id"]: poisson_quantile(row["draw"], rates[row["source"]]) for row in draws if row["source"] in rates}
+    wanted = [row for row in draws if row["source"] in rates]
+    counts = {row["doc_id"]: poisson_quantile(row["draw"], rates[row["source"]]) for row in wanted}
     found = keyed(mixed, "doc_id", "copy")
     assert found.keys() == {(doc_id, copy) for doc_id, count in counts.items() for copy in range(count)}
     sizes = Counter()
@@ -62,7 +63,8 @@ def test_a_huge_rate_is_neither_capped_nor_lost_to_underflow(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, None, None, "a", None), (1, "", "en", "a", -4), (2, "x" * 10**6, "en", "a", 5), (3, "b", "en", "b", None)]
+    rows = [(None, None, None, "a", None), (1, "", "en", "a", -4), (2, "x" * 10**6, "en", "a", 5)]
+    rows.append((3, "of a source without size", "en", "b", None))
     mixed = Mixture(budget=100).mix(frame(spark, rows + rows[2:3], DOCUMENT).withColumn("copy", F.lit("mine")))
     found = Counter((row["doc_id"], row["n_copies"]) for row in records(mixed.drop("text")))
     assert {doc_id: count / n_copies for (doc_id, n_copies), count in found.items()} == {None: 1, 1: 1, 2: 2}

@@ -48,7 +48,8 @@ def test_calibrated_scores_rise_with_ridge_scores_and_predict_unseen_rows(ring):
 
 
 @pytest.mark.parametrize(
-    ("labels", "score"), [([(0, None), (1, 7), (None, 1), (99, 1)], 0.5), ([(0, 1), (3, 1)], 1), ([(3, 0), (3, 1)], 0.5)]
+    ("labels", "score"),
+    [([(0, None), (1, 7), (None, 1), (99, 1)], 0.5), ([(0, 1), (3, 1)], 1), ([(3, 0), (3, 1)], 0.5)],
 )
 def test_odd_texts_and_degenerate_labels(spark, labels, score):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 200_000)]), (3, ODD_TEXTS[3]), (None, "no id")]
@@ -71,5 +72,6 @@ def test_the_query_predicts_held_out_labels_that_it_never_reads(spark, sample, t
 
     flipped = [row | {"quality": row["quality"] ^ scored[row["doc_id"]]["held_out"]} for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{sample}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts = pq.read_table(f"{sample}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts, tmp_path / "documents.parquet")
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), scored.values())

@@ -52,14 +52,16 @@ def test_counts_equal_brute_force(spark):
     draw = random.Random(0)
     jumbles = ["".join(draw.choices(["a ", "b ", "A\n", "<é> ", "\n", "\r", "\x0c"], k=size)) for size in range(90)]
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = [*ODD_TEXTS, *jumbles, "a a a", "a a a a", half, half[4:] + " x", prose(3, 49), prose(3, 50), prose(4, 30_000) * 2]
+    borderline = ["a a a", "a a a a", half, half[4:] + " x", prose(3, 49), prose(3, 50)]
+    texts = [*ODD_TEXTS, *jumbles, *borderline, prose(4, 30_000) * 2]
     rows = [*enumerate(texts), (3, texts[3]), (None, half)]
     expected = [counts_by_brute_force(*row) for row in rows]
     assert_same_rows(QualityRules().measure(documents(spark, rows)).select(*expected[0]), expected)
 
 
 def test_binomial_tails_are_exact(spark):
-    table = keyed(binomial_cdf(frame(spark, [(0,), (1,), (90,), (40_000,)], "n bigint"), "n", F.col("n"), 0.05), "n", "k")
+    sizes = frame(spark, [(0,), (1,), (90,), (40_000,)], "n bigint")
+    table = keyed(binomial_cdf(sizes, "n", F.col("n"), 0.05), "n", "k")
     for n, k in [(0, 0), (1, 0), (90, 0), (90, 3), (40_000, 1880), (40_000, 2000)]:
         assert table[n, k]["cdf"] == pytest.approx(binomial_tail(k, n, 0.05), rel=1e-8)
 

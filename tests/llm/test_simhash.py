@@ -41,11 +41,13 @@ def test_fingerprints_equal_brute_force(text):
 
 
 def test_every_difference_of_three_bits_meets_in_a_bucket_whose_chains_it_passes():
-    differences = np.array([sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(64), n)], np.uint64)
+    flipped = (bits for count in range(4) for bits in combinations(range(64), count))
+    differences = np.array([sum(1 << bit for bit in bits) for bits in flipped], np.uint64)
     is_found, masks = np.zeros(len(differences), bool), pigeonring.index_masks(3)
     for first, mask in masks:
         met = np.flatnonzero(differences & np.uint64(mask) == 0)
-        is_found[met[pigeonring.viable(differences[met], np.full(len(met), first), pigeonring.chain_masks(3), 3)]] = True
+        passing = pigeonring.viable(differences[met], np.full(len(met), first), pigeonring.chain_masks(3), 3)
+        is_found[met[passing]] = True
     assert is_found.all() and [mask.bit_count() for _, mask in masks] == [32] * 20
 
 
@@ -64,7 +66,8 @@ def test_links_connect_what_all_near_pairs_would(spark, distance, bucket_rows):
     unstable = draw.sample(range(64), 26)
     values = {centre ^ sum(1 << bit for bit in draw.sample(unstable, draw.randint(0, 7))) for centre in centres * 130}
     table = frame(spark, [(value - (value >> 63 << 64),) for value in values], "fingerprint bigint")
-    links = [(row["a"] % 2**64, row["b"] % 2**64) for row in records(pigeonring.near_links(table, distance, bucket_rows))]
+    found = records(pigeonring.near_links(table, distance, bucket_rows))
+    links = [(row["a"] % 2**64, row["b"] % 2**64) for row in found]
     assert groups_of(links) == groups_of(near_pairs(values, distance))
 
 
@@ -80,7 +83,7 @@ def test_one_row_of_each_group_stays(spark):
     long = prose(1, 20_000)
     rows = [(7, long), (5, long.upper() + " more"), (5, long.upper() + " more"), (None, long), (3, None), (4, " ")]
     given_rows = documents(spark, [*rows, (8, prose(2, 50)), (None, prose(3, 50))])
-    groups = [(row["doc_id"], row["component_id"], row["component_size"]) for row in records(near_duplicate_groups(given_rows))]
+    groups = [tuple(row.values()) for row in records(near_duplicate_groups(given_rows).drop("fingerprint"))]
     expected = [(7, 5, 4), (5, 5, 4), (5, 5, 4), (None, 5, 4), (3, 3, 2), (4, 3, 2), (8, 8, 1), (None, None, 1)]
     assert sorted(groups, key=str) == sorted(expected, key=str)
     kept = drop_near_duplicates(given_rows)

@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, records, table_records
 
 FILE = Path(os.environ["TOKENIZER_DIR"], tokenizer.DEFAULT_FILE)
 LIBRARY, CACHING = Tokenizer.from_file(str(FILE)), tokenizer.ByteLevelTokenizer(FILE.read_text())
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'.,!<|>s1é×漢😀", "  ", "'ll", "word", " the", "<|endoftext|>"]
+CHARACTERS = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'.,!<|>s1é×漢😀"
+FRAGMENTS = [*CHARACTERS, "  ", "'ll", "word", " the", "<|endoftext|>"]
 ID_LISTS = st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=6), st.integers(1, 9)), max_size=25).map(
     lambda phrases: np.array([number for phrase, times in phrases for number in phrase * times], np.int64)
 )

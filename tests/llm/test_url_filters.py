@@ -52,7 +52,7 @@ def test_entries_become_half_open_intervals(spark):
         (None, "b.example", "block", 2, 2),
         *[("l", None, "block", 1, None), ("l", "a.example", "ban", 2, None), ("l", "a.example", "block", None, None)],
     ]
-    found = sorted(records(validity_intervals(entries(spark, log))), key=lambda row: (row["pattern"], row["valid_from"]))
+    found = records(validity_intervals(entries(spark, log)).orderBy("pattern", "valid_from"))
     assert [tuple(row.values()) for row in found] == [
         ("a.example", "l", "block", day(1), day(3)),
         ("a.example", "l", "allow", day(5), day(7)),
@@ -95,7 +95,8 @@ def test_spellings_of_a_url_and_odd_rows(spark):
         "": "no_host",
         None: "no_host",
     }
-    lists = entries(spark, [("l", p, "block", 0, None) for p in ["bad.example", "[2001:DB8::1]", "good.example/Private"]])
+    patterns = ["bad.example", "[2001:DB8::1]", "good.example/Private"]
+    lists = entries(spark, [("l", pattern, "block", 0, None) for pattern in patterns])
     given_rows = captures(spark, [*((url, 0) for url in cases), ("bad.example", None)])
     judged = judge_captures(given_rows, lists)
     assert verdicts(judged) == [*cases.values(), "undated"]
