@@ -1,8 +1,8 @@
 """From raw documents to a token stream: filter, deduplicate, decontaminate, mix and encode.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and the benchmark. All
-but the last return the columns of their documents. Each result is written as Parquet before the next stage reads it, so
-a lost executor costs at most a part of one stage.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and the benchmark.
+All but the last return the columns of their documents. Each result is written as Parquet before the next stage reads
+it, so a lost executor costs at most a part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
