@@ -30,13 +30,16 @@ _MIN_OWN_SHARE = 0.3
 _HEADLINE_FACTOR = 10
 # A span in a box of its own is still kept if it weighs this share of the article's span.
 _COMPANION_SHARE = 0.75
+# Words in the classes of the boxes that an article is divided into.
+_PART_WORDS = ("article", "body", "chapter", "content", "entry", "para", "part", "post", "section", "story", "text")
 
 
 @dataclass(frozen=True)
 class _Setting:
-    """Where an element stands: in which layout box, and whether in furniture, an article or the main region."""
+    """Where an element stands: in which layout ``box`` of several lines, and whether in an inset of one within it."""
 
     box: Element
+    is_inset: bool = False
     is_furniture: bool = False
     is_article_header: bool = False
     is_article: bool = False
@@ -83,7 +86,7 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
 
     def belongs(height: int, span: list[_Row]) -> bool:
         has_surge = height >= min(surge, peak)
-        if span[0].setting.box is box:
+        if _is_same_box(span[0].setting.box, box):
             return has_surge or box.parent is not None
         return has_surge and _rivals(span, article)
 
@@ -104,8 +107,10 @@ def _column(lines: list[Line], elements: list[Element], window: int) -> list[_Ro
             rows += [_Row()] * window + [_Row(row.text, row.length, setting, True) for row in headline]
             box = setting.box
         is_headline = line.element.tag == "h1" and (line.own_chars > 0 or setting.is_article)
-        counts = line.own_chars >= _MIN_OWN_SHARE * len(line.text)
-        rows.append(_Row(line.text, len(line.text) if is_headline else line.own_chars * counts, setting, is_headline))
+        if is_headline or line.own_chars >= _MIN_OWN_SHARE * len(line.text):
+            rows.append(_Row(line.text, max(line.own_chars, 1), setting, is_headline))
+        else:
+            rows.append(_Row(line.text if line.n_links < window or line.own_chars >= SURGE else "", 0, setting))
     return rows + [_Row()] * window
 
 
@@ -119,11 +124,12 @@ def _settings(elements: list[Element]) -> dict[Element, _Setting]:
             continue
         # Furniture that holds the headline and most of the text was left unclosed, or is a form around the page.
         is_wrapper = element.holds_landmark and 2 * element.n_chars > root.n_chars and not element.is_header
-        is_article_header = outer.is_article and element.is_header
+        is_article_header = element.is_header and (outer.is_article or outer.is_main or element.is_article)
         is_article = element.is_article and not element.holds_article
-        is_box = is_article or (element.tag in LAYOUT and element.n_lines > 1)
+        is_box = not outer.is_article and (is_article or (element.tag in LAYOUT and element.n_lines > 1))
         settings[element] = _Setting(
-            box=element if is_box and not outer.is_article else outer.box,
+            box=element if is_box else outer.box,
+            is_inset=not is_box,
             is_furniture=outer.is_furniture or (element.is_furniture and not is_wrapper and not is_article_header),
             is_article_header=outer.is_article_header or is_article_header,
             is_article=outer.is_article or is_article,
@@ -132,13 +138,26 @@ def _settings(elements: list[Element]) -> dict[Element, _Setting]:
     return settings
 
 
+def _is_same_box(one: Element, other: Element) -> bool:
+    """Whether two boxes are one, or are siblings of one class, as the parts of a divided article are."""
+    is_twin = one.tag == "div" and (one.parent, one.classes) == (other.parent, other.classes)
+    return one is other or (is_twin and any(word in one.classes.lower() for word in _PART_WORDS))
+
+
 def _trimmed(rows: list[_Row], surge: int, dive: int, window: int) -> list[_Row]:
-    """The rows from a surge to its dive. In a declared article, links at either end stay if too few for a menu."""
+    """The rows from a surge to its dive.
+
+    In a declared article, links at either end stay if they are too few for a menu. Elsewhere, insets at either end are
+    notices rather than text, unless much of the text is set that way.
+    """
     if rows[surge].setting.is_article:
         before, after = rows[surge - window : surge], rows[dive : dive + window]
-        surge -= sum(bool(row.text) for row in before) % window
-        dive += sum(bool(row.text) for row in after) % window
-    return rows[surge:dive]
+        surge -= sum(row.setting is not None for row in before) % window
+        return rows[surge : dive + sum(row.setting is not None for row in after) % window]
+    span = rows[surge:dive]
+    plain = [at for at, row in enumerate(span) if row.length and (row.is_headline or not row.setting.is_inset)]
+    is_mostly_plain = 2 * sum(span[at].length for at in plain) > sum(row.length for row in span)
+    return span[plain[0] : plain[-1] + 1] if is_mostly_plain and not span[plain[-1]].is_headline else span
 
 
 def _weight(span: list[_Row]) -> int:

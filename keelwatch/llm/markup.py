@@ -32,11 +32,11 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav select svg template video".split()
 )
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright disqus foot footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply respond share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot "
+    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "related replies reply respond share sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
 # A class that starts with one of these words describes an element without naming it, like "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -60,6 +60,7 @@ class Element:
 
     tag: str
     parent: "Element | None"
+    classes: str = ""
     is_furniture: bool = False
     is_header: bool = False
     is_article: bool = False
@@ -74,10 +75,11 @@ class Element:
 
 @dataclass
 class Line:
-    """A block of text, the number of its characters outside links, and the block element that it lies in."""
+    """A block of text, the numbers of its characters outside links and of its links, and its block element."""
 
     text: str
     own_chars: int
+    n_links: int
     element: Element
 
 
@@ -111,7 +113,7 @@ class _Reader:
         self.blocks = [root]
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         self._parts: list[str] = []
-        self._link_chars, self._after_break = 0, False
+        self._link_chars, self._links, self._after_break = 0, 0, False
 
     def add_text(self, raw: str) -> None:
         inner = self._open[-1]
@@ -131,10 +133,10 @@ class _Reader:
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element = self._open_blocks[-1]
-            self.lines.append(Line(text, max(len(text) - self._link_chars, 0), element))
+            self.lines.append(Line(text, max(len(text) - self._link_chars, 0), self._links, element))
             element.n_lines += 1
             element.n_chars += self.lines[-1].own_chars
-        self._parts, self._link_chars, self._after_break = [], 0, False
+        self._parts, self._link_chars, self._links, self._after_break = [], 0, 0, False
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -143,11 +145,12 @@ class _Reader:
                 self.close(self._open_blocks[-1].tag)
         elif self._open[-1].tag in _ENDED_BY.get(tag, ()):
             self.close(tag)
-        if tag in _WITHOUT_END or (attributes.endswith(("\"/", "'/", " /")) or attributes == "/"):
+        if tag in _WITHOUT_END or f" {attributes}".endswith(('"/', "'/", " /")):
             return
         element = _described(tag, attributes, self._open_blocks[-1], self._open[-1])
         self._open.append(element)
         self._open_tags[tag] += 1
+        self._links += tag == "a"
         if tag in _BLOCKS:
             self._open_blocks.append(element)
             self.blocks.append(element)
@@ -185,13 +188,14 @@ def _described(tag: str, raw_attributes: str, block: Element, around: Element) -
     words = {word.lower() for name in names if name and name[0].lower() not in _QUALIFIERS for word in name}
     role = attributes.get("role", "").lower()
     is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    # The id of a heading repeats its text, and the class of a word in running text is a matter of style.
-    is_named = tag in _BLOCKS and tag not in HEADINGS and not words.isdisjoint(_FURNITURE_WORDS)
+    # The id of a heading repeats its text, and the class of a word in running text is mostly a matter of style.
+    is_named = tag not in HEADINGS and not words.isdisjoint(_FURNITURE_WORDS if tag in _BLOCKS else _ADVERT_WORDS)
     is_furniture = is_hidden or is_named or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
     is_main = "main" in (tag, role)
     return Element(
         tag,
         block,
+        classes=attributes.get("class", ""),
         is_furniture=is_furniture,
         is_header=not is_hidden and (tag == "header" or words & _FURNITURE_WORDS == {"header"}),
         is_article=tag in LAYOUT and ("article" in (tag, role) or not words.isdisjoint(_ARTICLE_WORDS)),

@@ -30,6 +30,10 @@ LAYOUTS = {
     "unclosed menu": f"<nav>{MENU}<article>{ARTICLE}</article><div>{NOISE}</div>",
     "teasers": f"<article><h3>Other</h3><p>{NOISE * 3}</p></article><article>{ARTICLE}</article>",
     "hidden": f'<div hidden>{NOISE}</div><div>{ARTICLE}<p style="display: none">{NOISE}</p><button>Like</button></div>',
+    "notices beside the paragraphs": f"<div><div>{MENU}</div><div>Sale</div>{ARTICLE}<div>Since 1990</div></div>",
+    "divided article": f"""<div class="post-header"><h1>Title</h1><p>By ann</div><div class="text"><p>{ONE}<p>Yes.</div>
+        <div><p>Sale<p>{NOISE}</div><div class="text"><h2>Part</h2><p>{TWO}<p>No.<span class="ad">Buy</span></div>""",
+    "row of links": f"<article>{ARTICLE}<p>{' | '.join(['<a href=x>Share here</a>'] * 3)}</article>",
     "article in a named wrapper": f'<div class="post-page"><div>Sale</div><article>{ARTICLE}</article>{COMMENTS}</div>',
 }
 FRAGMENTS = [*re.findall(r"<[^>]*>", " ".join(LAYOUTS.values())), *"<>&\"' ab"]
