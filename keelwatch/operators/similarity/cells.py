@@ -1,94 +1,183 @@
-"""Dividing the candidates of a search into cells of nearby vectors, and routing queries to cells."""
+"""Dividing the candidates of a search into a tree of cells, and sending queries down that tree.
 
+A cell with too many candidates is split by k-means into a bounded number of children, level by level. The number of
+cells therefore follows the data, and the depth is its logarithm. Centres are rows of a table like any other: tasks fit
+them, and vectors meet the centres of their own cell in a shuffled join, so nothing is collected or broadcast.
+"""
+
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keelwatch.functions.randomness import DEFAULT_SEED, uniform
 from keelwatch.operators.similarity.metrics import Cells, Metric, squared_distances
-from keelwatch.operators.tiles import chunks, matrix
+from keelwatch.operators.staging import attach, join_on, stage, stage_measured, union_all
+from keelwatch.operators.tiles import Side, chunks, map_tiles, matrix
+
+MAX_CHILDREN = 64
 
-# The centres and their training sample are the only things held in one place, and these limits bound them.
-MAX_CELLS = 4_096
-_SAMPLE_PER_CELL = 32
+# A cell is split into children of about this share of the largest size, so that few of them need splitting again.
+_FILL = 0.25
+_SAMPLE_ROWS = 32 * MAX_CHILDREN
 _LLOYD_ITERATIONS = 6
+_ROUTED_ROWS = 16_384
+
+# From a block of rows and the children of their cell: pairs of a row and a child, and the offset between the two.
+_Choice = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
-class Centres:
-    """The k-means centres of a sample. They only decide how the work is divided, never its result."""
+class CellTree:
+    """The ``members`` of every leaf ``cell``, and for each level the children of the cells that were split there.
+
+    Each group of ``by`` has a tree of its own. It depends on the candidates alone, never on any query.
+    """
 
     metric: Metric
-    points: np.ndarray
-    far_away: np.ndarray
+    by: tuple[str, ...]
+    levels: list[DataFrame]
+    members: DataFrame
 
     @classmethod
-    def fit(cls, candidates: DataFrame, size: int, metric: Metric, cells: int) -> "Centres":
-        """Place up to ``cells`` centres among about ``size`` candidates."""
-        wanted = min(cells, MAX_CELLS) * _SAMPLE_PER_CELL
-        draw = uniform(DEFAULT_SEED, "neighbour_id")
-        sample = candidates.where(draw < 2 * wanted / size).orderBy(draw).limit(wanted).select("vector")
-        vectors = metric.prepare(matrix(sample.toArrow()["vector"]))
+    def grow(cls, candidates: DataFrame, metric: Metric, by: Sequence[str], cell_rows: int, largest: int) -> "CellTree":
+        """Split until no cell has over ``cell_rows`` candidates that can be parted, given the ``largest`` group."""
+        key, levels, settled, crowded = [*by, "cell"], [], [], _in_root(candidates)
+        while largest > cell_rows:
+            centres = stage(_fit_centres(crowded, metric, key, cell_rows))
+            placed = stage(_descend(crowded, centres, key, _to_nearest(metric)))
+            children = join_on(centres.drop("is_leaf"), _extents(placed, metric, by), [*by, "child"])
+            size = F.col("size")
+            is_leaf = (size <= cell_rows) | (F.count("*").over(Window.partitionBy(*key)) == 1)
+            still_crowded = F.max(F.when(F.col("is_leaf"), 0).otherwise(size))
+            children, largest = stage_measured(children.withColumn("is_leaf", is_leaf), still_crowded)
+            levels.append(children)
+            crowded = placed
+            if largest:
+                kinds = children.select(*by, F.col("child").alias("cell"), "is_leaf")
+                placed = attach(placed.drop("is_leaf"), kinds, key)
+                settled.append(placed.where("is_leaf"))
+                crowded = placed.where("NOT is_leaf")
+        return cls(metric, tuple(by), levels, union_all([*settled, crowded]))
+
+    def home_cells(self, queries: DataFrame) -> DataFrame:
+        """Each query with the ``cell`` that it would belong to as a candidate."""
+        return self._route(queries, _to_nearest(self.metric))
+
+    def cells_within_limit(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every ``cell`` that may hold a candidate no farther than its ``limit``."""
+        metric = self.metric
+
+        def within(rows: pa.Table, children: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            vectors, limits = metric.prepare(matrix(rows["vector"])), rows["limit"].to_numpy()
+            centres, low, high = (matrix(children[name]) for name in ("centre", "low", "high"))
+            cells, allowed = Cells(centres, children["radius"].to_numpy(), low, high), limits + 1e-5 * (1 + abs(limits))
+            least = np.concatenate([metric.least(vectors[part], cells) for part in chunks(len(vectors), centres.size)])
+            row, child = np.nonzero(least < allowed[:, None])
+            return row, child, least[row, child]
+
+        return self._route(queries, within)
+
+    def closest_cells(self, queries: DataFrame, count: int) -> DataFrame:
+        """Each query once for each of so many cells, found by keeping those with the closest centres at every level."""
+        metric = self.metric
+
+        def closest(rows: pa.Table, children: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            vectors, centres = metric.prepare(matrix(rows["vector"])), matrix(children["centre"])
+            distances = np.column_stack([metric.paired(vectors, centre[None]) for centre in centres])
+            child = np.argsort(distances, axis=1, kind="stable")[:, :count]
+            row = np.repeat(np.arange(len(vectors)), child.shape[1])
+            return row, child.ravel(), distances[row, child.ravel()]
+
+        place = F.row_number().over(Window.partitionBy("query_id").orderBy("offset", "cell"))
+        return self._route(queries, closest, lambda rows: rows.withColumn("is_close", place <= count).where("is_close"))
+
+    def _route(self, queries: DataFrame, choose: _Choice, narrow: Callable = lambda rows: rows) -> DataFrame:
+        rows = _in_root(queries)
+        for children in self.levels:
+            moved = _descend(rows.where("NOT is_leaf"), children, [*self.by, "cell"], choose)
+            rows = stage(narrow(rows.where("is_leaf").unionByName(moved)).select(rows.columns))
+        return rows
+
+
+def _in_root(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"cell": F.lit(""), "is_leaf": F.lit(False), "offset": F.lit(0.0)})
+
+
+def _descend(rows: DataFrame, children: DataFrame, key: Sequence[str], choose: _Choice) -> DataFrame:
+    """Move the rows to the chosen children of their cells."""
+
+    def move(block: pa.Table, siblings: pa.Table) -> dict[str, object]:
+        siblings = siblings.sort_by("child")
+        row, child, offset = choose(block, siblings)
+        own = {name: block[name].take(row) for name in names}
+        chosen = siblings.select(["child", "is_leaf"]).take(child)
+        return own | {"cell": chosen["child"], "is_leaf": chosen["is_leaf"], "offset": offset}
+
+    names, identity = rows.columns, "query_id" if "query_id" in rows.columns else "neighbour_id"
+    return map_tiles(Side(rows, identity, _ROUTED_ROWS), Side(children, "child", MAX_CHILDREN), key, move, rows.schema)
+
+
+def _to_nearest(metric: Metric) -> _Choice:
+    def choose(rows: pa.Table, children: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        vectors, centres = metric.prepare(matrix(rows["vector"])), matrix(children["centre"])
+        vectors = np.where(np.isnan(vectors), matrix(children["far_away"])[0], vectors)
+        home = _nearest_centre(vectors, centres)
+        return np.arange(len(vectors)), home, np.linalg.norm(vectors - centres[home], axis=1)
+
+    return choose
+
+
+def _fit_centres(members: DataFrame, metric: Metric, key: Sequence[str], cell_rows: int) -> DataFrame:
+    """The centres of each cell's children, from a sample of bounded size. They decide only how the work is divided."""
+    described = StructType.fromDDL("number int, centre array<double>, far_away array<double>")
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("draw")
+        vectors = metric.prepare(matrix(sample["vector"]))
         # A missing coordinate is placed off to one side, so vectors with the same gaps share their cells.
         known = np.ma.masked_invalid(vectors)
         far_away = (known.mean(axis=0) - 6 * known.std(axis=0)).filled(0.0)
-        vectors = np.where(np.isnan(vectors), far_away, vectors)
-        points = np.unique(vectors[: min(cells, MAX_CELLS)], axis=0)
-        for _ in range(_LLOYD_ITERATIONS):
-            home = _nearest_centre(vectors, points)
-            members = np.bincount(home)
-            sums = np.stack([np.bincount(home, weights=coordinate) for coordinate in vectors.T], axis=1)
-            points = sums[members > 0] / members[members > 0, None]
-        return cls(metric, points, far_away)
-
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Add each vector's ``cell`` and its ``offset``, the distance to that cell's centre."""
-
-        @F.arrow_udf("cell int, offset double")
-        def locate(vectors: pa.Array) -> pa.Array:
-            prepared = self.metric.prepare(matrix(vectors))
-            prepared = np.where(np.isnan(prepared), self.far_away, prepared)
-            home = _nearest_centre(prepared, self.points)
-            offset = np.linalg.norm(prepared - self.points[home], axis=1)
-            return pa.StructArray.from_arrays([home.astype(np.int32), offset], ["cell", "offset"])
-
-        return rows.withColumn("_place", locate("vector")).select(*rows.columns, "_place.*")
-
-    def measure(self, placed: DataFrame) -> Cells:
-        """The extent of every cell, over all of the placed candidates."""
-        count, dimension = self.points.shape
-        boxed = range(dimension if self.metric.uses_boxes else 0)
-        vector = F.col("vector")
-        extents = placed.groupBy("cell").agg(
-            F.max("offset"),
-            F.array(*(F.min(F.coalesce(vector[index], F.lit(-np.inf))) for index in boxed)),
-            F.array(*(F.max(F.coalesce(vector[index], F.lit(np.inf))) for index in boxed)),
-        )
-        cells = Cells(self.points, np.zeros(count), np.zeros((count, len(boxed))), np.zeros((count, len(boxed))))
-        for cell, radius, low, high in extents.collect():
-            cells.radius[cell], cells.low[cell], cells.high[cell] = radius, low, high
-        return cells
-
-
-def cells_within(metric: Metric, cells: Cells, limit: Column) -> Column:
-    """The cells that may hold a candidate no farther than ``limit`` from the row's vector."""
-
-    @F.arrow_udf("array<int>")
-    def reachable(vectors: pa.Array, limits: pa.Array) -> pa.Array:
-        queries, distances = metric.prepare(matrix(vectors)), limits.to_numpy(zero_copy_only=False)
-        allowed = distances + 1e-5 * (1 + np.abs(distances))
-        counts, found = [[0]], []
-        for part in chunks(len(queries), max(cells.low.size, len(cells.centres))):
-            is_near = metric.least(queries[part], cells) < allowed[part, None]
-            counts.append(is_near.sum(axis=1))
-            found.append(np.nonzero(is_near)[1])
-        offsets = np.cumsum(np.concatenate(counts))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(found).astype(np.int32))
-
-    return reachable("vector", limit)
+        count = min(math.ceil(sample["count"][0].as_py() / (_FILL * cell_rows)), MAX_CHILDREN)
+        centres = _k_means(np.where(np.isnan(vectors), far_away, vectors), count)
+        columns = [pa.array(range(len(centres)), pa.int32()), list(centres), [far_away] * len(centres)]
+        return pa.table([*sample.select(key).take([0] * len(centres)).columns, *columns], [*key, *described.names])
+
+    draw = uniform(DEFAULT_SEED, "cell", "neighbour_id")
+    sized = attach(members.select(*key, "vector", draw.alias("draw")), members.groupBy(*key).count(), key)
+    sample = sized.where(F.col("draw") * F.col("count") < _SAMPLE_ROWS)
+    centres = sample.groupBy(*key).applyInArrow(fit, StructType([*members.select(*key).schema, *described]))
+    return centres.withColumns({"child": F.concat_ws("/", "cell", "number"), "is_leaf": F.lit(False)})
+
+
+def _extents(placed: DataFrame, metric: Metric, by: Sequence[str]) -> DataFrame:
+    """The size, the radius and, if the metric uses one, the bounding box of every child, over all its members."""
+    vector = F.col("vector")
+    boxed = range(placed.select(F.size(vector)).first()[0] if metric.uses_boxes else 0)
+    low = F.array(*(F.min(F.coalesce(vector[index], F.lit(-np.inf))) for index in boxed))
+    high = F.array(*(F.max(F.coalesce(vector[index], F.lit(np.inf))) for index in boxed))
+    return placed.groupBy(*by, F.col("cell").alias("child")).agg(
+        F.count("*").alias("size"),
+        F.max("offset").alias("radius"),
+        low.cast("array<double>").alias("low"),
+        high.cast("array<double>").alias("high"),
+    )
+
+
+def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Up to so many centres, starting from the first distinct vectors."""
+    centres = vectors[np.sort(np.unique(vectors, axis=0, return_index=True)[1])[:count]]
+    for _ in range(_LLOYD_ITERATIONS):
+        home = _nearest_centre(vectors, centres)
+        members = np.bincount(home)
+        sums = np.stack([np.bincount(home, weights=coordinate) for coordinate in vectors.T], axis=1)
+        centres = sums[members > 0] / members[members > 0, None]
+    return centres
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from keelwatch.functions import json_values as js
 from keelwatch.functions.numeric import positive
 from keelwatch.functions.randomness import DEFAULT_SEED
 from keelwatch.operators.similarity.metrics import Cosine, DotProduct, SquaredEuclidean, unit
-from keelwatch.operators.similarity.neighbours import Effort, nearest
+from keelwatch.operators.similarity.neighbours import Effort, NeighbourJoin
 from keelwatch.operators.staging import stage
 from keelwatch.operators.tiles import Side, chunks, map_tiles, matrix
 
@@ -59,21 +59,20 @@ def search(
 
     The filter applies before ranking, and a null matches nothing.
     """
+    return search_sides(searches, stored, matching).nearest(k, METRICS[metric], effort)
+
+
+def search_sides(searches: DataFrame, stored: DataFrame, matching: Sequence[str] = ()) -> NeighbourJoin:
+    """The sides of :func:`search`, staged so that they can be searched in several ways."""
     if matching:
         searches, stored = searches.dropna(subset=list(matching)), stored.dropna(subset=list(matching))
-    return nearest(
-        searches.withColumnRenamed("vector_id", "query_id"),
-        stored.withColumnRenamed("vector_id", "neighbour_id"),
-        k,
-        METRICS[metric],
-        by=matching,
-        effort=effort,
-    )
+    queries = searches.withColumnRenamed("vector_id", "query_id")
+    return NeighbourJoin.of(queries, stored.withColumnRenamed("vector_id", "neighbour_id"), matching)
 
 
 def far_from_stored(current: DataFrame, stored: DataFrame, threshold: float = DRIFT_DISTANCE) -> DataFrame:
     """The current vectors that resemble nothing stored for their model."""
-    closest = search(current, stored, k=1, matching=["model_name"]).select(
+    closest = search(current, stored, k=1, matching=["model_name"], effort=Effort(enough=threshold)).select(
         F.col("query_id").alias("vector_id"),
         F.col("neighbour_id").alias("nearest_id"),
         F.col("distance").alias("drift_score"),

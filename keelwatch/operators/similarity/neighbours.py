@@ -1,8 +1,9 @@
 """The nearest-neighbour join: for every query, its k closest candidates.
 
-Neither side is broadcast or collected, and no pair of rows is emitted unless it may be among the k. A large
-search divides the candidates into cells. Each query first searches its own cell, which bounds how far its
-neighbours can be, and then only the cells that reach within that bound.
+Neither side is broadcast or collected, and no pair of rows is emitted unless it may be among the k. The candidates
+are divided into cells of bounded size. In an exact search, each query first searches its own cell, which bounds how
+far its neighbours can be, and then only the cells that reach within that bound. An approximate search looks into a
+fixed number of cells. Either way, a query's result does not depend on the other queries.
 """
 
 import math
@@ -15,28 +16,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelwatch.functions.numeric import total
-from keelwatch.operators.similarity.cells import Centres, cells_within
+from keelwatch.operators.similarity.cells import CellTree
 from keelwatch.operators.similarity.metrics import Metric
-from keelwatch.operators.staging import stage, stage_all, union_all
+from keelwatch.operators.staging import stage, stage_measured
 from keelwatch.operators.tiles import Side, chunks, map_tiles, matrix
-from keelwatch.session import task_count
+from keelwatch.session import concurrently, task_count
 
 _PAIR = "query_id bigint, neighbour_id bigint, distance double, rounded double"
 
 
 @dataclass(frozen=True)
 class Effort:
-    """How a search divides its work. Only ``reach`` can change the result.
+    """How a search divides its work. It is exact unless one of the first two is set.
 
-    ``reach`` below 1 makes the search approximate: other cells are searched only if they come within that
-    share of the distance found in the query's own cell.
+    With ``probes`` a query searches just so many cells, or k if that is more. With ``enough`` it looks no further than
+    its own cell if that holds k candidates within this distance.
     """
 
-    reach: float = 1.0
-    cell_rows: int = 2_048
-    tile_rows: int = 8_192
-    direct_pairs: float = 5e8
+    probes: int | None = None
+    enough: float = -math.inf
+    cell_rows: int = 16_384
+    tile_rows: int = 16_384
+
+
+APPROXIMATE = Effort(probes=16, cell_rows=512)
 
 
 def nearest(
@@ -53,65 +56,90 @@ def nearest(
     ``queries`` has a ``query_id`` and ``candidates`` a ``neighbour_id``, each with a ``vector``. Only rows
     that agree on the ``by`` columns are compared. ``carry`` names candidate columns to return as well.
     """
-    if k < 1:
-        raise ValueError("A search needs k of at least 1")
-    search = _Search(k, metric, tuple(carry), effort)
-    queries, candidates = stage_all(
-        queries.select(*by, "query_id", "vector", F.lit(math.inf).alias("limit")),
-        candidates.select(*by, "neighbour_id", "vector", *carry),
-    )
-    pairs, query_count, candidate_count = (
-        union_all([queries, candidates])
-        .groupBy(*by)
-        .agg(F.count("query_id").cast("double").alias("queries"), F.count("neighbour_id").alias("candidates"))
-        .agg(total(F.col("queries") * F.col("candidates")), total("queries"), total("candidates"))
-        .first()
-    )
-    if pairs <= max(effort.direct_pairs, query_count * effort.cell_rows):
-        # Smaller blocks of queries give even a small search enough tiles for all cores.
-        found = search.compare(queries, candidates, by, math.ceil(effort.tile_rows / 8))
-    else:
-        found = search.through_cells(queries, candidates, by, candidate_count)
-    return search.best(found).select("query_id", "rank", "neighbour_id", "distance", *carry)
+    return NeighbourJoin.of(queries, candidates, by, carry).nearest(k, metric, effort)
+
+
+@dataclass(frozen=True)
+class NeighbourJoin:
+    """Both sides of :func:`nearest`, staged and counted once for any number of searches."""
+
+    queries: DataFrame
+    candidates: DataFrame
+    by: tuple[str, ...]
+    carry: tuple[str, ...]
+    query_count: int
+    largest_group: int
+
+    @classmethod
+    def of(
+        cls, queries: DataFrame, candidates: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()
+    ) -> "NeighbourJoin":
+        """Stage the columns that the searches need."""
+        (queries, query_count), (candidates, largest) = concurrently(
+            queries.sparkSession,
+            [
+                lambda: stage_measured(queries.select(*by, "query_id", "vector"), F.count("*")),
+                lambda: stage_measured(candidates.select(*by, "neighbour_id", "vector", *carry), F.count("*")),
+            ],
+        )
+        if by and largest:
+            largest = candidates.groupBy(*by).count().agg(F.max("count")).first()[0]
+        unlimited = queries.withColumn("limit", F.lit(math.inf))
+        return cls(unlimited, candidates, tuple(by), tuple(carry), query_count, largest)
+
+    def nearest(self, k: int, metric: Metric, effort: Effort = Effort()) -> DataFrame:
+        """See :func:`nearest`."""
+        if k < 1:
+            raise ValueError("A search needs k of at least 1")
+        tree = CellTree.grow(self._without_surplus_copies(k), metric, self.by, effort.cell_rows, self.largest_group)
+        # Blocks of queries are small enough to give every core a tile.
+        query_rows = min(effort.tile_rows, self.query_count // task_count(self.queries.sparkSession) + 1_024)
+        search = _Search(k, metric, self.by, self.carry, query_rows, effort.tile_rows)
+        if effort.probes:
+            found = search.best(search.compare(tree.closest_cells(self.queries, max(effort.probes, k)), tree.members))
+        else:
+            found = search.exactly(self.queries, tree, effort.enough)
+        return found.select("query_id", "rank", "neighbour_id", "distance", *self.carry)
+
+    def _without_surplus_copies(self, k: int) -> DataFrame:
+        """Of identical vectors only the k with the lowest ids can ever be returned.
+
+        Spark applies this limit before the shuffle too, so a vector with very many copies makes no hot task.
+        """
+        copies = Window.partitionBy(F.xxhash64("vector"), *self.by, "vector").orderBy("neighbour_id")
+        return self.candidates.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k).drop("copy")
 
 
 @dataclass(frozen=True)
 class _Search:
     k: int
     metric: Metric
+    by: tuple[str, ...]
     carry: tuple[str, ...]
-    effort: Effort
-
-    def through_cells(self, queries: DataFrame, candidates: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-        centres = Centres.fit(candidates, size, self.metric, math.ceil(size / self.effort.cell_rows))
-        # Of identical vectors only the k with the lowest ids can ever be returned. Spark applies this limit
-        # before the shuffle too, so a vector with very many copies makes no hot task.
-        copies = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), *by, "vector").orderBy("neighbour_id"))
-        candidates = candidates.withColumn("copy", copies).where(F.col("copy") <= self.k)
-        queries, candidates = stage_all(centres.place(queries), centres.place(candidates))
-        at_home = stage(self.best(self.compare(queries, candidates, [*by, "cell"])))
-
+    query_rows: int
+    candidate_rows: int
+
+    def exactly(self, queries: DataFrame, tree: CellTree, enough: float) -> DataFrame:
+        """Each query's best k in its own cell and then, if the tree has others, in those that can hold better ones."""
+        queries = tree.home_cells(queries)
+        at_home = self.best(self.compare(queries, tree.members))
+        if not tree.levels:
+            return at_home
+        at_home = stage(at_home)
         bounds = at_home.where(F.col("rank") == self.k).select("query_id", "distance")
-        reachable = cells_within(self.metric, centres.measure(candidates), F.col("limit") * self.effort.reach)
-        visits = (
-            queries.repartition(task_count(queries.sparkSession), "query_id")
-            .join(bounds, "query_id", "left")
-            .withColumn("limit", F.coalesce("distance", "limit"))
-            .withColumn("cells", F.array_remove(reachable, F.col("cell")))
-        )
-        visits = stage(visits).withColumn("cell", F.explode("cells")).drop("cells")
-        return at_home.drop("rank").unionByName(self.compare(visits, candidates, [*by, "cell"]))
+        limit, home = F.coalesce("distance", "limit").alias("limit"), F.col("cell").alias("home")
+        unsure = queries.join(bounds, "query_id", "left").select(*self.by, "query_id", "vector", limit, home)
+        visits = tree.cells_within_limit(unsure.where(F.col("limit") > enough)).where("cell != home")
+        return self.best(at_home.drop("rank").unionByName(self.compare(visits, tree.members)))
 
-    def compare(
-        self, queries: DataFrame, candidates: DataFrame, by: Sequence[str], query_rows: int | None = None
-    ) -> DataFrame:
-        """Each query's best k in every tile of its group, among those no farther than its ``limit``."""
+    def compare(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Each query's best k in every tile of its cell, among those no farther than its ``limit``."""
         schema = StructType([*StructType.fromDDL(_PAIR), *(candidates.schema[name] for name in self.carry)])
-        rows = self.effort.tile_rows
+        key = [*self.by, "cell"]
         return map_tiles(
-            Side(queries.select(*by, "query_id", "vector", "limit"), "query_id", query_rows or rows),
-            Side(candidates.select(*by, "neighbour_id", "vector", *self.carry), "neighbour_id", rows),
-            by,
+            Side(queries.select(*key, "query_id", "vector", "limit"), "query_id", self.query_rows),
+            Side(candidates.select(*key, "neighbour_id", "vector", *self.carry), "neighbour_id", self.candidate_rows),
+            key,
             self._best_in_tile,
             schema,
         )

@@ -42,18 +42,12 @@ def map_tiles(left: Side, right: Side, by: Sequence[str], kernel: Kernel, schema
         F.ceil(F.count_if(F.col("_side") == name) / side.block_rows).alias(f"_{name}_blocks")
         for name, side in sides.items()
     )
-    grid = members.groupBy(*by).agg(*block_counts)
-    if by:
-        grid = lookup(grid)
-        sized = {name: join_on(side.rows, grid, by) for name, side in sides.items()}
-    else:
-        counts = {name: F.lit(count) for name, count in grid.first().asDict().items()}
-        sized = {name: side.rows.withColumns(counts) for name, side in sides.items()}
+    grid = lookup(members.groupBy(*by).agg(*block_counts))
     tile = [*by, "_left_block", "_right_block"]
 
     def blocks(name: str, other: str) -> GroupedData:
         placed = (
-            sized[name]
+            join_on(sides[name].rows, grid, by)
             .where("_left_blocks > 0 AND _right_blocks > 0")
             .withColumn(f"_{name}_block", F.pmod(F.xxhash64(sides[name].key), F.col(f"_{name}_blocks")))
             .withColumn(f"_{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"_{other}_blocks") - 1)))
@@ -74,7 +68,8 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a matrix of doubles, with NaN for null elements."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
 def chunks(rows: int, cells_per_row: int) -> Iterator[slice]:

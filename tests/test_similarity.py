@@ -1,16 +1,18 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from keelwatch.operators.similarity import embeddings, metrics
+from keelwatch.operators.similarity import embeddings, metrics, neighbours
 from keelwatch.operators.similarity.neighbours import Effort, nearest
 from keelwatch.operators.staging import literal_rows
 from keelwatch.plans import embeddings as queries
 from keelwatch.plans import embeddings_sql
 from tests.brute_force import grouped, is_number
-from tests.support import INF, NAN, assert_same_rows, keyed, records, run_sql, table_records
+from tests.support import INF, NAN, assert_same_rows, data_folder, keyed, records, run_sql, table_records
 
 # Forces the search through many small cells and tiles, as on a large collection.
-MANY_CELLS = {"cell_rows": 40, "tile_rows": 48, "direct_pairs": 0}
+MANY_CELLS = {"cell_rows": 20, "tile_rows": 16}
 
 
 def gappy(q, c):
@@ -77,21 +79,42 @@ def test_the_search_through_cells_is_exact_despite_ties_copies_and_small_groups(
     assert_same_rows(nearest(*sides, 7, metric(), by=["tenant"], effort=Effort(**MANY_CELLS)), expected)
 
 
-def test_the_approximate_search_finds_nearly_all_true_neighbours(spark):
-    candidates, asked = clustered(3000, 32, 1), clustered(200, 32, 2)
-    effort = Effort(reach=queries.APPROXIMATE.reach, **MANY_CELLS)
-    sides = frame(spark, "query_id", asked), frame(spark, "neighbour_id", candidates)
-    found = keyed(nearest(*sides, 10, metrics.Cosine(), effort=effort), "query_id", "neighbour_id")
-    distances = np.array([DISTANCES[metrics.Cosine](vector, candidates) for vector in asked])
-    tenth = np.sort(distances, axis=1)[:, 9]
-    assert len(found) == 2000
-    assert all(row["distance"] == pytest.approx(distances[pair]) for pair, row in found.items())
-    assert np.mean([distances[pair] <= tenth[pair[0]] for pair in found]) >= 0.95
-
-
-def test_the_approximate_search_is_exact_on_a_small_collection(spark, dirty):
-    exact = run_sql(dirty, f"SELECT * EXCLUDE (metric) FROM ({embeddings_sql.KNN_EXACT}) WHERE metric = 'cosine'")
-    assert_same_rows(queries.knn_approx(spark, dirty), exact)
+def test_the_approximate_search_finds_nine_tenths_of_the_true_neighbours(spark):
+    folder = data_folder("sf0.1")
+    asked, stored = (keyed(usable_vectors(folder, operation), "vector_id") for operation in ("search", "put"))
+    units = np.array([row["unit"] for row in stored.values()])
+    tenth = {query_id: np.sort(2 - 2 * units @ row["unit"])[9] for query_id, row in asked.items()}
+    found = keyed(queries.knn_approx(spark, folder), "query_id", "neighbour_id")
+    assert len(found) == 10 * len(asked)
+    distances = [2 - 2 * asked[query_id]["unit"] @ stored[neighbour_id]["unit"] for query_id, neighbour_id in found]
+    assert [row["distance"] for row in found.values()] == pytest.approx(distances, abs=1e-9)
+    assert np.mean([row["distance"] <= tenth[row["query_id"]] + 1e-9 for row in found.values()]) >= 0.95
+
+
+def test_further_queries_change_no_approximate_result(spark):
+    random, effort = np.random.default_rng(0), Effort(probes=3, cell_rows=200)
+    asked = frame(spark, "query_id", random.normal(size=(1500, 16)))
+    candidates = frame(spark, "neighbour_id", random.normal(size=(2000, 16)))
+    few, many = (nearest(rows, candidates, 3, metrics.Cosine(), effort=effort) for rows in (asked.limit(40), asked))
+    assert_same_rows(few, many.join(few, "query_id", "left_semi"))
+
+
+def test_an_exact_search_compares_a_falling_share_of_a_growing_collection(spark, monkeypatch):
+    pairs, map_tiles = [], neighbours.map_tiles
+
+    def counting(left, right, *rest):
+        asked, offered = (Counter(row["cell"] for row in records(side.rows.select("cell"))) for side in (left, right))
+        pairs.append(sum(count * offered[cell] for cell, count in asked.items()))
+        return map_tiles(left, right, *rest)
+
+    monkeypatch.setattr(neighbours, "map_tiles", counting)
+    shares, asked = [], frame(spark, "query_id", clustered(100, 4, 2))
+    for size in (1000, 16_000):
+        pairs.clear()
+        candidates = frame(spark, "neighbour_id", clustered(size, 4, 1))
+        nearest(asked, candidates, 5, metrics.SquaredEuclidean(), effort=Effort(cell_rows=150))
+        shares.append(sum(pairs) / (100 * size))
+    assert shares[1] < shares[0] / 3 < 0.1
 
 
 def test_a_search_with_an_empty_side_finds_nothing(spark):
