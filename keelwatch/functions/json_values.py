@@ -23,10 +23,15 @@ _KINDS = {
 def parse(document: Column | str, as_type: str = "variant") -> Column:
     """Parse JSON text; null if it is not exactly one JSON value of that type.
 
-    Spark's parser ignores whatever follows the first value. Nesting the text makes that an error.
+    Spark's parser ignores whatever follows the first value, so the text is read both as a member of an object and as
+    an element of an array. Nothing but white space can follow a value in both places.
     """
-    nested = F.concat(F.lit('[{"v":'), as_column(document), F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(nested), "$[0].v", as_type)
+    return F.try_variant_get(F.try_parse_json(F.when(_is_one_element(document), _as_member(document))), "$.v", as_type)
+
+
+def is_one_value(document: Column | str) -> Column:
+    """Whether text is exactly one JSON value, found out without building that value."""
+    return (_is_one_element(document) & F.isnotnull(F.json_object_keys(_as_member(document)))).eqNullSafe(True)
 
 
 def members(document: Column | str) -> Column:
@@ -69,5 +74,13 @@ def canonical_object(document: Column | str) -> Column:
     )[0]
 
 
+def _is_one_element(document: Column | str) -> Column:
+    return F.json_array_length(F.concat(F.lit("["), as_column(document), F.lit("]"))) == 1
+
+
+def _as_member(document: Column | str) -> Column:
+    return F.concat(F.lit('{"v":'), as_column(document), F.lit("}"))
+
+
 def _type_prefix(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 2)

@@ -52,7 +52,9 @@ def test_json_files_hold_an_array_or_one_object(spark, tmp_path):
 
 
 @pytest.mark.parametrize("schema", [None, "a long"])
-@pytest.mark.parametrize("text", ["42", '"text"', "null", '{"a": ', "[1, 2]", '{"a": 1}\n{"a": 2}', '[{"a": 1}]]'])
+@pytest.mark.parametrize(
+    "text", ["42", '"text"', "null", '{"a": ', "[1, 2]", '{"a": 1}\n{"a": 2}', '[{"a": 1}]]', '{"a": 1},0] junk']
+)
 def test_other_json_is_an_error(spark, tmp_path, text, schema):
     # The broken documents are made up for the test.
     (tmp_path / "bad.json").write_text(text)
