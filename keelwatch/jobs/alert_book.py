@@ -1,9 +1,11 @@
 """Keeping the current state of alerts as their events arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from keelwatch.jobs.loads import LastRows
 from keelwatch.operators.alert_lifecycle import alert_states, stray_events
-from keelwatch.operators.staging import lacking_key, sharing_key, stage
+from keelwatch.operators.staging import sharing_key, stage
 from keelwatch.session import concurrently
 from keelwatch.sources.store import Store
 
@@ -11,24 +13,30 @@ _ALERT = ["alert_id"]
 
 
 class AlertBook:
-    """All ``events`` received, the ``states`` of their alerts, and the ``strays``: actions on unknown alerts."""
+    """All ``events`` received, and what follows from them. A load writes only the alerts that it concerns."""
 
     def __init__(self, store: Store):
         self.events = store.table("received_alert_events")
-        self.states = store.table("alert_states")
-        self.strays = store.table("stray_alert_events")
+        self._states = LastRows(store.table("alert_states"), _ALERT, ["events_seen"])
+        self._strays = store.table("stray_alert_events")
 
     def apply(self, events: DataFrame) -> None:
         """Take a load of events, in any order and with repeats, and work out again the alerts that it concerns."""
         self.events.insert_new(events.distinct(), ["event_id"])
         concerned = stage(sharing_key(self.events.read(), events, _ALERT))
+        seen = concerned.groupBy(*_ALERT).agg(F.count("*").alias("events_seen"))
         concurrently(
             events.sparkSession,
-            [lambda: self.states.upsert(stage(alert_states(concerned)), _ALERT), lambda: self._list_strays(concerned)],
+            [
+                lambda: self._states.add(alert_states(concerned).join(seen, _ALERT)),
+                lambda: self._strays.insert_new(stray_events(concerned), ["event_id"]),
+            ],
         )
 
-    def _list_strays(self, concerned: DataFrame) -> None:
-        strays = stray_events(concerned)
-        if self.strays.exists():
-            strays = strays.unionByName(lacking_key(self.strays.read(), concerned, _ALERT))
-        self.strays.replace(strays)
+    def states(self) -> DataFrame:
+        """The current state of every raised alert."""
+        return self._states.read().drop("events_seen")
+
+    def strays(self) -> DataFrame:
+        """The actions on alerts that have still not been raised."""
+        return self._strays.read().join(self._states.table.read(), _ALERT, "left_anti")

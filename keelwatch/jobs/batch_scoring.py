@@ -7,7 +7,7 @@ from keelwatch.operators import scoring
 from keelwatch.operators.drift.models import input_samples
 from keelwatch.operators.drift.verdicts import run_fitting_tests, summarise
 from keelwatch.operators.payloads import PAYLOAD
-from keelwatch.operators.staging import stage
+from keelwatch.operators.staging import stage, stage_columns
 from keelwatch.session import concurrently
 from keelwatch.sources.store import Store, day_of
 
@@ -22,7 +22,7 @@ def run_batch_scoring(
     Scored requests are added to ``predictions``, each once. ``scoring_batches`` gets a row per model for the
     named batch, with its counts, its mean confidence and whether its inputs drifted.
     """
-    results = stage(scoring.score_requests(requests.select(*REQUEST_COLUMNS), models))
+    results = stage_columns(scoring.score_requests(requests.select(*REQUEST_COLUMNS), models), "scored")
     scored = results.where(F.col("status") == "scored").drop("status")
 
     def log_predictions() -> None:

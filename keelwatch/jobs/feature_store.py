@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import SECOND, floor_time, moment
 from keelwatch.functions.numeric import total
-from keelwatch.jobs.loads import keep_last
+from keelwatch.jobs.loads import LastRows
 from keelwatch.operators import features
 from keelwatch.operators.features import HISTORY_LIFETIME, LATEST_LIFETIME, SLOT, WRITE_ORDER, is_unexpired
 from keelwatch.operators.staging import stage
@@ -20,8 +20,8 @@ class FeatureStore:
 
     def __init__(self, store: Store, definitions: DataFrame):
         self.definitions = definitions
-        self.latest = store.table("feature_latest", bucket_of("feature_name"))
-        self.history = store.table("feature_history", day_of("event_time"))
+        self.latest = LastRows(store.table("feature_latest", bucket_of("feature_name")), SLOT, WRITE_ORDER)
+        self.history = LastRows(store.table("feature_history", day_of("event_time")), [*SLOT, "second"], WRITE_ORDER)
         self.receipts = store.table("feature_receipts", day_of("written_at"))
         self.loads = store.table("feature_loads")
 
@@ -38,7 +38,7 @@ class FeatureStore:
         concurrently(
             writes.sparkSession,
             [
-                lambda: keep_last(self.latest, values, SLOT, WRITE_ORDER),
+                lambda: self.latest.add(values),
                 lambda: self._extend_history(values, as_of),
                 lambda: self.receipts.insert_new(receipts, ["write_id"]),
                 lambda: self.loads.upsert(stage(counts), ["load"]),
@@ -70,9 +70,9 @@ class FeatureStore:
         """Keep the last write for each second of event time, and let go of those that have expired."""
         is_kept = is_unexpired(as_of, HISTORY_LIFETIME)
         seconds = values.where(is_kept).withColumn("second", floor_time("event_time", SECOND))
-        keep_last(self.history, seconds, [*SLOT, "second"], WRITE_ORDER)
-        aged_days = self.history.partitions_of(self.history.read().where(~is_kept))
-        self.history.rewrite(aged_days, lambda rows: rows.where(is_kept))
+        self.history.add(seconds)
+        stored = self.history.table
+        stored.rewrite(stored.partitions_of(stored.read().where(~is_kept)), lambda rows: rows.where(is_kept))
 
 
 def serve_features(

@@ -1,6 +1,7 @@
 """Helpers for jobs that take their input in several loads."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import moment
 from keelwatch.operators.ordering import last_per_key
-from keelwatch.sources.store import Table
+from keelwatch.sources.store import MOST_PIECES, Table
 
 
 def split_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
@@ -18,12 +19,26 @@ def split_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataF
     return [rows.where(~before_start & before_end) for before_start, before_end in pairwise(is_before)]
 
 
-def keep_last(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-    """Merge rows into a table so that each key keeps its last row in the order, whenever that arrived.
+@dataclass(frozen=True)
+class LastRows:
+    """A table in which each key has its last row in the order, whenever that arrived.
 
-    Loads can therefore be reordered or repeated without changing the outcome.
+    Loads can therefore be reordered or repeated without changing the outcome. A load is only appended, so it costs what
+    it brings. Reading picks the last rows, and a partition is merged once many loads have added to it.
     """
-    if table.exists():
-        table.rewrite(table.partitions_of(rows), lambda stored: last_per_key(rows.unionByName(stored), key, order))
-    else:
-        table.append(last_per_key(rows, key, order))
+
+    table: Table
+    key: Sequence[str]
+    order: Sequence[str]
+
+    def add(self, rows: DataFrame) -> None:
+        """Take a load."""
+        self.table.append(self._resolved(rows))
+        self.table.compact(MOST_PIECES, self._resolved)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._resolved(self.table.read())
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.key, self.order)

@@ -1,10 +1,15 @@
-"""The scheduled checks: input drift, input quality, model performance and host health."""
+"""The scheduled checks: input drift, input quality, model performance and host health.
+
+Each reads a data folder, or a store that holds tables of the same names, such as that of served models.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from keelwatch.functions.clock import on_days
 from keelwatch.jobs.baselines import current_baselines
 from keelwatch.jobs.scope import Scope
 from keelwatch.operators import notices, performance
@@ -20,7 +25,7 @@ _REPORT_KEY = ["model_id", "day"]
 
 
 def run_drift_check(
-    data_dir: str, store: Store, scope: Scope = Scope(), feature_types: Mapping[str, str] | None = None
+    data_dir: str | Store, store: Store, scope: Scope = Scope(), feature_types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Check daily inputs for drift, and return one row per active model and day with traffic.
 
@@ -46,7 +51,7 @@ def run_drift_check(
     return reports
 
 
-def run_quality_check(data_dir: str, store: Store, scope: Scope = Scope()) -> DataFrame:
+def run_quality_check(data_dir: str | Store, store: Store, scope: Scope = Scope()) -> DataFrame:
     """Score the quality of daily inputs, and return one row per active model and day with enough traffic.
 
     Adds to ``quality_reports`` and ``quality_findings`` (one row per feature). A model and day that already
@@ -67,12 +72,12 @@ def run_quality_check(data_dir: str, store: Store, scope: Scope = Scope()) -> Da
 
 
 def run_performance_metrics(
-    data_dir: str, store: Store, scope: Scope = Scope(), log: DataFrame | None = None
+    data_dir: str | Store, store: Store, scope: Scope = Scope(), log: DataFrame | None = None
 ) -> DataFrame:
     """Measure daily performance, and return one row per active model and day with enough labels.
 
     Labels keep arriving, so rows of ``model_performance`` are updated when a day is computed again.
-    ``performance_skips`` says which models and days the latest run left out, and why. Pass a ``log`` with
+    ``performance_skips`` says which models and days were left out when last computed, and why. Pass a ``log`` with
     merged feedback to use it instead of the data folder's.
     """
     spark = store.spark
@@ -85,13 +90,18 @@ def run_performance_metrics(
         return metrics
 
     def report_skips() -> None:
-        store.table("performance_skips").replace(performance.skipped_days(models, log))
+        table, skips = store.table("performance_skips"), performance.skipped_days(models, log)
+        if table.exists():
+            day = F.col("metric_date").cast("timestamp_ntz")
+            in_scope = scope.narrow(table.read()).where(day.isNull() | on_days(day, scope.first_day, scope.last_day))
+            skips = skips.unionByName(table.read().exceptAll(in_scope))
+        table.replace(skips)
 
     return concurrently(spark, [measure, report_skips])[0]
 
 
 def run_performance_alerts(
-    data_dir: str,
+    data_dir: str | Store,
     store: Store,
     scope: Scope = Scope(),
     thresholds: Mapping[str, float] = performance.THRESHOLDS,
@@ -104,7 +114,7 @@ def run_performance_alerts(
     return shortfalls
 
 
-def run_host_check(data_dir: str, store: Store, as_of: datetime) -> DataFrame:
+def run_host_check(data_dir: str | Store, store: Store, as_of: datetime) -> DataFrame:
     """Add an alert to ``alerts`` for every host that is overloaded or silent, and return all hosts' health."""
     health = stage(host_health(read_table(store.spark, data_dir, "telemetry_records"), as_of))
     _raise(store, notices.host_notices(health, as_of))

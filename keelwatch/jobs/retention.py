@@ -1,7 +1,8 @@
 """Expiring old rows of stored tables.
 
 Days that have expired as a whole just leave the table, and only days with both kinds of rows are rewritten.
-The files of expired rows are then listed by ``Table.superseded_folders`` for their owner to reclaim.
+The files of expired rows are then removed if this run wrote them. Those of earlier runs may still have readers, so
+they are only listed by ``Table.superseded_folders`` for their owner to reclaim.
 """
 
 from collections.abc import Mapping
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import moment
-from keelwatch.operators.staging import literal_rows, lookup
+from keelwatch.operators.staging import literal_rows, lookup, stage
 from keelwatch.session import concurrently
+from keelwatch.sources import filesystem
 from keelwatch.sources.store import Store, Table, day_of
 
 _REPORT = """
@@ -63,7 +65,7 @@ def run_retention(
 def expire_embeddings(store: Store, name: str, as_of: datetime, policy: Policy = EMBEDDING_POLICY) -> DataFrame:
     """Expire a stored collection of embeddings, and describe what each model lost and has left."""
     table = policy.table(store, name)
-    before = table.read().groupBy("model_name").count()
+    before = stage(table.read().groupBy("model_name").count())
     _expire(store, name, policy, as_of, dry_run=False)
     after = table.read().groupBy("model_name").agg(
         F.count("*").alias("kept"),
@@ -108,5 +110,7 @@ def _expire(store: Store, name: str, policy: Policy, as_of: datetime, dry_run: b
             [day.day for day in days if day.expired],
             lambda rows: judged(rows.where(may_stay)).where(~is_expired).select(*rows.columns),
         )
+        for folder in store.written.intersection(table.superseded_folders()):
+            filesystem.remove_own_folder(store.spark, folder)
     oldest = min((day.oldest for day in days if day.oldest), default=None)
     return name, cutoff, deleted + kept, deleted, kept, oldest

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelwatch.functions.clock import on_days
 from keelwatch.operators.columns import matching
 from keelwatch.sources.catalog import read_table
+from keelwatch.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,6 @@ class Scope:
             rows = rows.where(on_days("prediction_time", self.first_day, self.last_day))
         return matching(rows, model_id=self.model_id)
 
-    def read(self, spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    def read(self, spark: SparkSession, data_dir: str | Store, name: str, *, spread: bool = False) -> DataFrame:
         """The rows in scope of one of the data folder's tables."""
         return self.narrow(read_table(spark, data_dir, name, spread=spread))

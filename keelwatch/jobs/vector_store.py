@@ -1,14 +1,18 @@
 """A stored collection of embeddings, one entry per piece of content."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions import json_values as js
 from keelwatch.functions.clock import moment
-from keelwatch.jobs.loads import keep_last
-from keelwatch.operators.similarity.embeddings import is_usable, length
+from keelwatch.functions.numeric import all_of
+from keelwatch.jobs.loads import LastRows
+from keelwatch.operators.columns import matching
+from keelwatch.operators.similarity.embeddings import DRIFT_DISTANCE, is_usable, length, search
+from keelwatch.operators.similarity.neighbours import Effort
 from keelwatch.operators.staging import stage
 from keelwatch.session import concurrently
 from keelwatch.sources.store import Store, bucket_of
@@ -27,7 +31,7 @@ class VectorStore:
 
     def __init__(self, store: Store, dimension: int):
         self.dimension = dimension
-        self.calls = store.table("vectors", bucket_of("model_name"))
+        self.calls = LastRows(store.table("vectors", bucket_of("model_name")), ["content_id"], _CALL_ORDER)
         self.rejected = store.table("rejected_vectors")
 
     def apply(self, log: DataFrame) -> None:
@@ -55,7 +59,7 @@ class VectorStore:
         concurrently(
             log.sparkSession,
             [
-                lambda: keep_last(self.calls, accepted, ["content_id"], _CALL_ORDER),
+                lambda: self.calls.add(accepted),
                 lambda: self.rejected.insert_new(refused, ["vector_id"]),
             ],
         )
@@ -65,8 +69,34 @@ class VectorStore:
         deletions = self.calls.read().join(ids.select("content_id"), "content_id", "left_semi").withColumns(
             {"stored_at": moment(at), "embedding": F.lit(None).cast("array<float>"), "is_deleted": F.lit(True)}
         )
-        keep_last(self.calls, stage(deletions), ["content_id"], _CALL_ORDER)
+        self.calls.add(deletions)
 
     def entries(self) -> DataFrame:
         """The stored vectors, at length 1."""
         return self.calls.read().where(~F.col("is_deleted")).drop("is_deleted")
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        *,
+        model_name: str | None = None,
+        own_model: bool = False,
+        metadata: Mapping[str, str] | None = None,
+        effort: Effort = Effort(),
+    ) -> DataFrame:
+        """The k entries nearest by cosine to each of ``queries`` (vector_id, vector), with their stored features.
+
+        Only entries count that belong to ``model_name``, or with ``own_model`` to the query's own ``model_name``, and
+        whose features hold the strings of ``metadata``. ``is_drift`` says that even the nearest of them is far away.
+        """
+        entries = matching(self.entries(), model_name=model_name).withColumnRenamed("embedding", "vector")
+        if metadata:
+            stored = js.strings_at("features", *metadata)
+            entries = entries.where(all_of(stored[key] == value for key, value in metadata.items()))
+        found = search(queries, entries, k, matching=["model_name"] * own_model, effort=effort)
+        described = entries.withColumnRenamed("vector_id", "neighbour_id")
+        is_drift = F.min("distance").over(Window.partitionBy("query_id")) > DRIFT_DISTANCE
+        matches = found.withColumn("is_drift", is_drift).join(described, "neighbour_id")
+        entry = ["model_name", "neighbour_id", "content_id", "stored_at"]
+        return matches.select("query_id", "rank", *entry, "distance", "is_drift", "features")

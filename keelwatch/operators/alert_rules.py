@@ -23,12 +23,13 @@ def unusable_rules(rules: DataFrame) -> DataFrame:
     return rules.withColumn("at_fault", _faults()).where(F.col("at_fault") != "")
 
 
-def tick_summaries(points: DataFrame) -> DataFrame:
-    """Mergeable summaries of the finite points, by the first and last tick whose window holds them."""
+def tick_summaries(points: DataFrame, rules: DataFrame) -> DataFrame:
+    """Mergeable summaries of the rules' finite points, by the first and last tick whose window holds them."""
     before = floor_time("recorded_at", TICK)
     first_tick = F.when(before == F.col("recorded_at"), before).otherwise(before + interval(TICK))
     return (
         points.where(is_finite("value"))
+        .join(rules, "metric_name", "left_semi")
         .groupBy("metric_name", first_tick.alias("first_tick"), (before + interval(WINDOW)).alias("last_tick"))
         .agg(
             F.count("*").alias("count"),

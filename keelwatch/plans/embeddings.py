@@ -15,15 +15,13 @@ from keelwatch.jobs import retention
 from keelwatch.jobs.loads import split_at
 from keelwatch.jobs.vector_store import VectorStore
 from keelwatch.operators.similarity import embeddings
-from keelwatch.operators.similarity.neighbours import Effort
+from keelwatch.operators.similarity.neighbours import APPROXIMATE
 from keelwatch.operators.staging import union_all
 from keelwatch.plans.defaults import AS_OF, EMBEDDING_DIMENSION, LOAD_CUTS
 from keelwatch.session import concurrently
 from keelwatch.sources.catalog import read_table
 from keelwatch.sources.store import Store
 
-APPROXIMATE = Effort(reach=0.1)
-
 
 def hashed_word_counts(texts: Sequence[str]) -> np.ndarray:
     """An example of a user's embedding function: 256 word counts, placed by the first byte of the word's MD5."""
@@ -37,10 +35,10 @@ def hashed_word_counts(texts: Sequence[str]) -> np.ndarray:
 
 def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest stored vectors of every search, under cosine, Euclidean and dot-product distance."""
-    searches, stored = _searches_and_stored(spark, data_dir)
+    sides = embeddings.search_sides(*_searches_and_stored(spark, data_dir))
 
     def under(metric: str) -> DataFrame:
-        found = embeddings.search(searches, stored, metric=metric)
+        found = sides.nearest(10, embeddings.METRICS[metric])
         return found.select("query_id", F.lit(metric).alias("metric"), "rank", "neighbour_id", "distance")
 
     return union_all(concurrently(spark, (partial(under, metric) for metric in embeddings.METRICS)))
@@ -53,7 +51,7 @@ def knn_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten near stored vectors of every search. A large collection is searched only in the closest cells."""
+    """Ten near stored vectors of every search, from the sixteen cells with the closest centres."""
     return embeddings.search(*_searches_and_stored(spark, data_dir), effort=APPROXIMATE)
 
 
@@ -86,10 +84,13 @@ def contrastive_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all logged puts and deletes to a new vector store, and give the entries that remain."""
-    store = VectorStore(Store.scratch(spark), EMBEDDING_DIMENSION)
-    for load in split_at(read_table(spark, data_dir, "embedding_log"), "logged_at", LOAD_CUTS):
-        store.apply(load)
-    return store.entries().drop("features")
+    return _filled_store(spark, data_dir).entries().drop("features")
+
+
+def vector_store_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest entries of its model for every search, in the store that all logged puts and deletes leave."""
+    searches, _ = _searches_and_stored(spark, data_dir)
+    return _filled_store(spark, data_dir).search(searches, own_model=True).drop("features")
 
 
 def embedding_cleanup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -100,6 +101,13 @@ def embedding_cleanup(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return retention.expire_embeddings(store, "embeddings", as_of)
 
 
+def _filled_store(spark: SparkSession, data_dir: str) -> VectorStore:
+    store = VectorStore(Store.scratch(spark), EMBEDDING_DIMENSION)
+    for load in split_at(read_table(spark, data_dir, "embedding_log"), "logged_at", LOAD_CUTS):
+        store.apply(load)
+    return store
+
+
 def _searches_and_stored(
     spark: SparkSession, data_dir: str, metadata: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:

@@ -90,8 +90,8 @@ def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_rule_conditions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each alert rule's value and state at every evaluation, replayed over the stored points."""
-    summaries = alert_rules.tick_summaries(_points(spark, data_dir))
-    states = alert_rules.conditions(summaries, read_table(spark, data_dir, "alert_rules"), until=as_of)
+    rules = read_table(spark, data_dir, "alert_rules")
+    states = alert_rules.conditions(alert_rules.tick_summaries(_points(spark, data_dir), rules), rules, until=as_of)
     return states.drop("severity", "held_since")
 
 
@@ -100,7 +100,7 @@ def alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
     book = AlertBook(Store.scratch(spark))
     for load in split_at(read_table(spark, data_dir, "alert_events"), "event_time", LOAD_CUTS):
         book.apply(load)
-    return book.states.read()
+    return book.states()
 
 
 def overdue_critical_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -5,14 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from keelwatch.session import prepare
 from keelwatch.sources import filesystem
 from keelwatch.sources.schemas import SCHEMAS
+from keelwatch.sources.store import Store
 
+# A backlog is taken in micro-batches of about this size.
+BYTES_PER_BATCH = 16 * 2**30
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read ``data_dir/name.parquet``, a file or a folder of files, with its declared schema.
+
+def read_table(spark: SparkSession, data_dir: str | Store, name: str, *, spread: bool = False) -> DataFrame:
+    """Read ``data_dir/name.parquet``, a file or a folder of files, with its declared schema; or a store's table.
 
     Ask for ``spread`` when costly work per row follows, such as parsing payloads; see :func:`spread_over_cores`.
     """
-    table = prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = prepare(spark).read.schema(SCHEMAS[name])
+    table = data_dir.table(name).read() if isinstance(data_dir, Store) else reader.parquet(f"{data_dir}/{name}.parquet")
     return spread_over_cores(table) if spread else table
 
 
@@ -29,12 +34,10 @@ def spread_over_cores(table: DataFrame) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, *, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Read the same table as a stream of its files, present and future."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read the same table as a stream of its files, present and future. A batch has at least one file."""
+    reader = prepare(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     if filesystem.is_folder(spark, f"{data_dir}/{name}.parquet"):
         return reader.parquet(f"{data_dir}/{name}.parquet")
     # The file source refuses the path of a single file but accepts a pattern that matches it.

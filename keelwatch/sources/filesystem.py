@@ -1,4 +1,4 @@
-"""Listings and small text files on any file system that Spark can reach. Nothing here deletes."""
+"""Listings and small text files on any file system that Spark can reach."""
 
 import uuid
 from urllib.parse import unquote
@@ -59,6 +59,12 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,7 +6,7 @@ takes effect all at once. Each table has one writer at a time; of two that overl
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from keelwatch.session import scratch_folder
 from keelwatch.sources import filesystem
 from keelwatch.sources.releases import Releases
 
+# Jobs that append all the time merge a partition once it has more pieces than this.
+MOST_PIECES = 32
+
 _PARTITION = "table_partition"
 _WHOLE_TABLE = "all"
 _NAME_BUCKETS = 16
@@ -38,9 +41,10 @@ class Table:
     rows that are costly to compute.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, partition_by: str | None, written: set[str]):
         self.spark = spark
         self.root = root
+        self._written_here = written
         self._releases = Releases(spark, root)
         self._partition_by = partition_by
 
@@ -102,10 +106,10 @@ class Table:
         else:
             self._commit(None, rows)
 
-    def compact(self, most_pieces: int = 1) -> None:
+    def compact(self, most_pieces: int = 1, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Merge the files of every partition that appends have left in more than so many pieces."""
         stored = _folders(self._releases.current())
-        self.rewrite([value for value, folders in stored.items() if len(folders) > most_pieces], lambda rows: rows)
+        self.rewrite([value for value, folders in stored.items() if len(folders) > most_pieces], merge)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current release does not use. Their owner may remove them while no job uses the table."""
@@ -145,6 +149,7 @@ class Table:
             balanced = rows.withColumn(_PARTITION, self._partition_of_row(release)).hint("rebalance", _PARTITION)
             balanced.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
         added = {value: [*kept.get(value, []), path] for value, path in self._written(folder).items()}
+        self._written_here.update(f"{self.root}/{paths[-1]}" for paths in added.values())
         record = {
             "schema": rows.schema.json(),
             "partition_by": self._partitioning(release),
@@ -162,10 +167,14 @@ class Table:
 
 @dataclass(frozen=True)
 class Store:
-    """A folder in which jobs keep their tables, exports and stream positions."""
+    """A folder in which jobs keep their tables, exports and stream positions.
+
+    ``written`` holds the data folders that were made through this object, which are all that a job may ever remove.
+    """
 
     spark: SparkSession
     root: str
+    written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -178,7 +187,7 @@ class Store:
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """A table of the store. Only its first writer needs to say how it is partitioned."""
-        return Table(self.spark, self.path(name), partition_by)
+        return Table(self.spark, self.path(name), partition_by, self.written)
 
 
 def _folders(release: dict | None) -> dict[str, list[str]]:

@@ -9,10 +9,11 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from keelwatch.jobs import baselines, exports, monitoring, retention
+from keelwatch.jobs import baselines, exports, loads, monitoring, retention
 from keelwatch.jobs.alert_book import AlertBook
 from keelwatch.jobs.batch_scoring import run_batch_scoring
 from keelwatch.jobs.feature_store import FeatureStore, serve_features
@@ -27,6 +28,7 @@ from keelwatch.plans.defaults import AS_OF
 from keelwatch.sources.catalog import read_table
 from keelwatch.sources.files import read_csv
 from keelwatch.sources.releases import Releases
+from keelwatch.sources.store import Store
 from tests.brute_force import grouped, is_number, payload
 from tests.support import NAN, add_file, assert_same_rows, keyed, records, run_sql, table, table_records
 
@@ -53,6 +55,14 @@ def stored(store, name):
     return records(store.table(name).read())
 
 
+def rows_on_disk(store):
+    """The rows in all files of each table, whether the table lists them or not."""
+    counts = Counter()
+    for file in Path(store.root).rglob("*.parquet"):
+        counts[file.relative_to(store.root).parts[0]] += pq.read_metadata(file).num_rows
+    return counts
+
+
 def test_the_drift_check_reports_and_alerts_once(sample, store):
     with stopped_after(2):
         monitoring.run_drift_check(sample, store, Scope.day(LAST_DAY))
@@ -103,14 +113,19 @@ def test_recomputing_a_day_updates_only_that_day(store, tmp_path):
 
     add_file(tmp_path, "model_registry", [{"model_id": model, "status": "active"} for model in (1, 2, 3)])
     add_file(tmp_path, "prediction_log", predictions(1, 3, 10, 0) + predictions(1, 4, 10, 0) + predictions(2, 4, 9, 0))
+    add_file(tmp_path, "prediction_log", predictions(2, 3, 1, 0))
     monitoring.run_performance_metrics(str(tmp_path), store)
     add_file(tmp_path, "prediction_log", predictions(1, 3, 0, 10) + predictions(1, 4, 0, 10))
     monitoring.run_performance_metrics(str(tmp_path), store, Scope.day(LAST_DAY))
     assert sorted(
         (row["metric_date"].day, row["accuracy"]) for row in stored(store, "model_performance")
     ) == [(3, 1), (4, 0.5)]
-    skips = {row["model_id"]: row["reason"] for row in stored(store, "performance_skips")}
-    assert skips == {2: "insufficient_labels", 3: "no_predictions"}
+    skips = keyed(stored(store, "performance_skips"), "model_id", "metric_date")
+    assert {key: row["reason"] for key, row in skips.items()} == {
+        (2, date(2025, 4, 3)): "insufficient_labels",
+        (2, LAST_DAY): "insufficient_labels",
+        (3, None): "no_predictions",
+    }
 
 
 def test_performance_and_host_alerts_share_one_table_and_are_raised_once(sample, store):
@@ -157,6 +172,23 @@ def test_feature_loads_can_be_reordered_and_interrupted(spark, dirty, store):
     assert counts["transformation_errors"] == sum(row["failed"] is True for row in served) > 0
 
 
+def test_a_small_load_writes_only_its_own_rows_until_the_pieces_are_merged(spark, store, monkeypatch):
+    def load(first, count):
+        shared = {"event_time": AS_OF, "written_at": AS_OF}
+        rows = [shared | {"write_id": first + n, "feature_name": f"f{n % 19}", "entity_id": n} for n in range(count)]
+        features.ingest(table(spark, "feature_values", rows), str(first), AS_OF)
+        return rows_on_disk(store)
+
+    monkeypatch.setattr(loads, "MOST_PIECES", 2)
+    features = FeatureStore(store, table(spark, "feature_definitions", []))
+    before = load(0, 1000)
+    tables = ["feature_latest", "feature_history", "feature_receipts"]
+    assert load(1000, 19) - before == {**dict.fromkeys(tables, 19), "feature_loads": 1}
+    load(2000, 19)
+    merged = keyed(features.latest.table.read(), "entity_id")
+    assert [merged[n]["write_id"] for n in range(1000)] == [*range(2000, 2019), *range(19, 1000)]
+
+
 def test_feature_history_expires_while_the_latest_value_stays(spark, store):
     def write(write_id, time):
         row = {"write_id": write_id, "feature_name": "f", "entity_id": write_id, "event_time": time, "written_at": time}
@@ -209,6 +241,36 @@ def test_the_vector_store_equals_a_replay_in_order(spark, dirty, store):
     assert vectors.entries().count() == len(entries) - 5
 
 
+def test_searches_of_the_vector_store_equal_brute_force(spark, dirty):
+    entries = grouped(records(embeddings.embedding_store_job(spark, dirty)), "model_name")
+    found = grouped(records(embeddings.vector_store_search_job(spark, dirty).orderBy("rank")), "query_id")
+    for call in table_records(dirty, "embedding_log"):
+        vector, matches = call["embedding"] or [], found[call["vector_id"]]
+        if call["operation"] != "search" or len(vector) != 32 or not all(map(is_number, vector)) or not any(vector):
+            assert not matches
+            continue
+        unit = vector / np.linalg.norm(vector)
+        distances = sorted(2 - 2 * unit @ entry["embedding"] for entry in entries[call["model_name"]])[:10]
+        assert [match["distance"] for match in matches] == pytest.approx(distances, abs=1e-6)
+        assert all(match["is_drift"] == (distances[0] > 0.8) for match in matches)
+
+
+def test_searches_see_later_loads_and_obey_filters(spark, store):
+    def call(vector_id, operation, model, category, vector=None):
+        names = "vector_id", "operation", "model_name", "features", "embedding", "logged_at"
+        return dict(zip(names, (vector_id, operation, model, json.dumps({"category": category}), vector, AS_OF)))
+
+    def nearest(**filters):
+        return vectors.search(query, 1, **filters).select("neighbour_id", "features").first()
+
+    vectors, query = VectorStore(store, 2), spark.sql("SELECT 0L AS vector_id, array(1D, 0D) AS vector")
+    puts = [call(1, "put", "m", "a", [1, 0]), call(2, "put", "m", "b", [1, 2]), call(3, "put", "n", "b", [1, 1])]
+    vectors.apply(table(spark, "embedding_log", puts))
+    assert nearest(metadata={"category": "b"}) == (3, '{"category": "b"}')
+    vectors.apply(table(spark, "embedding_log", [call(4, "delete", "m", "a")]))
+    assert nearest(model_name="m").neighbour_id == 2
+
+
 def test_feedback_can_be_reordered_and_interrupted_and_touches_only_the_label(spark, dirty, store):
     log, labelled = read_table(spark, dirty, "prediction_log"), LabelledLog(store)
     labelled.log.append(log)
@@ -229,16 +291,16 @@ def test_feedback_can_be_reordered_and_interrupted_and_touches_only_the_label(sp
 def test_alert_actions_may_arrive_before_the_alert(spark, dirty, store):
     events, book = read_table(spark, dirty, "alert_events"), AlertBook(store)
     book.apply(events.where("action <> 'raised'"))
-    assert book.states.read().isEmpty()
+    assert book.states().isEmpty()
     with stopped_after(1):
         book.apply(events.where("action = 'raised'"))
     book.apply(events.where("action = 'raised'"))
-    assert_same_rows(book.states.read(), run_sql(dirty, telemetry_sql.ALERT_STATUS))
+    assert_same_rows(book.states(), run_sql(dirty, telemetry_sql.ALERT_STATUS))
     stray = run_sql(
         dirty, "SELECT DISTINCT * FROM alert_events QUALIFY NOT bool_or(action = 'raised') OVER (PARTITION BY alert_id)"
     )
     assert stray
-    assert_same_rows(book.strays.read(), stray)
+    assert_same_rows(book.strays(), stray)
 
 
 def test_retention_dry_run_interruption_and_second_run(spark, dirty, store):
@@ -254,10 +316,19 @@ def test_retention_dry_run_interruption_and_second_run(spark, dirty, store):
     assert_same_rows(retention.run_retention(store, as_of, policies), planned)
     kept = f"SELECT * FROM telemetry_records WHERE recorded_at >= '{as_of - timedelta(days=1)}'"
     assert_same_rows(stored(store, "telemetry_records"), run_sql(dirty, kept))
+    assert rows_on_disk(store) == {row["table_name"]: row["rows_kept"] for row in planned}
     nothing_left = [{**row, "rows_before": row["rows_kept"], "rows_deleted": 0} for row in planned]
     assert_same_rows(retention.run_retention(store, as_of, policies), nothing_left)
 
 
+def test_retention_leaves_the_files_of_other_runs_to_their_owner(spark, store):
+    policies = {"prediction_log": retention.POLICIES["prediction_log"]}
+    old = table(spark, "prediction_log", [{"prediction_time": datetime(2020, 1, 1)}])
+    policies["prediction_log"].table(store, "prediction_log").append(old)
+    assert retention.run_retention(Store(spark, store.root), AS_OF, policies).first().rows_deleted == 1
+    assert rows_on_disk(store) == {"prediction_log": 1} and len(store.table("prediction_log").superseded_folders()) == 1
+
+
 def test_baseline_samples_are_capped_seeded_and_replace_earlier_ones(spark, sample, store):
     log = read_table(spark, sample, "prediction_log")
     logged = grouped(table_records(sample, "prediction_log"), "model_id")
