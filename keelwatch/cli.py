@@ -2,11 +2,12 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelwatch.functions.clock import utc_now
 from keelwatch.jobs import monitoring, retention
 from keelwatch.jobs.datasets import run_dataset_quality
 from keelwatch.jobs.exports import export_telemetry
@@ -35,7 +36,7 @@ _STREAMS = {
     "scoring": (scoring.score_stream, "prediction_log", "model_registry"),
     "telemetry": (telemetry.ingest_telemetry, "telemetry_records"),
     "usage": (telemetry.track_model_usage, "telemetry_records"),
-    "alerts": (rule_alerts.watch_rules, "metric_points", "alert_rules"),
+    "alerts": (partial(rule_alerts.watch_rules, until=utc_now), "metric_points", "alert_rules"),
 }
 
 
@@ -100,11 +101,10 @@ def _summary(function: Callable) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keelwatch", description="Monitor machine-learning models and their data.")
     commands = parser.add_subparsers(dest="command", required=True)
-    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     shared = {
         "data": {"required": True, "help": "folder of the monitoring tables"},
         "store": {"required": True, "help": "folder in which the job keeps its results"},
-        "as-of": {"type": datetime.fromisoformat, "default": now, "help": "time in UTC (default: now)"},
+        "as-of": {"type": datetime.fromisoformat, "default": utc_now(), "help": "time in UTC (default: now)"},
     }
 
     def add(name: str, run: Command, purpose: str, *needs: str) -> argparse.ArgumentParser:

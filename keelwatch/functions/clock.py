@@ -1,6 +1,6 @@
 """Arithmetic on ``timestamp_ntz`` values that never consults the session's time zone."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
+def utc_now() -> datetime:
+    """The present second in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

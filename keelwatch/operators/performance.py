@@ -1,8 +1,9 @@
 """Live performance of deployed models, from logged predictions whose outcome is known."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,18 +52,13 @@ def score_tallies(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return evaluation.score_counts(rows.where(actual.isin(0, 1)), by, score, actual == 1)
 
 
-def from_tallies(outcomes: DataFrame, scores: DataFrame, by: Sequence[str], min_rows: int) -> DataFrame:
-    """Merge both kinds of tallies into the metrics of each group with enough rows.
+def from_tallies(outcomes: DataFrame, rank: Callable[[], DataFrame], by: Sequence[str], min_rows: int) -> DataFrame:
+    """Merge outcome tallies into the metrics of each group with enough rows; ``rank`` gives the groups' ``roc_auc``.
 
     A group whose outcomes are all whole is a classification, any other a regression. The other task's
     metrics are null.
     """
-    merged_scores = scores.groupBy(*by, "score").agg(
-        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
-    )
-    outcomes, ranking = concurrently(
-        outcomes.sparkSession, [lambda: stage(outcomes), lambda: evaluation.ranking_scores(merged_scores, by)]
-    )
+    outcomes, ranking = concurrently(outcomes.sparkSession, [lambda: stage(outcomes), rank])
     classes = evaluation.weighted_scores(evaluation.class_scores(outcomes, by), by).drop("num_rows")
 
     n = F.col("num_rows")
@@ -99,7 +95,8 @@ def from_tallies(outcomes: DataFrame, scores: DataFrame, by: Sequence[str], min_
 def daily_performance(models: DataFrame, log: DataFrame, min_rows: int = MIN_DAILY_ROWS) -> DataFrame:
     """The metrics of each active model and day with enough labelled predictions."""
     rows = _daily(models, labelled(log))
-    return from_tallies(outcome_tallies(rows, _DAY), score_tallies(rows, _DAY), _DAY, min_rows)
+    rank = partial(evaluation.ranking_scores, score_tallies(rows, _DAY), _DAY)
+    return from_tallies(outcome_tallies(rows, _DAY), rank, _DAY, min_rows)
 
 
 def skipped_days(models: DataFrame, log: DataFrame, min_rows: int = MIN_DAILY_ROWS) -> DataFrame:

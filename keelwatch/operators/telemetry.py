@@ -98,20 +98,38 @@ def hourly_serving(records: DataFrame) -> DataFrame:
 
 
 def model_usage(serving: DataFrame) -> DataFrame:
-    """Lifetime totals per model from distinct flattened prediction records, as a batch or a stream."""
+    """Lifetime totals per model from distinct flattened prediction records."""
+    return usage_summary(usage_tallies(serving))
+
+
+def usage_tallies(serving: DataFrame) -> DataFrame:
+    """The mergeable sums behind :func:`model_usage`."""
     weight = F.when(is_finite("processing_time_ms"), positive("request_count"))
     return (
         serving.where(F.col("model_name").isNotNull())
         .groupBy("model_name")
         .agg(
             *serving_totals(),
-            ratio(F.sum(weight * F.col("processing_time_ms")), F.sum(weight)).alias("avg_processing_time_ms"),
+            F.sum(weight * F.col("processing_time_ms")).alias("weighted_time"),
+            F.sum(weight).alias("weight"),
             F.count_if("drift_detected").alias("drift_count"),
             F.max("recorded_at").alias("last_seen"),
         )
     )
 
 
+def merged_usage(tallies: DataFrame) -> DataFrame:
+    """:func:`usage_tallies` of several loads reduced to one row per model."""
+    sums = (F.sum(name).alias(name) for name in tallies.drop("model_name", "last_seen").columns)
+    return tallies.groupBy("model_name").agg(*sums, F.max("last_seen").alias("last_seen"))
+
+
+def usage_summary(tallies: DataFrame) -> DataFrame:
+    """Turn the one tally of each model into its totals and its mean latency."""
+    means = tallies.withColumn("weighted_time", ratio("weighted_time", "weight")).drop("weight")
+    return means.withColumnRenamed("weighted_time", "avg_processing_time_ms")
+
+
 def with_traffic(samples: DataFrame) -> DataFrame:
     """Add the megabytes that each flattened system record's host sent and received since its last reading.
 

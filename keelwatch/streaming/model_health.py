@@ -7,20 +7,23 @@ offer, and no state grows in executor memory.
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.functions.clock import DAY, HOUR, floor_time, interval
+from keelwatch.functions.numeric import total
 from keelwatch.operators import input_quality, performance
 from keelwatch.operators.drift.bins import BaselineBins
 from keelwatch.operators.drift.detectors import StabilityIndex
 from keelwatch.operators.drift.models import FEATURE
 from keelwatch.operators.drift.samples import Baseline, tally, weighted
+from keelwatch.operators.ordering import Walk, running, sliced
 from keelwatch.operators.payloads import feature_values
 from keelwatch.operators.registry import MIN_DAILY_ROWS, labelled, of_active_models, with_day
-from keelwatch.operators.staging import join_on, lookup, sharing_key, stage
+from keelwatch.operators.staging import join_on, lacking_key, lookup, sharing_key, stage
 from keelwatch.session import concurrently
 from keelwatch.sources.store import Store, Table, day_of
 from keelwatch.streaming.runner import accumulate, start
@@ -37,7 +40,10 @@ def watch_drift(
     detector: StabilityIndex = StabilityIndex(),
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep the stability index of each active model's features current in the table ``trailing_drift``."""
+    """Keep the stability index of each active model's features current in the table ``trailing_drift``.
+
+    A model that gets its first baseline later is covered from the next start of the stream on.
+    """
     bins = _fixed_bins(baselines, store, detector.bins)
     traffic = store.table("hourly_traffic", day_of("hour"))
     bin_counts = store.table("hourly_bin_counts", day_of("hour"))
@@ -81,7 +87,8 @@ def watch_performance(
                 lambda: accumulate(scores, performance.score_tallies(rows, _HOURLY), load),
             ],
         )
-        results = performance.from_tallies(touched.tallies(outcomes), touched.tallies(scores), _WINDOW, MIN_DAILY_ROWS)
+        ranking = partial(_trailing_auc, scores.read(touched.days), touched.windows)
+        results = performance.from_tallies(touched.tallies(outcomes), ranking, _WINDOW, MIN_DAILY_ROWS)
         store.table("trailing_performance", day_of("window_end")).upsert(stage(results), _WINDOW)
 
     return start(log, store, "performance", update, every)
@@ -95,12 +102,14 @@ def watch_quality(log: DataFrame, models: DataFrame, store: Store, every: timede
     by = ["model_id", "day"]
     tallies = store.table("daily_input_tallies", "day")
 
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.drop("n").columns).agg(F.sum("n").alias("n"))
+
     def update(batch: DataFrame, load: str) -> None:
         rows = with_day(of_active_models(batch, models))
-        accumulate(tallies, input_quality.input_tallies(rows), load)
+        accumulate(tallies, input_quality.input_tallies(rows), load, merged)
         touched = sharing_key(tallies.read(tallies.partitions_of(rows)), rows, by)
-        merged = touched.groupBy(*touched.drop("n").columns).agg(F.sum("n").alias("n"))
-        store.table("daily_quality").upsert(input_quality.from_tallies(merged, models).reports, by)
+        store.table("daily_quality").upsert(input_quality.from_tallies(merged(touched), models).reports, by)
 
     return start(log, store, "quality", update, every)
 
@@ -133,11 +142,44 @@ def _per_window(hourly: DataFrame) -> DataFrame:
 
 
 def _fixed_bins(baselines: DataFrame, store: Store, count: int) -> BaselineBins:
-    """Fit the bins at the first start and keep them, since stored counts only make sense in the same bins."""
+    """Fit bins for the models that have none yet. The others keep theirs, in which their stored counts are."""
     rules, shares = store.table("drift_bin_rules"), store.table("drift_bin_shares")
-    if shares.exists():
-        return BaselineBins(FEATURE, count, lookup(rules.read()), lookup(shares.read()))
-    bins = BaselineBins.fit(Baseline.of(feature_values(baselines.where("is_active"), ["model_id"]), FEATURE), count)
-    rules.replace(bins.rules)
-    shares.replace(bins.shares)
-    return bins
+    is_restart, unbinned = shares.exists(), baselines.where("is_active")
+    if is_restart:
+        unbinned = lacking_key(unbinned, shares.read(), ["model_id"])
+    bins = BaselineBins.fit(Baseline.of(feature_values(unbinned, ["model_id"]), FEATURE), count)
+    rules.upsert(bins.rules, FEATURE)
+    shares.append(bins.shares)
+    return BaselineBins(FEATURE, count, lookup(rules.read()), lookup(shares.read())) if is_restart else bins
+
+
+def _trailing_auc(scores: DataFrame, windows: DataFrame) -> DataFrame:
+    """The exact ``roc_auc`` of some windows, from hourly counts per score.
+
+    The 24 windows that end on one day lie within that day and the one before. A score is therefore sorted twice, and
+    one walk along it keeps a running count for each of those windows.
+    """
+    hour, day, ends = F.hour("hour"), F.col("hour").cast("date"), range(DAY // HOUR)
+    blocks = scores.withColumn("day", F.explode(F.array(day, day + 1)))
+    by, order = ["model_id", "day"], [F.desc("score")]
+
+    def inside(name: str, end: int) -> Column:
+        return F.when((hour < end) == (F.col("day") == day), F.col(name))
+
+    counts = (
+        sharing_key(blocks, windows.withColumn("day", F.col("window_end").cast("date")), by)
+        .groupBy(*by, "score")
+        .agg(*(F.sum(inside(name, end)).alias(f"{name}_{end}") for name in ("positives", "negatives") for end in ends))
+    )
+    walk = Walk(by, order, sums={f"found_{end}": F.col(f"positives_{end}") for end in ends})
+
+    def auc(end: int) -> Column:
+        positives, negatives, found = (F.col(f"{name}_{end}") for name in ("positives", "negatives", "found"))
+        wins = total(negatives * (found - F.zeroifnull(positives) / 2))
+        return F.try_divide(wins, F.sum(positives).cast("double") * F.sum(negatives))
+
+    areas = running(sliced(counts, *by, *order), walk).groupBy(*by).agg(F.array(*map(auc, ends)).alias("areas"))
+    window_end = F.col("day").cast("timestamp_ntz") + interval(HOUR) * F.col("end")
+    return areas.select(*by, F.posexplode("areas").alias("end", "roc_auc")).select(
+        "model_id", window_end.alias("window_end"), "roc_auc"
+    )

@@ -1,10 +1,11 @@
-"""Opening and resolving alerts as metric points arrive.
+"""Opening and resolving alerts as metric points arrive and as time passes.
 
 The stored tick summaries and runs of met ticks are the rules' timers, so they survive a restart. A
 micro-batch replays the rules only from its earliest point on. Late points can therefore correct an alert
 that was already announced; the history records that instead of opening it a second time.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,37 +14,58 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.functions.clock import moment
 from keelwatch.operators import alert_rules
-from keelwatch.operators.staging import stage, union_all
+from keelwatch.operators.ordering import last_per_key
+from keelwatch.operators.staging import stage, stage_all, stage_measured, union_all
 from keelwatch.sources.store import Store, Table, day_of
-from keelwatch.streaming.runner import accumulate, start
+from keelwatch.streaming.runner import accumulate, start, with_heartbeat
 
 _ALERT = ["rule_name", "triggered_at"]
+_STATE = [*_ALERT, "severity", "trigger_value", "resolved_at"]
 
 
 def watch_rules(
-    points: DataFrame, rules: DataFrame, store: Store, until: datetime | None = None, every: timedelta | None = None
+    points: DataFrame,
+    rules: DataFrame,
+    store: Store,
+    until: datetime | Callable[[], datetime] | None = None,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep ``rule_alerts`` current and append every change to ``rule_alert_history``.
 
-    Rules are evaluated up to ``until``, by default the latest point seen. Those that cannot be evaluated are
-    listed in ``unusable_rules``, and the others carry on.
+    Rules are evaluated up to ``until``: a time, a clock that is read at every trigger, or by default the latest point
+    seen. That happens even when no point has arrived, so the alert of a metric that falls silent is resolved. Rules
+    that cannot be evaluated are listed in ``unusable_rules``, and the others carry on.
     """
     summaries = store.table("tick_summaries", day_of("last_tick"))
-    runs, alerts = store.table("rule_runs"), store.table("rule_alerts")
+    runs, history = store.table("rule_runs"), store.table("rule_alert_history")
     store.table("unusable_rules").replace(alert_rules.unusable_rules(rules))
 
     def update(batch: DataFrame, load: str) -> None:
-        fresh = stage(alert_rules.tick_summaries(batch))
-        accumulate(summaries, fresh, load)
-        now = until or _scalar(summaries.read(summaries.partitions()[-1:]), F.max("first_tick")) or datetime.max
-        earliest = _scalar(fresh, F.min("first_tick")) or now
-        runs.replace(_replay(summaries, runs, rules, earliest))
+        fresh, count = stage_measured(alert_rules.tick_summaries(batch, rules), F.count("*"))
+        if count or not runs.exists():
+            accumulate(summaries, fresh, load)
+            runs.replace(_replay(summaries, runs, rules, _scalar(fresh, F.min("first_tick")) or datetime.max))
+        now = until() if callable(until) else until
+        now = now or _scalar(summaries.read(summaries.partitions()[-1:]), F.max("first_tick")) or datetime.max
         current = alert_rules.alerts(runs.read(), now)
-        announced = alerts.read() if alerts.exists() else current.limit(0)
-        store.table("rule_alert_history").append(_changes(announced, current), load)
-        alerts.replace(current)
+        _record_changes(history, current)
+        store.table("rule_alerts").replace(current)
 
-    return start(points, store, "rule_alerts", update, every)
+    return start(with_heartbeat(points), store, "rule_alerts", update, every)
+
+
+def alerts_in(history: DataFrame) -> DataFrame:
+    """The alerts that a history leads to.
+
+    Its entries are ordered by ``revision``, within which a resolution comes last. An alert is ``opened``, ``resolved``,
+    ``reopened`` or ``withdrawn``, or it is ``revised``, and then takes the place of the alerts that it ``replaces``.
+    """
+    action = F.col("action")
+    replaced = history.select("rule_name", F.explode("replaces").alias("triggered_at"), "revision")
+    entries = union_all([history, replaced.withColumn("action", F.lit("withdrawn"))])
+    latest = last_per_key(entries.withColumn("is_last", action == "resolved"), _ALERT, ["revision", "is_last"])
+    status = F.when(F.isnull("resolved_at"), "active").otherwise("resolved")
+    return latest.where(action != "withdrawn").select(*_STATE, status.alias("status"))
 
 
 def _replay(summaries: Table, runs: Table, rules: DataFrame, earliest: datetime) -> DataFrame:
@@ -60,26 +82,44 @@ def _replay(summaries: Table, runs: Table, rules: DataFrame, earliest: datetime)
     return runs.read().where(~is_affected).unionByName(runs_since(since).where(is_affected))
 
 
+def _record_changes(history: Table, current: DataFrame) -> None:
+    """Append what the history lacks to lead to the current alerts, which is nothing when a batch is repeated."""
+    announced, revision = current.limit(0), 0
+    if history.exists():
+        announced, current = stage_all(alerts_in(history.read()), current)
+        revision = _scalar(history.read(), F.max("revision")) or 0
+    changes = _changes(announced, current).withColumn("revision", F.lit(revision + 1).cast("bigint"))
+    if not history.exists() or not (changes := stage(changes)).isEmpty():
+        history.append(changes)
+
+
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The history entries that lead from one state of the alerts to the next."""
-    appeared, vanished = after.join(before, _ALERT, "left_anti"), before.join(after, _ALERT, "left_anti")
-    is_resolved = F.col("status") == "resolved"
-    resolved = after.where(is_resolved).join(before, ["rule_name", "resolved_at"], "left_anti")
-    changes = {
-        "opened": _overlapping(appeared, vanished, "left_anti"),
-        "revised": _overlapping(appeared, vanished, "left_semi"),
-        "withdrawn": _overlapping(vanished, appeared, "left_anti"),
-        "resolved": resolved,
+    start, end = F.col("triggered_at"), F.coalesce("resolved_at", moment(datetime.max))
+    earlier = before.select(
+        F.col("rule_name").alias("rule"), F.struct(start, end.alias("end"), "trigger_value").alias("was")
+    )
+    overlaps = (F.col("rule_name") == F.col("rule")) & (start < F.col("was.end")) & (F.col("was.triggered_at") < end)
+    successors = after.join(earlier, overlaps, "left").groupBy(*_STATE).agg(F.collect_list("was").alias("was"))
+
+    is_new, is_over = F.size("was") == 0, F.isnotnull("resolved_at")
+    was_over = ~is_new & (F.array_max("was.end") < moment(datetime.max))
+    is_same = (F.col("was.triggered_at") == F.array(start)) & (F.col("was.trigger_value") == F.array("trigger_value"))
+    actions = {
+        "opened": is_new,
+        "revised": ~is_new & (~is_same | (was_over & is_over & (F.array_max("was.end") != end))),
+        "reopened": was_over & ~is_over,
+        "resolved": is_over & ~was_over,
     }
-    return union_all(rows.drop("status").withColumn("action", F.lit(action)) for action, rows in changes.items())
-
-
-def _overlapping(alerts: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    end = F.coalesce("resolved_at", moment(datetime.max))
-    spans = others.select(F.col("rule_name").alias("rule"), F.col("triggered_at").alias("start"), end.alias("end"))
-    overlap = (F.col("rule_name") == F.col("rule")) & (F.col("triggered_at") < F.col("end")) & (F.col("start") < end)
-    return alerts.join(spans, overlap, how)
+    action = F.explode(F.array_compact(F.array(*(F.when(applies, name) for name, applies in actions.items()))))
+    replaces = F.array_remove("was.triggered_at", start)
+    entries = successors.select(*_STATE, replaces.alias("replaces"), action.alias("action"))
+    withdrawn = earlier.join(after, overlaps, "left_anti").select(
+        F.col("rule").alias("rule_name"), "was.triggered_at", F.lit("withdrawn").alias("action")
+    )
+    resolved_at = F.when(F.col("action") != "opened", F.col("resolved_at"))
+    return union_all([entries.withColumn("resolved_at", resolved_at), withdrawn])
 
 
-def _scalar(rows: DataFrame, aggregate: Column) -> datetime | None:
+def _scalar(rows: DataFrame, aggregate: Column) -> object:
     return rows.agg(aggregate).first()[0]

@@ -6,9 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from keelwatch.sources.store import Store, Table
-
-_MOST_PIECES = 32
+from keelwatch.sources.store import MOST_PIECES, Store, Table
 
 
 def start(
@@ -17,7 +15,6 @@ def start(
     name: str,
     update: Callable[[DataFrame, str], None],
     every: timedelta | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``update`` with each micro-batch and a name for that load, ``every`` so often or until caught up.
 
@@ -26,15 +23,22 @@ def start(
     """
     trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: update(batch, f"{name}-{number}"))
+        stream.writeStream.foreachBatch(lambda batch, number: update(batch, f"{name}-{number}"))
         .option("checkpointLocation", store.path(f"stream_positions/{name}"))
         .trigger(**trigger)
         .start()
     )
 
 
-def accumulate(table: Table, tallies: DataFrame, load: str) -> None:
-    """Append a batch's tallies once. Later batches read them again, so their files are merged now and then."""
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The stream with a row of nulls at every trigger, so that there is a micro-batch even when nothing has arrived."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(beats.select(), allowMissingColumns=True)
+
+
+def accumulate(
+    table: Table, tallies: DataFrame, load: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Append a batch's tallies once. Later batches read them again, so they are merged now and then."""
     table.append(tallies, load)
-    table.compact(_MOST_PIECES)
+    table.compact(MOST_PIECES, merge)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.operators.staging import stage, union_all
-from keelwatch.operators.telemetry import STRUCTS, model_usage, of_type, validate_records
+from keelwatch.operators.telemetry import STRUCTS, merged_usage, of_type, usage_summary, usage_tallies, validate_records
 from keelwatch.session import concurrently
 from keelwatch.sources.store import Store, day_of
-from keelwatch.streaming.runner import start
+from keelwatch.streaming.runner import accumulate, start
 
 
 def ingest_telemetry(records: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
@@ -44,23 +44,22 @@ def ingested_records(store: Store) -> DataFrame:
     )
 
 
-def track_model_usage(
-    records: DataFrame, store: Store, lateness: timedelta | None = None, every: timedelta | None = None
-) -> StreamingQuery:
+def track_model_usage(records: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep each model's lifetime totals current in the table ``model_usage``, counting every record once.
 
-    Spark's state store remembers the ids seen. With a ``lateness`` it forgets older ones, at the price of
-    ignoring records that arrive later than that.
+    The ids counted are stored by day, and a batch looks only into its own days. So a record counts however late it is,
+    and executors keep no state.
     """
-    serving = of_type(records, "prediction", "model_name")
-    if lateness:
-        timed = serving.withColumn("event_time", F.col("recorded_at").cast("timestamp"))
-        watermarked = timed.withWatermark("event_time", f"{lateness.total_seconds():f} seconds")
-        distinct = watermarked.dropDuplicates(["record_id", "event_time"])
-    else:
-        distinct = serving.dropDuplicates(["record_id"])
-
-    def update(changed: DataFrame, _: str) -> None:
-        store.table("model_usage").upsert(stage(changed), ["model_name"])
-
-    return start(model_usage(distinct), store, "model_usage", update, every, mode="update")
+    counted, tallies = store.table("counted_records", day_of("recorded_at")), store.table("usage_tallies")
+
+    def update(batch: DataFrame, load: str) -> None:
+        fresh = batch.distinct()
+        if counted.exists():
+            fresh = fresh.join(counted.read(counted.partitions_of(batch)), "record_id", "left_anti")
+        fresh = stage(fresh)
+        # In this order, a batch that is repeated either finds its tallies stored or its records still uncounted.
+        accumulate(tallies, usage_tallies(fresh), load, merged_usage)
+        accumulate(counted, fresh.select("record_id", "recorded_at"), load)
+        store.table("model_usage").replace(usage_summary(merged_usage(tallies.read())))
+
+    return start(of_type(records, "prediction", "model_name"), store, "model_usage", update, every)

@@ -2,10 +2,12 @@
 
 import itertools
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keelwatch.jobs.batch_scoring import run_batch_scoring
 from keelwatch.plans import streams_sql
 from keelwatch.plans.defaults import AS_OF
 from keelwatch.sources.catalog import read_table, stream_table
@@ -24,7 +26,7 @@ def run_with_trouble(spark, dirty, tmp_path):
         rows = sorted(table_records(dirty, name), key=lambda row: row[time])
         late = set(range(len(rows) // 2, len(rows), 3)) | set(range(len(rows) * 3 // 4, len(rows)))
         add_file(tmp_path, name, [row for index, row in enumerate(rows) if index not in late])
-        stream = stream_table(spark, str(tmp_path), name, files_per_batch=1)
+        stream = stream_table(spark, str(tmp_path), name, bytes_per_batch=1)
         start(stream).awaitTermination()
 
         add_file(tmp_path, name, [rows[index] for index in late])
@@ -78,11 +80,12 @@ def test_telemetry_ingest(dirty, store, run_with_trouble):
     assert_same_rows(telemetry.ingested_records(store), run_sql(dirty, streams_sql.TELEMETRY_INGEST_STREAM))
 
 
-@pytest.mark.parametrize("lateness", [None, timedelta(days=3)])
-def test_model_usage(dirty, store, run_with_trouble, lateness):
+@pytest.mark.parametrize("commits", [1, 2])
+def test_model_usage_needs_no_state_store(dirty, store, run_with_trouble, commits):
     run_with_trouble(
-        "telemetry_records", "recorded_at", lambda stream: telemetry.track_model_usage(stream, store, lateness), 1
+        "telemetry_records", "recorded_at", lambda stream: telemetry.track_model_usage(stream, store), commits
     )
+    assert not Path(store.path("stream_positions/model_usage/state")).exists()
     assert_same_rows(store.table("model_usage").read(), run_sql(dirty, streams_sql.STREAM_MODEL_USAGE))
 
 
@@ -93,8 +96,7 @@ def test_rule_alerts(spark, dirty, store, run_with_trouble):
     )
     expected = run_sql(dirty, streams_sql.ALERT_MONITORING_STREAM)
     assert_same_rows(store.table("rule_alerts").read(), expected)
-    announced = store.table("rule_alert_history").read().where("action IN ('opened', 'revised')")
-    assert keyed(announced, "rule_name", "triggered_at").keys() >= keyed(expected, "rule_name", "triggered_at").keys()
+    assert_same_rows(rule_alerts.alerts_in(store.table("rule_alert_history").read()), expected)
     assert sorted(
         row["at_fault"] for row in records(store.table("unusable_rules").read())
     ) == ["aggregation", "comparison"]
@@ -121,3 +123,46 @@ def test_a_timer_survives_restarts_and_a_late_point_revises_the_alert_instead_of
     assert sorted(
         row["action"] for row in records(store.table("rule_alert_history").read())
     ) == ["opened", "resolved", "revised"]
+
+
+def test_a_late_point_reopens_an_alert_and_silence_resolves_it(spark, store, tmp_path):
+    rule = {"rule_name": "busy", "metric_name": "load", "aggregation": "max", "comparison": "gt", "threshold": 1.0}
+    rules = table(spark, "alert_rules", [{**rule, "duration_seconds": 0}])
+
+    def resolution_by(minutes, *new_points):
+        for minute in new_points:
+            point = {"metric_name": "load", "recorded_at": START + timedelta(minutes=minute), "value": 5.0}
+            add_file(tmp_path, "metric_points", [point])
+        points, until = stream_table(spark, str(tmp_path), "metric_points"), START + timedelta(minutes=minutes)
+        rule_alerts.watch_rules(points, rules, store, lambda: until).awaitTermination()
+        (alert,) = records(store.table("rule_alerts").read())
+        assert_same_rows(rule_alerts.alerts_in(store.table("rule_alert_history").read()), [alert])
+        return alert["resolved_at"] and (alert["resolved_at"] - START) / timedelta(minutes=1)
+
+    assert [resolution_by(7, 0), resolution_by(7, 4), resolution_by(300), resolution_by(400)] == [5.5, None, 9.5, 9.5]
+    history = records(store.table("rule_alert_history").read().orderBy("revision", "action"))
+    assert [row["action"] for row in history] == ["opened", "resolved", "reopened", "resolved"]
+    assert history[0]["resolved_at"] is None
+
+
+def test_a_backfill_and_the_stream_together_log_a_request_once(spark, store, tmp_path):
+    model = {"model_id": 1, "status": "active", "artifact": {"intercept": 0.0, "terms": []}}
+    models = table(spark, "model_registry", [model])
+    request = {"model_id": 1, "prediction_time": START, "input_data": "{}"}
+    add_file(tmp_path, "prediction_log", [{"prediction_id": number, **request} for number in range(3)])
+    backfill = read_table(spark, str(tmp_path), "prediction_log").where("prediction_id < 2")
+    run_batch_scoring(backfill, models, table(spark, "reference_rows", []), store, "backfill")
+    scoring.score_stream(stream_table(spark, str(tmp_path), "prediction_log"), models, store).awaitTermination()
+    assert sorted(row["prediction_id"] for row in records(store.table("predictions").read())) == [0, 1, 2]
+
+
+def test_a_model_that_gets_a_baseline_later_is_watched_after_a_restart(spark, store, tmp_path):
+    models = table(spark, "model_registry", [{"model_id": model, "status": "active"} for model in (1, 2)])
+    shared = {"is_active": True, "prediction_time": START, "input_data": '{"x": 1}'}
+    for covered in ({1}, {1, 2}):
+        add_file(tmp_path, "prediction_log", [{"model_id": model, **shared} for model in (1, 2) * 10])
+        baselines = table(spark, "reference_rows", [{"model_id": model, **shared} for model in covered])
+        log = stream_table(spark, str(tmp_path), "prediction_log")
+        model_health.watch_drift(log, models, baselines, store).awaitTermination()
+        results = records(store.table("trailing_drift").read())
+        assert {(row["model_id"], row["psi"]) for row in results} == {(model, 0) for model in covered}
