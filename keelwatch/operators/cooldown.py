@@ -10,33 +10,16 @@ from keelwatch.functions.clock import interval, moment
 from keelwatch.operators.ordering import Walk, running, sliced
 from keelwatch.operators.staging import join_on, stage
 
-_WALK_LIMIT = 100_000
 
-
-def outside_cooldown(
-    events: DataFrame, by: Sequence[str], time: str, cooldown: timedelta, walk_limit: int = _WALK_LIMIT
-) -> DataFrame:
+def outside_cooldown(events: DataFrame, by: Sequence[str], time: str, cooldown: timedelta) -> DataFrame:
     """Keep each group's first event, and then every first event at least ``cooldown`` after a kept one.
 
-    A group's events have distinct times. Each verdict depends on the one before, so groups are walked one by
-    one while all are known to be small; beyond ``walk_limit`` events the chain is followed by joins.
+    A group's events have distinct times. Each verdict depends on the one before, and that chain is followed by joins.
     """
     if cooldown <= timedelta(0):
         return events
     events = stage(events)
-    times = events.select(*by, time)
-    largest = times.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    follow = _walk if largest <= walk_limit else _jump
-    return join_on(events, follow(times, by, time, interval(cooldown)), [*by, time], "left_semi")
-
-
-def _walk(times: DataFrame, by: Sequence[str], time: str, cooldown: Column) -> DataFrame:
-    def extend(kept: Column, candidate: Column) -> Column:
-        is_due = candidate >= F.element_at(kept, -1) + cooldown
-        return F.when(is_due, F.concat(kept, F.array(candidate))).otherwise(kept)
-
-    ordered = times.groupBy(*by).agg(F.sort_array(F.collect_list(time)).alias("times"))
-    return ordered.select(*by, F.explode(F.aggregate("times", F.slice("times", 1, 1), extend)).alias(time))
+    return join_on(events, _jump(events.select(*by, time), by, time, interval(cooldown)), [*by, time], "left_semi")
 
 
 def _jump(times: DataFrame, by: Sequence[str], time: str, cooldown: Column) -> DataFrame:

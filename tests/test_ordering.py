@@ -109,15 +109,14 @@ def test_rows_that_fit_one_slice_need_no_opening_rows(spark, skewed):
     assert_same_rows(found.drop(ordering.SLICE), skewed.withColumns(expected))
 
 
-@pytest.mark.parametrize("walk_limit", [0, 1000])
-def test_cooldown_by_joins_and_by_walking(skewed, walk_limit):
+def test_cooldown_equals_a_walk_along_the_events(skewed):
     events, cooldown = skewed.select("key", "time").distinct(), timedelta(minutes=20)
     expected, last = [], {}
     for row in sorted(records(events), key=lambda row: row["time"]):
         if row["time"] >= last.get(row["key"], datetime.min) + cooldown:
             last[row["key"]] = row["time"]
             expected.append(row)
-    assert_same_rows(outside_cooldown(events, ["key"], "time", cooldown, walk_limit), expected)
+    assert_same_rows(outside_cooldown(events, ["key"], "time", cooldown), expected)
 
 
 def test_a_summary_is_broadcast_only_while_it_is_small(skewed, monkeypatch):

@@ -187,8 +187,9 @@ def test_random_probes_ignore_the_layout_of_the_rows(spark):
     assert importance["f00"] > 0.3 and importance["f01"] == 0
 
 
-def test_shapley_values_match_their_definition(spark, dirty, classifiers):
-    found = grouped(records(queries.shapley_values(spark, dirty)), "prediction_id")
+@pytest.mark.parametrize(("orderings", "error"), [(None, 1e-9), (explanations.ORDERINGS, 0.05)])
+def test_shapley_values_match_their_definition(spark, dirty, classifiers, orderings, error):
+    found = grouped(records(queries.shapley_values(spark, dirty, orderings)), "prediction_id")
     baselines = grouped((row for row in table_records(dirty, "reference_rows") if row["is_active"]), "model_id")
     explained = {model_id: entry for model_id, entry in classifiers.items() if model_id in baselines}
     assert found.keys() == {row["prediction_id"] for _, requests in explained.values() for row in requests}
@@ -200,7 +201,8 @@ def test_shapley_values_match_their_definition(spark, dirty, classifiers):
         for request in requests[:10]:
             values = exact_shapley(contributions(artifact, request["input_data"]), others, artifact["intercept"])
             attributions = {row["feature"]: row["attribution"] for row in found[request["prediction_id"]]}
-            assert attributions == pytest.approx({t["feature"]: value for t, value in zip(artifact["terms"], values)})
+            expected = {term["feature"]: value for term, value in zip(artifact["terms"], values)}
+            assert attributions == pytest.approx(expected, abs=error)
 
 
 def test_sampled_shapley_values_of_a_wide_model_are_close_and_add_up(spark):
