@@ -6,6 +6,7 @@ Spark has no gamma or beta function, so these run in Python. They see one row pe
 import itertools
 import math
 from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -28,17 +29,12 @@ def kolmogorov_tail(statistic: Column, n: Column, m: Column) -> Column:
 
 def ks_tail(statistic: Column, n: Column, m: Column) -> Column:
     """The two-sided probability: exact for small tie-free samples, else :func:`kolmogorov_tail`."""
-    exact = (F.greatest(n, m) <= EXACT_KS_LIMIT) & (_scaled_ks(statistic, n, m) < _NEGLIGIBLE_KS)
-    counted = _per_row(exact_ks_probability, F.when(exact, statistic), n, m)
-    return F.coalesce(counted, kolmogorov_tail(statistic, n, m))
+    return F.coalesce(_counted_ks(statistic, n, m, one_sided=False), kolmogorov_tail(statistic, n, m))
 
 
 def one_sided_ks_tail(statistic: Column, n: Column, m: Column) -> Column:
-    """The probability of a gap this large in one given direction, by Hodges' (1958) approximation."""
-    z = _scaled_ks(statistic, n, m)
-    short, long = F.least(n, m).cast("double"), F.greatest(n, m).cast("double")
-    correction = 2 * z * (long + 2 * short) / (3 * F.sqrt(short * long * (short + long)))
-    return F.when(z > 0, F.exp(-2 * z * z - correction)).otherwise(1.0)
+    """The probability of a gap this large in one given direction: exact for small samples, else Smirnov's limit."""
+    return F.coalesce(_counted_ks(statistic, n, m, one_sided=True), F.exp(-2 * _scaled_ks(statistic, n, m) ** 2))
 
 
 def chi_square_tail(statistic: Column, degrees: Column) -> Column:
@@ -51,7 +47,7 @@ def f_tail(statistic: Column, between: Column, within: Column) -> Column:
     return _per_row(f_probability, statistic, between, within)
 
 
-def exact_ks_probability(statistic: float, n: float, m: float) -> float:
+def exact_ks_probability(statistic: float, n: float, m: float, one_sided: bool = False) -> float:
     """The share of the orderings of two samples whose distribution functions get this far apart.
 
     An ordering is a lattice path; those that stay inside the band are counted (Hodges 1958).
@@ -60,12 +56,14 @@ def exact_ks_probability(statistic: float, n: float, m: float) -> float:
     gap = round(statistic * short * long)
     if gap == 0:
         return 1.0
+    # A one-sided band is closed too, at a distance that a negligible share of the paths reaches.
+    other_gap = max(gap, math.ceil(_NEGLIGIBLE_KS * math.sqrt(short * long * (short + long)))) if one_sided else gap
     # Counts across the band differ by hundreds of orders of magnitude, so they are held near the top of
     # the floating-point range.
     paths, decades = np.zeros(long + 1), -200
     paths[0] = 1e200
     for step in range(short + 1):
-        first = max((step * long - gap) // short + 1, 0)
+        first = max((step * long - other_gap) // short + 1, 0)
         band = paths[first : (step * long + gap - 1) // short + 1]
         if band.size == 0:
             return 1.0
@@ -118,13 +116,18 @@ def _scaled_ks(statistic: Column, n: Column, m: Column) -> Column:
     return statistic * F.sqrt(n.cast("double") * m / F.greatest(n + m, F.lit(1)))
 
 
+def _counted_ks(statistic: Column, n: Column, m: Column, one_sided: bool) -> Column:
+    is_countable = (F.greatest(n, m) <= EXACT_KS_LIMIT) & (_scaled_ks(statistic, n, m) < _NEGLIGIBLE_KS)
+    return _per_row(partial(exact_ks_probability, one_sided=one_sided), F.when(is_countable, statistic), n, m)
+
+
 def _per_row(function: Callable[..., float], *arguments: Column) -> Column:
-    """Apply a scalar function to the rows whose arguments are all finite; other rows give null."""
+    """Apply a scalar function, once for each distinct set of finite arguments; other rows give null."""
 
     @F.pandas_udf("double")
     def probability(rows: pd.DataFrame) -> pd.Series:
-        values = rows.to_numpy(dtype=float).tolist()
-        return pd.Series([function(*v) if all(map(math.isfinite, v)) else None for v in values], dtype=float)
+        values, once = rows.to_numpy(dtype=float).tolist(), cache(function)
+        return pd.Series([once(*v) if all(map(math.isfinite, v)) else None for v in values], dtype=float)
 
     return probability(F.struct(*(value.cast("double").alias(f"x{i}") for i, value in enumerate(arguments))))
 

@@ -1,13 +1,16 @@
 """Assessing and cleaning a dataset."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from keelwatch.operators.drift.verdicts import compare_tables, summarise
 from keelwatch.operators.preprocessing.isolation import IsolationForests
 from keelwatch.operators.preprocessing.preprocessor import RowScreen
 from keelwatch.operators.profiling import quality_report
+from keelwatch.operators.selection import FeatureSelection
 from keelwatch.sources.files import read_dataset
+from keelwatch.sources.releases import Releases
 from keelwatch.sources.store import Store
 
 
@@ -33,3 +36,41 @@ def remove_isolated(rows: DataFrame, key: str, columns: Sequence[str], store: St
     forests = IsolationForests.fit(rows, key, columns)
     store.table("ordinary_rows").replace(forests.remove(rows))
     return forests.score_cells(rows, [key])
+
+
+def run_dataset_drift(
+    baseline: DataFrame,
+    current: DataFrame,
+    store: Store,
+    feature_types: Mapping[str, str] | None = None,
+    thresholds: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Compare the columns that two tables share, and return the result of every test.
+
+    The results are stored as ``dataset_drift``. The one row of ``dataset_drift_summary`` lists the drifted features,
+    counts them by severity and test, and gives the overall status.
+    """
+    results = store.table("dataset_drift")
+    results.replace(compare_tables(baseline, current, feature_types=feature_types, thresholds=thresholds))
+    store.table("dataset_drift_summary").replace(summarise(results.read(), []))
+    return results.read()
+
+
+def run_feature_selection(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    target: str,
+    count: int,
+    store: Store,
+    method: str = "mutual_info",
+    training: DataFrame | None = None,
+) -> DataFrame:
+    """Choose the best inputs on the ``training`` rows, by default all, and return the ranking.
+
+    The release ``feature_selection`` holds the fitted ``selection.json`` and all ``rows`` without the other inputs.
+    """
+    selection = FeatureSelection.fit(rows if training is None else training, inputs, target, count, method)
+    with Releases(store.spark, store.path("feature_selection")).publishing() as folder:
+        selection.save(store.spark, f"{folder}/selection.json")
+        selection.transform(rows).write.parquet(f"{folder}/rows")
+    return selection.describe(store.spark)

@@ -15,7 +15,7 @@ from keelwatch.operators.drift.bins import EMPTY_SHARE, BaselineBins, stability_
 from keelwatch.operators.drift.distances import both_sides, ks_distances
 from keelwatch.operators.drift.samples import VALUE, Samples
 from keelwatch.operators.ordering import Walk, running, sliced
-from keelwatch.operators.staging import attach, join_on, lookup, stage
+from keelwatch.operators.staging import attach, join_on, lookup, stage, union_all
 from keelwatch.session import task_count
 
 
@@ -250,7 +250,7 @@ class ChiSquare(Detector):
         both = F.col("reference_count") + F.col("current_count")
         shares = counts.groupBy(*keys).agg(*((F.sum(f"{side}_count") / F.sum(both)).alias(side) for side in sides))
         expected = ((both * F.col(side)).alias(f"{side}_expected") for side in sides)
-        return attach(counts, shares, keys).select(*counts.columns, *expected)
+        return samples.spelled_out(attach(counts, shares, keys).select(*counts.columns, *expected))
 
     def when_unobserved(self) -> Mapping[str, Column]:
         return {**super().when_unobserved(), "categories": F.col("distinct_values")}
@@ -280,17 +280,16 @@ class JensenShannon(Detector):
         samples, keys = samples.staged(), samples.keys
         ranges = lookup(
             samples.current_values("reference_size", "low", "high")
-            .groupBy(*keys, "reference_size")
+            .groupBy(*keys, "reference_size", F.col("low").alias("origin"))
             .agg(
                 F.sum("n").alias("current_size"),
                 F.min(F.least("low", "number")).alias("low"),
                 F.max(F.greatest("high", "number")).alias("high"),
             )
         )
-        values = both_sides(
-            join_on(samples.baseline.counts.where(F.col("text").isNull()), ranges, samples.series),
-            join_on(samples.current, ranges, keys),
-        )
+        own_bin = _width_bin(F.col("number"), F.col("low"), F.col("high"), self.bins)
+        current = join_on(samples.current, ranges, keys).withColumn("bin", own_bin)
+        values = both_sides(self._baseline_bins(samples, ranges), current)
 
         def share(on_side: Column, size: str) -> Column:
             plain = total(F.when(on_side, F.col("n"))) / F.col(size)
@@ -300,7 +299,7 @@ class JensenShannon(Detector):
         divergence = F.sum(p * F.log(2 * p / (p + q)) + q * F.log(2 * q / (p + q))) / 2
         sized = [*keys, "reference_size", "current_size"]
         return (
-            values.groupBy(*sized, _width_bin(F.col("number"), F.col("low"), F.col("high"), self.bins))
+            values.groupBy(*sized, "bin")
             .agg(
                 share(~F.col("is_current"), "reference_size").alias("p"),
                 share(F.col("is_current"), "current_size").alias("q"),
@@ -319,6 +318,25 @@ class JensenShannon(Detector):
             }
         )
 
+    def _baseline_bins(self, samples: Samples, ranges: DataFrame) -> DataFrame:
+        """Signed counts that add up to the baseline's histogram in each comparison's own bins.
+
+        The baseline is not repeated per period. The edges of all periods look up how many of its values lie below them
+        in one walk, and that count is added to the bin before the edge and taken from the bin after it.
+        """
+        edge, low, width = F.col("edge"), F.col("low") - F.col("origin"), F.col("high") - F.col("low")
+        offset = F.when((edge < self.bins) & (width > 0), low + (edge - LIMIT_TOLERANCE) * width / self.bins)
+        edges = ranges.withColumn("edge", F.explode(F.lit([*range(1, self.bins + 1)]))).withColumn("offset", offset)
+        values = samples.baseline_values("low").select(*samples.series, "n", F.expr("number - low AS offset"))
+        order, below = [F.asc_nulls_last("offset"), "n"], F.zeroifnull("below")
+        walked = running(
+            sliced(union_all([values, edges]), *samples.series, *order),
+            Walk(samples.series, order, sums={"below": F.col("n")}),
+        )
+        signed = (F.struct((edge - before).alias("bin"), (below if before else -below).alias("n")) for before in (1, 0))
+        counts = walked.where(edge.isNotNull()).select(*ranges.columns, F.inline(F.array(*signed)))
+        return counts.where(F.col("bin") < self.bins)
+
 
 @dataclass(frozen=True)
 class DistributionDetector(Detector):

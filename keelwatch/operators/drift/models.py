@@ -13,7 +13,7 @@ from keelwatch.operators.drift.samples import Samples
 from keelwatch.operators.drift.verdicts import run_fitting_tests, summarise
 from keelwatch.operators.payloads import feature_values
 from keelwatch.operators.registry import MIN_DAILY_ROWS, of_active_models, with_day
-from keelwatch.operators.staging import stage
+from keelwatch.operators.staging import lookup, stage
 
 FEATURE = ("model_id", "feature")
 
@@ -60,16 +60,15 @@ def check_daily_drift(
         .when(F.col("num_samples") < min_rows, "insufficient_data")
         .otherwise("completed")
     )
-    days = stage(
+    days = lookup(
         log.groupBy(*keys)
         .agg(F.count("*").alias("num_samples"))
         .join(covered, "model_id", "left")
         .select(*keys, status.alias("status"), "num_samples")
     )
     completed = F.col("status") == "completed"
-    results = run_fitting_tests(input_samples(baselines, log, ["day"]), feature_types).join(
-        days.where(completed), keys, "left_semi"
-    )
+    checked = log.join(days.where(completed), keys, "left_semi")
+    results = run_fitting_tests(input_samples(baselines, checked, ["day"]), feature_types)
 
     score = ratio("drift_count", "features_tested")
     findings = {

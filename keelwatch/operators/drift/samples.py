@@ -21,8 +21,7 @@ _DIGEST_LENGTH = 64
 
 def weighted(values: DataFrame) -> DataFrame:
     """Raw values with a count ``n`` of 1. Tests only ask whether texts are equal, so long ones are hashed."""
-    text = F.when(F.octet_length("text") >= _DIGEST_LENGTH, F.sha2("text", 256)).otherwise(F.col("text"))
-    return values.withColumns({"text": text, "n": F.lit(1)})
+    return values.withColumns({"text": F.coalesce(_digest(), "text"), "n": F.lit(1)})
 
 
 def tally(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,10 +72,11 @@ class Baseline:
 
 @dataclass(frozen=True)
 class Samples:
-    """A baseline and the weighted ``current`` values to compare with it."""
+    """A baseline and the weighted ``current`` values to compare with it, and the raw ``texts`` of both sides."""
 
     baseline: Baseline
     current: DataFrame
+    texts: DataFrame
     period: tuple[str, ...] = ()
     is_staged: bool = False
 
@@ -85,7 +85,8 @@ class Samples:
         cls, baseline: DataFrame, current: DataFrame, series: Sequence[str], period: Sequence[str] = ()
     ) -> "Samples":
         """Pair two long tables of raw values."""
-        return cls(Baseline.of(baseline, series), weighted(current), tuple(period))
+        texts = baseline.select("text").union(current.select("text"))
+        return cls(Baseline.of(baseline, series), weighted(current), texts, tuple(period))
 
     @property
     def series(self) -> tuple[str, ...]:
@@ -138,6 +139,12 @@ class Samples:
             ]
         ).select(*self.keys, *facts, *VALUE, "reference_count", "current_count")
 
+    def spelled_out(self, rows: DataFrame) -> DataFrame:
+        """Put the long texts back in place of their digests."""
+        originals = self.texts.select(F.col("text").alias("_whole"), _digest().alias("text")).dropna().distinct()
+        spelled = rows.join(originals, "text", "left").withColumn("text", F.coalesce("_whole", "text"))
+        return spelled.select(rows.columns)
+
     def with_moments(self, results: DataFrame) -> DataFrame:
         """Add each side's mean and population deviation to a table with one row per comparison."""
         sides = (("reference", self.baseline.counts, self.series), ("current", self.staged().current, self.keys))
@@ -152,3 +159,8 @@ class Samples:
             )
             results = join_on(results, moments, keys, "left")
         return results
+
+
+def _digest() -> Column:
+    """The digest of a text that is at least as long as one, so that no shorter text can be mistaken for it."""
+    return F.when(F.octet_length("text") >= _DIGEST_LENGTH, F.sha2("text", 256))

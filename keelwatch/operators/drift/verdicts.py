@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.functions.distributions import one_sided_ks_tail
 from keelwatch.functions.grading import SEVERITIES, severity_name, severity_rank
 from keelwatch.operators.columns import typed_cells
 from keelwatch.operators.drift.detectors import (
@@ -27,45 +28,67 @@ AUTOMATIC_TESTS = (KolmogorovSmirnov.name, StabilityIndex.name, ChiSquare.name,
 RESULT_COLUMNS = ("reference_size", "current_size", "statistic", "p_value", "is_drift", "severity")
 
 
-def run_tests(tests: Iterable[tuple[Detector, Samples]]) -> DataFrame:
-    """Run detectors side by side on staged samples, giving one row per comparison and ``test``."""
+def run_tests(tests: Iterable[tuple[Detector, Samples]], details: Sequence[str] = ()) -> DataFrame:
+    """Run detectors side by side on staged samples, giving one row per comparison and ``test``.
+
+    ``details`` names further measures to return; they are null for the tests that lack them.
+    """
 
     def run(detector: Detector, samples: Samples) -> DataFrame:
         described = [F.lit(detector.name).alias("test"), F.lit(detector.threshold).alias("threshold")]
-        return stage(detector.test(samples).select(*samples.keys, *described, *RESULT_COLUMNS))
+        results = detector.test(samples)
+        own_details = (name for name in details if name in results.columns)
+        return stage(results.select(*samples.keys, *described, *RESULT_COLUMNS, *own_details))
 
     tests = list(tests)
     spark = tests[0][1].current.sparkSession
     return union_all(concurrently(spark, (partial(run, *test) for test in tests)))
 
 
-def run_fitting_tests(samples: Samples, feature_types: Mapping[str, str] | None = None) -> DataFrame:
+def run_fitting_tests(
+    samples: Samples,
+    feature_types: Mapping[str, str] | None = None,
+    thresholds: Mapping[str, float] | None = None,
+    details: Sequence[str] = (),
+) -> DataFrame:
     """Test every ``feature`` with the stability index and with the tests that suit its kind.
 
     Categorical features take chi-square; continuous ones Kolmogorov-Smirnov and Jensen-Shannon.
     ``feature_types`` declares features categorical or continuous, but text is always categorical.
+    ``thresholds`` replaces the defaults of some of the :data:`AUTOMATIC_TESTS`.
     """
-    categorical = is_categorical(feature_types)
-    samples = samples.staged()
-    return run_tests(
-        [
-            (StabilityIndex(), samples),
-            (ChiSquare(), samples.where(categorical)),
-            (KolmogorovSmirnov(), samples.where(~categorical)),
-            (JensenShannon(), samples.where(~categorical)),
-        ]
+    thresholds = thresholds or {}
+    if not thresholds.keys() <= set(AUTOMATIC_TESTS):
+        raise ValueError(f"Thresholds can be set for {AUTOMATIC_TESTS}, not for {sorted(thresholds)}")
+    psi, chi_square, ks, jensen_shannon = (
+        kind(thresholds.get(kind.name, kind.threshold))
+        for kind in (StabilityIndex, ChiSquare, KolmogorovSmirnov, JensenShannon)
     )
+    is_discrete = is_categorical(feature_types)
+    samples = samples.staged()
+    discrete, continuous = samples.where(is_discrete), samples.where(~is_discrete)
+    return run_tests([(psi, samples), (chi_square, discrete), (ks, continuous), (jensen_shannon, continuous)], details)
 
 
 def compare_tables(
-    baseline: DataFrame, current: DataFrame, by: Sequence[str] = (), feature_types: Mapping[str, str] | None = None
+    baseline: DataFrame,
+    current: DataFrame,
+    by: Sequence[str] = (),
+    feature_types: Mapping[str, str] | None = None,
+    thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """:func:`run_fitting_tests` on every column that two ordinary tables share, within each group of ``by``."""
+    """:func:`run_fitting_tests` on every column that two ordinary tables share, within each group of ``by``.
+
+    Kolmogorov-Smirnov rows also say which way a column moved: ``p_greater`` is small if its current values are greater
+    than the baseline's, and ``p_less`` if they are less.
+    """
     shared = [name for name in baseline.columns if name in current.columns and name not in by]
     if not shared:
         raise ValueError("The tables share no column to compare")
-    sides = (typed_cells(side, shared, by, "feature") for side in (baseline, current))
-    return run_fitting_tests(Samples.of(*sides, [*by, "feature"]), feature_types)
+    sides, gaps = (typed_cells(side, shared, by, "feature") for side in (baseline, current)), ["greater", "less"]
+    results = run_fitting_tests(Samples.of(*sides, [*by, "feature"]), feature_types, thresholds, gaps)
+    sizes = F.col("reference_size"), F.col("current_size")
+    return results.withColumns({f"p_{gap}": one_sided_ks_tail(F.col(gap), *sizes) for gap in gaps}).drop(*gaps)
 
 
 def summarise(results: DataFrame, by: Sequence[str], tests: Sequence[str] = AUTOMATIC_TESTS) -> DataFrame:

@@ -7,18 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import ratio
+from keelwatch.jobs.datasets import run_dataset_drift
 from keelwatch.jobs.monitoring import run_drift_check
 from keelwatch.operators import notices
 from keelwatch.operators.drift import cohorts, detectors, distances, models, rolling, verdicts, windows
 from keelwatch.operators.drift.models import FEATURE
 from keelwatch.operators.payloads import feature_values
 from keelwatch.operators.registry import with_day
-from keelwatch.plans.defaults import AS_OF, CATEGORY_COLUMNS, NUMERIC_COLUMNS
+from keelwatch.plans.defaults import AS_OF, CATEGORY_COLUMNS, INPUT_COLUMNS, NUMERIC_COLUMNS
 from keelwatch.sources.catalog import read_table
 from keelwatch.sources.store import Store
 
 _SIZES = ("reference_size", "current_size")
 _VERDICT = ("p_value", "is_drift", "severity")
+_FULL_TEST_NAMES = {"ks": "kolmogorov_smirnov", "psi": "population_stability_index"}
 
 
 class Wasserstein(detectors.DistributionDetector):
@@ -52,7 +54,7 @@ def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which categories moved: the observed and expected counts behind the chi-square test. Long text is hashed."""
+    """Which categories moved: the observed and expected counts behind the chi-square test."""
     samples = models.input_samples(*_baselines_and_log(spark, data_dir)).where(verdicts.is_categorical())
     return detectors.ChiSquare().table(samples)
 
@@ -150,6 +152,18 @@ def drift_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_suite(examples, NUMERIC_COLUMNS, "train", ["test", "recent"])
 
 
+def dataset_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent subscribers against the training cohort, by the tests that suit each column, with their direction."""
+    examples = read_table(spark, data_dir, "churn_examples")
+    baseline, current = (
+        examples.where(F.col("cohort") == cohort).select(*INPUT_COLUMNS, "churn", "next_spend")
+        for cohort in ("train", "recent")
+    )
+    results = run_dataset_drift(baseline, current, Store.scratch(spark)).replace(_FULL_TEST_NAMES, subset="test")
+    verdict = ["statistic", "p_value", "threshold", "is_drift", "severity", "p_greater", "p_less"]
+    return results.select("feature", F.col("test").alias("test_name"), *_SIZES, *verdict)
+
+
 def _baselines_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_table(spark, data_dir, "reference_rows", spread=True),

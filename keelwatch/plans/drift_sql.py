@@ -81,8 +81,7 @@ counts AS (
     FROM (FROM {_BASELINE_CELLS} UNION ALL BY NAME FROM {_LOG_CELLS}) JOIN features USING (model_id, feature)
     WHERE kind = CASE WHEN is_text THEN 'string' ELSE 'number' END GROUP BY model_id, feature, number, text
 )
-SELECT model_id, feature, number, CASE WHEN strlen(text) >= 64 THEN sha256(text) ELSE text END AS text,
-       reference_count, current_count,
+SELECT model_id, feature, number, text, reference_count, current_count,
        pooled * sum(reference_count) OVER sample / sum(pooled) OVER sample AS reference_expected,
        pooled * sum(current_count) OVER sample / sum(pooled) OVER sample AS current_expected
 FROM counts WINDOW sample AS (PARTITION BY model_id, feature) QUALIFY reference_expected * current_expected > 0

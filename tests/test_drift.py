@@ -137,6 +137,13 @@ def test_one_sided_ks_and_a_minimum_gap(made_up):
     assert not shifted(min_statistic=0.9)["is_drift"]
 
 
+def test_long_categories_are_reported_in_full(spark):
+    one, other = "x" * 1000, "x" * 999 + "y"
+    cells = detectors.ChiSquare().table(samples_of(spark, {"note": ([one, one, "short"], [one, other])}))
+    counts = {text: (row["reference_count"], row["current_count"]) for text, row in keyed(cells, "text").items()}
+    assert counts == {one: (2, 1), other: (0, 1), "short": (1, 0)}
+
+
 def test_a_custom_detector_runs_beside_the_built_in_ones(made_up):
     samples = made_up.staged()
     results = verdicts.run_tests([(detectors.StabilityIndex(), samples), (drift.Wasserstein(), samples)])
