@@ -7,7 +7,7 @@ have at least ``min_words`` and lie within ``max_edits`` of each other; any two
 Two lines are that close exactly if deleting words from both leaves the same *variant*, where a word that both delete at
 the same place is one edit, a replacement (Bocek et al. 2007). Such places stay in the variant as holes. Equal variants
 are thus a match in themselves, and each needs only its earliest line: however many lines share a variant, each is
-joined to one. The edit distance is then verified on the words, so a collision of hashes never removes a line.
+joined to one. The edit distance is then verified on the words, so colliding variants never remove a line.
 
 A line has about two variants per word, so they are made only for lines that can have a match. A line cut into
 ``max_edits + 1`` pieces keeps one of them under that many edits, and one that shares no piece with another is spared.
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from keelwatch.functions.randomness import fingerprint
 from keelwatch.llm.tables import carried, materialize, restored
 from keelwatch.llm.texts import per_text
 
@@ -43,9 +44,8 @@ def dedup_lines(documents: DataFrame, *, max_edits: int = MAX_EDITS, min_words:
     """
     repeats = repeated_lines(documents, max_edits=max_edits, min_words=min_words)
     removal = F.struct("line", "source_doc_id", "source_line", "distance")
-    per_document = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set(removal)).alias("removed"))
     rows = documents.select(*carried(documents), "doc_id", "text")
-    rows = rows.join(materialize(per_document, "repeats"), "doc_id", "left")
+    rows = rows.join(_by_document(repeats, removal, "removed"), "doc_id", "left")
 
     def without_repeats(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed.line"))
@@ -64,12 +64,13 @@ def repeated_lines(documents: DataFrame, *, max_edits: int = MAX_EDITS, min_word
     if not 0 <= max_edits < min_words:
         raise ValueError("Lines that are compared approximately need more words than there are edits")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("doc_id"))
-    lines = materialize(_lines_with_shared_piece(texts, max_edits, min_words), "shared-lines")
+    suspects = _sharing_a_piece(texts, "doc_id", "text", max_edits, min_words)
+    lines = materialize(_fetched(texts, suspects), "shared-lines")
     distinct = materialize(lines.groupBy("words").agg(F.min("place").alias("first")), "distinct-lines")
     sources = distinct.join(_earliest_near_lines(distinct, max_edits, min_words), "first", "left").select(
-        "words", F.coalesce("source", "first").alias("source"), F.zeroifnull("distance").alias("distance")
+        _content(), F.coalesce("source", "first").alias("source"), F.zeroifnull("distance").alias("distance")
     )
-    repeats = lines.join(sources, "words").where(F.col("source") < F.col("place"))
+    repeats = lines.select("place", _content()).join(sources, "content").where(F.col("source") < F.col("place"))
     return repeats.select(
         "place.*", F.col("source.doc_id").alias("source_doc_id"), F.col("source.line").alias("source_line"), "distance"
     )
@@ -111,28 +112,47 @@ def _lines(text: str) -> Column:
     return F.array(F.split(text, "\n"))
 
 
-def _lines_with_shared_piece(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """The ``place`` and the ``words`` of each line that has a piece in common with another line."""
+def _content() -> Column:
+    return fingerprint("words").alias("content")
 
-    def keys_by_line(batch: list[bytes]) -> list[list[list[int]]]:
-        split = ((line.split() for line in text.split(b"\n")) for text in batch)
-        return [[list(set(_piece_keys(words, max_edits, min_words))) for words in lines] for lines in split]
 
-    keys = per_text(keys_by_line, "array<array<bigint>>", "text")
-    stored = materialize(texts.select("doc_id", keys.alias("keys")), "line-pieces")
-    pieces = stored.select("doc_id", F.posexplode("keys").alias("line", "keys")).withColumn("key", F.explode("keys"))
-    shared = pieces.groupBy("key").count().where("count > 1")
-    wanted = pieces.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
+def _by_document(rows: DataFrame, entries: Column, name: str) -> DataFrame:
+    """Each document's distinct entries in order, ready to be joined to the texts without sorting those."""
+    gathered = rows.groupBy("doc_id").agg(F.sort_array(F.collect_set(entries)).alias(name))
+    return materialize(gathered, f"{name}-lines").hint("shuffle_hash")
+
+
+def _fetched(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``place`` and the ``words`` of the lines that some rows (doc_id, line) name."""
 
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda line: F.struct(line.alias("line"), F.get(lines, line).alias("content")))
 
-    found = texts.join(materialize(wanted, "wanted-lines"), "doc_id")
+    found = texts.join(_by_document(places, F.col("line"), "wanted"), "doc_id")
     words = F.trim(F.regexp_replace("content", _SPACES, " "))
     lines = found.select("doc_id", F.inline(F.transform(_lines("text"), picked)[0]))
     return lines.select(F.struct("doc_id", "line").alias("place"), words.alias("words"))
 
 
+def _sharing_a_piece(rows: DataFrame, identity: str, text: str, max_edits: int, min_words: int) -> DataFrame:
+    """The ``identity`` of the text and the number of the ``line``, for each piece that another line has too."""
+
+    def keys_by_line(batch: list[bytes]) -> list[list[list[int]]]:
+        split = ((line.split() for line in content.split(b"\n")) for content in batch)
+        return [[list(set(_piece_keys(words, max_edits, min_words))) for words in lines] for lines in split]
+
+    keys = per_text(keys_by_line, "array<array<bigint>>", text)
+    stored = materialize(rows.select(identity, keys.alias("keys")), "line-pieces")
+    pieces = stored.select(identity, F.posexplode("keys").alias("line", "keys")).withColumn("key", F.explode("keys"))
+    return _with_repeated(pieces.drop("keys"), "key")
+
+
+def _with_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once. The keys are stored first, so that the join can split a hot one."""
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key), f"repeated-{key}")
+    return rows.join(repeated.hint("shuffle_hash"), key, "left_semi")
+
+
 def _piece_keys(words: list[bytes], max_edits: int, min_words: int) -> Iterator[int]:
     """For each length that the shorter line of a match may have: its pieces, wherever this line could hold them.
 
@@ -164,14 +184,16 @@ def _earliest_near_lines(distinct: DataFrame, max_edits: int, min_words: int) ->
 
     entry = pa.struct({"variant": pa.int64(), "deleted": pa.int8(), "spare": pa.int8()})
     neighbourhood = per_text(neighbourhoods, "array<struct<variant: bigint, deleted: byte, spare: byte>>", "words")
+    # Most of these lines shared their pieces only with their own copies, which are gone now.
+    suspects = _sharing_a_piece(distinct, "first", "words", max_edits, min_words)
     long_lines = distinct.where(F.regexp_count("words", F.lit(" ")) + 1 >= min_words)
-    keyed = materialize(long_lines.select("first", F.inline(neighbourhood)), "line-variants")
+    lines = materialize(long_lines.join(suspects, "first", "left_semi"), "similar-lines")
+    keyed = materialize(lines.select("first", F.inline(neighbourhood)), "line-variants")
 
     # A line with so many spare edits matches the lines that reach the variant by deleting at most as many words.
     by_spare = (F.min(F.when(F.col("deleted") <= spare, F.col("first"))) for spare in range(max_edits + 1))
-    shared = keyed.join(keyed.groupBy("variant").count().where("count > 1"), "variant", "left_semi")
-    shared = materialize(shared, "shared-variants")
-    earliest = shared.groupBy("variant").agg(F.array(*by_spare).alias("earliest"))
+    shared = materialize(_with_repeated(keyed, "variant"), "shared-variants")
+    earliest = materialize(shared.groupBy("variant").agg(F.array(*by_spare).alias("earliest")), "earliest-lines")
     candidates = (
         shared.join(earliest, "variant")
         .select("first", F.get("earliest", F.col("spare").cast("int")).alias("source"))
@@ -179,8 +201,8 @@ def _earliest_near_lines(distinct: DataFrame, max_edits: int, min_words: int) ->
         .distinct()
     )
     verified = (
-        candidates.join(distinct, "first")
-        .join(distinct.toDF("source_words", "source"), "source")
+        candidates.join(lines, "first")
+        .join(lines.select("first", "words").toDF("source", "source_words"), "source")
         .withColumn("distance", distance("words", "source_words"))
     )
     best = F.min(F.when(F.col("distance") <= max_edits, F.struct("source", "distance")))
