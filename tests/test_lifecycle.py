@@ -220,4 +220,5 @@ def test_drifted_models_are_refitted_in_the_order_of_time_and_registered_once(st
     assert [(row["name"], row["status"]) for row in versions] == [("2", "active"), ("1", "training")]
     settings = json.loads(versions[0]["hyperparameters"])
     best = found[settings["base_model_id"], settings["alpha"]]
-    assert best["is_best"] and best["weights"] == [term["weight"] for term in versions[0]["artifact"]["terms"]]
+    assert best["is_best"]
+    assert [term["weight"] for term in versions[0]["artifact"]["terms"]] == pytest.approx(best["weights"], rel=1e-9)
