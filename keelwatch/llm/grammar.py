@@ -13,6 +13,8 @@ from keelwatch.llm.texts import concatenated_ranges
 # A rule is stored as two symbols and a length, so it pays from its fourth use.
 MIN_USES = 4
 
+_GONE = -1
+
 
 class Grammar(NamedTuple):
     """Symbols below ``n_terminals`` are ids. Symbol ``n_terminals + r`` stands for ``left[r]`` and then ``right[r]``.
@@ -31,31 +33,19 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
     """The grammar of some non-negative ids, in whose sequence no pair occurs ``min_uses`` times without overlap."""
     if min_uses < 2:
         raise ValueError("A rule must be used at least twice")
-    sequence = np.array(ids, np.int32)
-    n_terminals = int(sequence.max(initial=-1)) + 1
-    lengths, lefts, rights = np.ones(n_terminals, np.int32), [sequence[:0]], [sequence[:0]]
-    # A pair that was rare stays rare, so only pairs that were frequent or contain a new symbol are counted again.
-    is_open = np.ones(len(sequence), bool)
+    n_terminals = int(np.max(ids, initial=-1)) + 1
+    text, lengths = _LinkedSequence(ids), np.ones(n_terminals, np.int32)
+    lefts, rights = [lengths[:0]], [lengths[:0]]
     while True:
-        doubles = np.flatnonzero(sequence[:-1] == sequence[1:])
-        is_open[doubles] = _every_second_of_a_run(doubles)
-        at, pair, counts = _frequent_pairs(sequence, np.flatnonzero(is_open[:-1]), len(lengths), min_uses)
+        at, counts = text.frequent_pairs(len(lengths), min_uses)
         if not len(at):
-            return Grammar(n_terminals, np.concatenate(lefts), np.concatenate(rights), lengths[n_terminals:], sequence)
-        is_open[:] = False
-        is_open[at] = True
-
-        at, rule = _replacements(at, pair, counts, len(sequence), min_uses)
-        example = at[np.r_[True, rule[1:] != rule[:-1]]]
-        lefts.append(sequence[example])
-        rights.append(sequence[example + 1])
-        sequence[at] = len(lengths) + rule
-        is_new = sequence >= len(lengths)
-        lengths = np.concatenate([lengths, lengths[lefts[-1]] + lengths[rights[-1]]])
-
-        stays = np.flatnonzero(np.r_[True, ~is_new[:-1]])
-        is_open[:-1] |= is_new[1:]
-        sequence, is_open = sequence[stays], is_open[stays]
+            return Grammar(n_terminals, *map(np.concatenate, (lefts, rights)), lengths[n_terminals:], text.remainder())
+        winners, uses = text.winners(at, counts, min_uses)
+        left, right = text.pairs_at(winners[np.cumsum(uses) - 1])
+        text.replace(winners, np.repeat(np.arange(len(uses), dtype=np.int32) + len(lengths), uses))
+        lefts.append(left)
+        rights.append(right)
+        lengths = np.concatenate([lengths, lengths[left] + lengths[right]])
 
 
 def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:
@@ -102,48 +92,89 @@ def unpack(packed: bytes) -> np.ndarray:
     return values
 
 
-def _every_second_of_a_run(places: np.ndarray) -> np.ndarray:
-    """Of the pairs of two equal symbols, those that can be replaced together."""
-    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) == 1, 0, places))
-    return (places - run_starts) % 2 == 0
-
-
-def _frequent_pairs(
-    sequence: np.ndarray, at: np.ndarray, n_symbols: int, min_uses: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of the pairs that start at ``at``, the frequent ones: their places, pair by pair, their numbers and counts."""
-    keys = np.multiply(sequence[at], n_symbols, dtype=np.int64)
-    keys += sequence[1:][at]
-    bits = len(sequence).bit_length()
-    if n_symbols**2 << bits < 2**63:
-        # With the place in the low bits of its key, a plain sort does what an indirect one does, several times faster.
-        keys <<= bits
-        keys |= at
-        keys.sort()
-        np.bitwise_and(keys, (1 << bits) - 1, out=at)
-        keys >>= bits
-    else:
+class _LinkedSequence:
+    """Symbols in a doubly linked list, so that a pass costs only as much as the pairs that are still open.
+
+    A pair that was rare stays rare, so only pairs that were frequent or contain a new symbol are counted again. The
+    extra last place of each array stands for the outside, before the first symbol and after the last.
+    """
+
+    def __init__(self, ids: np.ndarray):
+        self._end = len(ids)
+        self._symbols = np.append(np.asarray(ids, np.int32), np.int32(_GONE))
+        self._following = np.arange(1, self._end + 2, dtype=np.int32)
+        self._preceding = np.arange(-1, self._end, dtype=np.int32)
+        self._is_open = self._following < self._end
+        self._ranks = np.zeros(self._end + 1, np.int32)
+
+    def remainder(self) -> np.ndarray:
+        return self._symbols[np.flatnonzero(self._symbols != _GONE)]
+
+    def pairs_at(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._symbols[at], self._symbols.take(self._following[at])
+
+    def frequent_pairs(self, n_symbols: int, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the frequent pairs, pair by pair, and the count of each. All other pairs are closed."""
+        at = np.flatnonzero(self._is_open)
+        self._is_open.fill(False)
+        first, second = self.pairs_at(at)
+        keys = np.multiply(first, n_symbols, dtype=np.int64)
+        keys += second
+        # In a run of one symbol only every second pair can be replaced, so the others get keys that occur once.
+        doubles = np.flatnonzero(first == second)
+        overlapping = doubles[self._is_odd_in_run(at[doubles])]
+        keys[overlapping] = ~overlapping
+
+        keys, at = _sorted_together(keys, at, n_symbols**2, self._end)
+        reach = min_uses - 1
+        # An index is marked if at least ``min_uses`` equal keys start there, so each frequent pair gives one stretch.
+        edges = np.flatnonzero(np.diff(keys[reach:] == keys[:-reach], prepend=False, append=False))
+        counts = edges[1::2] - edges[::2] + reach
+        at = at[concatenated_ranges(edges[::2], counts)]
+        self._is_open[at] = True
+        return at, counts
+
+    def winners(self, at: np.ndarray, counts: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which a pair outranks both neighbours, for the pairs that do so often enough, and how often."""
+        # Ties are broken in a scrambled order; in a rising one, a repeated passage would lose one pair per pass.
+        scrambled = np.random.default_rng(0).permutation(len(counts))
+        rank = np.empty(len(counts), np.int32)
+        rank[np.argsort(counts * len(counts) + scrambled)] = np.arange(1, len(counts) + 1)
+        self._ranks[at] = own = np.repeat(rank, counts)
+        wins = (own > self._ranks.take(self._preceding[at])) & (own > self._ranks.take(self._following[at]))
+        self._ranks.fill(0)
+        uses = np.add.reduceat(wins, np.cumsum(counts) - counts, dtype=np.int32)
+        pays = uses >= min_uses
+        return at[np.flatnonzero(wins & np.repeat(pays, counts))], uses[pays]
+
+    def replace(self, at: np.ndarray, symbols: np.ndarray) -> None:
+        """Put new symbols in place of the pairs that start there, and open the pairs on both sides of them."""
+        self._symbols[at] = symbols
+        at = np.sort(at.astype(np.int32)).astype(np.intp)
+        gone = self._following[at].astype(np.intp)
+        self._following[at] = beyond = self._following[gone].astype(np.intp)
+        self._preceding[beyond] = at
+        self._symbols[gone], self._is_open[gone] = _GONE, False
+        self._is_open[self._preceding[at]] = True
+        self._is_open[[self._preceding[self._end], self._end]] = False
+
+    def _is_odd_in_run(self, at: np.ndarray) -> np.ndarray:
+        """Which of some ascending pairs of equal symbols overlap the one before. They all stay open."""
+        self._is_open[at] = True
+        index = np.arange(len(at))
+        run_starts = np.maximum.accumulate(np.where(self._preceding[at] == np.roll(at, 1), 0, index))
+        return (index - run_starts) % 2 == 1
+
+
+def _sorted_together(keys: np.ndarray, places: np.ndarray, n_keys: int, n_places: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays in the order of the keys. If they fit into one integer, a plain sort is several times faster."""
+    bits = n_places.bit_length()
+    if n_keys << bits >= 2**63:
         order = np.argsort(keys, kind="stable")
-        keys, at = keys[order], at[order]
-    reach = min_uses - 1
-    # An index is listed if at least ``min_uses`` equal keys start there, so each frequent pair gives one stretch.
-    firsts, lasts = np.flatnonzero(np.diff(keys[reach:] == keys[:-reach], prepend=False, append=False)).reshape(-1, 2).T
-    counts = lasts - firsts + reach
-    return at[concatenated_ranges(firsts, counts)], np.repeat(np.arange(len(counts), dtype=np.int32), counts), counts
-
-
-def _replacements(
-    at: np.ndarray, pair: np.ndarray, counts: np.ndarray, size: int, min_uses: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places at which a pair outranks both neighbours, for pairs that do so often enough, and their new rules."""
-    # Ties are broken in a scrambled order; in a rising one, a repeated passage would lose one pair per pass.
-    scrambled = np.random.default_rng(0).permutation(len(counts))
-    rank = np.empty(len(counts), np.int32)
-    rank[np.argsort(counts * len(counts) + scrambled)] = np.arange(1, len(counts) + 1)
-    ranks = np.zeros(size + 2, np.int32)
-    ranks[1:][at] = np.repeat(rank, counts)
-    wins = np.flatnonzero(((ranks[1:-1] > ranks[:-2]) & (ranks[1:-1] > ranks[2:]))[at])
-    at, pair = at[wins], pair[wins]
-    pays = np.bincount(pair, minlength=len(counts)) >= min_uses
-    chosen = pays[pair]
-    return at[chosen], (np.cumsum(pays) - 1)[pair[chosen]]
+        return keys[order], places[order]
+    keys <<= bits
+    keys |= places
+    keys.sort()
+    np.bitwise_and(keys, (1 << bits) - 1, out=places)
+    keys >>= bits
+    return keys, places

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHE_BYTES = 48 * 2**20
+CACHE_BYTES = 96 * 2**20
 
 _PIECES_PER_CALL = 128
 _OTHER, _SPACE, _MARK, _ALPHANUMERIC, _NON_ASCII = range(5)
