@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.operators.staging import stage_measured, union_all
+from keelwatch.operators.staging import stage, stage_measured, union_all
 
 BITS = 64
 MAX_DISTANCE = 7
@@ -45,7 +45,7 @@ def near_links(fingerprints: DataFrame, distance: int, bucket_rows: int = BUCKET
     entries, small_buckets = fingerprints.select("fingerprint", F.inline(F.array(*masks))), []
     while True:
         entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        sizes = entries.groupBy(*_BUCKET).count().where("count > 1")
+        sizes = stage(entries.groupBy(*_BUCKET).count().where("count > 1"))
         shared, largest = stage_measured(entries.join(sizes, _BUCKET), F.max("count"))
         small_buckets.append(shared.where(F.col("count") <= bucket_rows).select(*_BUCKET, "fingerprint"))
         if (largest or 0) <= bucket_rows:

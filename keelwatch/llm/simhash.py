@@ -36,7 +36,8 @@ def near_duplicate_groups(documents: DataFrame, *, shingle: int = SHINGLE, dista
     components = members.groupBy("root").agg(
         F.min("key.doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return members.join(components, "root").select("key.doc_id", "fingerprint", "component_id", "component_size")
+    grouped = members.join(materialize(components, "components"), "root")
+    return grouped.select("key.doc_id", "fingerprint", "component_id", "component_size")
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
