@@ -23,7 +23,7 @@ class FeatureStore:
         self.latest = LastRows(store.table("feature_latest", bucket_of("feature_name")), SLOT, WRITE_ORDER)
         self.history = LastRows(store.table("feature_history", day_of("event_time")), [*SLOT, "second"], WRITE_ORDER)
         self.receipts = store.table("feature_receipts", day_of("written_at"))
-        self.loads = store.table("feature_loads")
+        self.loads = LastRows(store.table("feature_loads"), ["load"], ["values_stored"])
 
     def ingest(self, writes: DataFrame, load: str, as_of: datetime) -> None:
         """Store a load of writes. One that fails its checks is stored too, and its receipt lists them."""
@@ -41,7 +41,7 @@ class FeatureStore:
                 lambda: self.latest.add(values),
                 lambda: self._extend_history(values, as_of),
                 lambda: self.receipts.insert_new(receipts, ["write_id"]),
-                lambda: self.loads.upsert(stage(counts), ["load"]),
+                lambda: self.loads.add(counts),
             ],
         )
 

@@ -144,13 +144,19 @@ def _per_window(hourly: DataFrame) -> DataFrame:
 def _fixed_bins(baselines: DataFrame, store: Store, count: int) -> BaselineBins:
     """Fit bins for the models that have none yet. The others keep theirs, in which their stored counts are."""
     rules, shares = store.table("drift_bin_rules"), store.table("drift_bin_shares")
-    is_restart, unbinned = shares.exists(), baselines.where("is_active")
-    if is_restart:
-        unbinned = lacking_key(unbinned, shares.read(), ["model_id"])
-    bins = BaselineBins.fit(Baseline.of(feature_values(unbinned, ["model_id"]), FEATURE), count)
-    rules.upsert(bins.rules, FEATURE)
-    shares.append(bins.shares)
-    return BaselineBins(FEATURE, count, lookup(rules.read()), lookup(shares.read())) if is_restart else bins
+    active = baselines.where("is_active")
+
+    def fit(rows: DataFrame) -> BaselineBins:
+        bins = BaselineBins.fit(Baseline.of(feature_values(rows, ["model_id"]), FEATURE), count)
+        rules.upsert(bins.rules, FEATURE)
+        shares.append(bins.shares)
+        return bins
+
+    if not shares.exists():
+        return fit(active)
+    if not (unbinned := lacking_key(active, shares.read(), ["model_id"])).isEmpty():
+        fit(unbinned)
+    return BaselineBins(FEATURE, count, lookup(rules.read()), lookup(shares.read()))
 
 
 def _trailing_auc(scores: DataFrame, windows: DataFrame) -> DataFrame:
