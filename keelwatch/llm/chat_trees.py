@@ -8,8 +8,9 @@ most log2(tokens) times, so the ancestors of any node are a few intervals, howev
 No tree is built in memory. A node is the running hash of the turns up to it, and its place follows from sums over
 conversations and over siblings, in range slices. One system prompt may thus be the root of the whole corpus.
 
-Odd rows: a null text or role is empty. Turns go by their number, those without one last, and ties by role and text.
-A repeated row is another turn. Rows without conv_id form one conversation.
+Odd rows: a null text or role is empty. Turns go by their number, those without one last, and ties by role and text. A
+repeated row is another turn. Rows without conv_id form one conversation. Long texts are read whole, an empty table
+gives an empty result, and further columns play no part.
 """
 
 from collections.abc import Callable, Iterator

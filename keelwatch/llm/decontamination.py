@@ -7,8 +7,9 @@ the whole of a shorter item. A document's word is *hit* if it lies inside an occ
 The benchmark is measured, and its tables are broadcast in parts of bounded size. With one part, which is usual, the
 corpus is read once and never shuffled. Each further part costs another scan.
 
-Odd rows: a null text has no words, and an item without words has no window. Items that share an id count as one, and
-a null id reads as the empty string. Every document row gets a result, repeated ones too.
+Odd rows: a null text has no words, and an item without words has no window. Items that share an id count as one, and a
+null id reads as the empty string. Every document row gets a result, repeated ones too. Long texts are read whole, an
+empty table gives an empty result, and further columns play no part. An empty benchmark hits nothing.
 """
 
 import math

@@ -13,7 +13,8 @@ A line has about two variants per word, so they are made only for lines that can
 ``max_edits + 1`` pieces keeps one of them under that many edits, and one that shares no piece with another is spared.
 
 Odd rows: blank lines always stay. A null text stays null. Rows that share an id are taken to be copies of one document
-and get the same result. A row without id has no place in the order; it stays as it is and removes nothing.
+and get the same result. A row without id has no place in the order; it stays as it is and removes nothing. Long lines
+are compared whole, an empty table gives an empty result, and further columns pass through.
 """
 
 from collections.abc import Iterator, Sequence

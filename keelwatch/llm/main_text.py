@@ -9,7 +9,8 @@ A page may have several such spans. The heaviest is the article, and a headline
 makes a span count for more. Other spans are kept if they belong to the same article, as after an advert in its middle.
 
 Odd rows: null or empty html, and a page of furniture only, give an empty text. Broken markup is read as far as it goes,
-and broken UTF-8 becomes U+FFFD. Every row gets a result. No page is shortened, and none is shuffled.
+and broken UTF-8 becomes U+FFFD. Every row gets a result. No page is shortened, and none is shuffled. An empty table
+gives an empty result, and further columns play no part.
 """
 
 from dataclasses import dataclass

@@ -6,8 +6,9 @@ id in the cumulative distribution. No document needs to know of another, so a do
 task that runs again draws the same copies. The shares are met in expectation; for a source with n copies in the
 mixture, the relative error is of the order of 1 / sqrt(n).
 
-Odd rows: a null source is a source, named by ``None`` among the weights. A null or negative size is 0. A source
-without weight or without size gets no copies, and the others share the whole budget. Repeated rows draw equal counts.
+Odd rows: a null source is a source, named by ``None`` among the weights. A null or negative size is 0. A source without
+weight or without size gets no copies, and the others share the whole budget. Repeated rows draw equal counts. Texts are
+copied whole, an empty table gives an empty mixture, and further columns pass through.
 """
 
 import math

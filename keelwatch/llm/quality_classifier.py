@@ -9,7 +9,8 @@
 
 Odd rows: a null text is empty and is scored like any other. Labels other than 0 and 1 are ignored, and a document
 labelled both ways counts as half good. Repeated rows get equal scores. Without any label every score is 0.5, and with
-labels of one class it is that class.
+labels of one class it is that class. Long texts are read whole, an empty table gives an empty result, and further
+columns play no part.
 """
 
 import math

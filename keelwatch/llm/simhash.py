@@ -6,7 +6,8 @@ the hashes. Documents whose fingerprints differ in at most ``distance`` bits are
 links reach. Copies are reduced to one fingerprint before the search, so a large group of them costs nothing.
 
 Odd rows: a null or blank text has the fingerprint zero and is linked like any other. Repeated rows are copies. A null
-id loses to every other, so a component has a null id only if all its documents do.
+id loses to every other, so a component has a null id only if all its documents do. Long texts are read whole, an empty
+table gives an empty result, and further columns play no part.
 """
 
 import numpy as np

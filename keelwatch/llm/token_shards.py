@@ -10,6 +10,7 @@ two Parquet tables, so Spark's commit protocol covers lost tasks and any file sy
 
 Odd rows: a null text is empty and gets only the end id. Broken UTF-8 is encoded as U+FFFD. Every row is a document of
 its own, so repeated rows are written repeatedly. Ties in the order go by the hash of the text, and nulls come first.
+Long texts are encoded whole, an empty table gives an empty stream, and further columns play no part.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence

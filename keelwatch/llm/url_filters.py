@@ -14,7 +14,8 @@ captures, or a pattern with a long history, spans many tasks, and a capture meet
 
 Odd rows: a capture without a host or a time matches nothing and is kept, and its verdict says why. Entries without a
 host, a time or a known action are ignored, and a null list name is a name. Of simultaneous entries for a pattern, block
-beats allow and allow beats remove, and then the later expiry wins. Repeated captures get equal verdicts.
+beats allow and allow beats remove, and then the later expiry wins. Repeated captures get equal verdicts. Empty lists
+block nothing, an empty table of captures gives an empty result, and further columns pass through.
 """
 
 from pyspark.sql import Column, DataFrame
