@@ -3,6 +3,10 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and the benchmark.
 All but the last return the columns of their documents. Each result is written as Parquet before the next stage reads
 it, so a lost executor costs at most a part of one stage.
+
+Odd rows: null, empty and short texts go in the first stage, and repeated rows in the second, where the smallest doc_id
+of a group stays. A null language or source is one like any other, and a null n_chars weighs nothing in the mixture.
+Long texts are read whole, further columns pass through to the last stage, and an empty corpus gives an empty stream.
 """
 
 from pyspark.sql import DataFrame, SparkSession
