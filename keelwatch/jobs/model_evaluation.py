@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.randomness import DEFAULT_SEED
 from keelwatch.operators import evaluation, explanations, scoring
 from keelwatch.operators.payloads import PAYLOAD
-from keelwatch.operators.staging import stage, union_all
+from keelwatch.operators.staging import stage, stage_columns, union_all
 from keelwatch.session import concurrently
 from keelwatch.sources.files import write_json_lines
 from keelwatch.sources.releases import Releases
@@ -42,7 +42,7 @@ def run_evaluation(
     """
     spark = log.sparkSession
     kept = ["prediction_id", "model_id", "actual_value", "prediction", "probability", "margin"]
-    staged = stage(scoring.classified_with_labels(log, models).select(*kept, "contributions", PAYLOAD))
+    staged = stage_columns(scoring.classified_with_labels(log, models).select(*kept, "contributions", PAYLOAD))
     rows = staged.join(scoring.saved_classifiers(models).select("model_id", "inputs"), _MODEL)
     confusion = evaluation.confusion_counts(staged, _MODEL)
 

@@ -74,7 +74,7 @@ def _window_stability(baselines: DataFrame, log: DataFrame, settings: CountWindo
     def number_rows() -> DataFrame:
         watched = sharing_key(log, active, ["model_id"])
         order = ["prediction_time", "prediction_id"]
-        return numbered(watched.select("model_id", *order, PAYLOAD), ["model_id"], order)
+        return numbered(watched.select("model_id", *order), ["model_id"], order)
 
     bins, rows = concurrently(log.sparkSession, [fit_bins, number_rows])
     position = F.col("position")
@@ -83,7 +83,8 @@ def _window_stability(baselines: DataFrame, log: DataFrame, settings: CountWindo
         F.floor((position - settings.size) / settings.step).alias("window_index"),
         F.col("prediction_time").alias("window_end"),
     )
-    stepped = rows.withColumn("step", F.floor((position - 1) / settings.step))
+    steps = rows.select("prediction_id", F.floor((position - 1) / settings.step).alias("step"))
+    stepped = log.join(steps, "prediction_id")
     per_step = bins.count(weighted(feature_values(stepped, ["model_id", "step"], strings=False)), ["step"])
     covering = F.sequence(F.col("step") - (settings.size // settings.step - 1), F.col("step"))
     per_window = tally(per_step.withColumn("window_index", F.explode(covering)), [*FEATURE, "window_index"])

@@ -74,7 +74,10 @@ class NeighbourJoin:
     def of(
         cls, queries: DataFrame, candidates: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()
     ) -> "NeighbourJoin":
-        """Stage the columns that the searches need."""
+        """Stage the columns that the searches need. Without ``by``, all rows form one group."""
+        if not by:
+            queries, candidates = (side.withColumn("_group", F.lit(0)) for side in (queries, candidates))
+            by = ["_group"]
         (queries, query_count), (candidates, largest) = concurrently(
             queries.sparkSession,
             [
@@ -91,7 +94,8 @@ class NeighbourJoin:
         """See :func:`nearest`."""
         if k < 1:
             raise ValueError("A search needs k of at least 1")
-        tree = CellTree.grow(self._without_surplus_copies(k), metric, self.by, effort.cell_rows, self.largest_group)
+        candidates = self._without_surplus_copies(k) if self.largest_group > effort.cell_rows else self.candidates
+        tree = CellTree.grow(candidates, metric, self.by, effort.cell_rows, self.largest_group)
         # Blocks of queries are small enough to give every core a tile.
         query_rows = min(effort.tile_rows, self.query_count // task_count(self.queries.sparkSession) + 1_024)
         search = _Search(k, metric, self.by, self.carry, query_rows, effort.tile_rows)
@@ -102,12 +106,13 @@ class NeighbourJoin:
         return found.select("query_id", "rank", "neighbour_id", "distance", *self.carry)
 
     def _without_surplus_copies(self, k: int) -> DataFrame:
-        """Of identical vectors only the k with the lowest ids can ever be returned.
+        """Of identical vectors only the k with the lowest ids can ever be returned, and no cell could part them.
 
         Spark applies this limit before the shuffle too, so a vector with very many copies makes no hot task.
         """
         copies = Window.partitionBy(F.xxhash64("vector"), *self.by, "vector").orderBy("neighbour_id")
-        return self.candidates.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k).drop("copy")
+        numbered = self.candidates.withColumn("copy", F.row_number().over(copies))
+        return stage(numbered.where(F.col("copy") <= k).drop("copy"))
 
 
 @dataclass(frozen=True)

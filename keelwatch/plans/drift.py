@@ -87,24 +87,26 @@ def drift_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_joined_names(run_drift_check(data_dir, Store.scratch(spark)))
 
 
-def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_alerts(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The alerts, with title and message, that the daily drift checks raise."""
-    return notices.drift_notices(_daily_reports(spark, data_dir), read_table(spark, data_dir, "model_registry"))
+    return notices.drift_notices(_daily_reports(spark, data_dir, store), read_table(spark, data_dir, "model_registry"))
 
 
-def drift_overview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def drift_overview(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, store: Store | None = None
+) -> DataFrame:
     """The headline figures of all daily drift checks, with the number of reports since yesterday."""
-    return models.drift_overview(_daily_reports(spark, data_dir), as_of.date() - timedelta(days=1))
+    return models.drift_overview(_daily_reports(spark, data_dir, store), as_of.date() - timedelta(days=1))
 
 
-def drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_trend(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Day by day, how many of the daily drift checks found drift."""
-    return models.drift_trend(_daily_reports(spark, data_dir))
+    return models.drift_trend(_daily_reports(spark, data_dir, store))
 
 
-def top_drifting_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_drifting_features(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The ten features that drift in the most daily checks."""
-    return models.top_drifting_features(_daily_reports(spark, data_dir))
+    return models.top_drifting_features(_daily_reports(spark, data_dir, store))
 
 
 def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +173,10 @@ def _baselines_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     )
 
 
-def _daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def _daily_reports(spark: SparkSession, data_dir: str, store: Store | None) -> DataFrame:
+    """The reports that the drift check has left in a store; without one, those of a check run now."""
+    if store:
+        return store.table("drift_reports").read()
     registry = read_table(spark, data_dir, "model_registry")
     return models.check_daily_drift(registry, *_baselines_and_log(spark, data_dir)).reports
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
@@ -52,7 +53,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every executor can reach, from ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out. It then works in a folder of its warehouse.
+    Only a local session may leave the setting out. It then works inside the scratch space that Spark is
+    configured with, which Spark frees when the session ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -60,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
         is_local = context.master == "local" or context.master.startswith("local[")
         if not configured and not is_local:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+        context.setCheckpointDir(configured or f"{SparkFiles.getRootDirectory()}/checkpoints")
     return configured or context.getCheckpointDir()
 
 

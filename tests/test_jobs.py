@@ -23,7 +23,7 @@ from keelwatch.jobs.model_evaluation import EvaluationSettings, run_evaluation
 from keelwatch.jobs.scope import Scope
 from keelwatch.jobs.vector_store import VectorStore
 from keelwatch.operators.performance import Requirements, validate_classifiers
-from keelwatch.plans import embeddings, features_sql, telemetry_sql, upkeep, upkeep_sql
+from keelwatch.plans import drift, embeddings, features_sql, telemetry_sql, upkeep, upkeep_sql
 from keelwatch.plans.defaults import AS_OF
 from keelwatch.sources.catalog import read_table
 from keelwatch.sources.files import read_csv
@@ -71,6 +71,7 @@ def test_the_drift_check_reports_and_alerts_once(sample, store):
 
     completed = keyed((report for report in reports if report["status"] == "completed"), "model_id", "day")
     assert_same_rows(stored(store, "drift_reports"), completed.values())
+    assert sum(day["reports"] for day in records(drift.drift_trend(store.spark, sample, store))) == len(completed)
     results = keyed(stored(store, "drift_results"), "model_id", "day", "feature", "test")
     assert Counter(key[:2] for key in results if key[3] == "psi") == {
         k: r["features_tested"] for k, r in completed.items()
