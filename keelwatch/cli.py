@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.functions.clock import utc_now
 from keelwatch.jobs import monitoring, retention
-from keelwatch.jobs.datasets import run_dataset_quality
+from keelwatch.jobs.datasets import run_dataset_drift, run_dataset_quality
 from keelwatch.jobs.exports import export_telemetry
+from keelwatch.jobs.retraining import WINDOW, run_retraining
 from keelwatch.jobs.scope import Scope
 from keelwatch.jobs.training import Experiment, train_and_register
 from keelwatch.plans import available_queries
 from keelwatch.session import build_session
 from keelwatch.sources.catalog import read_table, stream_table
+from keelwatch.sources.files import read_dataset
 from keelwatch.sources.store import Store
 from keelwatch.streaming import model_health, rule_alerts, scoring, telemetry
 
@@ -82,6 +84,16 @@ def _dataset_quality(spark: SparkSession, options: argparse.Namespace) -> DataFr
     return run_dataset_quality(options.path, Store(spark, options.store), options.ignore)
 
 
+def _dataset_drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    baseline, current = (read_dataset(spark, path) for path in (options.baseline, options.current))
+    return run_dataset_drift(baseline.drop(*options.ignore), current, Store(spark, options.store))
+
+
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    window = timedelta(days=options.window_days)
+    return run_retraining(options.data, Store(spark, options.store), options.day, options.model, window)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     experiment = Experiment(options.name, options.target, options.algorithms, options.key, trials=options.trials)
     return train_and_register(options.path, experiment, Store(spark, options.store), options.replace)
@@ -141,6 +153,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("path")
     command.add_argument("--ignore", nargs="+", default=[], metavar="COLUMN")
 
+    command = add("dataset-drift", _dataset_drift, _summary(run_dataset_drift), "store")
+    command.add_argument("baseline")
+    command.add_argument("current")
+    command.add_argument("--ignore", nargs="+", default=[], metavar="COLUMN")
+
+    command = add("retrain", _retrain, _summary(run_retraining), "data", "store")
+    command.add_argument("day", type=date.fromisoformat)
+    command.add_argument("--model", type=int, help="only this model id")
+    command.add_argument("--window-days", type=int, default=WINDOW.days)
+
     command = add("train", _train, _summary(train_and_register), "store")
     command.add_argument("path", help="CSV file or folder")
     command.add_argument("--name", required=True)
