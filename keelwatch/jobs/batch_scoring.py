@@ -1,17 +1,21 @@
 """Scoring a batch of requests and logging the outcome."""
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keelwatch.operators import scoring
 from keelwatch.operators.drift.models import input_samples
 from keelwatch.operators.drift.verdicts import run_fitting_tests, summarise
 from keelwatch.operators.payloads import PAYLOAD
-from keelwatch.operators.staging import stage, stage_columns
+from keelwatch.operators.staging import lookup, stage_columns
 from keelwatch.session import concurrently
+from keelwatch.sources.schemas import SCHEMAS
 from keelwatch.sources.store import Store, day_of
 
-REQUEST_COLUMNS = ("prediction_id", "model_id", "prediction_time", PAYLOAD)
+REQUEST_COLUMNS = ("prediction_id", "model_id", "prediction_time", PAYLOAD, "request_id", "actual_value")
 
 
 def run_batch_scoring(
@@ -19,31 +23,45 @@ def run_batch_scoring(
 ) -> DataFrame:
     """Score requests with the saved models, and return every request with its status and results.
 
-    Scored requests are added to ``predictions``, each once. ``scoring_batches`` gets a row per model for the
-    named batch, with its counts, its mean confidence and whether its inputs drifted.
+    Scored requests are added to ``predictions``, each once and with the drift score of its model's batch.
+    ``scoring_batches`` gets a row per model for the named batch, with its counts, its mean confidence and whether its
+    inputs drifted.
     """
-    results = stage_columns(scoring.score_requests(requests.select(*REQUEST_COLUMNS), models), "scored")
-    scored = results.where(F.col("status") == "scored").drop("status")
-
-    def log_predictions() -> None:
-        store.table("predictions", day_of("prediction_time")).insert_new(scored, ["prediction_id"])
-
-    def describe_batch() -> None:
-        by = ["model_id"]
-        drift = summarise(run_fitting_tests(input_samples(baselines, scored)), by)
-        verdicts = drift.select(
-            *by,
-            F.col("overall_status").alias("drift_status"),
-            (F.col("drift_count") / F.col("features_tested")).alias("drift_score"),
-            "drifted_features",
-        )
-        summary = (
-            scoring.confidence_summary(scoring.confidence_tallies(results, by), by)
-            .join(verdicts, by, "left")
-            .fillna({"drift_status": "not_tested"})
-            .withColumn("batch", F.lit(batch))
-        )
-        store.table("scoring_batches").upsert(stage(summary), ["batch", "model_id"])
-
-    concurrently(store.spark, [log_predictions, describe_batch])
+    results, by = timed(scoring.score_requests(requests.select(*REQUEST_COLUMNS), models)), ["model_id"]
+    scored = results.where(F.col("status") == "scored")
+    verdicts = summarise(run_fitting_tests(input_samples(baselines, scored)), by).select(
+        *by,
+        F.col("overall_status").alias("drift_status"),
+        (F.col("drift_count") / F.col("features_tested")).alias("drift_score"),
+        "drifted_features",
+    )
+    summary = lookup(
+        scoring.confidence_summary(scoring.confidence_tallies(results, by), by)
+        .join(verdicts, by, "left")
+        .fillna({"drift_status": "not_tested"})
+        .withColumn("batch", F.lit(batch))
+    )
+    concurrently(
+        store.spark,
+        [
+            lambda: log_predictions(scored.join(summary.select(*by, "drift_score"), by), store),
+            lambda: store.table("scoring_batches").upsert(summary, ["batch", "model_id"]),
+        ],
+    )
     return results
+
+
+def timed(answers: DataFrame) -> DataFrame:
+    """Compute and store answers to requests, and add the time that this took, per request, as ``response_time_ms``."""
+    started = time.perf_counter()
+    answers = stage_columns(answers, "answers")
+    elapsed = time.perf_counter() - started
+    return answers.withColumn("response_time_ms", F.lit(1000 * elapsed / max(answers.count(), 1)))
+
+
+def log_predictions(scored: DataFrame, store: Store) -> None:
+    """Add scored requests that ``predictions`` lacks to it, in the form of the log that the monitoring reports read."""
+    chance = F.col("probability")
+    entries = scored.withColumn("prediction_probability", F.when(chance.isNotNull(), F.array(1 - chance, chance)))
+    entries = entries.select(*StructType.fromDDL(SCHEMAS["prediction_log"]).names, "confidence")
+    store.table("predictions", day_of("prediction_time")).insert_new(entries, ["prediction_id"])

@@ -1,7 +1,6 @@
 """Registering trained models, and serving them from the registry into a log that the monitoring jobs can read."""
 
 import json
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,12 +12,13 @@ from pyspark.sql.types import StructType
 
 from keelwatch.functions.clock import moment
 from keelwatch.functions.numeric import as_column, finite
+from keelwatch.jobs.batch_scoring import timed
 from keelwatch.operators.columns import columns_of_class, matching, usable
 from keelwatch.operators.drift.models import input_samples
 from keelwatch.operators.drift.verdicts import run_fitting_tests, summarise
 from keelwatch.operators.ordering import numbered
 from keelwatch.operators.payloads import PAYLOAD
-from keelwatch.operators.staging import attach, literal_rows, stage_columns, union_all
+from keelwatch.operators.staging import attach, literal_rows, union_all
 from keelwatch.session import concurrently
 from keelwatch.sources.releases import Releases
 from keelwatch.sources.schemas import SCHEMAS
@@ -139,10 +139,7 @@ class ModelServer:
             actual.alias("actual_value"),
             batch.alias("batch"),
         )
-        started = time.perf_counter()
-        answers = stage_columns(answers, "answers")
-        elapsed = time.perf_counter() - started
-        return answers.withColumn("response_time_ms", F.lit(1000 * elapsed / max(answers.count(), 1)))
+        return timed(answers)
 
     def _releases(self, model_id: int) -> Releases:
         return Releases(self.store.spark, self.store.path(f"served_models/{model_id}"))

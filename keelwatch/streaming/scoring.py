@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.functions.clock import HOUR, floor_time
-from keelwatch.jobs.batch_scoring import REQUEST_COLUMNS
+from keelwatch.functions.numeric import double
+from keelwatch.jobs.batch_scoring import REQUEST_COLUMNS, log_predictions, timed
 from keelwatch.operators import scoring
-from keelwatch.operators.staging import stage_columns
 from keelwatch.session import concurrently
 from keelwatch.sources.store import Store, day_of
 from keelwatch.streaming.runner import accumulate, start
@@ -19,17 +19,16 @@ def score_stream(
     requests: DataFrame, models: DataFrame, store: Store, every: timedelta | None = None
 ) -> StreamingQuery:
     """Add scored requests to ``predictions``, each once, and all others, with their status, to ``refused_requests``."""
-    predictions = store.table("predictions", day_of("prediction_time"))
     refused = store.table("refused_requests", day_of("prediction_time"))
     tallies = store.table("confidence_tallies")
     hourly = ["model_id", floor_time("prediction_time", HOUR).alias("hour_start")]
 
     def update(batch: DataFrame, load: str) -> None:
-        results, is_scored = stage_columns(batch, "scored"), F.col("status") == "scored"
+        results, is_scored = timed(batch), F.col("status") == "scored"
         concurrently(
             store.spark,
             [
-                lambda: predictions.insert_new(results.where(is_scored).drop("status"), ["prediction_id"]),
+                lambda: log_predictions(results.where(is_scored).withColumn("drift_score", double(None)), store),
                 lambda: refused.append(results.where(~is_scored).select(*REQUEST_COLUMNS, "status"), load),
                 lambda: accumulate(tallies, scoring.confidence_tallies(results, hourly), load),
             ],

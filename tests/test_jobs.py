@@ -387,8 +387,15 @@ def test_batch_scoring_logs_each_request_once(spark, sample, store):
     with stopped_after(1):
         run_batch_scoring(log.where("prediction_time > '2025-04-03'"), models, rows, store, "nightly")
     scored = records(run_batch_scoring(log, models, rows, store, "nightly").where("status = 'scored'").drop("status"))
-    assert_same_rows(stored(store, "predictions"), scored)
+    logged = keyed(stored(store, "predictions"), "prediction_id")
     batches = keyed(stored(store, "scoring_batches"), "model_id")
+    assert len(logged) == len(scored)
+    for row in scored:
+        entry, same = logged[row["prediction_id"]], row.keys() - {"probability", "response_time_ms"}
+        assert list(entry) == [*log.columns, "confidence"] and all(entry[name] == row[name] for name in same)
+        assert (entry["prediction_probability"] or [None])[-1] == row["probability"] and entry["response_time_ms"] > 0
+        if row["prediction_time"] < datetime(2025, 4, 3):
+            assert entry["drift_score"] == batches[row["model_id"]]["drift_score"]
     for model, results in grouped(scored, "model_id").items():
         assert batches[model]["scored"] == len(results)
         assert batches[model]["mean_confidence"] == pytest.approx(np.mean([row["confidence"] for row in results]))
