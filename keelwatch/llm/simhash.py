@@ -45,8 +45,11 @@ def drop_near_duplicates(documents: DataFrame, *, shingle: int = SHINGLE, distan
     """One row of each component: the one with the smallest doc_id."""
     earliest = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
     keepers = _members(documents, shingle, distance).groupBy("root").agg(earliest.alias("key"))
-    rows = documents.select(*carried(documents), document_key())
-    return restored(rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]), documents)
+    # Plain columns without nulls, so that the join and the removal of repeated rows share one shuffle of the texts.
+    identity = {"id": F.zeroifnull("key.doc_id"), "hash": F.xxhash64("key")}
+    rows = documents.select(*carried(documents), document_key()).withColumns(identity)
+    kept = rows.join(keepers.withColumns(identity).hint("merge"), list(identity), "left_semi")
+    return restored(kept.dropDuplicates(list(identity)), documents)
 
 
 def simhash(text: bytes, shingle: int = SHINGLE) -> int:
