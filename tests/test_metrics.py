@@ -84,7 +84,7 @@ def test_a_rule_fires_after_exactly_its_duration_and_a_silence_resets_it(spark):
     points = table(spark, "metric_points", points_at("load", [(0, 5), (360.5, 5), (2000, 1 + 1e-10)]))
     rule = {"rule_name": "busy", "metric_name": "load", "aggregation": "avg", "comparison": "gt", "threshold": 1.0}
     rules = table(spark, "alert_rules", [{**rule, "duration_seconds": 300}])
-    runs = alert_rules.runs(alert_rules.conditions(alert_rules.tick_summaries(points), rules))
+    runs = alert_rules.runs(alert_rules.conditions(alert_rules.tick_summaries(points, rules), rules))
     assert runs.count() == 2
 
     def alerts_at(seconds):
