@@ -26,7 +26,7 @@ from keelwatch.llm import chat_template
 from keelwatch.llm.tables import materialize
 from keelwatch.llm.tokenizer import ByteLevelTokenizer, shared_tokenizer
 from keelwatch.operators.ordering import SLICE, Walk, running, sliced
-from keelwatch.operators.staging import join_on, stage
+from keelwatch.operators.staging import attach, join_on, stage
 
 LEARNED_ROLE = "assistant"
 
@@ -55,7 +55,7 @@ class ChatForest:
         role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
         turns = conversations.select("conv_id", "turn", role, text).withColumn("content", fingerprint("role", "text"))
         tokens = _tokenized(turns, shared_tokenizer(conversations.sparkSession, tokenizer_file, specials_as_text=True))
-        steps = _steps(turns.join(tokens.select("content", "n_tokens"), "content"))
+        steps = _steps(_without_texts(turns).join(tokens.select("content", "n_tokens"), "content"))
         nodes = _with_sibling_offsets(_nodes(steps))
         paths = materialize(_paths(steps, nodes), "chat-paths")
         placed = join_on(nodes, paths, ["conv_id"]).join(tokens.drop("n_tokens"), "content")
@@ -107,11 +107,19 @@ def _tokenized(turns: DataFrame, tokenizer: Callable[[], ByteLevelTokenizer]) ->
     return materialize(encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")), "chat-tokens")
 
 
+def _without_texts(turns: DataFrame) -> DataFrame:
+    """The turns as narrow rows. Only those that need role and text to find their order keep them, as ``tie``."""
+    place = ["conv_id", "turn"]
+    ties = turns.groupBy(*place).count().where("count > 1")
+    tie = F.when(F.isnotnull("count"), F.array("role", "text"))
+    return attach(turns, ties, place, "left").select(*place, "content", tie.alias("tie"))
+
+
 def _steps(turns: DataFrame) -> DataFrame:
     """Each turn with its depth, node and parent, and the tokens ``before`` it and ``in_all`` its conversation."""
     # Copies of a row are walked over together, since no order could tell them apart.
-    distinct = turns.groupBy("conv_id", "turn", "role", "text", "content", "n_tokens").count()
-    order, copies, size = [F.asc_nulls_last("turn"), "role", "text"], F.col("count"), F.col("n_tokens")
+    distinct = turns.groupBy("conv_id", "turn", "tie", "content", "n_tokens").count()
+    order, copies, size = [F.asc_nulls_last("turn"), "tie"], F.col("count"), F.col("n_tokens")
     tokens = copies * size
     counting = Walk(["conv_id"], order, sums={"turns": copies, "tokens": tokens}, totals={"in_all": tokens})
     counted = running(sliced(distinct, "conv_id", *order), counting)
