@@ -48,6 +48,12 @@ def test_two_tables_are_compared_with_directions_and_own_thresholds(spark, store
             run_dataset_drift(baseline, current, store, thresholds=thresholds)
 
 
+def test_empty_tables_have_no_drift(spark, store):
+    empty = literal_rows(spark, [], "x double")
+    assert run_dataset_drift(empty, empty, store).isEmpty()
+    assert store.table("dataset_drift_summary").read().first().overall_status == "no_drift"
+
+
 def test_every_column_of_the_subscriber_dataset_is_tested(spark, dirty):
     found = keyed(drift.dataset_drift_job(spark, dirty), "feature", "test_name")
     assert Counter(test for _, test in found)["population_stability_index"] == 17
