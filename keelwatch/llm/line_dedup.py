@@ -11,13 +11,14 @@ joined to one. The edit distance is then verified on the words, so colliding var
 
 A line has about two variants per word, so they are made only for lines that can have a match. A line cut into
 ``max_edits + 1`` pieces keeps one of them under that many edits, and one that shares no piece with another is spared.
+The same reasoning is then applied to the distinct lines, with their words dealt into classes by hash.
 
 Odd rows: blank lines always stay. A null text stays null. Rows that share an id are taken to be copies of one document
 and get the same result. A row without id has no place in the order; it stays as it is and removes nothing. Long lines
 are compared whole, an empty table gives an empty result, and further columns pass through.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, combinations, product
 
 import pyarrow as pa
@@ -65,7 +66,7 @@ def repeated_lines(documents: DataFrame, *, max_edits: int = MAX_EDITS, min_word
     if not 0 <= max_edits < min_words:
         raise ValueError("Lines that are compared approximately need more words than there are edits")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("doc_id"))
-    suspects = _sharing_a_piece(texts, "doc_id", "text", max_edits, min_words)
+    suspects = _sharing_a_key(texts, "doc_id", "text", lambda words: _piece_keys(words, max_edits, min_words))
     lines = materialize(_fetched(texts, suspects), "shared-lines")
     distinct = materialize(lines.groupBy("words").agg(F.min("place").alias("first")), "distinct-lines")
     sources = distinct.join(_earliest_near_lines(distinct, max_edits, min_words), "first", "left").select(
@@ -135,12 +136,12 @@ def _fetched(texts: DataFrame, places: DataFrame) -> DataFrame:
     return lines.select(F.struct("doc_id", "line").alias("place"), words.alias("words"))
 
 
-def _sharing_a_piece(rows: DataFrame, identity: str, text: str, max_edits: int, min_words: int) -> DataFrame:
-    """The ``identity`` of the text and the number of the ``line``, for each piece that another line has too."""
+def _sharing_a_key(rows: DataFrame, identity: str, text: str, keys_of: Callable[[list], Iterator[int]]) -> DataFrame:
+    """The ``identity`` of the text and the number of the ``line``, for each key that another line has too."""
 
     def keys_by_line(batch: list[bytes]) -> list[list[list[int]]]:
         split = ((line.split() for line in content.split(b"\n")) for content in batch)
-        return [[list(set(_piece_keys(words, max_edits, min_words))) for words in lines] for lines in split]
+        return [[list(set(keys_of(words))) for words in lines] for lines in split]
 
     keys = per_text(keys_by_line, "array<array<bigint>>", text)
     stored = materialize(rows.select(identity, keys.alias("keys")), "line-pieces")
@@ -171,6 +172,14 @@ def _piece_keys(words: list[bytes], max_edits: int, min_words: int) -> Iterator[
                 yield xxh3_64_intdigest(b" ".join(words[start + shift : stop + shift]), length * count + piece) >> 1
 
 
+def _class_keys(words: list[bytes], max_edits: int) -> Iterator[int]:
+    """The sums of the word hashes of each two classes. An edit touches at most two, so two classes stay as they are."""
+    sums = [0] * (2 * max_edits + 2)
+    for value in map(xxh3_64_intdigest, words):
+        sums[value % len(sums)] += value
+    return ((one + other + pair) % _MODULUS for pair, (one, other) in enumerate(combinations(sums, 2)))
+
+
 def _earliest_near_lines(distinct: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """For distinct lines near an earlier one: their ``first`` place, the earliest ``source`` and its distance."""
 
@@ -185,9 +194,9 @@ def _earliest_near_lines(distinct: DataFrame, max_edits: int, min_words: int) ->
 
     entry = pa.struct({"variant": pa.int64(), "deleted": pa.int8(), "spare": pa.int8()})
     neighbourhood = per_text(neighbourhoods, "array<struct<variant: bigint, deleted: byte, spare: byte>>", "words")
-    # Most of these lines shared their pieces only with their own copies, which are gone now.
-    suspects = _sharing_a_piece(distinct, "first", "words", max_edits, min_words)
-    long_lines = distinct.where(F.regexp_count("words", F.lit(" ")) + 1 >= min_words)
+    # Most of these lines shared a piece only with their own copies, or with lines that differ in all the rest.
+    long_lines = distinct.where(F.size(F.split("words", " ", min_words)) == min_words)
+    suspects = _sharing_a_key(long_lines, "first", "words", lambda words: _class_keys(words, max_edits))
     lines = materialize(long_lines.join(suspects, "first", "left_semi"), "similar-lines")
     keyed = materialize(lines.select("first", F.inline(neighbourhood)), "line-variants")
 

@@ -42,7 +42,8 @@ def test_variants_meet_exactly_within_the_bound_and_pieces_lose_no_match(one, ot
     assert meet == (distance <= max_edits)
     assert edit_distance(one, other, max_edits) == min(distance, max_edits + 1)
     pieces = [set(line_dedup._piece_keys(words, max_edits, 3)) for words in (one, other)]
-    assert distance > max_edits or pieces[0] & pieces[1]
+    classes = [set(line_dedup._class_keys(words, max_edits)) for words in (one, other)]
+    assert distance > max_edits or (pieces[0] & pieces[1] and classes[0] & classes[1])
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
