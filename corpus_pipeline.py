@@ -17,6 +17,7 @@ from keelwatch.llm.quality_rules import QualityRules
 from keelwatch.llm.queries import token_manifest
 from keelwatch.llm.simhash import drop_near_duplicates
 from keelwatch.llm.tables import materialize, read_corpus_table
+from keelwatch.llm.token_shards import AS_STORED
 from keelwatch.session import scratch_folder
 
 
@@ -43,9 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to compressed shards in the shared folder, and return where each lies.
 
-    The stream is in the order of the ids. Since it can be read at any position, a loader draws its own order from it.
+    The stream keeps the shuffled order of the mixture, so that the copies of a document lie apart in it.
     """
-    return token_manifest(docs, scratch_folder(spark, "tokens"))
+    return token_manifest(docs, scratch_folder(spark, "tokens"), AS_STORED)
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """Ready-made queries that apply the operators, with their default settings, to the whole tables of a corpus folder."""
 
 import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from keelwatch.llm.quality_classifier import QualityClassifier, describe
 from keelwatch.llm.quality_rules import QualityRules
 from keelwatch.llm.simhash import near_duplicate_groups
 from keelwatch.llm.tables import read_corpus_table
-from keelwatch.llm.token_shards import TokenFolder
+from keelwatch.llm.token_shards import BY_ID, TokenFolder
 from keelwatch.session import scratch_folder
 
 END_OF_DOCUMENT = 2
@@ -38,9 +39,9 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_manifest(read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"))
 
 
-def token_manifest(documents: DataFrame, folder: str) -> DataFrame:
+def token_manifest(documents: DataFrame, folder: str, order_by: Sequence[str] = BY_ID) -> DataFrame:
     """Write the documents to a token folder, and read back where each lies and the CRC-32 of its 32-bit ids."""
-    written = TokenFolder(documents.sparkSession, folder).write(documents, END_OF_DOCUMENT)
+    written = TokenFolder(documents.sparkSession, folder).write(documents, END_OF_DOCUMENT, order_by=order_by)
     return written.summaries("ids_crc32 bigint", lambda ids: zlib.crc32(ids.astype("<u4", copy=False)))
 
 

@@ -1,8 +1,8 @@
 """A corpus as one stream of token ids, stored in Re-Pair compressed shards that can be read at any position.
 
-The documents are dealt into *parts*, consecutive ranges of their order, and one task encodes each part. It fills a
-*shard* with whole documents up to about half a million ids, compresses it and starts the next. A token folder holds
-two Parquet tables, so Spark's commit protocol covers lost tasks and any file system will do:
+The documents are dealt into *parts*, consecutive ranges of their order whose names sort alike, and one task encodes
+each part. It fills a *shard* with whole documents up to about half a million ids, compresses it and starts the next. A
+token folder holds two Parquet tables, so Spark's commit protocol covers lost tasks and any file system will do:
 
 - ``shards``: one row per shard with its place (part, offset), its documents (doc_ids, doc_lengths) and its grammar.
   The grammar's four arrays are in the binary form of :func:`keelwatch.llm.grammar.pack`.
@@ -14,10 +14,12 @@ Long texts are encoded whole, an empty table gives an empty stream, and further
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,14 +31,15 @@ from keelwatch.llm.tokenizer import ByteLevelTokenizer, shared_tokenizer
 from keelwatch.operators.staging import join_strategy
 
 SHARD_TOKENS = 2**19
+BY_ID, AS_STORED = ("doc_id",), ()
 
 _ARRAYS = ("left", "right", "lengths", "sequence")
 _SHARD = """
-    part int, offset bigint, n_tokens bigint, min_doc_id bigint, max_doc_id bigint,
+    part string, offset bigint, n_tokens bigint, min_doc_id bigint, max_doc_id bigint,
     doc_ids array<bigint>, doc_lengths array<bigint>,
     n_terminals int, left binary, right binary, lengths binary, sequence binary
 """
-_PART = "part int, part_start bigint, part_tokens bigint"
+_PART = "part string, part_start bigint, part_tokens bigint"
 # Rows this large need row groups that are measured after every row, and gain nothing from a dictionary.
 _FILE_OPTIONS = {
     "parquet.block.size": 8 * 2**20,
@@ -60,31 +63,32 @@ class TokenFolder:
         *,
         tokenizer_file: str | None = None,
         specials_as_text: bool = False,
-        order_by: Sequence[str] = ("doc_id",),
+        order_by: Sequence[str] = BY_ID,
         shard_tokens: int = SHARD_TOKENS,
     ) -> "TokenFolder":
-        """Encode ``documents`` (doc_id, text), each followed by ``end_id``. The folder must not hold a stream yet."""
+        """Encode ``documents`` (doc_id, text), each followed by ``end_id``. The folder must not hold a stream yet.
+
+        With ``order_by=AS_STORED`` nothing is shuffled: rows that are read from one table keep the order in which they
+        were written to it, and computed rows keep that of their partitions.
+        """
         tokenizer = shared_tokenizer(self.spark, tokenizer_file, specials_as_text=specials_as_text)
         schema = to_arrow_schema(StructType.fromDDL(_SHARD))
 
-        def compress_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            offset = 0
-            for shard in _filled_shards(_encoded(batches, tokenizer, end_id), shard_tokens):
-                row = _compressed(shard) | {"offset": offset}
-                offset += row["n_tokens"]
-                yield pa.RecordBatch.from_pylist([row], schema)
+        def compress_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, part in groupby(_encoded(batches, tokenizer, end_id), itemgetter(0)):
+                offset = 0
+                for shard in _filled_shards(part, shard_tokens):
+                    row = _compressed(shard) | {"offset": offset}
+                    offset += row["n_tokens"]
+                    yield pa.RecordBatch.from_pylist([row], schema)
 
-        order = [*map(as_column, order_by), F.xxhash64("text")]
-        ordered = documents.select(*map(as_column, dict.fromkeys([*order_by, "doc_id", "text"])))
-        parts = ordered.repartitionByRange(*order).sortWithinPartitions(*order)
+        parts, name = _in_parts(documents, order_by)
         texts = parts.select(
-            F.spark_partition_id().alias("part"),
-            F.col("doc_id").cast("bigint"),
-            utf8(F.make_valid_utf8("text")).alias("text"),
+            name.alias("part"), F.col("doc_id").cast("bigint"), utf8(F.make_valid_utf8("text")).alias("text")
         )
-        texts.mapInArrow(compress_part, _SHARD).write.options(**_FILE_OPTIONS).parquet(f"{self.folder}/shards")
+        texts.mapInArrow(compress_parts, _SHARD).write.options(**_FILE_OPTIONS).parquet(f"{self.folder}/shards")
 
-        # One row per task of the write above.
+        # One row per task or file split of the write above.
         sizes = self.shards().groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
         start = F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")
         sizes.select("part", start.alias("part_start"), "part_tokens").write.parquet(f"{self.folder}/parts")
@@ -140,6 +144,19 @@ class TokenFolder:
         return placed.withColumn("start", F.col("part_start") + F.col("offset"))
 
 
+def _in_parts(documents: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The documents with the rows of each part together and in order, and the name of a row's part."""
+    task = F.format_string("%010d", F.spark_partition_id())
+    if not order_by:
+        # Spark hands file splits to tasks by their size, so only names and offsets tell how the rows were written.
+        # A longer name has more digits in its file number, and comes later.
+        file = F.input_file_name()
+        return documents, F.format_string("%05d %s %020d %s", F.length(file), file, F.input_file_block_start(), task)
+    order = [*map(as_column, order_by), F.xxhash64("text")]
+    needed = documents.select(*map(as_column, dict.fromkeys([*order_by, "doc_id", "text"])))
+    return needed.repartitionByRange(*order).sortWithinPartitions(*order), task
+
+
 def _encoded(
     batches: Iterable[pa.RecordBatch], tokenizer: Callable[[], ByteLevelTokenizer], end_id: int
 ) -> Iterator[tuple[int, int | None, np.ndarray]]:

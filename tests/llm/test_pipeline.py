@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from keelwatch.llm.mixing import Mixture
 from keelwatch.llm.tables import materialize, read_corpus_table
 from tests.llm.support import DOCUMENT, frame, prose, with_clashing_columns
 from tests.support import records
@@ -24,11 +25,11 @@ def write_corpus(spark, folder, texts):
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, CLEAN + [text for texts in PLANTED.values() for text in texts])
-    docs, results = read_corpus_table(spark, folder, "documents"), {}
+    docs, stored, results = read_corpus_table(spark, folder, "documents"), {}, {}
     columns, before = docs.dtypes, Counter(row["text"] for row in records(docs))
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        docs = materialize(stage(spark, docs, folder), name)
+        docs = stored[name] = materialize(stage(spark, docs, folder), name)
         results[name] = records(docs)
 
     for name, planted in PLANTED.items():
@@ -39,7 +40,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     sources = Counter(row["source"] for row in results["mixing"])
     assert 0.16 < sources["small"] / sources.total() < 0.35
     written = sorted(results["token_output"], key=lambda row: row["start"])
-    assert [row["doc_id"] for row in written] == sorted(row["doc_id"] for row in results["mixing"])
+    assert Counter(row["doc_id"] for row in written) == Counter(row["doc_id"] for row in results["mixing"])
+    shuffled = records(Mixture().mix(stored["decontamination"]).orderBy("shuffle_key"))
+    assert [row["doc_id"] for row in written] == [row["doc_id"] for row in shuffled]
 
 
 def test_the_stream_of_the_sample_corpus_has_no_gaps(spark, dirty):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keelwatch.llm import grammar, queries, tokenizer
-from keelwatch.llm.token_shards import TokenFolder
+from keelwatch.llm.token_shards import AS_STORED, BY_ID, TokenFolder
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, records, table_records
 
@@ -108,8 +109,38 @@ def test_another_order_and_broken_utf8(spark, tmp_path):
     assert [(row["doc_id"], row["ids"]) for row in found] == [(n, [*ids_of("a\ufffd"), 9]) for n in (2, 1, 0)]
 
 
-def test_an_empty_table_gives_an_empty_stream(spark, tmp_path):
-    assert TokenFolder(spark, str(tmp_path)).write(documents(spark, []), 2).documents().count() == 0
+@pytest.mark.parametrize("split_bytes", [4096, 2**27])
+def test_the_stored_order_is_kept_however_files_are_split_and_packed(spark, tmp_path, split_bytes):
+    # The largest file is read first, and there are more files than tasks.
+    sizes = {**dict.fromkeys(range(40), 2), 40: 0, 99_999: 150, 100_000: 3}
+    rows, stored = [], tmp_path / "documents"
+    stored.mkdir()
+    for number, size in sizes.items():
+        own = [{"doc_id": at * 37 % 101, "text": prose(at, 20)} for at in range(len(rows), len(rows) + size)]
+        table = pa.Table.from_pylist(own, pa.schema({"doc_id": pa.int64(), "text": pa.string()}))
+        pq.write_table(table, stored / f"part-{number:05d}.parquet", row_group_size=10)
+        rows += own
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    folder = TokenFolder(session, str(tmp_path / "tokens"))
+    folder.write(session.read.parquet(str(stored)), 2, order_by=AS_STORED, shard_tokens=500)
+
+    found = sorted(records(folder.documents()), key=lambda row: row["start"])
+    assert [row["doc_id"] for row in found] == [row["doc_id"] for row in rows]
+    stream = [number for row in rows for number in [*ids_of(row["text"]), 2]]
+    pieces = sorted(records(folder.window(100, len(stream) - 5)), key=lambda row: row["start"])
+    assert [number for piece in pieces for number in piece["ids"]] == stream[100:-5]
+
+
+def test_computed_rows_keep_the_order_of_their_partitions(spark, tmp_path):
+    rows = spark.range(24, 0, -1, 12).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    found = records(TokenFolder(spark, str(tmp_path)).write(rows, 2, order_by=AS_STORED).documents().orderBy("start"))
+    assert [(row["doc_id"], row["start"]) for row in found] == [(24 - at, 2 * at) for at in range(24)]
+
+
+@pytest.mark.parametrize("order_by", [BY_ID, AS_STORED])
+def test_an_empty_table_gives_an_empty_stream(spark, tmp_path, order_by):
+    assert TokenFolder(spark, str(tmp_path)).write(documents(spark, []), 2, order_by=order_by).documents().count() == 0
 
 
 def test_the_query_equals_the_plain_tokenizer(spark, dirty):
