@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from keelwatch.functions.numeric import EDGE_TOLERANCE, total
 from keelwatch.operators.drift.samples import VALUE, Baseline, tally
 from keelwatch.operators.quantiles import cut_points, with_bin
-from keelwatch.operators.staging import attach, join_on, lookup, stage
+from keelwatch.operators.staging import join_on, lookup
 
 # The share that stands in for an empty bin, whose logarithm would not exist.
 EMPTY_SHARE = 1e-6
 
+# Beyond these decimals an index holds only rounding noise, which must not keep equal shares from giving zero.
+_INDEX_DECIMALS = 12
+
 
 def stability_term(reference_share: Column, current_share: Column) -> Column:
     """One bin's part of the population stability index."""
@@ -55,22 +58,23 @@ class BaselineBins:
         """The index ``psi`` and both sizes for each series and period of the bin counts.
 
         Baseline bins are never repeated per period. Each series gets the index that it would have if all of
-        them stayed vacant, and each period corrects that for the bins it fills.
+        them stayed vacant, and each period corrects that for the bins it fills. The current size is factored out of
+        the sum over those bins, so that the counts are read only once.
         """
         keys, share, empty = [*self.series, *period], F.col("share"), F.lit(EMPTY_SHARE)
-        counts = stage(counts)
-        sizes = counts.groupBy(*keys).agg(F.sum("n").alias("current_size"))
-        vacant = stability_term(share, empty)
-        filled = stability_term(F.coalesce(share, empty), F.col("n") / F.col("current_size"))
+        vacant, reference, size = stability_term(share, empty), F.coalesce(share, empty), F.sum("n")
+        log_ratio = F.log(F.col("n") / reference)
+        current_part = F.sum(F.col("n") * log_ratio) / size - F.log(size)
+        filled = current_part - (F.sum(reference * log_ratio) - F.sum(reference) * F.log(size))
         corrections = (
-            join_on(attach(counts, sizes, keys), self.shares, [*self.series, *VALUE], "left")
-            .groupBy(*keys, "current_size")
-            .agg(F.sum(filled).alias("filled"), total(vacant).alias("not_vacant"))
+            join_on(counts, self.shares, [*self.series, *VALUE], "left")
+            .groupBy(*keys)
+            .agg(size.alias("current_size"), filled.alias("filled"), total(vacant).alias("not_vacant"))
         )
         all_vacant = self.shares.groupBy(*self.series, "reference_size").agg(F.sum(vacant).alias("vacant"))
         psi = F.col("filled") + F.greatest(F.col("vacant") - F.col("not_vacant"), F.lit(0.0))
         return join_on(corrections, all_vacant, self.series).select(
-            *keys, "reference_size", "current_size", psi.alias("psi")
+            *keys, "reference_size", "current_size", F.greatest(F.round(psi, _INDEX_DECIMALS), F.lit(0.0)).alias("psi")
         )
 
 

@@ -8,11 +8,11 @@ apart several samples that share one baseline.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.operators.ordering import sliced
-from keelwatch.operators.staging import attach, join_on, join_strategy, stage, union_all
+from keelwatch.operators.staging import attach, join_on, stage, stage_for_joins, union_all
 
 VALUE = ("number", "text")
 
@@ -47,7 +47,7 @@ class Baseline:
         """Count and profile raw baseline values."""
         counts = sliced(tally(weighted(values), series), *series, *VALUE)
         numbers = F.count("number")
-        profile = stage(
+        profile, hint = stage_for_joins(
             counts.groupBy(*series).agg(
                 (numbers == 0).alias("is_text"),
                 F.coalesce(F.sum(F.when(F.col("text").isNull(), F.col("n"))), F.sum("n")).alias(
@@ -58,7 +58,7 @@ class Baseline:
                 F.max("number").alias("high"),
             )
         )
-        return cls(tuple(series), counts, profile, join_strategy(profile))
+        return cls(tuple(series), counts, profile, hint)
 
     def where(self, condition: Column) -> "Baseline":
         """Only the series whose profile meets the condition."""
@@ -149,18 +149,28 @@ class Samples:
         """Add each side's mean and population deviation to a table with one row per comparison."""
         sides = (("reference", self.baseline.counts, self.series), ("current", self.staged().current, self.keys))
         for side, counts, keys in sides:
-            n, number, mean = F.col("n"), F.col("number"), f"{side}_mean"
-            numbers = counts.where(number.isNotNull())
-            means = numbers.groupBy(*keys).agg((F.sum(n * number) / F.sum(n)).alias(mean))
-            moments = (
-                attach(numbers, means, keys)
-                .groupBy(*keys, mean)
-                .agg(F.sqrt(F.sum(n * (number - F.col(mean)) ** 2) / F.sum(n)).alias(f"{side}_std"))
-            )
+            moments = _moments(counts, keys).toDF(*keys, f"{side}_mean", f"{side}_std")
             results = join_on(results, moments, keys, "left")
         return results
 
 
+def _moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys, mean and population deviation of counted numbers, in one pass that subtracts no large squares.
+
+    Spark's variance takes no weights, so it is taken among the numbers of equal count, and those classes are pooled.
+    A sample of N values has fewer than sqrt(2N) of them.
+    """
+    size, mean, pooled, group = F.col("_size"), F.col("_mean"), F.col("_pooled"), Window.partitionBy(*keys)
+    return (
+        counts.where(F.isnotnull("number"))
+        .groupBy(*keys, "n")
+        .agg(F.sum("n").alias("_size"), F.avg("number").alias("_mean"), F.var_pop("number").alias("_variance"))
+        .withColumn("_pooled", F.sum(size * mean).over(group) / F.sum(size).over(group))
+        .groupBy(*keys, pooled)
+        .agg(F.sqrt(F.sum(size * (F.col("_variance") + (mean - pooled) ** 2)) / F.sum(size)))
+    )
+
+
 def _digest() -> Column:
     """The digest of a text that is at least as long as one, so that no shorter text can be mistaken for it."""
     return F.when(F.octet_length("text") >= _DIGEST_LENGTH, F.sha2("text", 256))

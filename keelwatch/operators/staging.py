@@ -50,10 +50,16 @@ def join_strategy(table: DataFrame) -> str:
     return _strategy(table.agg(_bytes(table)).first()[0])
 
 
+def stage_for_joins(table: DataFrame) -> tuple[DataFrame, str]:
+    """:func:`stage` a table and find its :func:`join_strategy` in the same pass."""
+    staged, size = stage_measured(table, _bytes(table))
+    return staged, _strategy(size)
+
+
 def lookup(table: DataFrame) -> DataFrame:
     """Stage a summary so that it can be joined to many rows, by broadcast if its size allows."""
-    staged, size = stage_measured(table, _bytes(table))
-    return staged.hint(_strategy(size))
+    staged, strategy = stage_for_joins(table)
+    return staged.hint(strategy)
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
