@@ -69,12 +69,16 @@ class CellTree:
         """Each query with the ``cell`` that it would belong to as a candidate."""
         return self._route(queries, _to_nearest(self.metric))
 
-    def cells_within_limit(self, queries: DataFrame) -> DataFrame:
-        """Each query once for every ``cell`` that may hold a candidate no farther than its ``limit``."""
+    def cells_within_limit(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
+        """Each query once for every ``cell`` that may hold a candidate within the share ``reach`` of its ``limit``.
+
+        A negative limit, as inner products give, is no length to take a share of, and holds in full.
+        """
         metric = self.metric
 
         def within(rows: pa.Table, children: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             vectors, limits = metric.prepare(matrix(rows["vector"])), rows["limit"].to_numpy()
+            limits = np.minimum(limits, reach * limits)
             centres, low, high = (matrix(children[name]) for name in ("centre", "low", "high"))
             cells, allowed = Cells(centres, children["radius"].to_numpy(), low, high), limits + 1e-5 * (1 + abs(limits))
             least = np.concatenate([metric.least(vectors[part], cells) for part in chunks(len(vectors), centres.size)])

@@ -2,8 +2,9 @@
 
 Neither side is broadcast or collected, and no pair of rows is emitted unless it may be among the k. The candidates
 are divided into cells of bounded size. In an exact search, each query first searches its own cell, which bounds how
-far its neighbours can be, and then only the cells that reach within that bound. An approximate search looks into a
-fixed number of cells. Either way, a query's result does not depend on the other queries.
+far its neighbours can be, and then only the cells that reach within that bound. An approximate search takes its
+bound from several cells, and skips those that only graze it. Either way, the number of cells searched follows the data,
+and a query's result does not depend on the other queries.
 """
 
 import math
@@ -27,19 +28,21 @@ _PAIR = "query_id bigint, neighbour_id bigint, distance double, rounded double"
 
 @dataclass(frozen=True)
 class Effort:
-    """How a search divides its work. It is exact unless one of the first two is set.
+    """How a search divides its work. It is exact unless ``enough`` or ``reach`` is set.
 
-    With ``probes`` a query searches just so many cells, or k if that is more. With ``enough`` it looks no further than
-    its own cell if that holds k candidates within this distance.
+    A query starts in its own cell or, with ``probes``, in so many close ones, or k if that is more. It looks no further
+    if they hold k candidates within the distance ``enough``. Otherwise it visits every cell that comes within the share
+    ``reach`` of the k-th distance so far, so no neighbour that close is ever missed.
     """
 
     probes: int | None = None
     enough: float = -math.inf
     cell_rows: int = 16_384
     tile_rows: int = 16_384
+    reach: float = 1.0
 
 
-APPROXIMATE = Effort(probes=16, cell_rows=512)
+APPROXIMATE = Effort(probes=16, cell_rows=512, reach=0.25)
 
 
 def nearest(
@@ -99,10 +102,7 @@ class NeighbourJoin:
         # Blocks of queries are small enough to give every core a tile.
         query_rows = min(effort.tile_rows, self.query_count // task_count(self.queries.sparkSession) + 1_024)
         search = _Search(k, metric, self.by, self.carry, query_rows, effort.tile_rows)
-        if effort.probes:
-            found = search.best(search.compare(tree.closest_cells(self.queries, max(effort.probes, k)), tree.members))
-        else:
-            found = search.exactly(self.queries, tree, effort.enough)
+        found = search.through(tree, self.queries, effort)
         return found.select("query_id", "rank", "neighbour_id", "distance", *self.carry)
 
     def _without_surplus_copies(self, k: int) -> DataFrame:
@@ -124,17 +124,23 @@ class _Search:
     query_rows: int
     candidate_rows: int
 
-    def exactly(self, queries: DataFrame, tree: CellTree, enough: float) -> DataFrame:
-        """Each query's best k in its own cell and then, if the tree has others, in those that can hold better ones."""
-        queries = tree.home_cells(queries)
-        at_home = self.best(self.compare(queries, tree.members))
+    def through(self, tree: CellTree, queries: DataFrame, effort: Effort) -> DataFrame:
+        """Each query's best k in its first cells and then, if the tree has others, in all those within its reach."""
+        if effort.probes:
+            first = tree.closest_cells(queries, max(effort.probes, self.k))
+            searched = first.groupBy(*self.by, "query_id", "vector", "limit").agg(F.collect_set("cell").alias("homes"))
+        else:
+            first = tree.home_cells(queries)
+            searched = first.withColumn("homes", F.array("cell"))
+        at_home = self.best(self.compare(first, tree.members))
         if not tree.levels:
             return at_home
         at_home = stage(at_home)
         bounds = at_home.where(F.col("rank") == self.k).select("query_id", "distance")
-        limit, home = F.coalesce("distance", "limit").alias("limit"), F.col("cell").alias("home")
-        unsure = queries.join(bounds, "query_id", "left").select(*self.by, "query_id", "vector", limit, home)
-        visits = tree.cells_within_limit(unsure.where(F.col("limit") > enough)).where("cell != home")
+        limit = F.coalesce("distance", "limit").alias("limit")
+        unsure = searched.join(bounds, "query_id", "left").select(*self.by, "query_id", "vector", limit, "homes")
+        reached = tree.cells_within_limit(unsure.where(F.col("limit") > effort.enough), effort.reach)
+        visits = reached.where("NOT array_contains(homes, cell)")
         return self.best(at_home.drop("rank").unionByName(self.compare(visits, tree.members)))
 
     def compare(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:

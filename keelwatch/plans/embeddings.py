@@ -51,7 +51,7 @@ def knn_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten near stored vectors of every search, from the sixteen cells with the closest centres."""
+    """Ten near stored vectors of every search, from all cells that reach well within its tenth distance."""
     return embeddings.search(*_searches_and_stored(spark, data_dir), effort=APPROXIMATE)
 
 

@@ -91,6 +91,16 @@ def test_the_approximate_search_finds_nine_tenths_of_the_true_neighbours(spark):
     assert np.mean([row["distance"] <= tenth[row["query_id"]] + 1e-9 for row in found.values()]) >= 0.95
 
 
+def test_the_approximate_search_keeps_its_recall_on_vectors_without_clusters(spark):
+    random = np.random.default_rng(0)
+    asked, candidates = random.normal(size=(50, 32)), random.normal(size=(12_000, 32))
+    sides = frame(spark, "query_id", asked), frame(spark, "neighbour_id", candidates)
+    found = keyed(nearest(*sides, 10, metrics.Cosine(), effort=neighbours.APPROXIMATE), "query_id", "neighbour_id")
+    closest = (np.argsort(DISTANCES[metrics.Cosine](vector, candidates))[:10] for vector in asked)
+    assert len(found) == 500
+    assert np.mean([(query_id, index) in found for query_id, own in enumerate(closest) for index in own]) >= 0.99
+
+
 def test_further_queries_change_no_approximate_result(spark):
     random, effort = np.random.default_rng(0), Effort(probes=3, cell_rows=200)
     asked = frame(spark, "query_id", random.normal(size=(1500, 16)))
