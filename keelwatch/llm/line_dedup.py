@@ -9,17 +9,20 @@ the same place is one edit, a replacement (Bocek et al. 2007). Such places stay
 are thus a match in themselves, and each needs only its earliest line: however many lines share a variant, each is
 joined to one. The edit distance is then verified on the words, so colliding variants never remove a line.
 
-A line has about two variants per word, so they are made only for lines that can have a match. A line cut into
+Variants are many, so they are made only for lines that can have a match. A line cut into
 ``max_edits + 1`` pieces keeps one of them under that many edits, and one that shares no piece with another is spared.
 The same reasoning is then applied to the distinct lines, with their words dealt into classes by hash.
 
+Nor is every word edited. The first edit between two lines can be put where their common start ends, and the last where
+their common end begins. A line has few such *forks*, however long it is, and trying only those loses no match.
+
 Odd rows: blank lines always stay. A null text stays null. Rows that share an id are taken to be copies of one document
 and get the same result. A row without id has no place in the order; it stays as it is and removes nothing. Long lines
 are compared whole, an empty table gives an empty result, and further columns pass through.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, combinations, product
+from itertools import accumulate, chain, combinations, product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,7 +33,7 @@ from keelwatch.functions.randomness import fingerprint
 from keelwatch.llm.tables import carried, materialize, restored
 from keelwatch.llm.texts import per_text
 
-MAX_EDITS = 1
+MAX_EDITS = 2
 MIN_WORDS = 6
 
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -61,7 +64,7 @@ def dedup_lines(documents: DataFrame, *, max_edits: int = MAX_EDITS, min_words:
 def repeated_lines(documents: DataFrame, *, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per line that goes: doc_id and ``line``, from 0, the earliest line that it repeats and their distance.
 
-    A line of n words has of the order of n ** max_edits variants, so more than one edit suits only short lines.
+    Two edits suit lines of any length. Each further one multiplies the variants of a line by about its length.
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("Lines that are compared approximately need more words than there are edits")
@@ -78,8 +81,11 @@ def repeated_lines(documents: DataFrame, *, max_edits: int = MAX_EDITS, min_word
     )
 
 
-def variants(words: Sequence[bytes], max_edits: int) -> set[tuple[int, int, int]]:
-    """The hash of each variant, with the number of words deleted outright and the edits left over for another line."""
+def variants(words: Sequence[bytes], max_edits: int, forks: Sequence[int] | None = None) -> set[tuple[int, int, int]]:
+    """The hash of each variant, with the number of words deleted outright and the edits left over for another line.
+
+    ``forks`` are the indices at which other lines part from this one, negative if read from the end; by default, all.
+    """
     size = len(words)
     prefixes = list(accumulate(map(xxh3_64_intdigest, words), lambda h, word: (h * _BASE + word) % _MODULUS, initial=0))
     powers = list(accumulate(range(size), lambda power, _: power * _BASE % _MODULUS, initial=1))
@@ -88,8 +94,9 @@ def variants(words: Sequence[bytes], max_edits: int) -> set[tuple[int, int, int]
         return ((value - prefixes[start]) * powers[stop - start] + prefixes[stop]) % _MODULUS
 
     found = set()
-    for edits in range(max_edits + 1):
-        for places, holes in product(combinations(range(size), edits), product((False, True), repeat=edits)):
+    for places in _edited_places(size, max_edits, range(-size, size) if forks is None else forks):
+        edits = len(places)
+        for holes in product((False, True), repeat=edits):
             value = start = 0
             for place, is_hole in zip(places, holes):
                 value, start = extended(value, start, place), place + 1
@@ -109,6 +116,15 @@ def edit_distance(one: Sequence[bytes], other: Sequence[bytes], limit: int) -> i
     return 1 + min(edit_distance(one[common + a :], other[common + b :], limit - 1) for a, b in steps)
 
 
+def _edited_places(size: int, max_edits: int, forks: Sequence[int]) -> set[tuple[int, ...]]:
+    """The sets of words that a match can edit. A run of inserted words starts at a fork, but need not end at one."""
+    firsts, lasts = [at for at in forks if 0 <= at < size], [size + at for at in forks if -size <= at < 0]
+    pairs = [(first, last) for first in firsts for last in [first + 1, *lasts] if first < last < size]
+    outer = [places for places in [(), *zip(firsts + lasts), *pairs] if len(places) <= max_edits]
+    inner = chain([()], *(combinations(range(size), count) for count in range(1, max_edits - 1)))
+    return {tuple(sorted({*ends, *others})) for ends, others in product(outer, inner)}
+
+
 def _lines(text: str) -> Column:
     """The lines of a text inside an array of one, so that a lambda over it splits the text only once."""
     return F.array(F.split(text, "\n"))
@@ -180,11 +196,39 @@ def _class_keys(words: list[bytes], max_edits: int) -> Iterator[int]:
     return ((one + other + pair) % _MODULUS for pair, (one, other) in enumerate(combinations(sums, 2)))
 
 
+def _stems(words: Sequence[bytes]) -> list[list[int]]:
+    """The hashes of a line's first word, first two words and so on, and the same from its end."""
+    return [
+        list(accumulate(way, lambda stem, word: xxh3_64_intdigest(word, stem) >> 1, initial=seed))[1:]
+        for seed, way in enumerate((words, words[::-1]))
+    ]
+
+
+def _with_forks(lines: DataFrame) -> DataFrame:
+    """The lines with their ``forks``: both ends, and each word after a stem that another line continues otherwise."""
+    both_ways = per_text(lambda batch: [_stems(words.split()) for words in batch], "array<array<bigint>>", "words")
+    stored = materialize(lines.select("first", F.posexplode(both_ways).alias("way", "stems")), "line-stems")
+    after = F.col("at") + 1
+    steps = stored.select("*", F.posexplode("stems").alias("at", "stem")).select(
+        "first",
+        "stem",
+        F.when(F.col("way") == 0, after).otherwise(-1 - after).alias("fork"),
+        F.coalesce(F.get("stems", after), F.lit(-1)).alias("longer"),
+    )
+    parting = steps.groupBy("stem").agg((F.min("longer") < F.max("longer")).alias("parts")).where("parts")
+    forked = steps.join(materialize(parting.select("stem"), "forked-stems").hint("shuffle_hash"), "stem", "left_semi")
+    found = lines.join(forked.groupBy("first").agg(F.collect_set("fork").alias("forks")), "first", "left")
+    ends = F.lit([0, -1])
+    return found.withColumn("forks", F.coalesce(F.concat(ends, "forks"), ends))
+
+
 def _earliest_near_lines(distinct: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """For distinct lines near an earlier one: their ``first`` place, the earliest ``source`` and its distance."""
 
-    def neighbourhoods(batch: list[bytes]) -> pa.Array:
-        lists = ([list(variants(words.split(), max_edits))] for words in batch)
+    @F.arrow_udf("array<struct<variant: bigint, deleted: byte, spare: byte>>")
+    def neighbourhood(texts: pa.Array, forks: pa.Array) -> pa.Array:
+        batch = zip(texts.to_pylist(), forks.to_pylist())
+        lists = ([list(variants(words.split(), max_edits, own))] for words, own in batch)
         return pa.concat_arrays([pa.array(own, pa.list_(entry)) for own in lists])
 
     @F.arrow_udf("int")
@@ -193,12 +237,12 @@ def _earliest_near_lines(distinct: DataFrame, max_edits: int, min_words: int) ->
         return pa.array([edit_distance(a.split(" "), b.split(" "), max_edits) for a, b in pairs], pa.int32())
 
     entry = pa.struct({"variant": pa.int64(), "deleted": pa.int8(), "spare": pa.int8()})
-    neighbourhood = per_text(neighbourhoods, "array<struct<variant: bigint, deleted: byte, spare: byte>>", "words")
     # Most of these lines shared a piece only with their own copies, or with lines that differ in all the rest.
     long_lines = distinct.where(F.size(F.split("words", " ", min_words)) == min_words)
     suspects = _sharing_a_key(long_lines, "first", "words", lambda words: _class_keys(words, max_edits))
     lines = materialize(long_lines.join(suspects, "first", "left_semi"), "similar-lines")
-    keyed = materialize(lines.select("first", F.inline(neighbourhood)), "line-variants")
+    entries = F.inline(neighbourhood(F.col("words").cast("binary"), "forks"))
+    keyed = materialize(_with_forks(lines).select("first", entries), "line-variants")
 
     # A line with so many spare edits matches the lines that reach the variant by deleting at most as many words.
     by_spare = (F.min(F.when(F.col("deleted") <= spare, F.col("first"))) for spare in range(max_edits + 1))

@@ -74,7 +74,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line, exactly or but for one word."""
+    """Every document without the lines that repeat an earlier line, exactly or but for one or two words."""
     cleaned = dedup_lines(_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.select(
         "doc_id",

@@ -55,6 +55,26 @@ def test_repeats_equal_brute_force(spark, max_edits):
     assert_same_rows(found, list(repeats_by_brute_force(rows, max_edits, 4)))
 
 
+@settings(max_examples=1000, deadline=None)
+@given(WORDS, WORDS, st.integers(0, 3))
+def test_editing_only_at_the_forks_loses_no_match(one, other, max_edits):
+    start, end = (len(set(a) & set(b)) for a, b in zip(line_dedup._stems(one), line_dedup._stems(other)))
+    ours, theirs = (variants(words, max_edits, [start, -1 - end]) for words in (one, other))
+    meet = any(key == their_key and deleted <= spare for key, _, spare in ours for their_key, deleted, _ in theirs)
+    assert meet == (levenshtein(one, other) <= max_edits)
+
+
+def test_long_lines_with_two_changed_words_go_by_default(spark):
+    rows = []
+    for size in (106, 20_000):
+        words = prose(size, size).split()
+        replaced = [*words[:20], "one", *words[21:-30], "two", *words[-29:]]
+        shifted = [*words[:9], *words[10:-9], "three", *words[-9:]]
+        rows += [(size + n, " ".join(line)) for n, line in enumerate([words, replaced, shifted])]
+    found = keyed(repeated_lines(documents(spark, rows)), "doc_id", "source_doc_id", "distance")
+    assert found.keys() == {(size + n, size, 2) for size in (106, 20_000) for n in (1, 2)}
+
+
 def test_lines_from_one_template_all_point_to_the_first(spark):
     rows = [(n, f"This page was viewed {n} times today\n{prose(n, 9)}") for n in range(3000)]
     found = records(repeated_lines(documents(spark, rows)))
