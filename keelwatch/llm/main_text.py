@@ -7,12 +7,14 @@ with every short line in it.
 
 A page may have several such spans. The heaviest is the article, and a headline or markup that declares an article
 makes a span count for more. Other spans are kept if they belong to the same article, as after an advert in its middle.
+Where no article is declared, other boxes are also kept by their plain length, so a headline's box displaces no body.
 
 Odd rows: null or empty html, and a page of furniture only, give an empty text. Broken markup is read as far as it goes,
 and broken UTF-8 becomes U+FFFD. Every row gets a result. No page is shortened, and none is shuffled. An empty table
 gives an empty result, and further columns play no part.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -84,12 +86,13 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
 
     peak, article = max(spans, key=lambda span: _standing(span[1]))
     box = article[0].setting.box
+    body = _body_boxes([span for _, span in spans], article[0].setting)
 
     def belongs(height: int, span: list[_Row]) -> bool:
         has_surge = height >= min(surge, peak)
         if _is_same_box(span[0].setting.box, box):
             return has_surge or box.parent is not None
-        return has_surge and _rivals(span, article)
+        return has_surge and (span[0].setting.box in body or _rivals(span, article))
 
     return "\n\n".join(row.text for height, span in spans if belongs(height, span) for row in span if row.text)
 
@@ -172,6 +175,26 @@ def _standing(span: list[_Row]) -> tuple[bool, bool, int]:
     return setting.is_main, is_titled, _weight(span) * (_HEADLINE_FACTOR if setting.is_article else 1)
 
 
+def _body_boxes(spans: list[list[_Row]], anchor: _Setting) -> set[Element]:
+    """The boxes that hold an undeclared article's text, by plain length.
+
+    A sibling of the anchor's box is measured against that box, and any other against the longest.
+    """
+    if anchor.is_article:
+        return set()
+    lengths = Counter()
+    for span in spans:
+        if span[0].setting.is_main == anchor.is_main:
+            lengths[span[0].setting.box] += sum(row.length for row in span)
+    own = sum(length for box, length in lengths.items() if _is_same_box(box, anchor.box))
+    longest = max(own, *lengths.values())
+    return {
+        box
+        for box, length in lengths.items()
+        if length >= _COMPANION_SHARE * (own if box.parent is anchor.box.parent else longest)
+    }
+
+
 def _rivals(span: list[_Row], article: list[_Row]) -> bool:
     """Whether a span in another box has nearly the standing of the article."""
     *marks, weight = _standing(article)

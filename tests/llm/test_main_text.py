@@ -66,6 +66,17 @@ def test_blocks(page, blocks):
     assert main_text(page).split("\n\n") == blocks
 
 
+@pytest.mark.parametrize(
+    "body",
+    ["<div class=content>{0}{0}</div>", "<div class=content>{0}{1}{0}</div>", "<div><div>{0}{0}</div></div>"],
+    ids=["sibling", "interrupted", "wrapped"],
+)
+def test_a_lead_with_the_headline_keeps_the_body_in_the_next_box(body):
+    body = body.format(f"<p>{TWO}</p><p>{THREE}</p>" * 2, MENU)
+    page = f"<div class=lead><h1>Title</h1><p>{ONE}</p></div>{body}<div>{COMMENTS}</div>"
+    assert main_text(page).split("\n\n") == ["Title", ONE, *[TWO, THREE] * 4]
+
+
 def test_a_wider_window_bridges_a_longer_gap():
     page = f"<p>{ONE}</p>{MENU}<p>{TWO}</p>"
     assert "Section 3" not in main_text(page) and "Section 3" in main_text(page, window=7)
