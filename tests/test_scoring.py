@@ -205,6 +205,10 @@ def test_shapley_values_match_their_definition(spark, dirty, classifiers, orderi
             assert attributions == pytest.approx(expected, abs=error)
 
 
+def test_the_shapley_query_is_exact_by_default(spark, dirty):
+    assert_same_rows(queries.shapley_values(spark, dirty), queries.shapley_values(spark, dirty, orderings=None))
+
+
 def test_sampled_shapley_values_of_a_wide_model_are_close_and_add_up(spark):
     weights = np.linspace(-1.5, 1.5, 10)
     models, baselines, log, inputs = made_up_tables(spark, weights, count=12)
