@@ -5,6 +5,7 @@ import json
 import math
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -19,10 +20,11 @@ from keelwatch.plans import lifecycle
 from keelwatch.plans.defaults import AS_OF, MEASURES
 from keelwatch.plans.scoring import ChurnScorecard
 from keelwatch.sources.releases import Releases
-from keelwatch.training.data import CLASSIFICATION, Problem
+from keelwatch.training.data import CLASSIFICATION, REGRESSION, Problem, TrainingSet
+from keelwatch.training.model import Model, train
 from keelwatch.training.predictors import UserModel
 from tests.brute_force import grouped, is_number
-from tests.support import add_file, data_folder, keyed, records, table, table_records
+from tests.support import add_file, assert_same_rows, data_folder, keyed, records, table, table_records
 
 INPUTS = ["a", "b", "noise"]
 DAY = date(2025, 4, 4)
@@ -123,6 +125,26 @@ def test_a_forest_is_validated_and_its_interaction_explained(store, planted, for
         assert sum(shares.values()) == pytest.approx(rows[0]["output"] - rows[0]["base_value"])
 
 
+@pytest.mark.parametrize(("target", "task"), [("is_high", CLASSIFICATION), ("amount", REGRESSION)])
+def test_a_forest_takes_the_same_walks_without_scoring_changed_rows(spark, store, monkeypatch, target, task):
+    values = np.random.default_rng(5).normal(size=(300, 3)).round(1).tolist()
+    examples = [(at, a, b, noise, int(a * b > 0), 7 + a * b) for at, (a, b, noise) in enumerate(values)]
+    rows = literal_rows(spark, examples, "id long, a double, b double, noise double, is_high int, amount double")
+    model = train(TrainingSet.of(rows, Problem(INPUTS, target, task)), "random_forest", {"trees": 12})
+    by_table = SimpleNamespace(inputs=INPUTS, has_probabilities=model.has_probabilities, predict=model.predict)
+    expected = run_explanation("table", by_table, rows, "id", rows.where("id < 5"), store)
+    monkeypatch.delattr(Model, "predict")
+    assert_same_rows(run_explanation("forest", model, rows, "id", rows.where("id < 5"), store), expected)
+
+
+def test_a_users_object_takes_the_same_walks_without_a_table_of_changed_rows(store, planted, monkeypatch):
+    model, background = UserModel(Product(), INPUTS, is_classifier=False), planted.where("id < 7")
+    by_table = SimpleNamespace(inputs=INPUTS, has_probabilities=False, predict=model.predict)
+    expected = run_explanation("table", by_table, planted, "id", background, store)
+    monkeypatch.delattr(UserModel, "predict")
+    assert_same_rows(run_explanation("object", model, planted, "id", background, store), expected)
+
+
 def test_regressors_and_classifiers_without_probabilities(spark, store, planted):
     product = UserModel(Product(), INPUTS, is_classifier=False)
     found = run_validation("product", product, planted, "id", "amount", store, Review(max_ms_per_row=0))
