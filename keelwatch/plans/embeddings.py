@@ -1,8 +1,6 @@
 """The vector store: similarity search, drift and quality of embeddings, and upkeep of the collection."""
 
 import hashlib
-import re
-from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 from functools import cache, partial
@@ -22,14 +20,17 @@ from keelwatch.session import concurrently
 from keelwatch.sources.catalog import read_table
 from keelwatch.sources.store import Store
 
+# Lower-cases the ASCII letters, keeps the digits, and makes a space of every other byte.
+_WORD_BYTES = bytes(code if bytes([code]).isalnum() else ord(" ") for code in range(256)).lower()
+
 
 def hashed_word_counts(texts: Sequence[str]) -> np.ndarray:
     """An example of a user's embedding function: 256 word counts, placed by the first byte of the word's MD5."""
-    place = cache(lambda word: hashlib.md5(word.lower().encode(), usedforsecurity=False).digest()[0])
+    place = cache(lambda word: hashlib.md5(word, usedforsecurity=False).digest()[0])
     vectors = np.zeros((len(texts), 256))
     for vector, text in zip(vectors, texts):
-        counts = Counter(map(place, re.findall("[A-Za-z0-9]+", text)))
-        vector[list(counts)] = list(counts.values())
+        places = bytes(map(place, text.encode(errors="replace").translate(_WORD_BYTES).split()))
+        vector[:] = np.bincount(np.frombuffer(places, np.uint8), minlength=256)
     return vectors
 
 

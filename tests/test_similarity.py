@@ -1,9 +1,10 @@
+import hashlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from keelwatch.operators.similarity import embeddings, metrics, neighbours
+from keelwatch.operators.similarity import cells, embeddings, metrics, neighbours
 from keelwatch.operators.similarity.neighbours import Effort, nearest
 from keelwatch.operators.staging import literal_rows
 from keelwatch.plans import embeddings as queries
@@ -44,6 +45,15 @@ def frame(spark, key, vectors, groups=None):
     return literal_rows(spark, rows, f"{key} long, vector array<double>, tenant int").repartition(3)
 
 
+def nearest_by_brute_force(asked, candidates, k, metric):
+    return [
+        {"query_id": query_id, "rank": rank, "neighbour_id": int(index), "distance": float(distances[index])}
+        for query_id, distances in enumerate(DISTANCES[metric](vector, candidates) for vector in asked)
+        for rank, index in enumerate(np.argsort(distances.round(metric.decimals), kind="stable")[:k], 1)
+        if distances[index] < np.inf
+    ]
+
+
 def usable_vectors(data_dir, operation):
     rows = [
         row for row in table_records(data_dir, "embedding_log") if row["operation"] == operation and row["embedding"]
@@ -127,6 +137,19 @@ def test_an_exact_search_compares_a_falling_share_of_a_growing_collection(spark,
     assert shares[1] < shares[0] / 3 < 0.1
 
 
+def test_a_few_queries_search_a_large_collection_without_building_cells(spark, monkeypatch):
+    asked, candidates = clustered(4, 6, 2), clustered(20_000, 6, 1)
+    candidates[::7] = asked[0]
+    monkeypatch.delattr(cells, "_fit_centres")
+    found = nearest(frame(spark, "query_id", asked), frame(spark, "neighbour_id", candidates), 5, metrics.Cosine())
+    assert_same_rows(found, nearest_by_brute_force(asked, candidates, 5, metrics.Cosine))
+
+
+def test_word_counts_take_runs_of_ascii_letters_and_digits_in_either_case():
+    expected = np.bincount([hashlib.md5(word).digest()[0] for word in b"ab ab c9 d e".split()], minlength=256)
+    assert queries.hashed_word_counts(["Ab aB_c9éd\u212ae", "é ?"]).tolist() == [expected.tolist(), [0] * 256]
+
+
 def test_a_search_with_an_empty_side_finds_nothing(spark):
     some, none = clustered(5, 3, 1), []
     for asked, candidates in ((some, none), (none, some)):
