@@ -1,13 +1,18 @@
 """Cumulative Poisson and binomial distributions as tables, built from SQL functions alone.
 
 Spark has no log-gamma function. Each table therefore multiplies up the ratios of successive probabilities, in
-logarithms, and divides by their sum. It spans twelve standard deviations and forty values to either side of the mean,
-outside of which lies less than 1e-20 of the mass, so its size grows only with the square root of the mean.
+logarithms, and divides by their sum. It spans every value whose cumulative probability differs from 0 and from 1 in
+double precision, so its size grows only with the square root of the mean. :func:`cdf_at` reads it at any value at all.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelwatch.operators.staging import join_on
+
+# Less than exp(-39 ** 2 / 2) of the mass, which rounds to 0, lies so many roots of the mean below it (Chernoff).
+_ROOTS_BELOW = 39
+# Less than 1e-20 of the mass lies so many standard deviations and further values above the mean.
 _DEVIATIONS, _MARGIN = 12, 40
 
 
@@ -22,11 +27,18 @@ def binomial_cdf(cases: DataFrame, key: str, trials: Column, chance: float) -> D
     return _tabulate(cases, key, trials * chance, trials * chance * (1 - chance), trials, F.log(odds) - F.log("k"))
 
 
+def cdf_at(rows: DataFrame, table: DataFrame, key: str, value: Column) -> DataFrame:
+    """Give every row its case and the ``cdf`` at a whole ``value`` of 0 or more, even one beyond the table's ends."""
+    spans = table.groupBy(key).agg(F.min("k").alias("_first"), F.max("k").alias("_last"))
+    placed = join_on(rows, spans, [key]).withColumn("_k", F.least(F.greatest(value, "_first"), "_last"))
+    return join_on(placed, table.withColumnRenamed("k", "_k"), [key, "_k"]).drop("_first", "_last", "_k")
+
+
 def _tabulate(
     cases: DataFrame, key: str, mean: Column, variance: Column, largest: Column | None, log_ratio: Column
 ) -> DataFrame:
-    reach = _DEVIATIONS * F.sqrt(variance) + _MARGIN
-    first, last = F.greatest(F.floor(mean - reach), F.lit(0)), F.least(F.ceil(mean + reach), F.lit(largest))
+    first = F.greatest(F.floor(mean - _ROOTS_BELOW * F.sqrt(mean)), F.lit(0))
+    last = F.least(F.ceil(mean + _DEVIATIONS * F.sqrt(variance) + _MARGIN), F.lit(largest))
     so_far = Window.partitionBy(key).orderBy("k")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import as_column, ratio
-from keelwatch.llm.discrete import binomial_cdf
+from keelwatch.llm.discrete import binomial_cdf, cdf_at
 from keelwatch.llm.tables import carried, document_key, materialize, restored
 from keelwatch.operators.staging import attach, join_on, stage
 
@@ -106,11 +106,10 @@ class QualityRules:
             )
         )
         sizes = tallies.groupBy("stratum").agg(F.sum("good").alias("n_good"))
-        tails = binomial_cdf(sizes, "stratum", F.col("n_good"), self.risk).where(F.col("cdf") <= level)
+        tails = binomial_cdf(sizes, "stratum", F.col("n_good"), self.risk)
+        tested = cdf_at(rungs, tails, "stratum", F.col("good_rejected")).withColumnRenamed("cdf", "p_value")
         # A tighter rung never rejects fewer, so those that pass are exactly the rungs above the first that fails.
-        certified = join_on(
-            rungs, tails.withColumnsRenamed({"k": "good_rejected", "cdf": "p_value"}), ["stratum", "good_rejected"]
-        )
+        certified = tested.where(F.col("p_value") <= level)
 
         stratum, gain = Window.partitionBy("stratum"), F.col("bad_rejected") - F.col("good_rejected")
         best = certified.withColumn("place", F.rank().over(stratum.orderBy(gain.desc()))).where("place = 1")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.llm import queries
-from keelwatch.llm.discrete import binomial_cdf
+from keelwatch.llm.discrete import binomial_cdf, cdf_at
 from keelwatch.llm.quality_rules import QualityRules
 from tests.llm.support import DOCUMENT, ODD_TEXTS, documents, frame, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, data_folder, keyed, records, table_records
@@ -66,6 +66,24 @@ def test_binomial_tails_are_exact(spark):
         assert table[n, k]["cdf"] == pytest.approx(binomial_tail(k, n, 0.05), rel=1e-8)
 
 
+def test_binomial_tails_are_known_however_far_from_the_mean(spark):
+    table = binomial_cdf(frame(spark, [(40_000,)], "n bigint"), "n", F.col("n"), 0.05)
+    rows = frame(spark, [(40_000, seen) for seen in (0, 1000, 2000, 40_000)], "n bigint, seen bigint")
+    found = {row["seen"]: row["cdf"] for row in records(cdf_at(rows, table, "n", F.col("seen")))}
+    expected = {0: 0, 40_000: 1} | {seen: binomial_tail(seen, 40_000, 0.05) for seen in (1000, 2000)}
+    assert found == pytest.approx(expected, rel=1e-8, abs=0)
+
+
+def test_a_large_holdout_certifies_the_factors_that_reject_no_good_document(spark):
+    rules = QualityRules()
+    texts, _ = corpus(spark, [("en", with_symbols(0, 0), 1), ("en", with_symbols(0, 40), 0)])
+    copies = spark.range(20_000).withColumn("doc_id", (F.col("id") < 100).cast("bigint"))
+    measured = rules.measure(texts).join(copies, "doc_id").withColumn("doc_id", F.col("id"))
+    labels = copies.select(F.col("id").alias("doc_id"), (1 - F.col("doc_id")).alias("quality"))
+    (found,) = records(rules.calibrate(measured, labels))
+    assert (found["n_good"], found["good_rejected"], found["bad_rejected"], found["p_value"]) == (19_900, 0, 100, 0)
+
+
 def test_each_stratum_gets_its_own_certified_cutoffs(spark, assert_native):
     rows = [("en", with_symbols(seed, 0), 1) for seed in range(100)]
     rows += [(None, with_symbols(seed, 40), 1) for seed in range(100)]
