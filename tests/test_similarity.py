@@ -1,10 +1,13 @@
 import hashlib
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from keelwatch.operators.similarity import cells, embeddings, metrics, neighbours
+from keelwatch.functions.randomness import normal
+from keelwatch.operators.similarity import cells, embeddings, metrics, neighbours, tile_search
 from keelwatch.operators.similarity.neighbours import Effort, nearest
 from keelwatch.operators.staging import literal_rows
 from keelwatch.plans import embeddings as queries
@@ -145,6 +148,37 @@ def test_a_few_queries_search_a_large_collection_without_building_cells(spark, m
     assert_same_rows(found, nearest_by_brute_force(asked, candidates, 5, metrics.Cosine))
 
 
+def test_a_search_shuffles_each_query_to_few_tiles_even_if_no_cell_can_be_ruled_out(spark, monkeypatch):
+    sent, map_tiles = [], neighbours.map_tiles
+
+    def counting(left, right, *rest):
+        asked, offered = (Counter(row["cell"] for row in records(side.rows.select("cell"))) for side in (left, right))
+        sent.extend(count * math.ceil(offered[cell] / right.block_rows) for cell, count in asked.items())
+        return map_tiles(left, right, *rest)
+
+    def scattered(key, count):
+        vector = F.array(*(normal(count + at, "id") for at in range(32)))
+        return spark.range(count).select(F.col("id").alias(key), vector.alias("vector"))
+
+    monkeypatch.setattr(neighbours, "map_tiles", counting)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    nearest(scattered("query_id", 17_000), scattered("neighbour_id", 60_000), 3, metrics.DotProduct())
+    assert 17_000 <= sum(sent) <= 4 * 17_000
+
+
+@pytest.mark.parametrize("metric", DISTANCES, ids=lambda metric: metric.__name__)
+def test_the_cells_inside_a_tile_lose_no_neighbour(metric):
+    asked, candidates = clustered(600, 4, 2).round(1) + 0.05, clustered(30_000, 4, 1).round(1) + 0.05
+    if metric is metrics.GappyEuclidean:
+        for vectors in (candidates, asked):
+            vectors[np.random.default_rng(4).random(vectors.shape) < 0.1] = np.nan
+        asked[2] = np.nan
+    candidates[::5], asked[1] = asked[0], 500
+    own, other, _ = tile_search.best_pairs(asked, np.full(600, INF), candidates, np.arange(30_000), 7, metric())
+    expected = nearest_by_brute_force(asked, candidates, 7, metric)
+    assert list(zip(own, other)) == [(row["query_id"], row["neighbour_id"]) for row in expected]
+
+
 def test_word_counts_take_runs_of_ascii_letters_and_digits_in_either_case():
     expected = np.bincount([hashlib.md5(word).digest()[0] for word in b"ab ab c9 d e".split()], minlength=256)
     assert queries.hashed_word_counts(["Ab aB_c9éd\u212ae", "é ?"]).tolist() == [expected.tolist(), [0] * 256]
