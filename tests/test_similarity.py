@@ -179,6 +179,24 @@ def test_the_cells_inside_a_tile_lose_no_neighbour(metric):
     assert list(zip(own, other)) == [(row["query_id"], row["neighbour_id"]) for row in expected]
 
 
+def test_a_search_with_gaps_compares_a_falling_share_of_a_growing_tile(monkeypatch):
+    pairs, compare = [], tile_search._Ranking.compare
+
+    def counting(ranking, asking, offered):
+        pairs.append(len(asking) * len(offered))
+        compare(ranking, asking, offered)
+
+    monkeypatch.setattr(tile_search._Ranking, "compare", counting)
+    random, per_query = np.random.default_rng(0), []
+    for size in (20_000, 200_000):
+        pairs.clear()
+        asked, donors = (random.normal(0, [30_000, 15, 15, 10, 1], (count, 5)) for count in (10_000, size))
+        donors[::20, 0] = np.nan
+        tile_search.best_pairs(asked, np.full(10_000, INF), donors, np.arange(size), 5, metrics.GappyEuclidean())
+        per_query.append(sum(pairs) / 10_000)
+    assert per_query[1] < 4 * per_query[0] < 10_000
+
+
 def test_word_counts_take_runs_of_ascii_letters_and_digits_in_either_case():
     expected = np.bincount([hashlib.md5(word).digest()[0] for word in b"ab ab c9 d e".split()], minlength=256)
     assert queries.hashed_word_counts(["Ab aB_c9éd\u212ae", "é ?"]).tolist() == [expected.tolist(), [0] * 256]
