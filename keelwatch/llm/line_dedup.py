@@ -21,25 +21,29 @@ and get the same result. A row without id has no place in the order; it stays as
 are compared whole, an empty table gives an empty result, and further columns pass through.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, chain, combinations, product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from keelwatch.functions.randomness import fingerprint
+from keelwatch.llm.repeated_keys import repeated_records
 from keelwatch.llm.tables import carried, materialize, restored
-from keelwatch.llm.texts import per_text
+from keelwatch.llm.texts import concatenated_ranges, per_text, slice_bounds, utf8
 
 MAX_EDITS = 2
 MIN_WORDS = 6
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _REMOVAL = "struct<line: int, source_doc_id: bigint, source_line: int, distance: int>"
-# Variants are hashed as polynomials in _BASE over the hashes of their words, modulo a prime.
-_MODULUS, _BASE, _HOLE = 2**61 - 1, 0x1F3D5B79A2C4E687, 1
+_MODULUS, _HOLE = 2**61 - 1, np.uint64(1)
+_SLICE_BYTES = 2**17
+_KEYED_LINE = np.dtype([("key", "i8"), ("doc_id", "i8"), ("line", "i4")])
+_VARIANT = np.dtype([*_KEYED_LINE.descr, ("deleted", "i1"), ("spare", "i1")])
 
 
 def dedup_lines(documents: DataFrame, *, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS) -> DataFrame:
@@ -69,7 +73,8 @@ def repeated_lines(documents: DataFrame, *, max_edits: int = MAX_EDITS, min_word
     if not 0 <= max_edits < min_words:
         raise ValueError("Lines that are compared approximately need more words than there are edits")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("doc_id"))
-    suspects = _sharing_a_key(texts, "doc_id", "text", lambda words: _piece_keys(words, max_edits, min_words))
+    whole = texts.select("doc_id", utf8("text").alias("text")).sortWithinPartitions("doc_id")
+    suspects = repeated_records(whole, lambda batch: _keyed_by_piece(batch, max_edits, min_words), _KEYED_LINE)
     lines = materialize(_fetched(texts, suspects), "shared-lines")
     distinct = materialize(lines.groupBy("words").agg(F.min("place").alias("first")), "distinct-lines")
     sources = distinct.join(_earliest_near_lines(distinct, max_edits, min_words), "first", "left").select(
@@ -86,23 +91,8 @@ def variants(words: Sequence[bytes], max_edits: int, forks: Sequence[int] | None
 
     ``forks`` are the indices at which other lines part from this one, negative if read from the end; by default, all.
     """
-    size = len(words)
-    prefixes = list(accumulate(map(xxh3_64_intdigest, words), lambda h, word: (h * _BASE + word) % _MODULUS, initial=0))
-    powers = list(accumulate(range(size), lambda power, _: power * _BASE % _MODULUS, initial=1))
-
-    def extended(value: int, start: int, stop: int) -> int:
-        return ((value - prefixes[start]) * powers[stop - start] + prefixes[stop]) % _MODULUS
-
-    found = set()
-    for places in _edited_places(size, max_edits, range(-size, size) if forks is None else forks):
-        edits = len(places)
-        for holes in product((False, True), repeat=edits):
-            value = start = 0
-            for place, is_hole in zip(places, holes):
-                value, start = extended(value, start, place), place + 1
-                value = value * _BASE + _HOLE if is_hole else value
-            found.add((extended(value, start, size), edits - sum(holes), max_edits - edits))
-    return found
+    _, *columns = _all_variants([words], max_edits, [range(-len(words), len(words)) if forks is None else forks])
+    return set(zip(*(column.tolist() for column in columns)))
 
 
 def edit_distance(one: Sequence[bytes], other: Sequence[bytes], limit: int) -> int:
@@ -116,11 +106,53 @@ def edit_distance(one: Sequence[bytes], other: Sequence[bytes], limit: int) -> i
     return 1 + min(edit_distance(one[common + a :], other[common + b :], limit - 1) for a, b in steps)
 
 
+def _all_variants(lines: Iterable[Sequence[bytes]], max_edits: int, forks: Iterable[Sequence[int]]) -> list[np.ndarray]:
+    """The :func:`variants` of some lines as columns, after one with the number of the line.
+
+    A variant's hash is the sum of a hash of each word with its place, so any stretch is a difference of running sums.
+    """
+    hashes, by_edits = [], [([], []) for _ in range(max_edits + 1)]
+    for number, (words, own) in enumerate(zip(lines, forks)):
+        hashes.append(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
+        for places in _edited_places(len(words), max_edits, own):
+            numbers, edited = by_edits[len(places)]
+            numbers.append(number)
+            edited += places
+    bounds, hashes = np.cumsum([0, *map(len, hashes)]), np.concatenate(hashes)
+    at = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    sums = [np.append(np.uint64(0), _placed(hashes, at - deleted).cumsum()) for deleted in range(max_edits + 1)]
+
+    found = []
+    for edits, (numbers, edited) in enumerate(by_edits):
+        numbers, edited = np.array(numbers, int), np.array(edited, int).reshape(len(numbers), edits)
+        first, end = bounds[numbers], bounds[numbers + 1]
+        for holes in product((False, True), repeat=edits):
+            value, start, deleted = np.zeros(len(numbers), np.uint64), first, 0
+            for place, is_hole in zip(edited.T, holes):
+                value += sums[deleted][first + place] - sums[deleted][start]
+                value += _placed(_HOLE, place - deleted) if is_hole else 0
+                start, deleted = first + place + 1, deleted + (not is_hole)
+            value += sums[deleted][end] - sums[deleted][start]
+            counts = (np.full(len(numbers), count, np.int8) for count in (deleted, max_edits - edits))
+            found.append((numbers, value.view(np.int64), *counts))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def _placed(hashes: np.ndarray | np.uint64, places: np.ndarray) -> np.ndarray:
+    """A hash of each word's hash and its place, by SplitMix64 (Steele et al. 2014)."""
+    mixed = hashes + places.astype(np.uint64) * 0x9E3779B97F4A7C15
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return mixed ^ mixed >> 31
+
+
 def _edited_places(size: int, max_edits: int, forks: Sequence[int]) -> set[tuple[int, ...]]:
     """The sets of words that a match can edit. A run of inserted words starts at a fork, but need not end at one."""
     firsts, lasts = [at for at in forks if 0 <= at < size], [size + at for at in forks if -size <= at < 0]
     pairs = [(first, last) for first in firsts for last in [first + 1, *lasts] if first < last < size]
     outer = [places for places in [(), *zip(firsts + lasts), *pairs] if len(places) <= max_edits]
+    if max_edits <= 2:
+        return set(outer)
     inner = chain([()], *(combinations(range(size), count) for count in range(1, max_edits - 1)))
     return {tuple(sorted({*ends, *others})) for ends, others in product(outer, inner)}
 
@@ -152,40 +184,73 @@ def _fetched(texts: DataFrame, places: DataFrame) -> DataFrame:
     return lines.select(F.struct("doc_id", "line").alias("place"), words.alias("words"))
 
 
-def _sharing_a_key(rows: DataFrame, identity: str, text: str, keys_of: Callable[[list], Iterator[int]]) -> DataFrame:
-    """The ``identity`` of the text and the number of the ``line``, for each key that another line has too."""
+def _hashed_words(content: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and for each line, as well as for the end, the number of words before it.
+
+    Only a word's length and eight bytes at either end are hashed. A collision merely leaves a line under suspicion.
+    """
+    padded = b" " + content + b"\n" + b" " * 8
+    codes, octets = np.frombuffer(padded, np.uint8), np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    is_space = (codes == 0x20) | (codes >= 0x09) & (codes <= 0x0D)
+    starts, stops = (np.flatnonzero(np.diff(is_space)) + 1).reshape(-1, 2).T.copy()
+    lengths = stops - starts
+    hashes, long = octets[starts] << np.maximum(64 - 8 * lengths, 0).view(np.uint64), np.flatnonzero(lengths > 8)
+    hashes[long] += _placed(octets[stops[long] - 8], lengths[long])
+    return _placed(hashes, lengths), np.append(0, np.searchsorted(starts, np.flatnonzero(codes == 0x0A)))
 
-    def keys_by_line(batch: list[bytes]) -> list[list[list[int]]]:
-        split = ((line.split() for line in content.split(b"\n")) for content in batch)
-        return [[list(set(keys_of(words))) for words in lines] for lines in split]
 
-    keys = per_text(keys_by_line, "array<array<bigint>>", text)
-    stored = materialize(rows.select(identity, keys.alias("keys")), "line-pieces")
-    pieces = stored.select(identity, F.posexplode("keys").alias("line", "keys")).withColumn("key", F.explode("keys"))
-    return _with_repeated(pieces.drop("keys"), "key")
+def _keyed_by_piece(batch: pa.RecordBatch, max_edits: int, min_words: int) -> np.ndarray:
+    """The keys of the pieces of every line of some documents."""
+    found = []
+    for part in slice_bounds(batch["text"], _SLICE_BYTES):
+        texts = batch["text"][part].to_pylist()
+        counts = np.array([text.count(b"\n") + 1 for text in texts])
+        line, key = _pieces(b"\n".join(texts), max_edits, min_words)
+        places = batch["doc_id"][part].to_numpy().repeat(counts), concatenated_ranges(np.zeros_like(counts), counts)
+        found.append((key, *(column[line] for column in places)))
+    return np.asarray(np.rec.fromarrays([np.concatenate(column) for column in zip(*found)], _KEYED_LINE))
 
 
-def _with_repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs more than once. The keys are stored first, so that the join can split a hot one."""
-    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key), f"repeated-{key}")
-    return rows.join(repeated.hint("shuffle_hash"), key, "left_semi")
+def _piece_keys(words: list[bytes], max_edits: int, min_words: int) -> list[int]:
+    """The keys of the :func:`_pieces` of a single line."""
+    return _pieces(b" ".join(words), max_edits, min_words)[1].tolist()
 
 
-def _piece_keys(words: list[bytes], max_edits: int, min_words: int) -> Iterator[int]:
-    """For each length that the shorter line of a match may have: its pieces, wherever this line could hold them.
+def _pieces(content: bytes, max_edits: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each length that the shorter line of a match may have: its pieces, wherever a line could hold them.
 
     The first piece without an edit has moved by no more places than there are pieces before it, and no more against
-    the end of the line than there are pieces after it (Li et al. 2011).
+    the end of the line than there are pieces after it (Li et al. 2011). Gives the line and the key of each piece.
     """
-    if 0 < len(words) < min_words:
-        yield xxh3_64_intdigest(b" ".join(words)) >> 1
-    count = max_edits + 1
-    for length in range(max(len(words) - max_edits, min_words), len(words) + 1):
-        surplus = len(words) - length
+    hashes, bounds = _hashed_words(content)
+    sizes, count = np.diff(bounds), max_edits + 1
+    short = np.flatnonzero((0 < sizes) & (sizes < min_words))
+    pieces = [(short, bounds[short], bounds[short + 1], np.zeros_like(short))]
+    for surplus in range(count):
+        line = np.flatnonzero(sizes - surplus >= min_words)
+        first, length = bounds[line], sizes[line] - surplus
         for piece in range(count):
-            start, stop, later = length * piece // count, length * (piece + 1) // count, max_edits - piece
+            start, stop = first + length * piece // count, first + length * (piece + 1) // count
+            later = max_edits - piece
             for shift in range(max(-piece, surplus - later), min(piece, surplus + later) + 1):
-                yield xxh3_64_intdigest(b" ".join(words[start + shift : stop + shift]), length * count + piece) >> 1
+                pieces.append((line, start + shift, stop + shift, length * count + piece))
+    line, start, stop, label = map(np.concatenate, zip(*pieces))
+    # The words of a piece are weighted 1, 3, 5 and so on.
+    odd = 2 * np.arange(len(hashes), dtype=np.uint64) + 1
+    plain, weighted = (np.append(np.uint64(0), terms.cumsum()) for terms in (hashes, hashes * odd))
+    sums = weighted[stop] - weighted[start] - 2 * start.view(np.uint64) * (plain[stop] - plain[start])
+    return line, _placed(sums, label).view(np.int64)
+
+
+def _keyed_by_class(batch: pa.RecordBatch, max_edits: int) -> np.ndarray:
+    """The class keys of some lines."""
+    keys = np.array([list(_class_keys(words.split(), max_edits)) for words in batch["words"].to_pylist()])
+    places = (batch[name].to_numpy().repeat(keys.shape[1]) for name in ("doc_id", "line"))
+    return np.asarray(np.rec.fromarrays([keys.ravel(), *places], _KEYED_LINE))
+
+
+def _in_order(lines: DataFrame, *others: str) -> DataFrame:
+    return lines.select("first.*", utf8("words").alias("words"), *others).sortWithinPartitions("doc_id", "line")
 
 
 def _class_keys(words: list[bytes], max_edits: int) -> Iterator[int]:
@@ -225,28 +290,27 @@ def _with_forks(lines: DataFrame) -> DataFrame:
 def _earliest_near_lines(distinct: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """For distinct lines near an earlier one: their ``first`` place, the earliest ``source`` and its distance."""
 
-    @F.arrow_udf("array<struct<variant: bigint, deleted: byte, spare: byte>>")
-    def neighbourhood(texts: pa.Array, forks: pa.Array) -> pa.Array:
-        batch = zip(texts.to_pylist(), forks.to_pylist())
-        lists = ([list(variants(words.split(), max_edits, own))] for words, own in batch)
-        return pa.concat_arrays([pa.array(own, pa.list_(entry)) for own in lists])
+    def neighbourhood(batch: pa.RecordBatch) -> np.ndarray:
+        words = map(bytes.split, batch["words"].to_pylist())
+        row, key, deleted, spare = _all_variants(words, max_edits, batch["forks"].to_pylist())
+        places = (batch[name].to_numpy()[row] for name in ("doc_id", "line"))
+        return np.asarray(np.rec.fromarrays([key, *places, deleted, spare], _VARIANT))
 
     @F.arrow_udf("int")
     def distance(ones: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(ones.to_pylist(), others.to_pylist())
         return pa.array([edit_distance(a.split(" "), b.split(" "), max_edits) for a, b in pairs], pa.int32())
 
-    entry = pa.struct({"variant": pa.int64(), "deleted": pa.int8(), "spare": pa.int8()})
+    first = F.struct("doc_id", "line").alias("first")
     # Most of these lines shared a piece only with their own copies, or with lines that differ in all the rest.
     long_lines = distinct.where(F.size(F.split("words", " ", min_words)) == min_words)
-    suspects = _sharing_a_key(long_lines, "first", "words", lambda words: _class_keys(words, max_edits))
-    lines = materialize(long_lines.join(suspects, "first", "left_semi"), "similar-lines")
-    entries = F.inline(neighbourhood(F.col("words").cast("binary"), "forks"))
-    keyed = materialize(_with_forks(lines).select("first", entries), "line-variants")
+    suspects = repeated_records(_in_order(long_lines), lambda batch: _keyed_by_class(batch, max_edits), _KEYED_LINE)
+    lines = materialize(long_lines.join(suspects.select(first).distinct(), "first", "left_semi"), "similar-lines")
+    keyed = repeated_records(_in_order(_with_forks(lines), "forks"), neighbourhood, _VARIANT)
 
     # A line with so many spare edits matches the lines that reach the variant by deleting at most as many words.
     by_spare = (F.min(F.when(F.col("deleted") <= spare, F.col("first"))) for spare in range(max_edits + 1))
-    shared = materialize(_with_repeated(keyed, "variant"), "shared-variants")
+    shared = materialize(keyed.select(first, F.col("key").alias("variant"), "deleted", "spare"), "shared-variants")
     earliest = materialize(shared.groupBy("variant").agg(F.array(*by_spare).alias("earliest")), "earliest-lines")
     candidates = (
         shared.join(earliest, "variant")

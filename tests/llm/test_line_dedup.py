@@ -1,11 +1,13 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keelwatch.llm import line_dedup, queries
 from keelwatch.llm.line_dedup import dedup_lines, edit_distance, repeated_lines, variants
+from keelwatch.llm.repeated_keys import repeated_records
 from tests.llm.support import documents, prose, words_of
 from tests.support import assert_same_rows, keyed, records, table_records
 
@@ -81,6 +83,22 @@ def test_lines_from_one_template_all_point_to_the_first(spark):
     assert len(found) == 2999 and {(row["line"], row["source_doc_id"], row["distance"]) for row in found} == {(0, 0, 1)}
 
 
+def test_repeated_keys_are_found_within_and_across_batches_in_one_shuffle(spark):
+    keys = np.random.default_rng(0).integers(-400_000, 400_000, 600_000)
+    keys[::9] = 7
+    kind = np.dtype([("key", "i8"), ("id", "i4")])
+
+    def records_of(batch):
+        ids = batch["id"].to_numpy()
+        return np.asarray(np.rec.fromarrays([keys[ids], ids], kind))
+
+    found = repeated_records(spark.range(len(keys)), records_of, kind)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    assert np.array_equal(np.sort(found.toArrow()["id"]), np.flatnonzero(counts[which] > 1))
+    assert repeated_records(spark.range(9), lambda batch: np.empty(0, kind), kind).isEmpty()
+
+
 def test_texts_lose_only_their_repeated_lines(spark):
     long = prose(0, 30_000)
     rows = [(1, f"Hello\n\n{long}\nHello"), (2, f"\n{long} more\n \nHullo\r\n"), (3, " Hello\r"), (4, None), (5, "")]
