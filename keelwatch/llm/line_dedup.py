@@ -21,8 +21,9 @@ and get the same result. A row without id has no place in the order; it stays as
 are compared whole, an empty table gives an empty result, and further columns pass through.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, chain, combinations, product
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, chain, combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +31,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from keelwatch.functions.numeric import all_of
 from keelwatch.functions.randomness import fingerprint
 from keelwatch.llm.repeated_keys import repeated_records
 from keelwatch.llm.tables import carried, materialize, restored
-from keelwatch.llm.texts import concatenated_ranges, per_text, slice_bounds, utf8
+from keelwatch.llm.texts import concatenated_ranges, slice_bounds, utf8
+from keelwatch.operators.staging import lookup
 
 MAX_EDITS = 2
 MIN_WORDS = 6
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _REMOVAL = "struct<line: int, source_doc_id: bigint, source_line: int, distance: int>"
-_MODULUS, _HOLE = 2**61 - 1, np.uint64(1)
+_STRETCH = "number bigint, way int, stretch bigint, before array<int>, after array<int>, stems array<bigint>"
+_HOLE = np.uint64(1)
 _SLICE_BYTES = 2**17
 _KEYED_LINE = np.dtype([("key", "i8"), ("doc_id", "i8"), ("line", "i4")])
-_VARIANT = np.dtype([*_KEYED_LINE.descr, ("deleted", "i1"), ("spare", "i1")])
+_VARIANT = np.dtype([("key", "i8"), ("number", "i8"), ("deleted", "i1"), ("spare", "i1")])
 
 
 def dedup_lines(documents: DataFrame, *, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS) -> DataFrame:
@@ -179,7 +183,8 @@ def _fetched(texts: DataFrame, places: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda line: F.struct(line.alias("line"), F.get(lines, line).alias("content")))
 
     found = texts.join(_by_document(places, F.col("line"), "wanted"), "doc_id")
-    words = F.trim(F.regexp_replace("content", _SPACES, " "))
+    is_regular = all_of(~F.col("content").contains(space) for space in ("  ", *"\t\v\f\r"))
+    words = F.trim(F.when(is_regular, F.col("content")).otherwise(F.regexp_replace("content", _SPACES, " ")))
     lines = found.select("doc_id", F.inline(F.transform(_lines("text"), picked)[0]))
     return lines.select(F.struct("doc_id", "line").alias("place"), words.alias("words"))
 
@@ -244,21 +249,25 @@ def _pieces(content: bytes, max_edits: int, min_words: int) -> tuple[np.ndarray,
 
 def _keyed_by_class(batch: pa.RecordBatch, max_edits: int) -> np.ndarray:
     """The class keys of some lines."""
-    keys = np.array([list(_class_keys(words.split(), max_edits)) for words in batch["words"].to_pylist()])
+    parts = (batch["words"][part].to_pylist() for part in slice_bounds(batch["words"], _SLICE_BYTES))
+    keys = np.concatenate([_classes(b"\n".join(lines), max_edits) for lines in parts])
     places = (batch[name].to_numpy().repeat(keys.shape[1]) for name in ("doc_id", "line"))
     return np.asarray(np.rec.fromarrays([keys.ravel(), *places], _KEYED_LINE))
 
 
-def _in_order(lines: DataFrame, *others: str) -> DataFrame:
-    return lines.select("first.*", utf8("words").alias("words"), *others).sortWithinPartitions("doc_id", "line")
+def _class_keys(words: list[bytes], max_edits: int) -> list[int]:
+    """The keys of the :func:`_classes` of a single line."""
+    return _classes(b" ".join(words), max_edits)[0].tolist()
 
 
-def _class_keys(words: list[bytes], max_edits: int) -> Iterator[int]:
-    """The sums of the word hashes of each two classes. An edit touches at most two, so two classes stay as they are."""
-    sums = [0] * (2 * max_edits + 2)
-    for value in map(xxh3_64_intdigest, words):
-        sums[value % len(sums)] += value
-    return ((one + other + pair) % _MODULUS for pair, (one, other) in enumerate(combinations(sums, 2)))
+def _classes(content: bytes, max_edits: int) -> np.ndarray:
+    """For each line, the sums of the word hashes of each two classes. An edit touches at most two, so two stay."""
+    hashes, bounds = _hashed_words(content)
+    lines, count = len(bounds) - 1, 2 * max_edits + 2
+    sums = np.zeros(lines * count, np.uint64)
+    np.add.at(sums, np.arange(0, len(sums), count).repeat(np.diff(bounds)) + (hashes % count).view(np.int64), hashes)
+    sums, (one, other) = sums.reshape(lines, count), np.triu_indices(count, 1)
+    return _placed(sums[:, one] + sums[:, other], np.arange(len(one))).view(np.int64)
 
 
 def _stems(words: Sequence[bytes]) -> list[list[int]]:
@@ -269,22 +278,91 @@ def _stems(words: Sequence[bytes]) -> list[list[int]]:
     ]
 
 
-def _with_forks(lines: DataFrame) -> DataFrame:
-    """The lines with their ``forks``: both ends, and each word after a stem that another line continues otherwise."""
-    both_ways = per_text(lambda batch: [_stems(words.split()) for words in batch], "array<array<bigint>>", "words")
-    stored = materialize(lines.select("first", F.posexplode(both_ways).alias("way", "stems")), "line-stems")
-    after = F.col("at") + 1
-    steps = stored.select("*", F.posexplode("stems").alias("at", "stem")).select(
-        "first",
+def _common_words(one: bytes, other: bytes) -> int:
+    """The number of words that two lines start with alike, if a space follows every word."""
+    size = min(len(one), len(other))
+    difference = int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])
+    return one.count(b" ", 0, size - (difference.bit_length() + 7) // 8)
+
+
+def _stretch(batch: pa.RecordBatch, way: int) -> pa.RecordBatch:
+    """For a stretch of sorted lines: after how many words, ascending, the lines ``before`` and ``after`` each part.
+
+    Two sorted lines share as many words as the least alike neighbours between them. The outer two get their ``stems``.
+    """
+
+    def partings(common: list[int]) -> list[list[int]]:
+        return list(accumulate(common, lambda forks, at: [*forks[: bisect_left(forks, at)], at], initial=[]))
+
+    lines = batch["words"].to_pylist()
+    common, stems = [_common_words(*pair) for pair in pairwise(lines)], [None] * len(lines)
+    for edge in (0, -1):
+        stems[edge] = _stems(lines[edge].split()[:: -1 if way else 1])[way]
+    return pa.record_batch(
+        {
+            "number": batch["number"],
+            "way": np.full(len(lines), way, np.int32),
+            "stretch": pa.repeat(batch["number"][0], len(lines)),
+            "before": pa.array(partings(common), pa.list_(pa.int32())),
+            "after": pa.array(partings(common[::-1])[::-1], pa.list_(pa.int32())),
+            "stems": pa.array(stems, pa.list_(pa.int64())),
+        }
+    )
+
+
+def _edge_forks(stretches: DataFrame) -> DataFrame:
+    """The forks of the first and the last line of each stretch, against the lines of all stretches."""
+    fork = F.col("at") + 1
+    steps = stretches.select("*", F.posexplode("stems").alias("at", "stem")).select(
+        "way",
+        "stretch",
         "stem",
-        F.when(F.col("way") == 0, after).otherwise(-1 - after).alias("fork"),
-        F.coalesce(F.get("stems", after), F.lit(-1)).alias("longer"),
+        F.when(F.size("before") == 0, fork).alias("of_first"),
+        F.when(F.size("after") == 0, fork).alias("of_last"),
+        F.coalesce(F.get("stems", fork), F.lit(-1)).alias("longer"),
+        (F.array_contains("before", fork) | F.array_contains("after", fork)).alias("parts"),
     )
-    parting = steps.groupBy("stem").agg((F.min("longer") < F.max("longer")).alias("parts")).where("parts")
-    forked = steps.join(materialize(parting.select("stem"), "forked-stems").hint("shuffle_hash"), "stem", "left_semi")
-    found = lines.join(forked.groupBy("first").agg(F.collect_set("fork").alias("forks")), "first", "left")
-    ends = F.lit([0, -1])
-    return found.withColumn("forks", F.coalesce(F.concat(ends, "forks"), ends))
+    parts = F.max("parts") | (F.min("longer") < F.max("longer"))
+    parting = steps.groupBy("stem").agg(parts.alias("parts")).where("parts").select("stem")
+    forked = steps.join(lookup(parting), "stem", "left_semi")
+    return forked.groupBy("way", "stretch").agg(*(F.collect_set(edge).alias(edge) for edge in ("of_first", "of_last")))
+
+
+def _with_forks(lines: DataFrame) -> DataFrame:
+    """The lines with their ``forks``: both ends, and each word after a stem that another line continues otherwise.
+
+    The lines are distinct and have a ``number``. Sorted, those with a common stem lie together, so a stem that reaches
+    beyond a stretch belongs to its first or last line. Only those two are compared with the other stretches.
+    """
+
+    def in_stretches(way: int) -> DataFrame:
+        words = utf8(F.concat(F.reverse("words") if way else "words", F.lit(" ")))
+        ordered = lines.select("number", words.alias("words")).orderBy("words")
+        return ordered.mapInArrow(lambda batches: (_stretch(batch, way) for batch in batches), _STRETCH)
+
+    def inherited(edge: str, side: str) -> Column:
+        shared = F.filter(edge, lambda fork: fork <= F.coalesce(F.get(side, 0), fork))
+        return F.coalesce(shared, F.array().cast("array<int>"))
+
+    stretches = materialize(in_stretches(0).union(in_stretches(1)), "sorted-lines")
+    found = stretches.join(lookup(_edge_forks(stretches)), ["way", "stretch"], "left")
+    forks = F.concat(F.lit([0]), "before", "after", inherited("of_first", "before"), inherited("of_last", "after"))
+    for way, name in enumerate(("from_start", "from_end")):
+        own = found.where(F.col("way") == way).select("number", F.array_distinct(forks).alias(name))
+        lines = lines.join(own, "number")
+    both_ways = F.concat("from_start", F.transform("from_end", lambda fork: -1 - fork))
+    return lines.withColumn("forks", both_ways).drop("from_start", "from_end")
+
+
+def _similar_lines(distinct: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """The long lines that share a class key with another, with a ``number`` that rises with their ``first`` place."""
+    # Most of these lines shared a piece only with their own copies, or with lines that differ in all the rest.
+    long_lines = distinct.where(F.size(F.split("words", " ", min_words)) == min_words)
+    ordered = long_lines.select("first.*", utf8("words").alias("words")).sortWithinPartitions("doc_id", "line")
+    suspects = repeated_records(ordered, lambda batch: _keyed_by_class(batch, max_edits), _KEYED_LINE)
+    places = suspects.select("doc_id", "line").distinct().orderBy("doc_id", "line")
+    numbered = places.select(F.struct("doc_id", "line").alias("first"), F.monotonically_increasing_id().alias("number"))
+    return materialize(long_lines.join(numbered.hint("shuffle_hash"), "first"), "similar-lines")
 
 
 def _earliest_near_lines(distinct: DataFrame, max_edits: int, min_words: int) -> DataFrame:
@@ -293,34 +371,33 @@ def _earliest_near_lines(distinct: DataFrame, max_edits: int, min_words: int) ->
     def neighbourhood(batch: pa.RecordBatch) -> np.ndarray:
         words = map(bytes.split, batch["words"].to_pylist())
         row, key, deleted, spare = _all_variants(words, max_edits, batch["forks"].to_pylist())
-        places = (batch[name].to_numpy()[row] for name in ("doc_id", "line"))
-        return np.asarray(np.rec.fromarrays([key, *places, deleted, spare], _VARIANT))
+        return np.asarray(np.rec.fromarrays([key, batch["number"].to_numpy()[row], deleted, spare], _VARIANT))
 
     @F.arrow_udf("int")
     def distance(ones: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(ones.to_pylist(), others.to_pylist())
         return pa.array([edit_distance(a.split(" "), b.split(" "), max_edits) for a, b in pairs], pa.int32())
 
-    first = F.struct("doc_id", "line").alias("first")
-    # Most of these lines shared a piece only with their own copies, or with lines that differ in all the rest.
-    long_lines = distinct.where(F.size(F.split("words", " ", min_words)) == min_words)
-    suspects = repeated_records(_in_order(long_lines), lambda batch: _keyed_by_class(batch, max_edits), _KEYED_LINE)
-    lines = materialize(long_lines.join(suspects.select(first).distinct(), "first", "left_semi"), "similar-lines")
-    keyed = repeated_records(_in_order(_with_forks(lines), "forks"), neighbourhood, _VARIANT)
+    lines = _similar_lines(distinct, max_edits, min_words)
+    forked = _with_forks(lines).select("number", utf8("words").alias("words"), "forks")
+    keyed = repeated_records(forked.sortWithinPartitions("number"), neighbourhood, _VARIANT)
 
     # A line with so many spare edits matches the lines that reach the variant by deleting at most as many words.
-    by_spare = (F.min(F.when(F.col("deleted") <= spare, F.col("first"))) for spare in range(max_edits + 1))
-    shared = materialize(keyed.select(first, F.col("key").alias("variant"), "deleted", "spare"), "shared-variants")
-    earliest = materialize(shared.groupBy("variant").agg(F.array(*by_spare).alias("earliest")), "earliest-lines")
+    by_spare = (F.min(F.when(F.col("deleted") <= spare, F.col("number"))) for spare in range(max_edits + 1))
+    shared = materialize(keyed.withColumnRenamed("key", "variant"), "shared-variants")
+    groups = shared.groupBy("variant").agg(F.array(*by_spare).alias("earliest"), F.max("spare").alias("spare"))
+    source = F.get("earliest", F.col("spare").cast("int"))
+    earliest = materialize(groups.where(source.isNotNull()).drop("spare"), "earliest-lines")
     candidates = (
         shared.join(earliest, "variant")
-        .select("first", F.get("earliest", F.col("spare").cast("int")).alias("source"))
-        .where(F.col("source") < F.col("first"))
+        .select("number", source.alias("source_number"))
+        .where(F.col("source_number") < F.col("number"))
         .distinct()
     )
+    sources = lines.select("number", "first", "words").toDF("source_number", "source", "source_words")
     verified = (
-        candidates.join(lines, "first")
-        .join(lines.select("first", "words").toDF("source", "source_words"), "source")
+        candidates.join(lines, "number")
+        .join(sources, "source_number")
         .withColumn("distance", distance("words", "source_words"))
     )
     best = F.min(F.when(F.col("distance") <= max_edits, F.struct("source", "distance")))

@@ -1,8 +1,9 @@
 """Finding, among very many small records, those whose hashed key occurs more than once.
 
 Most keys are unique, so counting them row by row and joining the counts back costs two shuffles that combine nothing.
-Here the records cross one shuffle, packed by the bucket of their key. A key that repeats within a batch is settled
-there and sends only one record to its bucket, so a very common key makes no hot task.
+Here the records cross one shuffle, packed into *runs* of neighbouring keys. A batch makes one run per few hundred
+records, and at most one more per task. A key that repeats within a batch is settled there and sends only one record to
+its task, so a very common key makes no hot task.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from keelwatch.session import task_count
 
-_BUCKETS_PER_TASK, _FEWEST_BUCKETS = 16, 1_024
+_RUN_RECORDS = 256
+_ALONE, _REPEATED, _SURPLUS = range(3)
 
 
 def repeated_records(rows: DataFrame, records_of: Callable[[pa.RecordBatch], np.ndarray], kind: np.dtype) -> DataFrame:
@@ -23,52 +25,75 @@ def repeated_records(rows: DataFrame, records_of: Callable[[pa.RecordBatch], np.
     The rows must come in the same order whenever a task is computed again, which sorting within partitions ensures.
     """
     tasks = task_count(rows.sparkSession)
-    buckets = max(_BUCKETS_PER_TASK * tasks, _FEWEST_BUCKETS)
-    opaque = np.dtype((np.void, kind.itemsize))
-    marked = np.dtype([("record", opaque), ("repeats", bool)])
+    marked = np.dtype([("record", kind), ("state", "i1")])
     schema = pa.schema({name: pa.from_numpy_dtype(kind[name]) for name in kind.names})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in map(records_of, batches):
-            repeats, is_surplus = _repeats(records["key"])
-            bucket = np.where(is_surplus, records["key"] + np.arange(len(records)), records["key"]) % buckets
-            order, packed = np.argsort(bucket), np.empty(len(records), marked)
-            packed["record"], packed["repeats"] = records.view(opaque)[order], repeats[order]
-            used, sizes = np.unique(bucket, return_counts=True)
-            offsets = np.append(0, sizes.cumsum() * marked.itemsize)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed.view(np.uint8))]
-            parts = pa.Array.from_buffers(pa.large_binary(), len(used), buffers).cast(pa.binary())
-            yield pa.record_batch({"bucket": used, "records": parts})
+            ranks = _ranks(records)
+            order, packed = np.argsort(ranks), np.zeros(len(records), marked)
+            ranks, _opaque(packed["record"])[:] = ranks[order], _opaque(records).take(order)
+            equal = np.flatnonzero(np.diff(ranks) == 0)
+            packed["state"][equal] = _REPEATED
+            packed["state"][equal + 1] = _SURPLUS
+
+            leading = np.flatnonzero(packed["state"] != _SURPLUS)
+            own_task = ((ranks[leading] >> 32) + 2**31) * tasks >> 32
+            yield _runs(_taken(packed, leading), ranks[leading], own_task)
+            any_task = (ranks.sum() + np.arange(len(equal)) // _RUN_RECORDS) % tasks
+            yield _runs(_taken(packed, equal + 1), ranks[equal], any_task)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in _whole_buckets(batches):
-            packed = np.frombuffer(content, marked)
-            records = packed["record"].view(kind)
-            kept = records[packed["repeats"] | _repeats(records["key"])[0]]
-            yield pa.record_batch([np.ascontiguousarray(kept[name]) for name in kind.names], schema)
+        for packed in _whole_keys(batches, marked):
+            repeats = (packed["state"] != _ALONE) | _repeats(packed["record"]["key"].copy())
+            kept = _taken(packed, np.flatnonzero(repeats))["record"]
+            yield pa.record_batch([kept[name].copy() for name in kind.names], schema)
+
+    dealt = rows.mapInArrow(pack, "task int, lowest bigint, records binary").repartitionById(tasks, "task")
+    return dealt.sortWithinPartitions("lowest").mapInArrow(unpack, from_arrow_schema(schema))
+
+
+def _ranks(records: np.ndarray) -> np.ndarray:
+    """The keys spread evenly over all 64-bit numbers. The factor is odd, so different keys stay different."""
+    return records["key"] * np.int64(0x61C8864680B583EB)
+
+
+def _opaque(records: np.ndarray) -> np.ndarray:
+    """Records as plain bytes, which NumPy copies much faster than fields."""
+    return records.view((np.void, records.itemsize))
+
+
+def _taken(records: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    return _opaque(records).take(indices).view(records.dtype)
+
 
-    dealt = rows.mapInArrow(pack, "bucket bigint, records binary").repartition(tasks, "bucket")
-    return dealt.sortWithinPartitions("bucket").mapInArrow(unpack, from_arrow_schema(schema))
+def _runs(packed: np.ndarray, ranks: np.ndarray, tasks: np.ndarray) -> pa.RecordBatch:
+    """Records in the order of their ranks, cut into runs that each go to one task."""
+    starts = np.union1d(np.arange(0, len(packed), _RUN_RECORDS), np.flatnonzero(np.diff(tasks)) + 1)
+    offsets = np.append(starts, len(packed)) * packed.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed.view(np.uint8))]
+    runs = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
+    return pa.record_batch({"task": tasks[starts].astype(np.int32), "lowest": ranks[starts], "records": runs})
 
 
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and the same without one occurrence of each."""
-    order, is_surplus = np.argsort(keys), np.zeros(len(keys), bool)
+def _repeats(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once."""
+    order, repeats = np.argsort(keys), np.zeros(len(keys), bool)
     equal = np.flatnonzero(np.diff(keys[order]) == 0)
-    is_surplus[order[equal + 1]] = True
-    repeats = is_surplus.copy()
-    repeats[order[equal]] = True
-    return repeats, is_surplus
+    repeats[order[equal]] = repeats[order[equal + 1]] = True
+    return repeats
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-    """The records of batches that are sorted by bucket, cut only where a bucket ends."""
-    held, current = [], None
+def _whole_keys(batches: Iterator[pa.RecordBatch], marked: np.dtype) -> Iterator[np.ndarray]:
+    """The records of runs that are sorted by their lowest rank, each as soon as no later run can hold its key."""
+    held, size, waiting = [], 0, 0
     for batch in batches:
-        buckets, parts = batch["bucket"].to_numpy(), batch["records"].to_pylist()
-        if buckets[-1] != current:
-            current, cut = buckets[-1], np.searchsorted(buckets, buckets[-1])
-            yield b"".join(held + parts[:cut])
-            held, parts = [], parts[cut:]
-        held += parts
-    yield b"".join(held)
+        if held and size >= 2 * waiting:
+            packed = np.frombuffer(b"".join(held), marked)
+            waits = (_ranks(packed["record"]) >= batch["lowest"][0].as_py()) & (packed["state"] != _SURPLUS)
+            held = [_taken(packed, np.flatnonzero(waits)).tobytes()]
+            size = waiting = len(held[0])
+            yield _taken(packed, np.flatnonzero(~waits))
+        held += batch["records"].to_pylist()
+        size += batch["records"].nbytes
+    yield np.frombuffer(b"".join(held), marked)

@@ -1,4 +1,5 @@
 import random
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -8,12 +9,27 @@ from hypothesis import strategies as st
 from keelwatch.llm import line_dedup, queries
 from keelwatch.llm.line_dedup import dedup_lines, edit_distance, repeated_lines, variants
 from keelwatch.llm.repeated_keys import repeated_records
+from keelwatch.operators.staging import literal_rows
 from tests.llm.support import documents, prose, words_of
 from tests.support import assert_same_rows, keyed, records, table_records
 
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), min_size=3, max_size=7)
 
 
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def levenshtein(one, other):
     row = list(range(len(other) + 1))
     for done, a in enumerate(one, 1):
@@ -99,6 +115,46 @@ def test_repeated_keys_are_found_within_and_across_batches_in_one_shuffle(spark)
     assert repeated_records(spark.range(9), lambda batch: np.empty(0, kind), kind).isEmpty()
 
 
+def test_a_small_batch_sends_each_task_about_one_row(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 100)
+    frame_class, steps = type(spark.range(0)), []
+    mapped = frame_class.mapInArrow
+    monkeypatch.setattr(frame_class, "mapInArrow", lambda *arguments: steps.append(mapped(*arguments)) or steps[-1])
+    kind = np.dtype([("key", "i8")])
+    repeated_records(spark.range(8_000, numPartitions=4), lambda batch: batch["id"].to_numpy().view(kind), kind)
+    assert steps[0].count() <= 4 * 110
+
+
+def test_keys_meet_when_their_runs_arrive_in_different_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    kind = np.dtype([("key", "i8"), ("id", "i4")])
+    keys = np.random.default_rng(1).integers(0, 90_000, 60_000)
+    keys[::5] = np.iinfo(np.int64).min
+    blocks = np.asarray(np.rec.fromarrays([keys, np.arange(len(keys))], kind)).reshape(12, -1)
+    found = repeated_records(spark.range(12, numPartitions=2), lambda batch: blocks[batch["id"]].ravel(), kind)
+    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    assert np.array_equal(np.sort(found.toArrow()["id"]), np.flatnonzero(counts[which] > 1))
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 10_000])
+def test_forks_equal_brute_force_wherever_the_sorted_lines_are_cut(spark, configure, stretch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", stretch)
+    draw = random.Random(stretch)
+    lines = sorted({tuple(draw.choices(["a", "aé", "éa"], [8, 1, 1], k=draw.randint(1, 14))) for _ in range(150)})
+    numbered = literal_rows(spark, enumerate(map(" ".join, lines)), "number bigint, words string")
+    found = keyed(line_dedup._with_forks(numbered), "number")
+    for number, line in enumerate(lines):
+        starts = {len(commonprefix([line, other])) for other in lines if other != line}
+        ends = {-1 - len(commonprefix([line[::-1], other[::-1]])) for other in lines if other != line}
+        assert sorted(found[number]["forks"]) == sorted({0, -1, *starts, *ends})
+
+
+def test_every_kind_of_white_space_separates_words(spark):
+    rows = [(n, f"one{space}two") for n, space in enumerate([" ", "  ", "\t", "\v", "\f", "\r"])]
+    found = keyed(repeated_lines(documents(spark, rows)), "doc_id", "source_doc_id", "distance")
+    assert found.keys() == {(n, 0, 0) for n in range(1, 6)}
+
+
 def test_texts_lose_only_their_repeated_lines(spark):
     long = prose(0, 30_000)
     rows = [(1, f"Hello\n\n{long}\nHello"), (2, f"\n{long} more\n \nHullo\r\n"), (3, " Hello\r"), (4, None), (5, "")]
