@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,7 @@ from keelwatch.jobs.loads import split_at
 from keelwatch.jobs.vector_store import VectorStore
 from keelwatch.operators.similarity import embeddings
 from keelwatch.operators.similarity.neighbours import APPROXIMATE
-from keelwatch.operators.staging import union_all
 from keelwatch.plans.defaults import AS_OF, EMBEDDING_DIMENSION, LOAD_CUTS
-from keelwatch.session import concurrently
 from keelwatch.sources.catalog import read_table
 from keelwatch.sources.store import Store
 
@@ -37,12 +35,7 @@ def hashed_word_counts(texts: Sequence[str]) -> np.ndarray:
 def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest stored vectors of every search, under cosine, Euclidean and dot-product distance."""
     sides = embeddings.search_sides(*_searches_and_stored(spark, data_dir))
-
-    def under(metric: str) -> DataFrame:
-        found = sides.nearest(10, embeddings.METRICS[metric])
-        return found.select("query_id", F.lit(metric).alias("metric"), "rank", "neighbour_id", "distance")
-
-    return union_all(concurrently(spark, (partial(under, metric) for metric in embeddings.METRICS)))
+    return sides.nearest(10, embeddings.METRICS)
 
 
 def knn_filtered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ def test_kernels_take_arrow_batches_and_need_no_cross_join(plans_of, name):
     assert not re.search("BatchEvalPython|Cartesian|NestedLoop|SinglePartition", plans_of(name))
 
 
+@pytest.mark.parametrize("name", ["knn_exact"])
+def test_all_metrics_of_a_search_share_one_set_of_tiles(plans_of, name):
+    assert len(re.findall(r"\(\d+\) FlatMapCoGroupsInArrow", plans_of(name))) == 1
+
+
 @pytest.mark.parametrize("name", ["drift_auto_summary", "drift_trend", "data_quality_job", "validate_input_schema"])
 def test_logged_payloads_are_read_once(plans_of, name):
     scans = re.findall(r"Location: .*prediction_log.*\n(?:.+\n)*?ReadSchema: (.*)", plans_of(name))

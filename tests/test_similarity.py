@@ -92,6 +92,48 @@ def test_the_search_through_cells_is_exact_despite_ties_copies_and_small_groups(
     assert_same_rows(nearest(*sides, 7, metric(), by=["tenant"], effort=Effort(**MANY_CELLS)), expected)
 
 
+@pytest.mark.parametrize("effort", [Effort(tile_rows=150), Effort(cell_rows=150)], ids=["blocks", "cells"])
+def test_metrics_that_are_searched_together_each_find_their_own_neighbours(spark, effort, monkeypatch):
+    asked, candidates = clustered(120, 4, 2).round() + 0.5, clustered(900, 4, 1).round() + 0.5
+    candidates[::5], asked[1] = asked[0], 500
+    trees, grow = [], cells.CellTree.grow
+    monkeypatch.setattr(cells.CellTree, "grow", lambda rows, *rest: trees.append(rest) or grow(rows, *rest))
+    sides = frame(spark, "query_id", asked), frame(spark, "neighbour_id", candidates)
+    found = nearest(*sides, 7, {metric.__name__: metric() for metric in DISTANCES}, effort=effort)
+    expected = [
+        {**row, "metric": metric.__name__}
+        for metric in DISTANCES
+        for row in nearest_by_brute_force(asked, candidates, 7, metric)
+    ]
+    assert_same_rows(found, expected)
+    assert len(trees) == (3 if effort.cell_rows else 1)
+
+
+@pytest.mark.parametrize("effort", [Effort(), Effort(cell_rows=2)], ids=["blocks", "cells"])
+def test_queries_with_the_same_or_no_id_share_one_ranking_under_each_metric(spark, effort):
+    asked = literal_rows(spark, [(1, [1.0]), (1, [4.0]), (None, [2.0])], "query_id long, vector array<double>")
+    stored = literal_rows(spark, [(7, [1.0]), (7, [1.0]), (8, [5.0])], "neighbour_id long, vector array<double>")
+    named = {"squares": metrics.SquaredEuclidean(), "dot": metrics.DotProduct()}
+    found = nearest(asked, stored, 2, named, effort=effort)
+    assert {key: (row["neighbour_id"], row["distance"]) for key, row in keyed(found, *found.columns[:3]).items()} == {
+        (1, "squares", 1): (7, 0.0),
+        (1, "squares", 2): (7, 0.0),
+        (1, "dot", 1): (8, -20.0),
+        (1, "dot", 2): (8, -5.0),
+        (None, "squares", 1): (7, 1.0),
+        (None, "squares", 2): (7, 1.0),
+        (None, "dot", 1): (8, -10.0),
+        (None, "dot", 2): (7, -2.0),
+    }
+
+
+@pytest.mark.parametrize("is_divided", [False, True])
+def test_a_full_tile_returns_no_more_pairs_under_several_metrics_than_under_one(spark, is_divided):
+    sides = neighbours.NeighbourJoin(spark.range(0), spark.range(0), (), (), 10**9, 10**10, 32)
+    shapes = [sides._tile_shape(10, metric_count, 6_000, is_divided) for metric_count in (1, 3)]
+    assert shapes == [(6_000, 6_000), (2_000, 6_000)]
+
+
 def test_the_approximate_search_finds_nine_tenths_of_the_true_neighbours(spark):
     folder = data_folder("sf0.1")
     asked, stored = (keyed(usable_vectors(folder, operation), "vector_id") for operation in ("search", "put"))
@@ -208,6 +250,9 @@ def test_a_search_with_an_empty_side_finds_nothing(spark):
         assert nearest(
             frame(spark, "query_id", asked), frame(spark, "neighbour_id", candidates), 3, metrics.Cosine()
         ).isEmpty()
+        assert nearest(
+            frame(spark, "query_id", asked), frame(spark, "neighbour_id", candidates), 3, embeddings.METRICS
+        ).isEmpty()
 
 
 def test_usable_vectors(spark):
