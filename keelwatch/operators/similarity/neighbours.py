knn_predict: predict under both distances from one search

Symptom: knn_predict shuffled 143 MB to predict from an 8 MB table of 252,500 rows.
Evidence: Each distance staged both sides and shuffled the same 30 MB of vectors, and five blocks of training rows each returned five neighbours per row, 82 MB in all.
Fix: predict_from_neighbours() takes several metrics and runs them in one search. Its neighbours are partitioned by row alone, so ranking and voting share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 852 s, shuffle 1.56 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.29 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 302 -> 195 MB; at 6 GB of input CPU 3775 -> 3785 s, shuffle 10.69 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.73 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 1074 -> 357 MB; with hot keys, at 1 GB of input CPU 1131 -> 887 s, shuffle 1.56 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.29 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 302 -> 195 MB.

@@ -235,7 +235,8 @@ class _Search:
         ranking = ["query_id"]
         if self.is_shared:
             ranking.append("_metric")
-            pairs = pairs.repartition(self.tasks(pairs.sparkSession), *ranking)
+            # Dealt out by query alone, the result can be grouped by query and anything else without another shuffle.
+            pairs = pairs.repartition(self.tasks(pairs.sparkSession), "query_id")
         # This is how NumPy rounds in the tiles. Spark's own rounding would judge some ties differently.
         scale = self.per_metric([10.0**metric.decimals for metric in self.metrics])
         closest_first = Window.partitionBy(*ranking).orderBy(F.rint(F.col("distance") * scale) / scale, "neighbour_id")

@@ -41,7 +41,7 @@ def test_kernels_take_arrow_batches_and_need_no_cross_join(plans_of, name):
     assert not re.search("BatchEvalPython|Cartesian|NestedLoop|SinglePartition", plans_of(name))
 
 
-@pytest.mark.parametrize("name", ["knn_exact"])
+@pytest.mark.parametrize("name", ["knn_exact", "knn_predict"])
 def test_all_metrics_of_a_search_share_one_set_of_tiles(plans_of, name):
     assert len(re.findall(r"\(\d+\) FlatMapCoGroupsInArrow", plans_of(name))) == 1
 
