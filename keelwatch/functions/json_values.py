@@ -24,9 +24,10 @@ def parse(document: Column | str, as_type: str = "variant") -> Column:
     """Parse JSON text; null if it is not exactly one JSON value of that type.
 
     Spark's parser ignores whatever follows the first value, so the text is read both as a member of an object and as
-    an element of an array. Nothing but white space can follow a value in both places.
+    an element of an array. Nothing but white space can follow a value in both places. A flat object is read only once.
     """
-    return F.try_variant_get(F.try_parse_json(F.when(_is_one_element(document), _as_member(document))), "$.v", as_type)
+    has_no_tail = _is_flat_object(document) | _is_one_element(document)
+    return F.try_variant_get(F.try_parse_json(F.when(has_no_tail, _as_member(document))), "$.v", as_type)
 
 
 def is_one_value(document: Column | str) -> Column:
@@ -74,6 +75,12 @@ def canonical_object(document: Column | str) -> Column:
     )[0]
 
 
+def _is_flat_object(document: Column | str) -> Column:
+    """Whether text opens an object and has no closing brace before its last byte, so nothing can follow that object."""
+    text = as_column(document)
+    return text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
+
+
 def _is_one_element(document: Column | str) -> Column:
     return F.json_array_length(F.concat(F.lit("["), as_column(document), F.lit("]"))) == 1
 

@@ -46,3 +46,21 @@ def test_mutated_payloads_are_judged_as_by_a_strict_parser(spark):
     assert {row["text"]: row["value"] and [json.loads(row["value"])] for row in found} == {
         text: strictly_parsed(text) for text in texts
     }
+
+
+def test_a_flat_object_is_not_read_a_second_time(spark, monkeypatch):
+    monkeypatch.setattr(js, "_is_one_element", lambda document: F.raise_error("read again").cast("boolean"))
+    rows = literal_rows(spark, [('{"a": 1.5, "b": ["é"]}',), ("{}",), ('{"a": }',)], "text string").repartition(1)
+    assert [row[0] for row in rows.select(F.to_json(js.parse("text"))).collect()] == ['{"a":1.5,"b":["é"]}', "{}", None]
+
+
+def test_reading_flat_objects_once_changes_no_verdict(spark, monkeypatch):
+    whole, pieces = '{"a": 1, "a": "é", "b": [2e999]}', [*"{}[]\",: \n\\1", "", "}}", "}{", ',"v":2}', "NaN"]
+    mutated = (whole[:at] + piece + whole[at + cut :] for at in range(34) for piece in pieces for cut in (0, 1, 99))
+    texts = [None, "", "1}", whole, whole, *FORGERIES, *mutated]
+    rows = literal_rows(spark, [(text,) for text in texts], "text string").repartition(1)
+    rows = rows.withColumn("once", F.to_json(js.parse("text")))
+    monkeypatch.setattr(js, "_is_flat_object", lambda document: F.lit(False))
+    found = records(rows.withColumn("twice", F.to_json(js.parse("text"))))
+    assert [row["once"] for row in found] == [row["twice"] for row in found]
+    assert any(row["once"] for row in found)
