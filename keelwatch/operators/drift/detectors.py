@@ -1,7 +1,7 @@
 """Two-sample drift tests. Each gives one row per comparison, with a statistic and a verdict."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -328,6 +328,8 @@ class JensenShannon(Detector):
         offset = F.when((edge < self.bins) & (width > 0), low + (edge - LIMIT_TOLERANCE) * width / self.bins)
         edges = ranges.withColumn("edge", F.explode(F.lit([*range(1, self.bins + 1)]))).withColumn("offset", offset)
         values = samples.baseline_values("low").select(*samples.series, "n", F.expr("number - low AS offset"))
+        if not samples.period:
+            values = self._merged_within_bins(join_on(values, ranges, samples.series), samples.series, low, width)
         order, below = [F.asc_nulls_last("offset"), "n"], F.zeroifnull("below")
         walked = running(
             sliced(union_all([values, edges]), *samples.series, *order),
@@ -337,6 +339,20 @@ class JensenShannon(Detector):
         counts = walked.where(edge.isNotNull()).select(*ranges.columns, F.inline(F.array(*signed)))
         return counts.where(F.col("bin") < self.bins)
 
+    def _merged_within_bins(self, values: DataFrame, series: Sequence[str], low: Column, width: Column) -> DataFrame:
+        """With one set of edges per series, the values of a bin can be added up before they are sorted.
+
+        Those that rounding could put on either side of an edge stay apart.
+        """
+        offset = F.col("offset")
+        place = F.try_divide(offset - low, width) * self.bins + LIMIT_TOLERANCE
+        is_clear = F.abs(place - F.rint(place)).between(LIMIT_TOLERANCE / 2, 0.5)
+        return (
+            values.groupBy(*series, F.when(is_clear, F.floor(place)), F.when(~is_clear, offset))
+            .agg(F.sum("n").alias("n"), F.min(offset).alias("offset"))
+            .select(*series, "n", "offset")
+        )
+
 
 @dataclass(frozen=True)
 class DistributionDetector(Detector):

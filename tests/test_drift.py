@@ -128,6 +128,33 @@ def test_a_threshold_outside_the_unit_interval_is_refused(detector, threshold):
         type(detector)(threshold=threshold)
 
 
+def test_jensen_shannon_sorts_a_row_per_bin_and_not_per_baseline_value(spark, monkeypatch):
+    sorted_rows, running = [], detectors.running
+    monkeypatch.setattr(detectors, "running", lambda rows, walk: sorted_rows.append(rows) or running(rows, walk))
+    detectors.JensenShannon(bins=10).detect(samples_of(spark, {"x": (range(5_000), [-7, 30])}))
+    assert [rows.where("n > 0").count() for rows in sorted_rows] == [11]
+
+
+def test_jensen_shannon_bins_odd_baselines_alike_with_and_without_periods(spark):
+    pairs = {
+        None: ([1, 1, 2, 3], [2, 2]),
+        "constant": ([4, 4], [4]),
+        "unobserved": ([1, 2], []),
+        "on_edges": ([index / 100 for index in range(101)], [0.3, 0.31]),
+        "at_the_tolerance": ([0, 50, *(7 - 1e-9 + step * 1e-15 for step in range(-3, 4))], [6.5]),
+        "far_from_zero": ([1e15 + index / 8 for index in range(200)], [1e15 - 3]),
+        "overflowing": ([-1e308, 0, 1, 1e308], [5]),
+        "infinite_high": ([1, 2, math.inf], [1]),
+        "infinite_low": ([-math.inf, 1, 2], [1]),
+        "infinite_now": ([1, 2, 3], [-math.inf, 2]),
+    }
+    samples, detector = samples_of(spark, pairs), detectors.JensenShannon()
+    daily = Samples(samples.baseline, samples.current.withColumn("day", F.lit(1)), samples.texts, ("day",))
+    found = keyed(detector.test(samples), "feature")
+    assert found.keys() == pairs.keys() - {"unobserved"}
+    assert_same_rows(found.values(), detector.test(daily).drop("day"))
+
+
 def test_one_sided_ks_and_a_minimum_gap(made_up):
     def shifted(**settings):
         return keyed(detectors.KolmogorovSmirnov(**settings).detect(made_up), "feature")["shifted"]
